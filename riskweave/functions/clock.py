@@ -15,7 +15,7 @@ _EPOCH = "timestamp_ntz'1970-01-01'"
 
 def to_micros(name: str) -> Column:
     """A ``timestamp_ntz`` column as microseconds."""
-    return F.expr(f"bigint(cast(`{name}` - {_EPOCH} as decimal(18, 6)) * {SECOND})")
+    return F.expr(f"(`{name}` - {_EPOCH}) div interval 1 microsecond")
 
 
 def from_micros(micros: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.numbers import finite, plain_decimal
+from riskweave.functions.numbers import as_doubles, finite, is_finite, plain_decimal
 from riskweave.sources.schemas import AMOUNT, TIME
 
 # How a null is written inside a composite key or as a domain suffix.
@@ -55,7 +55,7 @@ def composite_key(parts: Sequence[tuple[str, str]]) -> Column:
 
 def finite_values(names: Sequence[str]) -> Column:
     """A column family's finite values as one array, so that expressions on it stay small however wide it is."""
-    return F.array_compact(F.array(*[finite(name) for name in names]))
+    return F.filter(as_doubles(names), is_finite)
 
 
 def array_mean(values: Column) -> Column:

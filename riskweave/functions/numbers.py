@@ -13,6 +13,8 @@ SEED = 42
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Room for every decimal place that a double can have.
+_PLAIN_FORMAT = "0.0" + "#" * 340
 
 
 def _finite_or(name: str, fallback: str) -> Column:
@@ -31,6 +33,20 @@ def finite_or_zero(name: str) -> Column:
     return _finite_or(name, "0d")
 
 
+def is_finite(value: Column) -> Column:
+    """Whether a double is neither NaN nor infinite; null for null."""
+    return F.abs(value) < float("inf")
+
+
+def as_doubles(names: Sequence[str]) -> Column:
+    """Numeric columns as one array.
+
+    Test or clean its elements afterwards: doing so column by column makes Spark generate a method too long for the
+    JIT compiler, which then runs several times slower.
+    """
+    return F.expr(f"cast(array({', '.join(f'double(`{name}`)' for name in names)}) as array<double>)")
+
+
 def is_missing(name: str, kind: str) -> Column:
     """Whether a cell of the given SQL type is null or NaN. Infinities and empty text are values."""
     return F.expr(f"`{name}` is null or isnan(`{name}`)" if kind in ("double", "float") else f"`{name}` is null")
@@ -67,15 +83,7 @@ def fixed_decimals(value: Column, places: int) -> Column:
 def plain_decimal(value: Column) -> Column:
     """A finite double as its shortest decimal text with a fractional digit, never in exponent form."""
     text = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
-    point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
-    return (
-        F.when(~text.contains("E"), text)
-        .when(point > 0, F.concat(sign, F.left(padded, point), F.lit("."), F.substr(padded, point + 1)))
-        .otherwise(F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-    )
+    return F.when(text.contains("E"), F.call_function("format_number", value, F.lit(_PLAIN_FORMAT))).otherwise(text)
 
 
 def bin_number(value: Column, low: Column, width: Column, bins: int) -> Column:

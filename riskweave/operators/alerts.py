@@ -98,7 +98,7 @@ def with_inhibited(alerts: DataFrame, events: DataFrame, routing: Routing) -> Da
     graver = events.where(F.col("severity") == routing.inhibiting_severity)
     spans = firing_spans(graver, [*scope, "instance"], routing.timeout).select(*scope, "t", F.col("until").alias("_end"))
     exposed = F.col("severity").eqNullSafe(routing.inhibited_severity)
-    timeline = Timeline(scope, overlap=routing.timeout)
+    timeline = Timeline(scope, slice_length=3 * routing.timeout, overlap=routing.timeout)
     sliced = timeline.slice(alerts.where(exposed).unionByName(spans, allowMissingColumns=True))
     covered = F.coalesce(F.max("_end").over(timeline.window) > F.col("t"), F.lit(False))
     judged = timeline.merge(sliced.withColumn("inhibited", covered)).where(F.col("_end").isNull()).drop("_end")
@@ -118,7 +118,7 @@ def firing_episodes(events: DataFrame, timeout: int) -> DataFrame:
     members = whole.slice(near.merge(linked).where(is_firing() | F.col("follows")))
     resolved_at = F.max(F.when(~is_firing(), F.col("t")))
     return (
-        whole.with_previous(members, "opened_by", opener)
+        whole.with_previous(members, opened_by=opener)
         .groupBy(F.coalesce(opener, "opened_by").alias("first_event_id"), *alert)
         .agg(
             from_micros(F.min("t")).alias("started_at"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
@@ -47,17 +46,16 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*[finite_or_zero(name) if name in present else F.lit(0.0) for name in features])
 
 
-@contextmanager
-def _training_set(train: DataFrame, features: Sequence[str], fraud_weight: float) -> Iterator[DataFrame]:
-    """Weighted vectors, cached, in a layout that follows from their content, so that a seed gives one model."""
+def _training_set(train: DataFrame, features: Sequence[str], fraud_weight: float) -> DataFrame:
+    """Weighted vectors, checkpointed in a layout that follows from their keys, so that a seed gives one model."""
     spark = train.sparkSession
-    # Boosting cuts its growing lineage only if the context has a checkpoint folder.
+    # Besides the checkpoint below, boosting needs the folder to cut its own growing lineage.
     shared_folder(spark)
     labelled = train.where(F.col(LABEL).isin(0, 1))
     n_rows = labelled.count()
     tasks = min(math.ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     identity = [name for name in (KEY, "synthetic_no") if name in train.columns]
-    examples = (
+    return (
         labelled.select(*identity, LABEL, feature_array(train, features).alias("values"))
         .repartition(max(tasks, math.ceil(n_rows / _MAX_TASK_ROWS), 1), *identity)
         .sortWithinPartitions(*identity)
@@ -66,12 +64,8 @@ def _training_set(train: DataFrame, features: Sequence[str], fraud_weight: float
             array_to_vector("values").alias("features"),
             F.when(F.col(LABEL) == 1, fraud_weight).otherwise(1.0).alias("weight"),
         )
-        .persist()
+        .checkpoint()
     )
-    try:
-        yield examples
-    finally:
-        examples.unpersist()
 
 
 @dataclass(frozen=True)
@@ -86,8 +80,8 @@ class FraudModel:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], fraud_weight: float, trees: int) -> FraudModel:
         """Learn from numeric feature columns, a fraud weighing ``fraud_weight`` honest rows."""
-        with _training_set(train, features, fraud_weight) as examples:
-            return cls(GBTClassifier(maxIter=trees, weightCol="weight", **BOOSTING).fit(examples), list(features))
+        examples = _training_set(train, features, fraud_weight)
+        return cls(GBTClassifier(maxIter=trees, weightCol="weight", **BOOSTING).fit(examples), list(features))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything in one folder."""
@@ -125,9 +119,9 @@ class FraudModel:
 
 def forest_importances(train: DataFrame, features: Sequence[str], fraud_weight: float, trees: int) -> dict[str, float]:
     """Each feature's share of the impurity decrease in a random forest of up to 200 trees."""
-    with _training_set(train, features, fraud_weight) as examples:
-        forest = RandomForestClassifier(numTrees=min(trees, MAX_FOREST_TREES), weightCol="weight", **FOREST)
-        return dict(zip(features, forest.fit(examples).featureImportances.toArray().tolist()))
+    examples = _training_set(train, features, fraud_weight)
+    forest = RandomForestClassifier(numTrees=min(trees, MAX_FOREST_TREES), weightCol="weight", **FOREST)
+    return dict(zip(features, forest.fit(examples).featureImportances.toArray().tolist()))
 
 
 def better_half(importances: dict[str, float]) -> list[str]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.labels import first_match, joined_reasons
+from riskweave.functions.labels import first_match
 from riskweave.functions.numbers import parse_decimal, parse_integer
 from riskweave.operators.quality import DataRules, column_summary
 from riskweave.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
@@ -77,21 +77,8 @@ def quality_verdicts(lines: DataFrame, rules: DataRules) -> DataFrame:
             (F.sum(n_null) / F.sum("width")).alias("missing_share"),
         )
     )
-    lowest, highest = rules.fraud_rate
-    errors = {
-        "rate_low": F.col("fraud_rate") < lowest,
-        "rate_high": F.col("fraud_rate") > highest,
-        "bad_amount": F.col("n_bad_amounts") > 0,
-    }
-    return (
-        lines.select("delivery_id")
-        .distinct()
-        .join(figures, "delivery_id", "left")
-        .fillna(0, ["n_rows", "n_bad_amounts"])
-        .withColumn("errors", joined_reasons(errors))
-        .withColumn("passed", F.col("errors") == "")
-        .withColumn("missing_warning", F.coalesce(F.col("missing_share") > rules.missing_warning_share, F.lit(False)))
-    )
+    deliveries = lines.select("delivery_id").distinct().join(figures, "delivery_id", "left")
+    return rules.with_verdict(deliveries.fillna(0, ["n_rows", "n_bad_amounts"]))
 
 
 def typed_lines(lines: DataFrame, rules: DataRules) -> DataFrame:

@@ -38,7 +38,7 @@ def _spans_with_opening(events: DataFrame, open_groups: DataFrame, routing: Rout
         [(t - F.lag(t).over(near.window) < quiet, None), (t - F.col("last_firing") < quiet, F.col("opened_at"))], t
     )
     marked = near.merge(near.slice(spans).withColumn("opening", opening))
-    carried = whole.with_previous(whole.slice(marked), "earlier_opening", F.col("opening"))
+    carried = whole.with_previous(whole.slice(marked), earlier_opening=F.col("opening"))
     return carried.select(*GROUP, "instance", t, "until", F.coalesce("opening", "earlier_opening").alias("opened_at"))
 
 
@@ -85,7 +85,7 @@ def dispatch(
     repeat = ceil_to(routing.setting("repeat_minutes").cast("bigint") * MINUTE, routing.interval)
     repeat_due = (t - F.coalesce("last_news", "last_sent")) % repeat == 0
     messages = materialize(
-        timeline.with_previous(timeline.slice(looks), "last_news", F.when(F.col("has_news"), t))
+        timeline.with_previous(timeline.slice(looks), last_news=F.when(F.col("has_news"), t))
         .join(open_groups, list(GROUP), "left")
         .withColumn("cause", first_match([(F.col("has_news"), "change"), (repeat_due, "repeat")]))
         .where(F.col("cause").isNotNull())

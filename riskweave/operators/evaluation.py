@@ -11,7 +11,7 @@ from riskweave.functions.confusion import COUNTS, DEFAULT_THRESHOLD, confusion_c
 from riskweave.functions.labels import joined_reasons
 from riskweave.operators.histograms import histograms
 from riskweave.operators.running import with_running_totals
-from riskweave.operators.sketches import QuantileGrid
+from riskweave.operators.sketches import CERTAIN_RANK_ERROR, QuantileGrid, certain_quantiles
 from riskweave.sources.schemas import LABEL
 from riskweave.sources.storage import materialize
 
@@ -22,7 +22,7 @@ TUNING_RECALL = 0.80
 GATE_AUC = 0.85
 GATE_RECALL = 0.75
 
-_AUC_GRID = QuantileGrid(points=2000, accuracy=5000)
+_AUC_GRID = QuantileGrid(points=2000, quantiles=certain_quantiles)
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def bounded_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     Swapping either class for its quantile grid moves the area by at most the grid's error, ties or not.
     """
     area = F.sum(F.expr("first * (running_second - second / 2)"))
-    estimate, margin = F.col("auc_estimate"), 2 * _AUC_GRID.error
+    estimate, margin = F.col("auc_estimate"), 2 * (0.5 / _AUC_GRID.points + CERTAIN_RANK_ERROR)
     return (
         _AUC_GRID.compare(scores, keys, "score", in_first=F.col(LABEL) == 1)
         .groupBy(*keys, F.col("n_first").alias("n_fraud"), F.col("n_second").alias("n_non_fraud"))

@@ -48,7 +48,7 @@ def with_family_statistics(rows: DataFrame) -> DataFrame:
                     "v_min": F.array_min(values),
                     "v_missing": len(masked) - F.size(values),
                     # A missing value is not equal to 0 either.
-                    "v_nonzero": len(masked) - F.size(F.filter(values, lambda value: value == 0)),
+                    "v_nonzero": len(masked) - F.size(values) + F.size(F.array_remove(values, 0.0)),
                 }
             )
         )

@@ -26,29 +26,29 @@ UNSEEN_TEXT = "MISSING"
 _FILL_SCHEMA = "column_name string, null_share double, treatment string, fill_number double, fill_text string"
 
 
-def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """The median of each column's finite values: the mean of the middle two for an even count."""
+def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, float]]:
+    """The count and median of each column's finite values, if it has any. An even count takes the middle two's mean."""
     counts = materialize(numeric_cells(rows, names).groupBy("column_no", "value").agg(F.count("*").alias("n")))
-    ranked = with_running_totals(counts, ["column_no"], "value", ["n"])
     middles = (
-        ranked.where("2 * running_n >= total_n and 2 * (running_n - n) <= total_n")
-        .groupBy("column_no")
+        with_running_totals(counts, ["column_no"], "value", ["n"])
+        .where("2 * running_n >= total_n and 2 * (running_n - n) <= total_n")
+        .groupBy("column_no", "total_n")
         .agg(F.min("value") / 2 + F.max("value") / 2)
     )
-    return {names[column_no]: median for column_no, median in middles.collect()}
+    return {names[column_no]: (n_values, median) for column_no, n_values, median in middles.collect()}
 
 
-def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The most frequent text of each column, the first in code-point order on ties."""
+def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, str]]:
+    """The count and mode of each column's texts, if it has any. Ties go to the first in code-point order."""
     modes = (
         category_cells(rows, names)
         .where(F.col("category").isNotNull())
         .groupBy("column_no", "category")
         .count()
         .groupBy("column_no")
-        .agg(F.min_by("category", F.struct(-F.col("count"), "category")))
+        .agg(F.sum("count"), F.min_by("category", F.struct(-F.col("count"), "category")))
     )
-    return {names[column_no]: mode for column_no, mode in modes.collect()}
+    return {names[column_no]: (n_values, mode) for column_no, n_values, mode in modes.collect()}
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class ColumnFill:
     """What training showed about one column. ``treatment`` is ``drop``, ``flag`` or ``keep``."""
 
     column_name: str
-    null_share: float | None
+    null_share: float
     treatment: str
     fill_number: float | None = None
     fill_text: str | None = None
@@ -85,29 +85,26 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame, names: Sequence[str]) -> Imputer:
-        """Learn each named column's treatment and fill. Medians and modes are sought only where they are needed."""
+        """Learn each named column's treatment and fill, reading every cell once."""
         text = set(text_columns(train))
-        n_rows, *n_values = train.agg(
-            F.count("*"), *[F.count(name if name in text else finite(name)) for name in names]
-        ).first()
-        shares = {name: (n_rows - n) / n_rows for name, n in zip(names, n_values) if n_rows}
-        gappy = [name for name, share in shares.items() if 0 < share <= DROP_ABOVE]
-        medians, modes = run_together(
+        n_rows, medians, modes = run_together(
             train.sparkSession,
             [
-                lambda: exact_medians(train, [name for name in gappy if name not in text]),
-                lambda: most_frequent(train, [name for name in gappy if name in text]),
+                train.count,
+                lambda: exact_medians(train, [name for name in names if name not in text]),
+                lambda: most_frequent(train, [name for name in names if name in text]),
             ],
         )
 
         def fill(name: str) -> ColumnFill:
-            share = shares.get(name)
-            if (share or 0) > DROP_ABOVE:
+            n_values, typical = (modes if name in text else medians).get(name, (0, None))
+            share = (n_rows - n_values) / max(n_rows, 1)
+            if share > DROP_ABOVE:
                 return ColumnFill(name, share, "drop")
-            treatment = "flag" if (share or 0) > FLAG_ABOVE else "keep"
+            treatment = "flag" if share > FLAG_ABOVE else "keep"
             if name in text:
-                return ColumnFill(name, share, treatment, fill_text=modes.get(name, UNSEEN_TEXT))
-            return ColumnFill(name, share, treatment, fill_number=medians.get(name, UNSEEN_NUMBER))
+                return ColumnFill(name, share, treatment, fill_text=typical if share else UNSEEN_TEXT)
+            return ColumnFill(name, share, treatment, fill_number=typical if share else UNSEEN_NUMBER)
 
         return cls([fill(name) for name in names])
 

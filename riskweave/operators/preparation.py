@@ -44,7 +44,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Preparation:
-        """Learn from the training rows, which are read several times and should be stored."""
+        """Learn fills, codes and target rates from the training rows."""
         train = with_basic_features(train)
         imputer = Imputer.fit(train, feature_columns(train))
         text = [fill.column_name for fill in imputer.fills if fill.fill_text is not None]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.session import shuffle_width
@@ -35,8 +35,8 @@ class _Stretch:
         ]
 
     @classmethod
-    def of(cls, row: Row) -> _Stretch:
-        return cls(tuple(row.low), tuple(row.high), row.size)
+    def of(cls, low: Sequence[int], high: Sequence[int], size: int) -> _Stretch:
+        return cls(tuple(low), tuple(high), size)
 
     def contains(self, order: Sequence[str]) -> Column:
         return reduce(and_, [F.col(name).between(low, high) for name, low, high in zip(order, self.low, self.high)])
@@ -48,17 +48,20 @@ class _Stretch:
 
 
 def _subdivide(rows: DataFrame, order: Sequence[str], stretches: list[_Stretch]) -> dict[_Stretch, list[_Stretch]]:
+    """Each stretch's parts in order: its buckets, or its single rows once there are no more of those than buckets."""
     buckets = F.array(*[F.when(stretch.contains(order), stretch.bucket(order)) for stretch in stretches])
-    histogram = (
+    inside = (
         rows.where(reduce(or_, [stretch.contains(order) for stretch in stretches]))
         .select(*order, F.posexplode(buckets).alias("stretch", "bucket"))
         .where(F.col("bucket").isNotNull())
-        .groupBy("stretch", "bucket")
-        .agg(*_Stretch.aggregates(order))
     )
+    if all(stretch.size <= 2**_BUCKET_BITS for stretch in stretches):
+        described = inside.select("stretch", F.array(*order), F.array(*order), F.lit(1))
+    else:
+        described = inside.groupBy("stretch", "bucket").agg(*_Stretch.aggregates(order)).drop("bucket")
     parts = {stretch: [] for stretch in stretches}
-    for row in sorted(histogram.collect()):
-        parts[stretches[row.stretch]].append(_Stretch.of(row))
+    for number, *description in sorted(described.collect()):
+        parts[stretches[number]].append(_Stretch.of(*description))
     return parts
 
 
@@ -84,7 +87,7 @@ def leading_rows(rows: DataFrame, order: Sequence[str], sizes: Callable[[int], S
     narrowing histograms of fixed size: a few scans of those columns alone, and no shuffle of the rows. The conditions
     are plain comparisons, so they reach the Parquet scan.
     """
-    whole = _Stretch.of(rows.agg(*_Stretch.aggregates(order)).first())
+    whole = _Stretch.of(*rows.agg(*_Stretch.aggregates(order)).first())
     searches = [(whole, rank) for rank in sizes(whole.size)]
     while unsettled := {part for part, rank in searches if 0 < rank < part.size and part.low != part.high}:
         parts = _subdivide(rows, order, list(unsettled))

@@ -19,6 +19,8 @@ from riskweave.sources.tables import collect_bounded, read_feed
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 MAX_AMOUNT = 1_000_000
+# Features that the service computes itself, whatever fields of these names a caller sends.
+DERIVED_FEATURES = ("intercept", "amt_log", "transaction_hour", "transaction_day")
 
 PREDICTION_SCHEMA = (
     "request_id bigint, received_at timestamp_ntz, item_no int, transaction_id string, batch_size int, "
@@ -99,16 +101,10 @@ class ServedModel:
     def score(self, checked: DataFrame) -> DataFrame:
         """One prediction per accepted item. A feature that an item lacks, or holds no number for, counts as 0."""
         item, probability = F.col("item"), F.col("probability")
-        known = {**time_features(), **amount_features(), "intercept": F.lit(1.0)}
-        derived = {name: known[name] for name in ("intercept", "amt_log", "transaction_hour", "transaction_day")}
-        terms = [
-            weight * F.coalesce(derived[name] if name in derived else parse_decimal(item[name]), F.lit(0.0))
-            for name, weight in self.weights.items()
-        ]
         return (
             _accepted_items(checked)
             .withColumns({name: parse_decimal(item[name]) for name in (AMOUNT, TIME)})
-            .withColumn("probability", 1 / (1 + F.exp(-total(terms))))
+            .withColumn("probability", 1 / (1 + F.exp(-self._log_odds(item))))
             .select(
                 "request_id",
                 "received_at",
@@ -122,3 +118,14 @@ class ServedModel:
                 F.lit(self.version).alias("model_version"),
             )
         )
+
+    def _log_odds(self, item: Column) -> Column:
+        features = {**time_features(), **amount_features(), "intercept": F.lit(1.0)}
+        derived = [self.weights.get(name, 0.0) * F.coalesce(features[name], F.lit(0.0)) for name in DERIVED_FEATURES]
+        fields = [name for name in self.weights if name not in DERIVED_FEATURES]
+        terms = F.zip_with(
+            F.lit(fields).cast("array<string>"),
+            F.lit([self.weights[name] for name in fields]).cast("array<double>"),
+            lambda name, weight: weight * F.coalesce(parse_decimal(item[name]), F.lit(0.0)),
+        )
+        return F.aggregate(terms, total(derived), lambda so_far, term: so_far + term)

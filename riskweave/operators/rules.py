@@ -14,6 +14,7 @@ from riskweave.functions.clock import SECOND, from_micros
 from riskweave.functions.labels import first_match
 from riskweave.operators.series import clean_samples
 from riskweave.operators.timeline import Timeline
+from riskweave.sources.storage import materialize
 
 ALERT = ("alertname", "instance", "label_set")
 
@@ -80,7 +81,7 @@ def with_state(judged: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
 def episodes(signals: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """One row per unbroken run of samples that meet a rule: when it began, was last seen and, if it did, fired."""
     return (
-        with_state(judge(signals, rules), rules)
+        with_state(materialize(judge(signals, rules).select(*ALERT, "t", "met")), rules)
         .where("met")
         .groupBy(*ALERT, "active_at")
         .agg(F.max("t").alias("last_at"), F.min(F.when(F.col("state") == "firing", F.col("t"))).alias("fired_at"))

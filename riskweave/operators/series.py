@@ -65,12 +65,14 @@ def with_steps(counters: DataFrame, **sums: Trailing) -> DataFrame:
     A counter that fell was reset, so its step is its new reading. A series' first sample has a step and gap of 0.
     """
     timeline = _timeline(SERIES, sums)
-    reading, before = F.col("reading"), F.col("_before")
-    step = F.when(reading < before["reading"], reading).otherwise(reading - before["reading"])
-    stepped = timeline.with_previous(timeline.slice(counters), "_before", F.struct("t", "reading")).withColumns(
-        {"step": F.coalesce(step, F.lit(0.0)), "gap": F.coalesce(F.col("t") - before["t"], F.lit(0))}
+    t, reading, before = F.col("t"), F.col("reading"), F.col("_reading_before")
+    step = F.when(reading < before, reading).otherwise(reading - before)
+    stepped = (
+        timeline.with_previous(timeline.slice(counters), _reading_before=reading, _t_before=t)
+        .withColumns({"step": F.coalesce(step, F.lit(0.0)), "gap": F.coalesce(t - F.col("_t_before"), F.lit(0))})
+        .drop("_reading_before", "_t_before")
     )
-    return timeline.merge(timeline.with_trailing_sums(stepped.drop("_before"), sums))
+    return timeline.merge(timeline.with_trailing_sums(stepped, sums))
 
 
 def bucket_percentiles(buckets: DataFrame, length: int, percents: Sequence[int]) -> DataFrame:

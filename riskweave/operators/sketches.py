@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.numbers import finite
-from riskweave.operators.profiles import numeric_cells
+from riskweave.operators.profiles import category_cells, numeric_cells
 from riskweave.session import shuffle_width
 
-# Rank error of estimated medians: one part in this many.
-MEDIAN_ACCURACY = 2000
+CERTAIN_RANK_ERROR = 0.0002
+
+# A KLL sketch of this size has a rank error below 0.0002 at 99% confidence, and errors fall off like a Gaussian's.
+_KLL_SIZE = 16384
 # 2**16 registers give a standard error of 0.4% on distinct counts.
 _REGISTER_BITS = 16
 
@@ -23,38 +24,55 @@ def _in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(4 * shuffle_width(rows.sparkSession))
 
 
+def likely_quantiles(value: Column, shares: Column) -> Column:
+    """An aggregate: quantiles whose rank error is below 0.001 all but certainly. The faster sketch, for wide tables."""
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, _KLL_SIZE), shares))
+
+
+def certain_quantiles(value: Column, shares: Column) -> Column:
+    """An aggregate: quantiles whose rank error never exceeds ``CERTAIN_RANK_ERROR``."""
+    return F.percentile_approx(value, shares, round(1 / CERTAIN_RANK_ERROR))
+
+
 def approximate_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``column_no``, ``n_values`` and ``median_estimate`` of each column that has a finite value."""
     return (
         _in_few_tasks(numeric_cells(rows, names))
         .groupBy("column_no")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median_estimate"))
+        .agg(F.count("value").alias("n_values"), likely_quantiles(F.col("value"), F.lit(0.5)).alias("median_estimate"))
     )
 
 
 def approximate_cardinalities(rows: DataFrame) -> DataFrame:
     """``column_no``, ``n_values`` and ``distinct_estimate`` of each column that has a value."""
-    cells = [finite(name) + 0.0 if kind in ("double", "float") else F.col(name) for name, kind in rows.dtypes]
-    hashes = F.array(*[F.when(cell.isNotNull(), F.xxhash64(cell)) for cell in cells])
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _REGISTER_BITS))
-    return (
-        _in_few_tasks(rows.select(F.posexplode(hashes).alias("column_no", "hash")).where(F.col("hash").isNotNull()))
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_values"), F.least(distinct, F.count("*")).alias("distinct_estimate"))
+    fractional = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    others = [name for name in rows.columns if name not in fractional]
+
+    def estimates(names: Sequence[str], cells: DataFrame, value: Column) -> DataFrame:
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _REGISTER_BITS))
+        places = F.lit([rows.columns.index(name) for name in names]).cast("array<int>")
+        return (
+            _in_few_tasks(cells.where(value.isNotNull()).select("column_no", F.xxhash64(value).alias("hash")))
+            .groupBy("column_no")
+            .agg(F.count("*").alias("n_values"), F.least(distinct, F.count("*")).alias("distinct_estimate"))
+            .withColumn("column_no", F.get(places, "column_no"))
+        )
+
+    return estimates(fractional, numeric_cells(rows, fractional), F.col("value") + 0.0).unionByName(
+        estimates(others, category_cells(rows, others), F.col("category"))
     )
 
 
 @dataclass(frozen=True)
 class QuantileGrid:
-    """A sample reduced to ``points`` evenly spaced quantiles, each with a rank error of one part in ``accuracy``."""
+    """A sample reduced to ``points`` evenly spaced quantiles.
 
-    points: int
-    accuracy: int
+    The grid's share of values below, or up to, any value differs from the sample's by at most ``0.5 / points`` plus
+    the rank error of the ``quantiles`` aggregate.
+    """
 
-    @property
-    def error(self) -> float:
-        """The most by which the grid's share of values below, or up to, any value differs from the sample's."""
-        return 0.5 / self.points + 1 / self.accuracy
+    points: int
+    quantiles: Callable[[Column, Column], Column]
 
     def compare(self, rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
         """Lay two samples of each key side by side: one row per key and grid value, so at most ``2 * points`` a key.
@@ -64,7 +82,7 @@ class QuantileGrid:
         """
         shares = F.expr(f"array({', '.join(f'{(point + 0.5) / self.points}d' for point in range(self.points))})")
         sides = {"first": in_first, "second": ~in_first}
-        grids = [F.percentile_approx(F.when(side, F.col(value)), shares, self.accuracy) for side in sides.values()]
+        grids = [self.quantiles(F.when(side, F.col(value)), shares) for side in sides.values()]
         in_order = Window.partitionBy(*keys).orderBy(value)
         return (
             _in_few_tasks(rows)

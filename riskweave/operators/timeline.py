@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from riskweave.functions.clock import HOUR
 
 _SLICE = "_slice"
+# Sorting by a hash of slice and keys first spares most comparisons of long text keys.
+_HASH = "_slice_hash"
 
 
 class Trailing(NamedTuple):
@@ -30,7 +32,7 @@ class Trailing(NamedTuple):
 class Timeline:
     """How rows form histories. Call ``slice``, then any of the window methods, which share one shuffle, then ``merge``.
 
-    ``keys`` must not be null. ``time`` is a numeric column, and ``ties`` order the rows of equal time. ``overlap`` is
+    ``keys`` and the numeric ``time`` must not be null, and ``ties`` order the rows of equal time. ``overlap`` is
     how far back trailing windows may look; it cannot exceed ``slice_length``.
     """
 
@@ -46,18 +48,20 @@ class Timeline:
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Put each row into its slice, and also into the next one if it lies within the overlap."""
-        if not self.overlap:
-            return rows.withColumn(_SLICE, self._slice_at(0))
-        return rows.withColumn(_SLICE, F.explode(F.sequence(self._slice_at(0), self._slice_at(self.overlap))))
+        # The join with a summary would add this filter to one side only, and Spark would then read the rows twice.
+        placed = rows.where(" and ".join(f"`{name}` is not null" for name in (*self.keys, self.time)))
+        own = self._slice_at(0)
+        slices = F.explode(F.sequence(own, self._slice_at(self.overlap))) if self.overlap else own
+        return placed.withColumn(_SLICE, slices).withColumn(_HASH, F.xxhash64(_SLICE, *self.keys))
 
     def merge(self, sliced: DataFrame) -> DataFrame:
         """Drop the copies that ``slice`` made."""
-        return (sliced.where(F.col(_SLICE) == self._slice_at(0)) if self.overlap else sliced).drop(_SLICE)
+        return (sliced.where(F.col(_SLICE) == self._slice_at(0)) if self.overlap else sliced).drop(_SLICE, _HASH)
 
     @property
     def window(self) -> WindowSpec:
         """One key's rows in one slice, in order."""
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(self.time, *self.ties)
+        return Window.partitionBy(*self._part).orderBy(self.time, *self.ties)
 
     def with_trailing_sums(self, sliced: DataFrame, sums: Mapping[str, Trailing]) -> DataFrame:
         """Add sums over trailing windows; an empty window gives 0.
@@ -78,19 +82,20 @@ class Timeline:
             }
         )
 
-    def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the last non-null ``value`` among the key's earlier rows, however long ago that was."""
+    def with_previous(self, sliced: DataFrame, **values: Column) -> DataFrame:
+        """Add, under each name, the last non-null value among the key's earlier rows, however long ago that was."""
         # A slice hands on only what the next slice does not see for itself as a copy.
-        handed_on = value.isNotNull() & (F.col(_SLICE) == self._slice_at(self.overlap))
-        carried = (
-            sliced.groupBy(*self.keys, _SLICE)
-            .agg(F.max_by(value, F.when(handed_on, self._position)).alias("last"))
-            .select(*self.keys, _SLICE, F.last("last", True).over(_earlier(self._slices)).alias("_carried"))
-        )
+        handed_on = F.col(_SLICE) == self._slice_at(self.overlap)
+        closing = [
+            F.max_by(value, F.when(value.isNotNull() & handed_on, self._position)).alias(name)
+            for name, value in values.items()
+        ]
+        inherited = [F.last(name, True).over(_earlier(self._slices)).alias(name) for name in values]
+        carried = sliced.groupBy(*self._part).agg(*closing).select(*self._part, F.struct(*inherited).alias("_carried"))
         return (
-            sliced.withColumn(name, F.last(value, True).over(_earlier(self.window)))
-            .join(carried, [*self.keys, _SLICE])
-            .withColumn(name, F.coalesce(name, "_carried"))
+            sliced.withColumns({name: F.last(value, True).over(_earlier(self.window)) for name, value in values.items()})
+            .join(carried, self._part, "left")
+            .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in values})
             .drop("_carried")
         )
 
@@ -107,17 +112,21 @@ class Timeline:
         # A slice that holds throughout and follows an open run belongs to that run; any other ends on its own run.
         inherits = F.col("unbroken") & F.lag("open_run").over(self._slices).isNotNull()
         carried = (
-            local.groupBy(*self.keys, _SLICE)
+            local.groupBy(*self._part)
             .agg(F.max_by(name, self._position).alias("open_run"), F.bool_and(met).alias("unbroken"))
             .withColumn("own_run", F.when(~inherits, F.struct("open_run")))
-            .select(*self.keys, _SLICE, F.last("own_run", True).over(_earlier(self._slices)).open_run.alias("_carried"))
+            .select(*self._part, F.last("own_run", True).over(_earlier(self._slices)).open_run.alias("_carried"))
         )
         return (
-            local.join(carried, [*self.keys, _SLICE])
+            local.join(carried, self._part, "left")
             .withColumn(name, F.coalesce(F.when(F.col("_unbroken"), F.col("_carried")), name))
             .drop("_unbroken", "_carried")
         )
 
+    @property
+    def _part(self) -> list[str]:
+        return [_HASH, _SLICE, *self.keys]
+
     @property
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.documents import json_value
 from riskweave.functions.labels import first_match
-from riskweave.functions.numbers import parse_decimal
+from riskweave.functions.numbers import is_finite, parse_decimal
 
 RECALL_DROP, DRIFT_ALERT, DEGRADATION = "recall_drop", "drift_alert", "performance_degradation"
 # The reason for retraining that each alert stands for.
@@ -36,7 +36,7 @@ def parse_webhooks(webhooks: DataFrame) -> DataFrame:
     def essentials(alert: Column) -> Column:
         value = parse_decimal(F.trim(alert["annotations"]["value"]))
         name = F.coalesce(alert["labels"]["alertname"], F.lit(""))
-        return F.struct(name.alias("alertname"), F.when(F.abs(value) < float("inf"), value).alias("value"))
+        return F.struct(name.alias("alertname"), F.when(is_finite(value), value).alias("value"))
 
     alerts = F.try_variant_get(F.col("_fields")["alerts"], "$", _ALERTS)
     outcomes = [(F.size("firing") > 0, "dispatch"), (F.size("_fields") > 0, "skipped")]

@@ -15,6 +15,7 @@ from riskweave.operators.deliveries import (
     typed_lines,
 )
 from riskweave.operators.quality import DataRules
+from riskweave.operators.ranks import with_position
 from riskweave.sources.batch_tables import AppendTable, UpsertTable
 from riskweave.sources.schemas import FEED_SCHEMAS, KEY
 from riskweave.sources.storage import exists, fresh_folder, materialize, scratch_scope
@@ -23,6 +24,18 @@ from riskweave.sources.tables import read_feed, table_of, table_path
 logger = logging.getLogger(__name__)
 
 
+def receive_files(spark: SparkSession, files_dir: str, lines_path: str) -> DataFrame:
+    """Store delivered CSV files line by line, unchecked. The last number in a file's name is its delivery."""
+    lines = spark.read.text(files_dir).select(
+        F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).cast("bigint").alias("delivery_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_position(lines, ["delivery_id"], ["block", "read_order"], "line_no")
+    return write_table(numbered.select("delivery_id", "line_no", "line_text"), lines_path)
+
+
 def _read_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     if not exists(spark, lines_path):
         logger.warning("Nothing was delivered at %s, so there is nothing to check", lines_path)

@@ -37,7 +37,7 @@ def imputation_apply(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training median of every numeric column within 0.05% in rank, from a single pass."""
+    """The training median of every numeric column within 0.1% in rank, from a single pass."""
     merged, split = read_merged_with_split(spark, data_dir)
     names = numeric_columns(merged, KEY, LABEL)
     medians = for_every_column(approximate_medians(merged.where(split.train), names), names, "column_name")

@@ -65,6 +65,34 @@ def endpoint_traffic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions all instances made in each hour, and which share of them said fraud."""
+    flagged = F.when(label("prediction") == "fraud", F.col("step")).otherwise(0.0)
+    return (
+        with_steps(samples_of(read_samples(spark, data_dir), "fraud_predictions_total"))
+        .groupBy(from_micros(floor_to(F.col("t"), HOUR)).alias("hour_start"))
+        .agg(F.sum("step").alias("n_predictions"), F.sum(flagged).alias("n_flagged"))
+        .withColumn("flagged_share", F.try_divide("n_flagged", "n_predictions"))
+    )
+
+
+def namespace_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cores and the memory that each namespace's containers used together, for every five minutes."""
+    samples, length = read_samples(spark, data_dir), 5 * MINUTE
+    container = ["instance", "label_set", floor_to(F.col("t"), length).alias("start")]
+    processor = (
+        with_steps(samples_of(samples, "container_cpu_usage_seconds_total"))
+        .groupBy(*container)
+        .agg((F.sum("step") / (length / SECOND)).alias("cpu_cores"))
+    )
+    memory = samples_of(samples, "container_memory_usage_bytes").groupBy(*container).agg(F.avg("reading").alias("bytes"))
+    return (
+        processor.unionByName(memory, allowMissingColumns=True)
+        .groupBy(label("namespace").alias("namespace"), from_micros("start").alias("window_start"))
+        .agg(F.sum("cpu_cores").alias("cpu_cores"), F.sum("bytes").alias("memory_bytes"))
+    )
+
+
 def bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency and probability percentiles for every five minutes, read out of cumulative bucket counters."""
     buckets = clean_samples(read_samples(spark, data_dir).where(F.col("metric").endswith("_bucket")))

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do without whole-stage code generation where its method would be too long for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression is slow on tables with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,33 +74,44 @@ class UpsertTable(AppendTable):
     """A table with one current row per key: that of the latest batch which wrote the key.
 
     A batch stores only the rows it changes, so an upsert costs as much as the batch and not as much as the table.
+    Every so many batches the current rows are also stored whole, and readers start from there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._snapshots = AppendTable(spark, f"{path}_snapshots", schema)
+        self._snapshot_every = snapshot_every
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert one batch, which must hold each key at most once."""
+        super().write(rows, batch_id)
+        if (batch_id + 1) % self._snapshot_every == 0:
+            versions = self._versions(before=batch_id).unionByName(self.read_batches([batch_id]))
+            self._snapshots.write(self._latest(versions, before=batch_id + 1), batch_id)
 
     def read(self, before: int | None = None, where_key: Column | None = None) -> DataFrame:
         """The current rows. ``where_key``, a condition on key columns, is applied in the scan."""
-        batch_ids = self.batch_ids(before)
-        versions = self.read_batches(batch_ids)
-        if where_key is not None:
-            versions = versions.where(where_key)
-        return self._latest(versions, batch_ids)
+        versions = self._versions(before)
+        return self._latest(versions if where_key is None else versions.where(where_key), before)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of just these keys. A null in a key is a value like any other."""
-        batch_ids = self.batch_ids(before)
-        wanted = keys.select(F.struct(*self.key).alias("wanted_key"))
-        versions = self.read_batches(batch_ids).join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
-        return self._latest(versions, batch_ids)
+        wanted = keys.select(*self.key).distinct().select(F.struct(*self.key).alias("wanted_key"))
+        versions = self._versions(before).join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
+        return self._latest(versions, before)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the stored ones, so that running a job again stores nothing."""
         self.write(self._conform(rows).subtract(self.read()), self.next_batch_id())
 
-    def _latest(self, versions: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
-        if len(batch_ids) > 1:
+    def _versions(self, before: int | None) -> DataFrame:
+        snapshot = self._snapshots.batch_ids(before)[-1:]
+        changes = self.read_batches(n for n in self.batch_ids(before) if n > max(snapshot, default=-1))
+        return changes.unionByName(self._snapshots.read_batches(snapshot)) if snapshot else changes
+
+    def _latest(self, versions: DataFrame, before: int | None) -> DataFrame:
+        if len(self.batch_ids(before)) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.key])
             versions = versions.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("row")).select(*self.key, "row.*")
         return versions.select(*self.columns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType
@@ -36,7 +35,7 @@ _NAMED_TYPES = {KEY: "bigint", LABEL: "int", TIME: "bigint", **REQUEST_FIELDS}
 # Counts, day gaps, masked features, distances and the first ten identity facts.
 _NUMERIC_FAMILIES = re.compile(r"(c|d|v|dist)\d+|id_(0\d|10)")
 
-# Transactions and identities are absent here because their width differs between feeds: see ``declared_schema``.
+# Transactions and identities are absent here because their width differs between feeds: see ``declared_type``.
 FEED_SCHEMAS = {
     "csv_lines": "delivery_id bigint, line_no bigint, line_text string",
     "holdout_scores": "transaction_id bigint, model_name string, fold string, is_fraud int, score double",
@@ -64,12 +63,9 @@ FEED_SCHEMAS = {
 }
 
 
-def declared_schema(names: Iterable[str]) -> str:
-    """The schema of a transaction or identity file with these columns. Unknown columns are text."""
-    return ", ".join(
-        f"`{name}` {_NAMED_TYPES.get(name, 'double' if _NUMERIC_FAMILIES.fullmatch(name) else 'string')}"
-        for name in names
-    )
+def declared_type(name: str) -> str:
+    """The SQL type of a transaction or identity column. Unknown columns are text."""
+    return _NAMED_TYPES.get(name, "double" if _NUMERIC_FAMILIES.fullmatch(name) else "string")
 
 
 def numeric_columns(rows: DataFrame, *excluded: str) -> list[str]:

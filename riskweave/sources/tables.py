@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -39,6 +39,14 @@ def read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).join(read_table(spark, data_dir, "txn_identity"), KEY, "left")
 
 
+def count_stored_values(spark: SparkSession, path: str, names: Sequence[str]) -> int:
+    """The non-null cells of these columns in a table that Spark wrote, read from the Parquet footers alone."""
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.sources.useV1SourceList", "")
+    reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return sum(reader.read.parquet(path).selectExpr(*[f"count(`{name}`)" for name in names]).first())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores, ahead of costly work per row.
 

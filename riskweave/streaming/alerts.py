@@ -50,15 +50,15 @@ def watch_gauges(run: StreamRun, samples_path: str, rules_path: str | None = Non
         samples = fresh.select(*ALERT, t, "met", "reading").unionByName(under_way, allowMissingColumns=True)
         states = materialize(with_state(samples, rules).withColumn("fires", F.col("state") == "firing"))
 
-        timeline, before = Timeline(ALERT), F.col("before")
+        timeline = Timeline(ALERT)
         changes = (
-            timeline.with_previous(timeline.slice(states), "before", F.struct("fires", "active_at"))
-            .where(F.col("reading").isNotNull() & (F.col("fires") != F.coalesce(before["fires"], F.lit(False))))
+            timeline.with_previous(timeline.slice(states), fired=F.col("fires"), was_active_at=F.col("active_at"))
+            .where(F.col("reading").isNotNull() & (F.col("fires") != F.coalesce("fired", F.lit(False))))
             .withColumns(
                 {
                     "changed_at": from_micros(t),
                     "status": F.when(F.col("fires"), "firing").otherwise("resolved"),
-                    "active_at": from_micros(F.coalesce("active_at", before["active_at"])),
+                    "active_at": from_micros(F.coalesce("active_at", "was_active_at")),
                 }
             )
         )

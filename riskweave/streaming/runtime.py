@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ _QUERY_SETTINGS = {
     # No job waits for a watermark to emit, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class StreamRun:
         """
         queries = []
         try:
-            with temporary_settings(self.spark, _QUERY_SETTINGS):
+            with _starting, temporary_settings(self.spark, _QUERY_SETTINGS):
                 for name, (rows, handler) in flows.items():
                     queries.append(self._start(name, rows, handler))
             running = list(queries)
