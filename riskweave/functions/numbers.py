@@ -77,6 +77,9 @@ def parse_decimal(text: Column) -> Column:
 
 def fixed_decimals(value: Column, places: int) -> Column:
     """A number as text with a fixed count of decimals, exact halves going to the even digit."""
+    # Java takes half of the last place, such as 0.00005, for an exact half although no double equals it.
+    half = 0.5 / 10**places
+    value = F.when(F.abs(value) == half, F.signum(value) * round(half, places)).otherwise(value)
     return F.replace(F.format_number(value, places), F.lit(","))
 
 

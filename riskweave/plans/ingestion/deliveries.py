@@ -18,7 +18,7 @@ from riskweave.operators.quality import DataRules
 from riskweave.operators.ranks import with_position
 from riskweave.sources.batch_tables import AppendTable, UpsertTable
 from riskweave.sources.schemas import FEED_SCHEMAS, KEY
-from riskweave.sources.storage import exists, fresh_folder, materialize, scratch_scope
+from riskweave.sources.storage import exists, fresh_folder, materialize, scratch_scope, write_table
 from riskweave.sources.tables import read_feed, table_of, table_path
 
 logger = logging.getLogger(__name__)

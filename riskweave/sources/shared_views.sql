@@ -17,7 +17,7 @@ merged_columns AS (
 ),
 -- One row per cell of the merged table. number is a finite numeric value, and category that or a text value.
 cells AS (
-    SELECT placement.*, label, merged_columns.*, text IS NULL OR (is_numeric AND text LIKE '%nan') AS is_missing,
+    SELECT placement.*, label, merged_columns.*, text, text IS NULL OR (is_numeric AND text LIKE '%nan') AS is_missing,
            CASE WHEN is_numeric AND isfinite(TRY_CAST(text AS DOUBLE)) THEN TRY_CAST(text AS DOUBLE) END AS number,
            CASE WHEN NOT is_numeric THEN text WHEN number = 0 THEN '0' ELSE number::VARCHAR END AS category
     FROM (SELECT transaction_id AS id, is_fraud AS label, COLUMNS(*)::VARCHAR FROM merged)

@@ -23,7 +23,7 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     for name in doubles:
         table = table.append_column(f"{name} is null", table[name].is_null())
-    exact_first = [name for name in table.column_names if name not in doubles] + doubles
+    exact_first = [f.name for f in table.schema if f.name not in doubles and not pa.types.is_nested(f.type)] + doubles
     return table.sort_by([(name, "ascending") for name in exact_first]).to_pandas(integer_object_nulls=True)
 
 

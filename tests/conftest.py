@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from riskweave.session import build_session
+from riskweave.sources.raw_files import IDENTITY_CSV, TRANSACTIONS_CSV, write_csv
+from riskweave.sources.tables import read_table
 from tests.odd_tables import write_odd_tables
 
 
@@ -55,3 +58,23 @@ def start_cases(request):
     pool = ThreadPoolExecutor(max_workers=6)
     yield start
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def raw_files(spark, tmp_path_factory):
+    """Gives a folder that holds a data folder's transactions and identities as raw CSV files."""
+
+    @cache
+    def folder_for(data_dir: str) -> str:
+        folder = tmp_path_factory.mktemp("raw")
+        write_csv(read_table(spark, data_dir, "card_transactions"), f"{folder}/{TRANSACTIONS_CSV}")
+        write_csv(read_table(spark, data_dir, "txn_identity"), f"{folder}/{IDENTITY_CSV}")
+        return str(folder)
+
+    return folder_for
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
