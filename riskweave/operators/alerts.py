@@ -96,7 +96,7 @@ def with_inhibited(alerts: DataFrame, events: DataFrame, routing: Routing) -> Da
     """
     scope = ["environment", "alertname"]
     graver = events.where(F.col("severity") == routing.inhibiting_severity)
-    spans = firing_spans(graver, [*scope, "instance"], routing.timeout).select(*scope, "t", F.col("until").alias("_end"))
+    spans = firing_spans(graver, [*scope, "instance"], routing.timeout).selectExpr(*scope, "t", "until as _end")
     exposed = F.col("severity").eqNullSafe(routing.inhibited_severity)
     timeline = Timeline(scope, slice_length=3 * routing.timeout, overlap=routing.timeout)
     sliced = timeline.slice(alerts.where(exposed).unionByName(spans, allowMissingColumns=True))

@@ -17,7 +17,7 @@ from riskweave.functions.labels import confidence
 from riskweave.functions.numbers import SEED, finite_or_zero
 from riskweave.operators.preparation import Preparation
 from riskweave.sources.schemas import KEY, LABEL
-from riskweave.sources.storage import read_json, shared_folder, write_json
+from riskweave.sources.storage import claim_output, read_json, shared_folder, write_json
 
 # A release is trained with the full number of trees; the short run is enough to compare methods.
 FULL_TREES = 500
@@ -85,6 +85,7 @@ class FraudModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything in one folder."""
+        claim_output(spark, f"{folder}/trees")
         self.trees.write().overwrite().save(f"{folder}/trees")
         if self.preparation is not None:
             self.preparation.save(f"{folder}/preparation")

@@ -59,7 +59,8 @@ def rule_setting(rules: Sequence[AlertRule], setting: str) -> Column:
 def judge(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """One row per cleaned sample and rule that watches it, with ``alertname`` and ``met``."""
     verdicts = [
-        F.when(rule.applies, F.struct(F.lit(rule.alertname).alias("alertname"), rule.met.alias("met"))) for rule in rules
+        F.when(rule.applies, F.struct(F.lit(rule.alertname).alias("alertname"), rule.met.alias("met")))
+        for rule in rules
     ]
     return samples.select("*", F.inline(F.array(*verdicts))).where(F.col("alertname").isNotNull()).drop("metric", "job")
 

@@ -26,7 +26,8 @@ def _in_few_tasks(rows: DataFrame) -> DataFrame:
 
 def likely_quantiles(value: Column, shares: Column) -> Column:
     """An aggregate: quantiles whose rank error is below 0.001 all but certainly. The faster sketch, for wide tables."""
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, _KLL_SIZE), shares))
+    sketch = F.kll_sketch_agg_double(value, _KLL_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, shares))
 
 
 def certain_quantiles(value: Column, shares: Column) -> Column:

@@ -90,10 +90,11 @@ class Timeline:
             F.max_by(value, F.when(value.isNotNull() & handed_on, self._position)).alias(name)
             for name, value in values.items()
         ]
+        local = {name: F.last(value, True).over(_earlier(self.window)) for name, value in values.items()}
         inherited = [F.last(name, True).over(_earlier(self._slices)).alias(name) for name in values]
         carried = sliced.groupBy(*self._part).agg(*closing).select(*self._part, F.struct(*inherited).alias("_carried"))
         return (
-            sliced.withColumns({name: F.last(value, True).over(_earlier(self.window)) for name, value in values.items()})
+            sliced.withColumns(local)
             .join(carried, self._part, "left")
             .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in values})
             .drop("_carried")

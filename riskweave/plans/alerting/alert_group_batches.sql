@@ -1,7 +1,8 @@
 -- One message per group and five minutes.
 SELECT environment, alertname, severity, team, window_start, receiver, count(*) FILTER (status = 'firing') AS n_firing,
        count(*) FILTER (status = 'resolved') AS n_resolved,
-       array_to_string(list(instance ORDER BY instance)[:room], ',') AS instances, greatest(count(*) - room, 0) AS n_truncated
+       array_to_string(list(instance ORDER BY instance)[:room], ',') AS instances,
+       greatest(count(*) - room, 0) AS n_truncated
 FROM (SELECT environment, alertname, coalesce(severity, '') AS severity, coalesce(team, '') AS team,
              time_bucket(INTERVAL 5 MINUTE, sent_at) AS window_start, receiver, if(receiver = 'retrain', 5, 10) AS room,
              instance, last(status ORDER BY sent_at, event_id) AS status

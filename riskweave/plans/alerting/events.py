@@ -29,7 +29,7 @@ def alert_inhibition(spark: SparkSession, data_dir: str, routes_path: str | None
     """The firing events that remain once warnings are silenced by critical alerts of the same name and environment."""
     events = timed_events(_read_events(spark, data_dir).drop("team"))
     judged = with_inhibited(events.where(is_firing()), events, Routing.load(spark, routes_path))
-    return judged.where("not inhibited").select("event_id", "sent_at", "environment", "alertname", "instance", "severity")
+    return judged.where("not inhibited").drop("status", "t", "inhibited")
 
 
 def alert_routing(

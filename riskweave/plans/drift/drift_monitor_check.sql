@@ -22,5 +22,6 @@ drift AS (
     GROUP BY ALL
 )
 SELECT week_no, n_rows, max(psi) AS max_psi, (count(*) FILTER (psi > 0.2))::INT AS n_drifted, n_drifted > 0 AS alert,
-       coalesce(array_to_string(list(column_name ORDER BY round(psi, 12) DESC, column_no)[:10], ','), '') AS top_features
+       coalesce(array_to_string(list(column_name ORDER BY round(psi, 12) DESC, column_no)[:10], ','), '')
+              AS top_features
 FROM weeks LEFT JOIN drift USING (week_no) LEFT JOIN merged_columns USING (column_no) GROUP BY week_no, n_rows

@@ -4,8 +4,10 @@ WITH watched AS (
 ),
 shares AS (
     SELECT column_name, column_no,
-           count(number) FILTER (era = 'early') OVER whole AS n_early, count(number) FILTER (era = 'late') OVER whole AS n_late,
-           count(number) FILTER (era = 'early') OVER below AS early, count(number) FILTER (era = 'late') OVER below AS late
+           count(number) FILTER (era = 'early') OVER whole AS n_early,
+           count(number) FILTER (era = 'late') OVER whole AS n_late,
+           count(number) FILTER (era = 'early') OVER below AS early,
+           count(number) FILTER (era = 'late') OVER below AS late
     FROM cells JOIN watched USING (column_no)
     WINDOW whole AS (PARTITION BY column_no), below AS (PARTITION BY column_no ORDER BY number)
 ),

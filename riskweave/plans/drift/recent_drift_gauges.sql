@@ -4,7 +4,8 @@ WITH recent AS (
     QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY predicted_at DESC, prediction_id DESC) <= 2000
 ),
 models AS (
-    SELECT model_id, count(*) AS n_recent, avg(n_missing) / 13 AS missing_rate FROM recent GROUP BY ALL HAVING n_recent >= 100
+    SELECT model_id, count(*) AS n_recent, avg(n_missing) / 13 AS missing_rate
+    FROM recent GROUP BY ALL HAVING n_recent >= 100
 ),
 sides AS (
     SELECT model_id, feature, value, true AS is_new FROM recent JOIN live_values USING (prediction_id)

@@ -11,5 +11,6 @@ SELECT * EXCLUDE (e, a), (a - e) * ln(a / e) AS psi_term
 FROM (SELECT b.feature, bin_no, low + bin_no * width AS bin_start, count(*) FILTER (NOT is_live) AS n_reference,
              count(*) FILTER (is_live) AS n_live, n_reference / all_reference + 1e-8 AS e, n_live / all_live + 1e-8 AS a
       FROM bins b LEFT JOIN sides s
-        ON s.feature = b.feature AND value >= low + bin_no * width AND (bin_no = 9 OR value < low + (bin_no + 1) * width)
+        ON s.feature = b.feature AND value >= low + bin_no * width
+               AND (bin_no = 9 OR value < low + (bin_no + 1) * width)
       GROUP BY b.feature, bin_no, low, width, all_reference, all_live)

@@ -9,7 +9,8 @@ WITH classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT model_name, 'macro_avg', avg(precision_score), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY ALL
+SELECT model_name, 'macro_avg', avg(precision_score), avg(recall), avg(f1), sum(support)::BIGINT
+FROM classes GROUP BY ALL
 UNION ALL
 SELECT model_name, 'weighted_avg', weighted_avg(precision_score, support), weighted_avg(recall, support),
        weighted_avg(f1, support), sum(support)::BIGINT

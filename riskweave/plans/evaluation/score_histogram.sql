@@ -1,6 +1,7 @@
 -- Fifty-bin densities of the test scores.
 WITH bins AS (
-    SELECT model_name, is_fraud, unnest(range(50))::INT AS bin_no, lo - pad AS low, (hi + pad - (lo - pad)) / 50 AS width, n
+    SELECT model_name, is_fraud, unnest(range(50))::INT AS bin_no, lo - pad AS low,
+           (hi + pad - (lo - pad)) / 50 AS width, n
     FROM (SELECT model_name, is_fraud, min(score) AS lo, max(score) AS hi, if(lo = hi, 0.5, 0) AS pad, count(*) AS n
           FROM scores WHERE fold = 'test' GROUP BY model_name, is_fraud)
 )

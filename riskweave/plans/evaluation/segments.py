@@ -45,11 +45,12 @@ def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = read_transactions(spark, data_dir).select(KEY, week_number().alias("week_no"))
     scores = materialize(read_scores(spark, data_dir, "test").join(weeks, KEY).select(*keys, LABEL, "score"))
     validation = read_scores(spark, data_dir, "val").withColumnRenamed("score", "value")
+    tested = scores.withColumnRenamed("score", "value")
     ranking, drift = run_together(
         spark,
         [
             lambda: ranking_quality(score_counts(scores, keys), keys),
-            lambda: Baseline.of(validation, ["model_name"]).psi(scores.withColumnRenamed("score", "value"), ["week_no"]),
+            lambda: Baseline.of(validation, ["model_name"]).psi(tested, ["week_no"]),
         ],
     )
     decayed = (F.col("score_psi") > MAX_PSI) | (F.col("recall") < MIN_RECALL)

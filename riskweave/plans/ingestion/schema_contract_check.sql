@@ -1,6 +1,7 @@
 -- Each delivered file's violations of the packaged schema.
 WITH rules (name, required, low, high, null_limit) AS (
-    VALUES ('transaction_id', true, NULL, NULL, 0), ('is_fraud', true, 0, 1, 0), ('transaction_dt', true, NULL, NULL, 0),
+    VALUES ('transaction_id', true, NULL, NULL, 0), ('is_fraud', true, 0, 1, 0),
+           ('transaction_dt', true, NULL, NULL, 0),
            ('transaction_amt', true, 0.01::DOUBLE, 50000::DOUBLE, 0.01::DOUBLE), ('card1', false, NULL, NULL, NULL)
 ),
 seen AS (

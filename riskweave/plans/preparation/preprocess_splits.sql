@@ -1,10 +1,12 @@
 -- The shape of each prepared split. The three time features are never null.
 WITH train AS (SELECT * FROM cells WHERE split = 'train' AND column_name NOT IN ('transaction_id', 'is_fraud')),
 features AS (
-    SELECT (count(*) - count(category)) / count(*) AS null_share, NOT is_numeric AND count(DISTINCT category) > 50 AS many
+    SELECT (count(*) - count(category)) / count(*) AS null_share, NOT is_numeric
+           AND count(DISTINCT category) > 50 AS many
     FROM train GROUP BY column_name, is_numeric
     UNION ALL
-    SELECT unnest([0, 0, 0, count(*) FILTER (number IS NULL OR number <= -1), count(*) FILTER (number IS NULL)]) / count(*),
+    SELECT unnest([0, 0, 0, count(*) FILTER (number IS NULL OR number <= -1),
+           count(*) FILTER (number IS NULL)]) / count(*),
            false
     FROM train WHERE column_name = 'transaction_amt'
 ),

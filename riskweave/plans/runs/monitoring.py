@@ -64,4 +64,5 @@ def run_monitoring(
 
 def monitoring_loop_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every notification that the samples lead to, and whether it brought about a retrain."""
-    return run_monitoring(spark, table_path(data_dir, "metric_samples"), output_dir or fresh_folder(spark, "monitoring"))
+    out = output_dir or fresh_folder(spark, "monitoring")
+    return run_monitoring(spark, table_path(data_dir, "metric_samples"), out)

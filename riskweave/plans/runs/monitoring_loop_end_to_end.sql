@@ -24,5 +24,6 @@ granted AS (
     SELECT instance, min(n.place), min(sampled_at)
     FROM granted JOIN numbered n USING (instance) WHERE sampled_at >= granted_at + INTERVAL 12 HOUR GROUP BY ALL
 )
-SELECT alertname, instance, label_set, sampled_at AS notified_at, reading, trigger_reason, granted_at IS NOT NULL AS retrain
+SELECT alertname, instance, label_set, sampled_at AS notified_at, reading, trigger_reason,
+       granted_at IS NOT NULL AS retrain
 FROM numbered LEFT JOIN granted USING (instance, place)

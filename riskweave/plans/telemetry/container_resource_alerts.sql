@@ -14,7 +14,8 @@ judged AS (
     WHERE a.metric = 'container_memory_usage_bytes' AND b.metric = 'container_spec_memory_limit_bytes'
     UNION ALL
     SELECT 'PodOOMKilled', 0, instance, label_set, sampled_at, reading = 1
-    FROM containers WHERE metric = 'kube_pod_container_status_last_terminated_reason' AND contains(labels, ',reason=OOMKilled,')
+    FROM containers WHERE metric = 'kube_pod_container_status_last_terminated_reason'
+           AND contains(labels, ',reason=OOMKilled,')
 )
 SELECT alertname, instance, label_set, active_at, max(sampled_at) AS last_at,
        min(sampled_at) FILTER (sampled_at >= active_at + to_seconds(hold)) AS fired_at

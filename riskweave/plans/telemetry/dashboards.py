@@ -85,7 +85,8 @@ def namespace_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*container)
         .agg((F.sum("step") / (length / SECOND)).alias("cpu_cores"))
     )
-    memory = samples_of(samples, "container_memory_usage_bytes").groupBy(*container).agg(F.avg("reading").alias("bytes"))
+    levels = samples_of(samples, "container_memory_usage_bytes")
+    memory = levels.groupBy(*container).agg(F.avg("reading").alias("bytes"))
     return (
         processor.unionByName(memory, allowMissingColumns=True)
         .groupBy(label("namespace").alias("namespace"), from_micros("start").alias("window_start"))

@@ -1,7 +1,9 @@
 -- Episodes of high latency and of low median probability.
 WITH rules (alertname, metric, selector, le, seconds, direction, threshold, hold) AS (
-    VALUES ('APIHighLatency', 'fraud_api_request_latency_seconds_bucket', ',endpoint=/predict,', '0.5', 300, -1, 0.95, 300),
-           ('APILatencyCritical', 'fraud_api_request_latency_seconds_bucket', ',endpoint=/predict,', '2.0', 300, -1, 0.99, 180),
+    VALUES ('APIHighLatency', 'fraud_api_request_latency_seconds_bucket', ',endpoint=/predict,', '0.5', 300, -1, 0.95,
+           300),
+           ('APILatencyCritical', 'fraud_api_request_latency_seconds_bucket', ',endpoint=/predict,', '2.0', 300, -1,
+                  0.99, 180),
            ('LowConfidencePredictions', 'fraud_prediction_confidence_bucket', ',', '0.3', 600, 1, 0.5, 600)
 ),
 judged AS (

@@ -1,6 +1,7 @@
 -- Episodes of low prediction volume and of many server errors.
 WITH requests AS (
-    SELECT instance, sampled_at, t, sum(step) AS n, sum(if(regexp_matches(labels, ',status_code=5[^,]{2},'), step, 0)) AS errors
+    SELECT instance, sampled_at, t, sum(step) AS n,
+           sum(if(regexp_matches(labels, ',status_code=5[^,]{2},'), step, 0)) AS errors
     FROM samples WHERE metric = 'fraud_api_requests_total' GROUP BY ALL
 ),
 judged AS (

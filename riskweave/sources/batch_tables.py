@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.sources.storage import export, matching_paths
+from riskweave.sources.storage import claim_output, matching_paths
 from riskweave.sources.tables import table_of
 
 BATCH = "batch_id"
@@ -40,7 +40,8 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        export(self._conform(rows), f"{self.path}/{BATCH}={batch_id}", "parquet")
+        claim_output(self.spark, self.path)
+        self._conform(rows).write.parquet(f"{self.path}/{BATCH}={batch_id}", mode="overwrite")
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of these batches, each with its ``batch_id``."""

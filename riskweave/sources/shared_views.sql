@@ -109,7 +109,8 @@ item_fields AS (
 ),
 request_verdicts AS (
     SELECT request_id, received_at, endpoint, len(items)::INT AS n_items,
-           CASE WHEN items IS NULL OR bool_or(item_no >= 0 AND json_type(item) IS DISTINCT FROM 'OBJECT') THEN 'bad_json'
+           CASE WHEN items IS NULL OR bool_or(item_no >= 0 AND json_type(item) IS DISTINCT FROM 'OBJECT')
+                  THEN 'bad_json'
                 WHEN bool_or(name = 'transaction_amt' AND text IS NULL) THEN 'missing_amount'
                 WHEN bool_or(must_be_number AND text IS NOT NULL AND number IS NULL) THEN 'bad_type'
                 WHEN bool_or(name = 'transaction_amt' AND number <= 0) THEN 'amount_not_positive'
@@ -148,7 +149,8 @@ timely AS (
 ),
 live_values AS (
     SELECT prediction_id, feature, value
-    FROM (UNPIVOT predictions ON transaction_amt, card1, card2, card3, card5, addr1, addr2, dist1 INTO NAME feature VALUE value)
+    FROM (UNPIVOT predictions ON transaction_amt, card1, card2, card3, card5, addr1, addr2, dist1
+           INTO NAME feature VALUE value)
     WHERE isfinite(value)
 ),
 baseline_values AS (
@@ -169,7 +171,8 @@ checks AS (
     FROM monitor_events
 ),
 samples AS (
-    SELECT *, coalesce(CASE WHEN reading < lag(reading) OVER w THEN reading ELSE reading - lag(reading) OVER w END, 0) AS step,
+    SELECT *, coalesce(CASE WHEN reading < lag(reading) OVER w THEN reading ELSE reading - lag(reading) OVER w END, 0)
+           AS step,
            coalesce(epoch_us(sampled_at) - epoch_us(lag(sampled_at) OVER w), 0) / 1e6 AS gap_seconds,
            epoch_us(sampled_at) AS t, ',' || label_set || ',' AS labels
     FROM (SELECT DISTINCT * FROM metric_samples WHERE isfinite(reading))

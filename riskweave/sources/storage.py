@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -14,7 +13,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_TABLE_ENTRY = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -81,16 +79,24 @@ def write_json(spark: SparkSession, path: str, report: Any) -> None:
     write_text(spark, path, json.dumps(report, indent=2, ensure_ascii=False) + "\n")
 
 
-def export(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: Any) -> None:
-    """Write rows in parallel as a folder of files, in place of that table's earlier version.
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Reserve a path for a job's output, by a hidden marker beside it.
 
-    A path that holds anything but a table is refused, so that a mistyped argument cannot cost other files.
+    A rerun replaces its earlier output. Whatever else lies at the path, such as an input table named by mistake, has
+    no marker and is refused.
     """
-    spark = rows.sparkSession
-    if exists(spark, path):
-        names = [entry.rsplit("/", 1)[-1] for entry in matching_paths(spark, f"{path}/*")]
-        if is_file(spark, path) or not all(_TABLE_ENTRY.fullmatch(name) for name in names):
-            raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    marker = f"{location.getParent().toString()}/.{location.getName()}.riskweave"
+    if not exists(spark, marker):
+        if file_system.exists(location) and len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+        write_text(spark, marker, "")
+
+
+def export(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: Any) -> None:
+    """Write rows in parallel as a folder of files, in place of the output of an earlier run."""
+    claim_output(rows.sparkSession, path)
     rows.write.save(path, format=file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
 
 
@@ -106,7 +112,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="riskweave-")
     if context.getCheckpointDir() is None:

@@ -23,8 +23,11 @@ from riskweave.streaming.runtime import StreamRun
 WATCHED_GAUGES = ("fraud_model_recall", "fraud_feature_psi_score")
 
 _ALERT_SCHEMA = "alertname string, instance string, label_set string"
-_TRANSITION_SCHEMA = f"{_ALERT_SCHEMA}, changed_at timestamp_ntz, status string, active_at timestamp_ntz, reading double"
+_TRANSITION_SCHEMA = (
+    f"{_ALERT_SCHEMA}, changed_at timestamp_ntz, status string, active_at timestamp_ntz, reading double"
+)
 _GROUP_SCHEMA = "environment string, alertname string, severity string, team string"
+_EVENT_SCHEMA = f"event_id bigint, t bigint, {_GROUP_SCHEMA}, instance string, status string"
 _NOTIFICATION_SCHEMA = (
     f"event_id bigint, {_GROUP_SCHEMA}, sent_at timestamp_ntz, repeat_minutes int, notification_no bigint"
 )
@@ -45,7 +48,9 @@ def watch_gauges(run: StreamRun, samples_path: str, rules_path: str | None = Non
         fresh = judged.join(known, list(ALERT), "left").where(F.expr("last_seen is null or t > last_seen"))
         # Its first and its latest sample stand in for a run that is under way. They have no reading.
         under_way = known.where(F.col("active_since").isNotNull()).select(
-            *ALERT, F.explode(F.array_distinct(F.array("active_since", "last_seen"))).alias("t"), F.lit(True).alias("met")
+            *ALERT,
+            F.explode(F.array_distinct(F.array("active_since", "last_seen"))).alias("t"),
+            F.lit(True).alias("met"),
         )
         samples = fresh.select(*ALERT, t, "met", "reading").unionByName(under_way, allowMissingColumns=True)
         states = materialize(with_state(samples, rules).withColumn("fires", F.col("state") == "firing"))
@@ -106,7 +111,7 @@ def dispatch_alerts(run: StreamRun, events_path: str, routes_path: str | None =
     """
     routing = Routing.load(run.spark, routes_path)
     messages = run.append_table("messages", _MESSAGE_SCHEMA)
-    recent = run.append_table("recent_events", f"event_id bigint, t bigint, {_GROUP_SCHEMA}, instance string, status string")
+    recent = run.append_table("recent_events", _EVENT_SCHEMA)
     open_groups = run.append_table("open_groups", OPEN_GROUP_SCHEMA)
 
     def send(batch: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,9 @@ _TRIGGER_SCHEMA = (
 )
 
 
-def score_stream(run: StreamRun, requests_path: str, model_path: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def score_stream(
+    run: StreamRun, requests_path: str, model_path: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Score single transactions as they arrive, exactly as batch scoring would, and quarantine invalid requests."""
     model = ServedModel.load(run.spark, model_path, threshold)
     predictions = run.append_table("predictions", PREDICTION_SCHEMA)
@@ -39,7 +41,8 @@ def score_stream(run: StreamRun, requests_path: str, model_path: str, threshold:
         predictions.write(model.score(checked), batch_id)
         quarantine.write(rejected_requests(checked), batch_id)
 
-    run.process(scoring=(run.source(requests_path, "score_requests").where(F.col("endpoint") == SINGLE_ENDPOINT), score))
+    singles = run.source(requests_path, "score_requests").where(F.col("endpoint") == SINGLE_ENDPOINT)
+    run.process(scoring=(singles, score))
     return predictions.read()
 
 

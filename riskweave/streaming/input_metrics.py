@@ -103,7 +103,8 @@ def count_predictions(run: StreamRun, predictions_path: str) -> DataFrame:
             .withColumn("running_total", earlier + F.sum("n_predictions").over(whole.orderBy("minute_start")))
         )
         counters.write(redone.where(F.col("running_total") != F.col("stored_total")), batch_id)
-        totals.write(counters.read_batch(batch_id).groupBy(*counter).agg(F.max("running_total").alias("total")), batch_id)
+        new_totals = counters.read_batch(batch_id).groupBy(*counter).agg(F.max("running_total").alias("total"))
+        totals.write(new_totals, batch_id)
 
     verdict = F.when(F.col("prob") >= DEFAULT_THRESHOLD, "fraud").otherwise("non_fraud").alias("prediction")
     predictions = timely_predictions(run, predictions_path, "model_id", verdict)

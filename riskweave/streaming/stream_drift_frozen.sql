@@ -14,7 +14,8 @@ busy_hours AS (
     FROM timely QUALIFY count(*) OVER (PARTITION BY model_id, hour_start) >= 100
 ),
 actual AS (
-    SELECT model_id, hour_start, feature, bin_no, count(*) AS n_values, avg((value >= start AND value < stop)::INT) + 1e-8 AS a
+    SELECT model_id, hour_start, feature, bin_no, count(*) AS n_values,
+           avg((value >= start AND value < stop)::INT) + 1e-8 AS a
     FROM busy_hours JOIN live_values USING (prediction_id) JOIN bins USING (feature)
     GROUP BY model_id, hour_start, feature, bin_no
 )

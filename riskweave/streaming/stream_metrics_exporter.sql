@@ -10,7 +10,8 @@ labels AS (
 sides AS (
     SELECT model_id, amount AS value, true AS is_new FROM recent WHERE amount IS NOT NULL
     UNION ALL
-    SELECT model_id, value, false FROM (SELECT DISTINCT model_id FROM recent) JOIN baseline_values ON feature = 'transaction_amt'
+    SELECT model_id, value, false FROM (SELECT DISTINCT model_id FROM recent)
+                                        JOIN baseline_values ON feature = 'transaction_amt'
 ),
 ranged AS (
     SELECT *, min(value) OVER w AS low, (max(value) OVER w + 1e-8 - min(value) OVER w) / 10 AS width,

@@ -6,7 +6,8 @@ WITH triggers AS (
            arg_max(value, place) FILTER (meaning = 'drift_alert') AS drift_score
     FROM firing_alerts GROUP BY webhook_id
 )
-SELECT webhook_id, CASE WHEN n_firing > 0 THEN 'dispatch' WHEN len(json_keys(document)) > 0 THEN 'skipped' ELSE 'invalid' END
+SELECT webhook_id, CASE WHEN n_firing > 0 THEN 'dispatch' WHEN len(json_keys(document)) > 0 THEN 'skipped'
+       ELSE 'invalid' END
            AS outcome,
        n_firing, alert_names, trigger_reason, current_recall, drift_score
 FROM webhook_calls LEFT JOIN triggers USING (webhook_id)

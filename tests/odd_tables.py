@@ -99,7 +99,7 @@ def _csv_lines(_: Random) -> list[tuple]:
         1: [header, "1,0,10,5.5,7,W", "2,1,11,,,NaN", "2,0,12,50000,8, H ", "3,0,13,0.01,9,W", "", "4,0,14"],
         2: [header, "1,1,20,6.5,7,C", "3,2,21,1,1,W", "5,0,22,$4,1,W", "6,0,2.5,1,1,W", "7,0,24,0,1,W", ",0,25,1,1,W"],
         3: [header, "8,0,30,50000.01,1,W", "9,-1,31,-3,x,W", "9223372036854775808,0,32,1,1,W", "10,0,33,1,1,W,more"],
-        4: ["remark,transaction_amt,transaction_dt,is_fraud,transaction_id", "hi,9,40,1,11", ", 9,41,1,12", ",1d,4,1,13"],
+        4: ["note,transaction_amt,transaction_dt,is_fraud,transaction_id", "hi,9,40,1,11", ", 9,4,1,12", ",1d,4,1,13"],
         5: ["transaction_id,Is_Fraud,transaction_dt,transaction_amt", "1,0,50,1", ",,,", ",,,NaN"],
         6: [header],
     }
@@ -168,11 +168,12 @@ def _prediction_log(random: Random) -> list[tuple]:
 
 def _label_feedback(random: Random) -> list[tuple]:
     delays = [-5, 0, 0.25, 60, 60, 600, 3600, 3600.001, 900000]
-    return [
-        (number, target, at(_predicted_second(target) + random.choice(delays)), verdict, random.choice(["bank", None]))
-        for number in range(3000)
-        for target, verdict in [(random.choice([5, *random.sample(range(1550), 5)]), random.choice([0, 0, 0, 1, None, 2]))]
-    ]
+    rows = []
+    for number in range(3000):
+        target, verdict = random.choice([5, *random.sample(range(1550), 5)]), random.choice([0, 0, 0, 1, None, 2])
+        labelled_at = at(_predicted_second(target) + random.choice(delays))
+        rows.append((number, target, labelled_at, verdict, random.choice(["bank", None])))
+    return rows
 
 
 def _monitor_events(random: Random) -> list[tuple]:
@@ -212,7 +213,9 @@ def _metric_samples(random: Random) -> list[tuple]:
         "container_spec_cpu_quota": dict.fromkeys(pods, [0.5, 1, 0]),
         "container_memory_usage_bytes": dict.fromkeys(pods, [50, 90, 95]),
         "container_spec_memory_limit_bytes": dict.fromkeys(pods, [100, 100, 0]),
-        "kube_pod_container_status_last_terminated_reason": {f"{pods[0]},reason={r}": [0, 1] for r in ("OOMKilled", "X")},
+        "kube_pod_container_status_last_terminated_reason": {
+            f"{pods[0]},reason={reason}": [0, 1] for reason in ("OOMKilled", "X")
+        },
     }
     rows = []
     for job, instance in (("fraud-api", "one"), ("node", "two")):

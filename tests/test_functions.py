@@ -41,7 +41,7 @@ def test_fixed_decimals_round_as_printf_does(apply):
 
 def test_only_whole_number_texts_parse(apply):
     texts = ["7", "-7.5", ".5", "6.1e-1", " 7", "7\n", "1d", "NaN", "65%", "9223372036854775808"]
-    assert apply(parse_decimal(F.col("x")), texts, "string") == [7, -7.5, 0.5, 0.61, None, None, None, None, None, 2.0**63]
+    assert apply(parse_decimal(F.col("x")), texts, "string") == [7, -7.5, 0.5, 0.61, *[None] * 5, 2.0**63]
     assert apply(parse_integer(F.col("x")), texts, "string") == [7, *[None] * 9]
 
 

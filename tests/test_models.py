@@ -63,7 +63,8 @@ def check_costs(spark, data_dir, _):
 
 
 def check_selection(spark, data_dir, out):
-    table = studies.forest_feature_selection(spark, data_dir, str(out), TREES).toArrow().to_pandas().set_index("feature")
+    ranking = studies.forest_feature_selection(spark, data_dir, str(out), TREES)
+    table = ranking.toArrow().to_pandas().set_index("feature")
     assert table.importance.sum() == pytest.approx(1) and table.importance.min() == table.importance["c3"] == 0
     assert table.selected.equals(table.importance >= table.importance.median())
     assert table.val_auc.min() >= MIN_AUC

@@ -33,7 +33,8 @@ def test_gate_writes_metrics_and_decisions(spark, odd_dir, tmp_path):
     verdicts = evaluate_release_gate(spark, odd_dir, str(tmp_path))
     decisions = spark.read.json(f"{tmp_path}/decisions")
     assert_same_rows(decisions, verdicts.select(*decisions.columns))
-    metrics = spark.read.json(f"{tmp_path}/metrics").select("model_name", "confusion_matrix.*", "business_impact.net_value")
+    report = spark.read.json(f"{tmp_path}/metrics")
+    metrics = report.select("model_name", "confusion_matrix.*", "business_impact.net_value")
     assert_same_rows(metrics, verdicts.select(*metrics.columns))
 
 
@@ -71,7 +72,8 @@ def test_requests_are_stored_typed_or_quarantined_with_their_body(spark, odd_dir
     assert (items[1].transaction_amt, items[1].transaction_dt) == (12.5, -90000)
     assert items[1].extras == {"v1": "2.5", "v2": "n/a"}
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    rejected = read_table(spark, odd_dir, "score_requests").join(verdicts.where("not accepted"), ["request_id", "endpoint"])
+    requests = read_table(spark, odd_dir, "score_requests")
+    rejected = requests.join(verdicts.where("not accepted"), ["request_id", "endpoint"])
     assert_same_rows(quarantine, rejected.select(*quarantine.columns).distinct())
 
 
@@ -110,7 +112,8 @@ def test_messages_are_written_as_payloads_within_the_size_limit(spark, odd_dir,
     messages = alert_group_batches(spark, odd_dir, str(tmp_path))
     payloads = spark.read.json(f"{tmp_path}/payloads").collect()
     assert len(payloads) == messages.count()
-    assert {(row.receiver, len(row.alerts)) for row in payloads if row.n_truncated} == {("retrain", 5), ("log_only", 10)}
+    truncated = {(row.receiver, len(row.alerts)) for row in payloads if row.n_truncated}
+    assert truncated == {("retrain", 5), ("log_only", 10)}
 
 
 def test_a_stream_runs_from_the_command_line(spark, odd_dir, tmp_path):

@@ -37,9 +37,10 @@ def test_a_half_written_batch_is_invisible_and_its_number_reused(spark, tmp_path
     assert table.batch_ids() == [0, 1]
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+def test_what_the_library_did_not_write_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    spark.range(2).write.parquet(f"{tmp_path}/input")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "input"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -80,7 +80,7 @@ def resumed(spark, odd_dir, tmp_path_factory, start_cases):
         stream, *feeds = STREAMS[job]
         folder = root / job.__name__
         folder.mkdir()
-        paths = [table_path(odd_dir, feed) if feed in STATIC else land_in_parts(odd_dir, feed, folder) for feed in feeds]
+        paths = [table_path(odd_dir, f) if f in STATIC else land_in_parts(odd_dir, f, folder) for f in feeds]
         with pytest.raises(StreamingQueryException, match="planned failure"):
             stream(FailingRun(spark, f"{folder}/out", files_per_batch=1), *paths)
         return stream(StreamRun(spark, f"{folder}/out", files_per_batch=1), *paths)
