@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,26 +47,33 @@ def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*[finite_or_zero(name) if name in present else F.lit(0.0) for name in features])
 
 
-def _training_set(train: DataFrame, features: Sequence[str], fraud_weight: float) -> DataFrame:
-    """Weighted vectors, checkpointed in a layout that follows from their keys, so that a seed gives one model."""
-    spark = train.sparkSession
-    # Besides the checkpoint below, boosting needs the folder to cut its own growing lineage.
-    shared_folder(spark)
-    labelled = train.where(F.col(LABEL).isin(0, 1))
-    n_rows = labelled.count()
-    tasks = min(math.ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    identity = [name for name in (KEY, "synthetic_no") if name in train.columns]
-    return (
-        labelled.select(*identity, LABEL, feature_array(train, features).alias("values"))
-        .repartition(max(tasks, math.ceil(n_rows / _MAX_TASK_ROWS), 1), *identity)
-        .sortWithinPartitions(*identity)
-        .select(
-            F.col(LABEL).alias("label"),
-            array_to_vector("values").alias("features"),
-            F.when(F.col(LABEL) == 1, fraud_weight).otherwise(1.0).alias("weight"),
+class TrainingSet:
+    """Labelled feature vectors, checkpointed once for any number of models.
+
+    Their layout follows from the rows' keys alone, so the same rows and seed always give the same model.
+    """
+
+    def __init__(self, train: DataFrame, features: Sequence[str], n_rows: int):
+        spark = train.sparkSession
+        # Besides the checkpoint below, boosting needs the folder to cut its own growing lineage.
+        shared_folder(spark)
+        tasks = min(math.ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+        identity = [name for name in (KEY, "synthetic_no") if name in train.columns]
+        self.features = list(features)
+        self._rows = (
+            train.where(F.col(LABEL).isin(0, 1))
+            .select(*identity, LABEL, feature_array(train, features).alias("values"))
+            .repartition(max(tasks, math.ceil(n_rows / _MAX_TASK_ROWS), 1), *identity)
+            .sortWithinPartitions(*identity)
+            .select(F.col(LABEL).alias("label"), array_to_vector("values").alias("vector"))
+            .checkpoint()
         )
-        .checkpoint()
-    )
+
+    def examples(self, features: Sequence[str], fraud_weight: float) -> DataFrame:
+        """``label``, ``weight`` and the vector of just these ``features``, as Spark ML takes them."""
+        weighted = self._rows.withColumn("weight", F.when(F.col("label") == 1, fraud_weight).otherwise(1.0))
+        places = [self.features.index(name) for name in features]
+        return VectorSlicer(inputCol="vector", outputCol="features", indices=places).transform(weighted)
 
 
 @dataclass(frozen=True)
@@ -78,10 +86,10 @@ class FraudModel:
     preparation: Preparation | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], fraud_weight: float, trees: int) -> FraudModel:
-        """Learn from numeric feature columns, a fraud weighing ``fraud_weight`` honest rows."""
-        examples = _training_set(train, features, fraud_weight)
-        return cls(GBTClassifier(maxIter=trees, weightCol="weight", **BOOSTING).fit(examples), list(features))
+    def fit(cls, train: TrainingSet, features: Sequence[str], fraud_weight: float, trees: int) -> FraudModel:
+        """Learn from some or all of the features, a fraud weighing ``fraud_weight`` honest rows."""
+        learner = GBTClassifier(maxIter=trees, weightCol="weight", **BOOSTING)
+        return cls(learner.fit(train.examples(features, fraud_weight)), list(features))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store everything in one folder."""
@@ -118,11 +126,11 @@ class FraudModel:
         )
 
 
-def forest_importances(train: DataFrame, features: Sequence[str], fraud_weight: float, trees: int) -> dict[str, float]:
+def forest_importances(train: TrainingSet, fraud_weight: float, trees: int) -> dict[str, float]:
     """Each feature's share of the impurity decrease in a random forest of up to 200 trees."""
-    examples = _training_set(train, features, fraud_weight)
-    forest = RandomForestClassifier(numTrees=min(trees, MAX_FOREST_TREES), weightCol="weight", **FOREST)
-    return dict(zip(features, forest.fit(examples).featureImportances.toArray().tolist()))
+    learner = RandomForestClassifier(numTrees=min(trees, MAX_FOREST_TREES), weightCol="weight", **FOREST)
+    forest = learner.fit(train.examples(train.features, fraud_weight))
+    return dict(zip(train.features, forest.featureImportances.toArray().tolist()))
 
 
 def better_half(importances: dict[str, float]) -> list[str]:

@@ -1,7 +1,7 @@
 """Turning categories into numbers.
 
-A fitted encoder is a stored table, since the number of categories may grow with the data. It is applied by joins,
-which Spark broadcasts only when the measured table is small and otherwise splits where a category is hot.
+A fitted encoder is a stored table, since the number of categories may grow with the data. A column with many is
+encoded by a join, which Spark broadcasts only when the measured table is small and otherwise splits where it is skewed.
 """
 
 from __future__ import annotations
@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.labels import name_at
-from riskweave.operators.profiles import as_category, category_cells
+from riskweave.functions.labels import array_literal, name_at
+from riskweave.operators.cells import WideTable, as_category, category_cells, groups_of
 from riskweave.operators.ranks import with_position
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import materialize, read_json, write_json, write_table
@@ -24,12 +24,12 @@ MAX_CODED_CATEGORIES = 50
 SMOOTHING = 10
 UNKNOWN_CODE = -1
 
-# Codes below this bound travel inside the plan, which spares a join per low-cardinality column.
-_INLINE_CODES = 128
+# Up to this many categories of a column travel inside the plan, which spares it a join.
+_INLINE_CATEGORIES = 256
 _CATEGORY = ["column_name", "category"]
 
 
-def category_counts(rows: DataFrame, names: Sequence[str], in_train: Column) -> DataFrame:
+def category_counts(rows: WideTable, names: Sequence[str], in_train: Column) -> DataFrame:
     """A stored row per column and non-null category, with ``n_rows``, ``n_train`` and ``n_train_fraud``."""
     counts = (
         category_cells(rows, names, in_train.alias("in_train"), LABEL)
@@ -55,32 +55,44 @@ def with_codes(categories: DataFrame) -> DataFrame:
     return with_position(categories, ["column_name"], ["category"], "code")
 
 
-def _look_up(rows: DataFrame, name: str, table: DataFrame, value: str, unknown: float | None, target: str) -> DataFrame:
-    entries = table.where(F.col("column_name") == name).selectExpr("category as _category", f"{value} as _found")
-    joined = rows.join(entries, as_category(name, dict(rows.dtypes)[name]) == F.col("_category"), "left")
-    return joined.withColumn(target, F.coalesce("_found", F.lit(unknown))).drop("_category", "_found")
+def fraud_rate(rows: WideTable) -> float | None:
+    """The mean label."""
+    return groups_of(rows)[0].agg(F.avg(LABEL)).first()[0]
 
 
-def code_among(categories: Sequence[str], name: str) -> Column:
-    """The position of a text column's value in a short list; -1 for null and for any other text."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col(name))
+def code_among(categories: Sequence[str], category: Column) -> Column:
+    """The position of a category in a short list; -1 for null and for any other text."""
+    position = F.array_position(array_literal(categories, "string"), category)
     return F.coalesce(position - 1, F.lit(UNKNOWN_CODE))
 
 
+def _look_up(
+    rows: DataFrame, names: Sequence[str], table: DataFrame, value: str, unknown: float | None, suffix: str = ""
+) -> DataFrame:
+    """Map each named column's category to the table's ``value`` for it."""
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
+    leading = table.where(F.col("column_name").isin(list(names))).withColumn("place", place)
+    entries = {name: {} for name in names}
+    for row in leading.where(F.col("place") <= _INLINE_CATEGORIES + 1).collect():
+        entries[row.column_name][row.category] = row[value]
+
+    kinds, found, joined = dict(rows.dtypes), {}, []
+    for name, known in entries.items():
+        category = as_category(name, kinds[name])
+        if len(known) <= _INLINE_CATEGORIES:
+            values = array_literal(known.values(), dict(table.dtypes)[value])
+            found[name] = F.get(values, code_among(list(known), category).cast("int"))
+        else:
+            key, result = f"_{name}_category", f"_{name}_found"
+            own = table.where(F.col("column_name") == name).select("category", value).toDF(key, result)
+            rows, found[name] = rows.join(own, category == F.col(key), "left"), F.col(result)
+            joined += [key, result]
+    return rows.withColumns({name + suffix: F.coalesce(found[name], F.lit(unknown)) for name in names}).drop(*joined)
+
+
 def apply_codes(rows: DataFrame, codes: DataFrame, names: Sequence[str], suffix: str = "") -> DataFrame:
     """Replace text columns by their stored codes, or add those under a suffix. Null and unknown texts get -1."""
-    known = {name: {} for name in names}
-    first_codes = codes.where(F.col("column_name").isin(list(names)) & (F.col("code") <= _INLINE_CODES))
-    for name, category, code in first_codes.select(*_CATEGORY, "code").collect():
-        known[name][code] = category
-
-    inline = {}
-    for name, categories in known.items():
-        if _INLINE_CODES in categories:
-            rows = _look_up(rows, name, codes, "code", UNKNOWN_CODE, name + suffix)
-        else:
-            inline[name + suffix] = code_among([categories[code] for code in sorted(categories)], name)
-    return rows.withColumns(inline)
+    return _look_up(rows, names, codes, "code", UNKNOWN_CODE, suffix)
 
 
 @dataclass(frozen=True)
@@ -110,12 +122,10 @@ class TargetEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace those of the encoded columns that are present by their rates."""
-        for name in self.columns:
-            if name in rows.columns:
-                rows = _look_up(rows, name, self.rates, "encoded", self.prior, name)
-        return rows
+        present = [name for name in self.columns if name in rows.columns]
+        return _look_up(rows, present, self.rates, "encoded", self.prior)
 
-    def explain(self, rows: DataFrame) -> DataFrame:
+    def explain(self, rows: WideTable) -> DataFrame:
         """One row per transaction and encoded column, with the rate and the training rows behind it."""
         cells = category_cells(rows, self.columns, KEY).withColumn("column_name", name_at(self.columns, "column_no"))
         return cells.join(self.rates, _CATEGORY, "left").select(

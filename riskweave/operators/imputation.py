@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.numbers import finite, total
-from riskweave.operators.profiles import category_cells, numeric_cells
+from riskweave.operators.cells import WideTable, category_cells, numeric_cells
 from riskweave.operators.running import with_running_totals
 from riskweave.session import run_together
 from riskweave.sources.schemas import text_columns
@@ -26,7 +26,7 @@ UNSEEN_TEXT = "MISSING"
 _FILL_SCHEMA = "column_name string, null_share double, treatment string, fill_number double, fill_text string"
 
 
-def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, float]]:
+def exact_medians(rows: WideTable, names: Sequence[str]) -> dict[str, tuple[int, float]]:
     """The count and median of each column's finite values, if it has any. An even count takes the middle two's mean."""
     counts = materialize(numeric_cells(rows, names).groupBy("column_no", "value").agg(F.count("*").alias("n")))
     middles = (
@@ -38,7 +38,7 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int,
     return {names[column_no]: (n_values, median) for column_no, n_values, median in middles.collect()}
 
 
-def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, str]]:
+def most_frequent(rows: WideTable, names: Sequence[str]) -> dict[str, tuple[int, str]]:
     """The count and mode of each column's texts, if it has any. Ties go to the first in code-point order."""
     modes = (
         category_cells(rows, names)
@@ -84,7 +84,7 @@ class Imputer:
     fills: list[ColumnFill]
 
     @classmethod
-    def fit(cls, train: DataFrame, names: Sequence[str]) -> Imputer:
+    def fit(cls, train: WideTable, names: Sequence[str]) -> Imputer:
         """Learn each named column's treatment and fill, reading every cell once."""
         text = set(text_columns(train))
         n_rows, medians, modes = run_together(
@@ -113,12 +113,13 @@ class Imputer:
         return [fill for fill in self.fills if fill.treatment in treatments]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Drop the sparse columns, fill the others and add ``<column>_is_missing`` flags. Other columns pass."""
-        fitted = {fill.column_name for fill in self.fills}
+        """Drop, fill and flag (``<column>_is_missing``) the fitted columns that are present. Other columns pass."""
+        fitted, present = {fill.column_name for fill in self.fills}, set(rows.columns)
+        kept = [fill for fill in self.treated("keep", "flag") if fill.column_name in present]
         return rows.select(
             *[name for name in rows.columns if name not in fitted],
-            *[fill.filled.alias(fill.column_name) for fill in self.treated("keep", "flag")],
-            *[fill.was_missing.alias(f"{fill.column_name}_is_missing") for fill in self.treated("flag")],
+            *[fill.filled.alias(fill.column_name) for fill in kept],
+            *[fill.was_missing.alias(f"{fill.column_name}_is_missing") for fill in kept if fill.treatment == "flag"],
         )
 
     def count_filled(self, *treatments: str) -> Column:

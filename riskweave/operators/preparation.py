@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.features import amount_features, time_features
+from riskweave.operators.cells import WideTable
 from riskweave.operators.encoding import (
     MAX_CODED_CATEGORIES,
     TargetEncoder,
     category_counts,
     code_among,
+    fraud_rate,
     high_cardinality_columns,
 )
 from riskweave.operators.imputation import ColumnFill, Imputer
@@ -29,7 +31,7 @@ def with_basic_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def feature_columns(matrix: DataFrame) -> list[str]:
+def feature_columns(matrix: WideTable) -> list[str]:
     """All columns but key, label and split."""
     return [name for name in matrix.columns if name not in (KEY, LABEL, SPLIT)]
 
@@ -43,19 +45,19 @@ class Preparation:
     target_encoder: TargetEncoder
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Preparation:
+    def fit(cls, train: WideTable) -> Preparation:
         """Learn fills, codes and target rates from the training rows."""
-        train = with_basic_features(train)
+        train = train.transform(with_basic_features)
         imputer = Imputer.fit(train, feature_columns(train))
-        text = [fill.column_name for fill in imputer.fills if fill.fill_text is not None]
-        counts = category_counts(imputer.transform(train), text, in_train=F.lit(True))
+        text_imputer = Imputer([fill for fill in imputer.fills if fill.fill_text is not None])
+        text = [fill.column_name for fill in text_imputer.fills]
+        counts = category_counts(train.transform(text_imputer.transform), text, in_train=F.lit(True))
         many_valued = high_cardinality_columns(counts)
         categories = {name: [] for name in text if name not in many_valued}
         few = counts.where(F.col("column_name").isin(list(categories))).select("column_name", "category")
         for name, category in sorted(collect_bounded(few, MAX_CODED_CATEGORIES * len(categories))):
             categories[name].append(category)
-        prior = train.agg(F.avg(LABEL)).first()[0]
-        return cls(imputer, categories, TargetEncoder.fit(counts, sorted(many_valued), prior))
+        return cls(imputer, categories, TargetEncoder.fit(counts, sorted(many_valued), fraud_rate(train)))
 
     def save(self, folder: str) -> None:
         """Store the feature list, the fills and both kinds of encoder."""
@@ -84,8 +86,8 @@ class Preparation:
         """
         rows = with_basic_features(rows)
         present = set(rows.columns)
-        rows = Imputer([fill for fill in self.imputer.fills if fill.column_name in present]).transform(rows)
-        codes = {name: code_among(known, name) for name, known in self.categories.items() if name in present}
+        rows = self.imputer.transform(rows)
+        codes = {name: code_among(known, F.col(name)) for name, known in self.categories.items() if name in present}
         rows = self.target_encoder.transform(rows.withColumns(codes))
         made = set(rows.columns)
         return rows.select(

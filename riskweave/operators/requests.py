@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.documents import json_value
 from riskweave.functions.features import amount_features, time_features
-from riskweave.functions.labels import confidence, first_match
+from riskweave.functions.labels import array_literal, confidence, first_match
 from riskweave.functions.numbers import parse_decimal, total
 from riskweave.sources.schemas import AMOUNT, KEY, NUMERIC_REQUEST_FIELDS, REQUEST_FIELDS, TIME
 from riskweave.sources.tables import collect_bounded, read_feed
@@ -124,8 +124,8 @@ class ServedModel:
         derived = [self.weights.get(name, 0.0) * F.coalesce(features[name], F.lit(0.0)) for name in DERIVED_FEATURES]
         fields = [name for name in self.weights if name not in DERIVED_FEATURES]
         terms = F.zip_with(
-            F.lit(fields).cast("array<string>"),
-            F.lit([self.weights[name] for name in fields]).cast("array<double>"),
+            array_literal(fields, "string"),
+            array_literal([self.weights[name] for name in fields], "double"),
             lambda name, weight: weight * F.coalesce(parse_decimal(item[name]), F.lit(0.0)),
         )
         return F.aggregate(terms, total(derived), lambda so_far, term: so_far + term)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.operators.profiles import category_cells, numeric_cells
+from riskweave.functions.labels import array_literal
+from riskweave.operators.cells import WideTable, category_cells, numeric_cells
 from riskweave.session import shuffle_width
 
 CERTAIN_RANK_ERROR = 0.0002
@@ -35,7 +36,7 @@ def certain_quantiles(value: Column, shares: Column) -> Column:
     return F.percentile_approx(value, shares, round(1 / CERTAIN_RANK_ERROR))
 
 
-def approximate_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def approximate_medians(rows: WideTable, names: Sequence[str]) -> DataFrame:
     """``column_no``, ``n_values`` and ``median_estimate`` of each column that has a finite value."""
     return (
         _in_few_tasks(numeric_cells(rows, names))
@@ -44,14 +45,14 @@ def approximate_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def approximate_cardinalities(rows: DataFrame) -> DataFrame:
+def approximate_cardinalities(rows: WideTable) -> DataFrame:
     """``column_no``, ``n_values`` and ``distinct_estimate`` of each column that has a value."""
-    fractional = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    fractional = [field.name for field in rows.schema if field.dataType.simpleString() in ("double", "float")]
     others = [name for name in rows.columns if name not in fractional]
 
     def estimates(names: Sequence[str], cells: DataFrame, value: Column) -> DataFrame:
         distinct = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _REGISTER_BITS))
-        places = F.lit([rows.columns.index(name) for name in names]).cast("array<int>")
+        places = array_literal(map(rows.columns.index, names), "int")
         return (
             _in_few_tasks(cells.where(value.isNotNull()).select("column_no", F.xxhash64(value).alias("hash")))
             .groupBy("column_no")

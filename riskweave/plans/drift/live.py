@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.labels import name_at
 from riskweave.functions.numbers import EPSILON
+from riskweave.operators.cells import numeric_cells
 from riskweave.operators.drift import ALERT_LIMIT, MIN_LIVE_ROWS, MIN_LIVE_VALUES, Baseline, stability_bins
-from riskweave.operators.profiles import missing_cells, numeric_cells
+from riskweave.operators.profiles import missing_cells
 from riskweave.operators.ranks import first_per_key
 from riskweave.session import run_together
 from riskweave.sources.schemas import AMOUNT, NUMERIC_REQUEST_FIELDS, REQUEST_FIELDS

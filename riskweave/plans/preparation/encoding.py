@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.labels import first_match
+from riskweave.operators.cells import for_every_column
 from riskweave.operators.encoding import (
     MAX_CODED_CATEGORIES,
     TargetEncoder,
     apply_codes,
     category_counts,
+    fraud_rate,
     high_cardinality_columns,
     with_codes,
 )
-from riskweave.operators.profiles import for_every_column
 from riskweave.operators.sketches import approximate_cardinalities
-from riskweave.plans.preparation.splitting import read_merged_with_split
-from riskweave.sources.schemas import LABEL, text_columns
+from riskweave.plans.merged import MergedTable
+from riskweave.sources.schemas import text_columns
 from riskweave.sources.storage import fresh_folder, materialize, write_table
-from riskweave.sources.tables import read_transactions
 
 # Numbers that name a card or an area rather than measure something.
 NUMERIC_CATEGORIES = ["card1", "addr1"]
@@ -28,24 +28,23 @@ NUMERIC_CATEGORIES = ["card1", "addr1"]
 def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sorted codes, shared by all splits, for low-cardinality text. Saves the maps and the coded transactions."""
     out = output_dir or fresh_folder(spark, "label-codes")
-    merged, split = read_merged_with_split(spark, data_dir)
-    counts = category_counts(merged, text_columns(merged), split.train)
-    coded = text_columns(merged, *high_cardinality_columns(counts))
+    merged = MergedTable(spark, data_dir)
+    counts = category_counts(merged.by_column, text_columns(merged.by_column), merged.split.train)
+    coded = text_columns(merged.by_column, *high_cardinality_columns(counts))
     maps = with_codes(counts.where(F.col("column_name").isin(coded)))
     codes = write_table(maps.select("column_name", "category", "code", "n_rows", "n_train"), f"{out}/codes")
-    write_table(apply_codes(merged, codes, coded), f"{out}/transactions")
+    write_table(apply_codes(merged.rows, codes, coded), f"{out}/transactions")
     return codes
 
 
 def target_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The smoothed training fraud rate of every high-cardinality cell. Saves the rates and the prior."""
-    merged, split = read_merged_with_split(spark, data_dir)
-    counts = category_counts(merged.where(split.train), [*NUMERIC_CATEGORIES, *text_columns(merged)], F.lit(True))
+    merged = MergedTable(spark, data_dir)
+    counts = category_counts(merged.train, [*NUMERIC_CATEGORIES, *text_columns(merged.train)], F.lit(True))
     encoded = sorted({*NUMERIC_CATEGORIES, *high_cardinality_columns(counts)})
-    prior = read_transactions(spark, data_dir).where(split.train).agg(F.avg(LABEL)).first()[0]
-    encoder = TargetEncoder.fit(counts, encoded, prior)
+    encoder = TargetEncoder.fit(counts, encoded, fraud_rate(merged.train))
     encoder.save(output_dir or fresh_folder(spark, "target-rates"))
-    return encoder.explain(merged)
+    return encoder.explain(merged.by_column)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The choice of encoding is exact: text columns whose estimate is anywhere near the limit are counted again.
     """
-    merged, split = read_merged_with_split(spark, data_dir)
-    train, name = merged.where(split.train), F.col("column_name")
+    train, name = MergedTable(spark, data_dir).train, F.col("column_name")
     estimates = materialize(for_every_column(approximate_cardinalities(train), train.columns, "column_name").fillna(0))
     is_text, estimate = name.isin(text_columns(train)), F.col("distinct_estimate")
     in_doubt = estimate.between(MAX_CODED_CATEGORIES / 2, MAX_CODED_CATEGORIES * 2)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.operators.cells import for_every_column
 from riskweave.operators.imputation import Imputer
 from riskweave.operators.preparation import feature_columns
-from riskweave.operators.profiles import for_every_column
 from riskweave.operators.sketches import approximate_medians
-from riskweave.plans.preparation.splitting import read_merged_with_split
+from riskweave.plans.merged import MergedTable
 from riskweave.sources.schemas import KEY, LABEL, numeric_columns
 from riskweave.sources.storage import fresh_folder, write_table
 
@@ -20,25 +20,25 @@ SHOWN_COLUMNS = ("transaction_amt", "addr1", "dist1", "d7", "v15", "id_02", "p_e
 def imputation_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the training rows which columns to drop or flag and what fills each one, and save that."""
     out = output_dir or fresh_folder(spark, "imputation")
-    merged, split = read_merged_with_split(spark, data_dir)
-    return write_table(Imputer.fit(merged.where(split.train), feature_columns(merged)).to_table(spark), f"{out}/fills")
+    train = MergedTable(spark, data_dir).train
+    return write_table(Imputer.fit(train, feature_columns(train)).to_table(spark), f"{out}/fills")
 
 
 def imputation_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merged table filled and flagged as training taught, and show how much was filled in each row."""
     out = output_dir or fresh_folder(spark, "imputation")
-    merged, split = read_merged_with_split(spark, data_dir)
-    imputer = Imputer.fit(merged.where(split.train), feature_columns(merged))
+    merged = MergedTable(spark, data_dir)
+    imputer = Imputer.fit(merged.train, feature_columns(merged.train))
     tallies = {"n_filled": imputer.count_filled("keep", "flag"), "n_flags_set": imputer.count_filled("flag")}
-    filled = write_table(imputer.transform(merged.withColumns(tallies)), f"{out}/filled")
-    kinds = dict(merged.dtypes)
+    filled = write_table(imputer.transform(merged.rows.withColumns(tallies)), f"{out}/filled")
+    kinds = dict(merged.rows.dtypes)
     shown = [name if name in filled.columns else F.lit(None).cast(kinds[name]).alias(name) for name in SHOWN_COLUMNS]
     return filled.select(KEY, *shown, *tallies)
 
 
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training median of every numeric column within 0.1% in rank, from a single pass."""
-    merged, split = read_merged_with_split(spark, data_dir)
-    names = numeric_columns(merged, KEY, LABEL)
-    medians = for_every_column(approximate_medians(merged.where(split.train), names), names, "column_name")
+    train = MergedTable(spark, data_dir).train
+    names = numeric_columns(train, KEY, LABEL)
+    medians = for_every_column(approximate_medians(train, names), names, "column_name")
     return medians.fillna(0, ["n_values"]).select("column_name", "n_values", "median_estimate")

@@ -19,24 +19,19 @@ from riskweave.operators.splits import (
 )
 from riskweave.sources.schemas import AMOUNT, KEY, LABEL, TIME
 from riskweave.sources.storage import fresh_folder, write_table
-from riskweave.sources.tables import read_merged, read_transactions, table_of
+from riskweave.sources.tables import read_transactions, spread, table_of
 
 _WEIGHTS_SCHEMA = (
     "is_fraud int, n_rows bigint, share double, class_weight double, cost_weight double, balanced_weight double"
 )
 
 
-def read_merged_with_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
-    """The merged table and its split by time. The boundaries are found before the join, which does not move them."""
-    return read_merged(spark, data_dir), split_by_time(read_transactions(spark, data_dir))
-
-
 def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign every transaction its split and era by exact position in time, and store one folder per split."""
     out = output_dir or fresh_folder(spark, "time-split")
     transactions = read_transactions(spark, data_dir)
     early, train, train_or_val = earliest_shares(transactions, EARLY_END, TRAIN_END, VAL_END)
-    assigned = transactions.withColumns(
+    assigned = spread(transactions).withColumns(
         {SPLIT: Split(train, train_or_val).name, "era": F.when(early, "early").otherwise("late")}
     )
     return write_table(assigned, f"{out}/transactions", [SPLIT]).select(KEY, TIME, SPLIT, "era")

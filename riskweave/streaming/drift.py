@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskweave.functions.clock import HOUR
 from riskweave.functions.labels import name_at
 from riskweave.functions.numbers import bin_number, finite, total
+from riskweave.operators.cells import numeric_cells
 from riskweave.operators.drift import ALERT_LIMIT, BINS, MIN_LIVE_ROWS, MIN_LIVE_VALUES, bin_range, psi_term
 from riskweave.operators.histograms import histograms
-from riskweave.operators.profiles import numeric_cells
 from riskweave.sources.schemas import NUMERIC_REQUEST_FIELDS
 from riskweave.sources.storage import exists, materialize, write_table
 from riskweave.sources.tables import collect_bounded, table_path

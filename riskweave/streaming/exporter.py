@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from riskweave.functions.clock import HOUR, from_micros, to_micros
 from riskweave.functions.confusion import COUNTS, DEFAULT_THRESHOLD, confusion_counts, live_gauges
 from riskweave.functions.numbers import EPSILON, finite
+from riskweave.operators.cells import numeric_cells
 from riskweave.operators.drift import MIN_LIVE_ROWS, Baseline
-from riskweave.operators.profiles import missing_cells, numeric_cells
+from riskweave.operators.profiles import missing_cells
 from riskweave.sources.batch_tables import BATCH
 from riskweave.sources.schemas import AMOUNT, LABEL, REQUEST_FIELDS
 from riskweave.sources.storage import exists, materialize

@@ -10,10 +10,11 @@ from riskweave.cli import main
 from riskweave.operators.quality import DataRules
 from riskweave.plans.ingestion.deliveries import DeliveryStore, load_csv_deliveries, receive_files
 from riskweave.plans.ingestion.merge import merge_raw_files
+from riskweave.plans.merged import MergedTable
 from riskweave.session import temporary_settings
 from riskweave.sources.raw_files import read_csv
 from riskweave.sources.sql import expected_sql
-from riskweave.sources.tables import read_merged, read_table, table_of, table_path
+from riskweave.sources.tables import read_table, table_of, table_path
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -23,7 +24,7 @@ def test_merging_raw_files_keeps_every_value_and_replaces_earlier_output(spark,
     assert_same_rows(statistics, run_sql(expected_sql(merge_raw_files), odd_dir))
     assert json.loads((tmp_path / "statistics.json").read_text()) == statistics.first().asDict()
 
-    original = read_merged(spark, odd_dir)
+    original = MergedTable(spark, odd_dir).rows
     blank = {"double": float("nan"), "string": ""}
     expected = original.select(*[F.nullif(name, F.lit(blank.get(kind))).alias(name) for name, kind in original.dtypes])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/merged"), expected)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators.attribution import with_donor
-from riskweave.operators.boosting import FraudModel
+from riskweave.operators.boosting import FraudModel, TrainingSet
 from riskweave.operators.shapley import TreeExplainer
 from riskweave.plans.modelling import explanation, studies, training
 from riskweave.sources.tables import read_transactions
@@ -116,9 +116,13 @@ def rows(spark):
     return drawn.withColumn("is_fraud", F.expr("int(a * b + abs(c - 0.5) + noise / 2 > 1)"))
 
 
+def small_model(rows):
+    return FraudModel.fit(TrainingSet(rows, FEATURES, rows.count()), FEATURES, fraud_weight=3.0, trees=3)
+
+
 @pytest.fixture(scope="module")
 def saved(spark, rows, tmp_path_factory):
-    model, folder = FraudModel.fit(rows, FEATURES, fraud_weight=3.0, trees=3), str(tmp_path_factory.mktemp("model"))
+    model, folder = small_model(rows), str(tmp_path_factory.mktemp("model"))
     model.save(spark, folder)
     return model, folder
 
@@ -126,7 +130,7 @@ def saved(spark, rows, tmp_path_factory):
 def test_loaded_and_retrained_models_score_alike(spark, rows, saved):
     model, folder = saved
     assert_same_rows(FraudModel.load(spark, folder).score(rows), model.score(rows))
-    assert_same_rows(FraudModel.fit(rows.repartition(5), FEATURES, 3.0, 3).score(rows), model.score(rows))
+    assert_same_rows(small_model(rows.repartition(5)).score(rows), model.score(rows))
 
 
 def test_absent_and_non_finite_features_score_as_zero(rows, saved):
