@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.numbers import as_doubles, finite, is_finite, plain_decimal
+from riskweave.functions.numbers import finite, is_finite, plain_decimal
+from riskweave.functions.wide import as_doubles
 from riskweave.sources.schemas import AMOUNT, TIME
 
 # How a null is written inside a composite key or as a domain suffix.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.wide import array_literal
+
 
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value paired with the first condition that holds."""
@@ -47,11 +48,6 @@ def psi_band(psi: Column) -> Column:
     )
 
 
-def array_literal(values: Iterable[Any], kind: str) -> Column:
-    """A constant array of the given SQL type. It reaches the JVM as one text rather than element by element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
-
-
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a position counted from 0. Shuffles carry positions, and names are put back afterwards."""
     return F.get(array_literal(names, "string"), position)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.wide import finite_sql
+
 # Added to divisors and bin shares to keep them away from zero.
 EPSILON = 1e-8
 SEED = 42
@@ -17,20 +19,14 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_FORMAT = "0.0" + "#" * 340
 
 
-def _finite_or(name: str, fallback: str) -> Column:
-    # Spark orders NaN above infinity, so one comparison rules out both. Parsing one SQL text is much cheaper than
-    # composing the same Column call by call, which shows on tables with hundreds of columns.
-    return F.expr(f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), {fallback})")
-
-
 def finite(name: str) -> Column:
     """A numeric column as a double, with NaN and infinities as null."""
-    return _finite_or(name, "null")
+    return F.expr(finite_sql(name))
 
 
 def finite_or_zero(name: str) -> Column:
     """A numeric column as a double, with null, NaN and infinities as 0."""
-    return _finite_or(name, "0d")
+    return F.expr(finite_sql(name, 0.0))
 
 
 def is_finite(value: Column) -> Column:
@@ -38,20 +34,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def as_doubles(names: Sequence[str]) -> Column:
-    """Numeric columns as one array.
-
-    Test or clean its elements afterwards: doing so column by column makes Spark generate a method too long for the
-    JIT compiler, which then runs several times slower.
-    """
-    return F.expr(f"cast(array({', '.join(f'double(`{name}`)' for name in names)}) as array<double>)")
-
-
-def is_missing(name: str, kind: str) -> Column:
-    """Whether a cell of the given SQL type is null or NaN. Infinities and empty text are values."""
-    return F.expr(f"`{name}` is null or isnan(`{name}`)" if kind in ("double", "float") else f"`{name}` is null")
-
-
 def total(terms: Sequence[Column]) -> Column:
     """The sum of any number of terms, added pairwise so that the expression stays shallow."""
     if len(terms) <= 1:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.labels import confidence
-from riskweave.functions.numbers import SEED, finite_or_zero
+from riskweave.functions.numbers import SEED
+from riskweave.functions.wide import array_of, finite_sql
 from riskweave.operators.preparation import Preparation
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import claim_output, read_json, shared_folder, write_json
@@ -44,7 +45,7 @@ _MAX_TASK_ROWS = 1_000_000
 def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
     """The features in the model's order. Absent, null and non-finite ones are 0, and other columns play no part."""
     present = set(rows.columns)
-    return F.array(*[finite_or_zero(name) if name in present else F.lit(0.0) for name in features])
+    return array_of([finite_sql(name, 0.0) if name in present else "0d" for name in features], "double")
 
 
 class TrainingSet:

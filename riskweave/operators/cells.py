@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.functions.numbers import as_doubles, finite, is_finite
+from riskweave.functions.numbers import is_finite
+from riskweave.functions.wide import array_literal, array_of, as_doubles, category_sql
 from riskweave.sources.tables import table_of
 
 # Spark stops generating code beyond a hundred fields, and the JIT compiler gives up on long methods before that.
@@ -79,14 +80,9 @@ def column_chunks(rows: WideTable, names: Sequence[str]) -> Iterator[tuple[DataF
         raise KeyError(f"The table has no columns {remaining}")
 
 
-def as_category(name: str, kind: str) -> Column:
-    """A cell of the given SQL type as category text. Non-finite numbers are null, and negative zero is zero."""
-    return (finite(name) + 0.0 if kind in ("double", "float") else F.col(name)).cast("string")
-
-
 def _as_categories(group: DataFrame, names: Sequence[str]) -> Column:
     kinds = dict(group.dtypes)
-    return F.array(*[as_category(name, kinds[name]) for name in names]).cast("array<string>")
+    return array_of([category_sql(name, kinds[name]) for name in names], "string")
 
 
 def _cells(
@@ -96,12 +92,11 @@ def _cells(
     to_array: Callable[[DataFrame, Sequence[str]], Column],
     cell: str,
 ) -> DataFrame:
-    parts = [
-        group.select(*kept, F.posexplode(to_array(group, chunk)).alias("column_no", cell)).withColumn(
-            "column_no", F.expr(f"int(get(array({', '.join(str(names.index(name)) for name in chunk)}), column_no))")
-        )
-        for group, chunk in list(column_chunks(rows, names)) or [(groups_of(rows)[0], [])]
-    ]
+    parts = []
+    for group, chunk in list(column_chunks(rows, names)) or [(groups_of(rows)[0], [])]:
+        places = array_literal(map(names.index, chunk), "int")
+        exploded = group.select(*kept, F.posexplode(to_array(group, chunk)).alias("column_no", cell))
+        parts.append(exploded.withColumn("column_no", F.get(places, "column_no")))
     return reduce(DataFrame.unionByName, parts)
 
 

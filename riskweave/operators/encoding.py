@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.labels import array_literal, name_at
-from riskweave.operators.cells import WideTable, as_category, category_cells, groups_of
+from riskweave.functions.labels import name_at
+from riskweave.functions.wide import array_literal, category_sql
+from riskweave.operators.cells import WideTable, category_cells, groups_of
 from riskweave.operators.ranks import with_position
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import materialize, read_json, write_json, write_table
@@ -78,7 +79,7 @@ def _look_up(
 
     kinds, found, joined = dict(rows.dtypes), {}, []
     for name, known in entries.items():
-        category = as_category(name, kinds[name])
+        category = F.expr(category_sql(name, kinds[name]))
         if len(known) <= _INLINE_CATEGORIES:
             values = array_literal(known.values(), dict(table.dtypes)[value])
             found[name] = F.get(values, code_among(list(known), category).cast("int"))

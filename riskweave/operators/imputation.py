@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.numbers import finite, total
+from riskweave.functions.wide import count_true, finite_sql, text_sql
 from riskweave.operators.cells import WideTable, category_cells, numeric_cells
 from riskweave.operators.running import with_running_totals
 from riskweave.session import run_together
@@ -62,19 +62,16 @@ class ColumnFill:
     fill_text: str | None = None
 
     @property
-    def observed(self) -> Column:
-        """The cell, null where it needs filling."""
-        return finite(self.column_name) if self.fill_text is None else F.col(self.column_name)
+    def filled(self) -> str:
+        """SQL for the cell, or the fill in its place."""
+        if self.fill_text is None:
+            return finite_sql(self.column_name, self.fill_number)
+        return f"coalesce(`{self.column_name}`, {text_sql(self.fill_text)})"
 
     @property
-    def filled(self) -> Column:
-        """The cell, or the fill in its place."""
-        return F.coalesce(self.observed, F.lit(self.fill_number if self.fill_text is None else self.fill_text))
-
-    @property
-    def was_missing(self) -> Column:
-        """1 where the fill was used, else 0."""
-        return self.observed.isNull().cast("int")
+    def is_missing(self) -> str:
+        """SQL for whether the cell needs filling."""
+        return f"{finite_sql(self.column_name)} is null" if self.fill_text is None else f"`{self.column_name}` is null"
 
 
 @dataclass(frozen=True)
@@ -116,15 +113,16 @@ class Imputer:
         """Drop, fill and flag (``<column>_is_missing``) the fitted columns that are present. Other columns pass."""
         fitted, present = {fill.column_name for fill in self.fills}, set(rows.columns)
         kept = [fill for fill in self.treated("keep", "flag") if fill.column_name in present]
-        return rows.select(
-            *[name for name in rows.columns if name not in fitted],
-            *[fill.filled.alias(fill.column_name) for fill in kept],
-            *[fill.was_missing.alias(f"{fill.column_name}_is_missing") for fill in kept if fill.treatment == "flag"],
+        flagged = [fill for fill in kept if fill.treatment == "flag"]
+        return rows.selectExpr(
+            *[f"`{name}`" for name in rows.columns if name not in fitted],
+            *[f"{fill.filled} as `{fill.column_name}`" for fill in kept],
+            *[f"int({fill.is_missing}) as `{fill.column_name}_is_missing`" for fill in flagged],
         )
 
     def count_filled(self, *treatments: str) -> Column:
         """How many cells of a row that is not yet filled will be, among the columns with these treatments."""
-        return total([fill.was_missing for fill in self.treated(*treatments)])
+        return count_true([fill.is_missing for fill in self.treated(*treatments)])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per column."""

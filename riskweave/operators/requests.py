@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.documents import json_value
 from riskweave.functions.features import amount_features, time_features
-from riskweave.functions.labels import array_literal, confidence, first_match
+from riskweave.functions.labels import confidence, first_match
 from riskweave.functions.numbers import parse_decimal, total
+from riskweave.functions.wide import array_literal
 from riskweave.sources.schemas import AMOUNT, KEY, NUMERIC_REQUEST_FIELDS, REQUEST_FIELDS, TIME
 from riskweave.sources.tables import collect_bounded, read_feed
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.labels import array_literal
+from riskweave.functions.wide import FRACTIONAL, array_literal
 from riskweave.operators.cells import WideTable, category_cells, numeric_cells
 from riskweave.session import shuffle_width
 
@@ -47,7 +47,7 @@ def approximate_medians(rows: WideTable, names: Sequence[str]) -> DataFrame:
 
 def approximate_cardinalities(rows: WideTable) -> DataFrame:
     """``column_no``, ``n_values`` and ``distinct_estimate`` of each column that has a value."""
-    fractional = [field.name for field in rows.schema if field.dataType.simpleString() in ("double", "float")]
+    fractional = [field.name for field in rows.schema if field.dataType.simpleString() in FRACTIONAL]
     others = [name for name in rows.columns if name not in fractional]
 
     def estimates(names: Sequence[str], cells: DataFrame, value: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskweave.functions.wide import array_of
 from riskweave.sources.schemas import FEED_SCHEMAS
 
 
@@ -34,12 +35,13 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions")
 
 
-def count_stored_values(spark: SparkSession, path: str, names: Sequence[str]) -> int:
-    """The non-null cells of these columns in a table that Spark wrote, read from the Parquet footers alone."""
+def count_stored_values(spark: SparkSession, path: str, partition: str, names: Sequence[str]) -> dict[Any, int]:
+    """The non-null cells of these columns in each partition of a stored table, read from the Parquet footers alone."""
     reader = spark.newSession()
     reader.conf.set("spark.sql.sources.useV1SourceList", "")
     reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    return sum(reader.read.parquet(path).selectExpr(*[f"count(`{name}`)" for name in names]).first())
+    counts = array_of([f"count(`{name}`)" for name in names], "bigint")
+    return {value: sum(found) for value, found in reader.read.parquet(path).groupBy(partition).agg(counts).collect()}
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -66,5 +66,6 @@ def test_collecting_more_than_the_bound_is_an_error(spark):
 
 
 def test_values_are_counted_from_footers(spark, tmp_path):
-    write_table(entries(spark, {"a": None, None: None, "b": 1}), f"{tmp_path}/table")
-    assert count_stored_values(spark, f"{tmp_path}/table", ["name", "value"]) == 3
+    rows = entries(spark, {"a": None, None: None, "b": 1}).selectExpr("*", "int(name is null) as part")
+    write_table(rows, f"{tmp_path}/table", ["part"])
+    assert count_stored_values(spark, f"{tmp_path}/table", "part", ["name", "value"]) == {0: 3, 1: 0}
