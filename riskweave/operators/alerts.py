@@ -91,18 +91,24 @@ def firing_spans(events: DataFrame, alert: Sequence[str], timeout: int) -> DataF
 def with_inhibited(alerts: DataFrame, events: DataFrame, routing: Routing) -> DataFrame:
     """Add whether each alert is ``inhibited`` at its time ``t`` by a graver one among the timed events.
 
-    Alerts and spans are merged into one timeline, where an alert is inhibited if the latest end among the spans begun
-    so far lies ahead. Joining them instead would pair every warning with every critical alert of its name.
+    Alerts and spans are reduced to their distinct instants, however many instances share them. An instant is covered
+    if the latest end among the spans begun so far lies ahead. Joining alerts and spans directly would pair every
+    warning with every critical alert of its name.
     """
     scope = ["environment", "alertname"]
     graver = events.where(F.col("severity") == routing.inhibiting_severity)
-    spans = firing_spans(graver, [*scope, "instance"], routing.timeout).selectExpr(*scope, "t", "until as _end")
-    exposed = F.col("severity").eqNullSafe(routing.inhibited_severity)
-    timeline = Timeline(scope, slice_length=3 * routing.timeout, overlap=routing.timeout)
-    sliced = timeline.slice(alerts.where(exposed).unionByName(spans, allowMissingColumns=True))
-    covered = F.coalesce(F.max("_end").over(timeline.window) > F.col("t"), F.lit(False))
-    judged = timeline.merge(sliced.withColumn("inhibited", covered)).where(F.col("_end").isNull()).drop("_end")
-    return judged.unionByName(alerts.where(~exposed).withColumn("inhibited", F.lit(False)))
+    spans = firing_spans(graver, [*scope, "instance"], routing.timeout).select(*scope, "t", "until")
+    exposed = alerts.where(F.col("severity") == routing.inhibited_severity)
+    instants = (
+        spans.unionByName(exposed.select(*scope, "t"), allowMissingColumns=True)
+        .groupBy(*scope, "t")
+        .agg(F.max("until").alias("until"))
+    )
+    timeline = Timeline(scope, slice_length=4 * routing.timeout, overlap=routing.timeout)
+    covered = timeline.slice(instants).withColumn("inhibited", F.max("until").over(timeline.window) > F.col("t"))
+    judged = exposed.join(timeline.merge(covered).where("inhibited").drop("until"), [*scope, "t"], "left")
+    immune = alerts.where(~F.col("severity").eqNullSafe(routing.inhibited_severity))
+    return immune.unionByName(judged, allowMissingColumns=True).fillna(False, ["inhibited"])
 
 
 def firing_episodes(events: DataFrame, timeout: int) -> DataFrame:

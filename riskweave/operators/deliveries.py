@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.labels import first_match
 from riskweave.functions.numbers import parse_decimal, parse_integer
+from riskweave.functions.wide import array_literal
 from riskweave.operators.quality import DataRules, column_summary
 from riskweave.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
+from riskweave.sources.storage import materialize
 
 LOADED_SCHEMA = (
     "transaction_id bigint, delivery_id bigint, line_no bigint, is_fraud int, transaction_dt bigint, "
@@ -22,22 +24,20 @@ LOADED_SCHEMA = (
 _NULL_FIELDS = ("", "NaN")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 0).select("delivery_id", F.split("line_text", ",").alias("names"))
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Every delivery with its column ``names``, none if it has no header. Stored, so that joins know its size."""
+    headers = lines.where(F.col("line_no") == 0).select("delivery_id", F.split("line_text", ",").alias("names"))
+    deliveries = lines.select("delivery_id").distinct().join(headers, "delivery_id", "left")
+    return materialize(deliveries.withColumn("names", F.coalesce("names", F.array())))
 
 
-def _every_delivery(lines: DataFrame) -> DataFrame:
-    deliveries = lines.select("delivery_id").distinct().join(_headers(lines), "delivery_id", "left")
-    return deliveries.withColumn("names", F.coalesce("names", F.array()))
-
-
-def _records(lines: DataFrame, wanted: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+def _records(lines: DataFrame, headers: DataFrame, wanted: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """Lines with their ``fields``, the wanted columns as text, and whether line and header are complete."""
-    layouts = _headers(lines).select(
+    layouts = headers.select(
         "delivery_id",
         F.size("names").alias("width"),
         F.array(*[F.array_position("names", name).cast("int") - 1 for name in wanted]).alias("places"),
-        (F.size(F.array_except(F.lit(list(required)), "names")) == 0).alias("has_required"),
+        (F.size(F.array_except(array_literal(required, "string"), "names")) == 0).alias("has_required"),
     )
 
     def cell(number: int) -> Column:
@@ -45,7 +45,7 @@ def _records(lines: DataFrame, wanted: Sequence[str], required: Sequence[str] =
         return F.when(~text.isin(*_NULL_FIELDS), text)
 
     return (
-        lines.join(layouts, "delivery_id", "left")
+        lines.join(layouts, "delivery_id")
         .withColumn("fields", F.split("line_text", ","))
         .withColumn("fits_header", F.size("fields") == F.col("width"))
         .withColumns({name: cell(number) for number, name in enumerate(wanted)})
@@ -54,20 +54,22 @@ def _records(lines: DataFrame, wanted: Sequence[str], required: Sequence[str] =
 
 def schema_violations(lines: DataFrame, rules: DataRules) -> DataFrame:
     """One row per file and broken rule. Lines with another field count than their header's are ignored."""
+    headers = file_headers(lines)
     summaries = (
-        _records(lines, rules.columns)
+        _records(lines, headers, rules.columns)
         .where("line_no != 0 and fits_header")
         .groupBy("delivery_id")
         .agg(F.count("*"), *[column_summary(F.col(c), parse_decimal(F.col(c))).alias(c) for c in rules.columns])
     )
-    return rules.violations(_every_delivery(lines).join(summaries, "delivery_id", "left"), ["delivery_id"])
+    return rules.violations(headers.join(summaries, "delivery_id", "left"), ["delivery_id"])
 
 
 def quality_verdicts(lines: DataFrame, rules: DataRules) -> DataFrame:
     """One row per file: its fraud rate, non-positive amounts and missing share, and the errors that follow."""
     n_null = F.size(F.filter("fields", lambda text: text.isin(*_NULL_FIELDS)))
+    headers = file_headers(lines)
     figures = (
-        _records(lines, [LABEL, AMOUNT])
+        _records(lines, headers, [LABEL, AMOUNT])
         .where("line_no != 0 and fits_header")
         .groupBy("delivery_id")
         .agg(
@@ -77,12 +79,15 @@ def quality_verdicts(lines: DataFrame, rules: DataRules) -> DataFrame:
             (F.sum(n_null) / F.sum("width")).alias("missing_share"),
         )
     )
-    deliveries = lines.select("delivery_id").distinct().join(figures, "delivery_id", "left")
+    deliveries = headers.select("delivery_id").join(figures, "delivery_id", "left")
     return rules.with_verdict(deliveries.fillna(0, ["n_rows", "n_bad_amounts"]))
 
 
-def typed_lines(lines: DataFrame, rules: DataRules) -> DataFrame:
-    """Every line with typed values and the ``reason`` to refuse it, if any. A header is refused only with its file."""
+def typed_lines(lines: DataFrame, headers: DataFrame, rules: DataRules) -> DataFrame:
+    """The lines of the files with these headers, typed, and the ``reason`` to refuse each, if there is one.
+
+    A header line is refused only together with its whole file.
+    """
     parsed = {name: parse_integer(F.col(name)) for name in (KEY, LABEL, TIME, CARD)}
     parsed[AMOUNT] = parse_decimal(F.col(AMOUNT))
     lowest, highest = rules.ranges.get(AMOUNT, (float("-inf"), float("inf")))
@@ -95,9 +100,9 @@ def typed_lines(lines: DataFrame, rules: DataRules) -> DataFrame:
         "bad_card": F.col(CARD).isNull() | parsed[CARD].isNotNull(),
     }
     line_fault = first_match((~demand.eqNullSafe(True), name) for name, demand in demands.items())
-    reason = F.when(~F.col("has_required").eqNullSafe(True), "missing_column").when(F.col("line_no") != 0, line_fault)
+    reason = F.when(~F.col("has_required"), "missing_column").when(F.col("line_no") != 0, line_fault)
     text = ["product_cd", "p_emaildomain"]
-    return _records(lines, [*parsed, *text], rules.required).select(
+    return _records(lines, headers, [*parsed, *text], rules.required).select(
         *lines.columns, reason.alias("reason"), *[value.alias(name) for name, value in parsed.items()], *text
     )
 

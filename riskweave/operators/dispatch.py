@@ -10,12 +10,12 @@ group has to be replayed in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.clock import MINUTE, SECOND, ceil_to
+from riskweave.functions.clock import MINUTE, SECOND, ceil_to, floor_to
 from riskweave.functions.labels import first_match
-from riskweave.operators.alerts import GROUP, Routing, bundle, firing_spans, with_inhibited
+from riskweave.operators.alerts import GROUP, Routing, bundle, firing_spans, is_firing, with_inhibited
 from riskweave.operators.timeline import Timeline
 from riskweave.sources.storage import materialize
 
@@ -31,15 +31,22 @@ def memory_span(routing: Routing) -> int:
 
 
 def _spans_with_opening(events: DataFrame, open_groups: DataFrame, routing: Routing) -> DataFrame:
-    quiet, t = memory_span(routing), F.col("t")
-    spans = firing_spans(events, [*GROUP, "instance"], routing.timeout).join(open_groups, list(GROUP), "left")
-    near, whole = Timeline(GROUP, ties=["event_id"], overlap=quiet), Timeline(GROUP, ties=["event_id"])
-    opening = first_match(
-        [(t - F.lag(t).over(near.window) < quiet, None), (t - F.col("last_firing") < quiet, F.col("opened_at"))], t
+    """The firing spans, each with the time at which its group had opened."""
+    # A group cannot close and reopen within a period this short, so each period's first and last firing tell all.
+    quiet, first = memory_span(routing), F.col("first")
+    events = events.withColumn("period", floor_to(F.col("t"), quiet))
+    periods = Window.partitionBy(*GROUP).orderBy("period")
+    stays_open, was_open = first - F.lag("last").over(periods) < quiet, first - F.col("last_firing") < quiet
+    openings = (
+        events.where(is_firing())
+        .groupBy(*GROUP, "period")
+        .agg(F.min("t").alias("first"), F.max("t").alias("last"))
+        .join(open_groups, list(GROUP), "left")
+        .withColumn("opening", first_match([(stays_open, None), (was_open, F.col("opened_at"))], first))
+        .select(*GROUP, "period", F.last("opening", True).over(periods).alias("opened_at"))
     )
-    marked = near.merge(near.slice(spans).withColumn("opening", opening))
-    carried = whole.with_previous(whole.slice(marked), earlier_opening=F.col("opening"))
-    return carried.select(*GROUP, "instance", t, "until", F.coalesce("opening", "earlier_opening").alias("opened_at"))
+    spans = firing_spans(events, [*GROUP, "instance"], routing.timeout).join(openings, [*GROUP, "period"])
+    return spans.select(*GROUP, "instance", "t", "until", "opened_at")
 
 
 def _alerts_at_looks(spans: DataFrame, events: DataFrame, routing: Routing) -> DataFrame:

@@ -35,12 +35,18 @@ def confusion(scores: DataFrame, keys: Sequence[str], *more: Column, threshold:
     return scores.groupBy(*keys).agg(*confusion_counts(F.col("score") >= threshold), *more)
 
 
+def as_counts(scores: DataFrame) -> DataFrame:
+    """Valid scores with their label as counts of ``frauds`` and ``honest`` rows, each 0 or 1."""
+    return scores.withColumns({"frauds": F.col(LABEL), "honest": 1 - F.col(LABEL)})
+
+
+def _class_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("frauds", "honest")]
+
+
 def score_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``frauds`` and ``honest`` rows per key and distinct score, stored. All ranking figures follow from these."""
-    fraud = F.col(LABEL) == 1
-    return materialize(
-        scores.groupBy(*keys, "score").agg(F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("honest"))
-    )
+    return materialize(as_counts(scores).groupBy(*keys, "score").agg(*_class_sums()))
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,20 +103,20 @@ def bounded_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sweep_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sweep_thresholds(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Confusion counts and quality at every tuning threshold, with each key's best one marked ``is_best``.
 
     One pass counts the rows by the highest hundredth they reach; the thresholds are then read off those counts.
     """
     nearest = F.floor(F.col("score") * 100 + 0.5)
     reached = nearest - (F.col("score") < nearest / 100).cast("int")
-    fraud, flagged = F.col(LABEL) == 1, F.col("reached") >= F.col("threshold_pct")
+    flagged = F.col("reached") >= F.col("threshold_pct")
     cells = zip(COUNTS, ("frauds", "honest", "honest", "frauds"), (flagged, flagged, ~flagged, ~flagged))
     eligible = F.col("recall") >= TUNING_RECALL
     best_first = Window.partitionBy(*keys).orderBy(eligible.desc(), F.desc("f1"), "threshold_pct")
     return (
-        scores.groupBy(*keys, reached.alias("reached"))
-        .agg(F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("honest"))
+        counts.groupBy(*keys, reached.alias("reached"))
+        .agg(*_class_sums())
         .repartition(*keys)
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(LOWEST_PCT), F.lit(HIGHEST_PCT))))
         .groupBy(*keys, "threshold_pct")
@@ -123,15 +129,16 @@ def sweep_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def scorecards(scores: DataFrame) -> DataFrame:
     """One row per ``model_name`` and ``fold``: ranking quality, and errors at the threshold tuned on fold ``val``."""
     keys = ["model_name", "fold"]
+    counts = score_counts(scores, keys)
     tuned = F.max(F.when(F.col("is_best") & (F.col("fold") == "val"), F.col("threshold_pct")))
     chosen = F.coalesce(tuned.over(Window.partitionBy("model_name")), F.lit(round(100 * DEFAULT_THRESHOLD)))
     return (
-        sweep_thresholds(scores, keys)
+        sweep_thresholds(counts, keys)
         .withColumn("chosen_pct", chosen)
         .where(F.col("threshold_pct") == F.col("chosen_pct"))
         .select(*keys, (F.col("threshold_pct") / 100).alias("threshold"), *COUNTS, *quality())
         .withColumn("fpr", false_positive_rate())
-        .join(ranking_quality(score_counts(scores, keys), keys), keys)
+        .join(ranking_quality(counts, keys), keys)
     )
 
 

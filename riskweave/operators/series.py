@@ -95,12 +95,10 @@ def bucket_percentiles(buckets: DataFrame, length: int, percents: Sequence[int])
 
     return (
         with_steps(buckets)
-        .withColumns(
-            {"other_labels": labels_without("le"), "bound": upper_bound(), "window_start": floor_to(F.col("t"), length)}
-        )
-        .groupBy(*keys, "bound")
-        .agg(F.sum(F.when(bound.isNotNull(), F.col("step"))).alias("count"))
-        .withColumn("count", F.max(count).over(upwards))
+        .groupBy(*SERIES, floor_to(F.col("t"), length).alias("window_start"))
+        .agg(F.sum("step").alias("count"))
+        .withColumns({"other_labels": labels_without("le"), "bound": upper_bound()})
+        .withColumn("count", F.max(F.when(bound.isNotNull(), count)).over(upwards))
         .withColumns(
             {
                 "lower_bound": F.lag(bound).over(upwards),

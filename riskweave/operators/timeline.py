@@ -67,7 +67,8 @@ class Timeline:
         """Add sums over trailing windows; an empty window gives 0.
 
         Each is the difference of two running sums, which takes one pass. A sliding frame would add up the whole
-        window again for every row, and so take quadratic time on a busy key.
+        window again for every row, and so take quadratic time on a busy key. Sums of doubles therefore carry the
+        rounding error of the slice's total rather than of the window's; whole numbers are exact.
         """
         if any(trailing.length + trailing.offset > self.overlap for trailing in sums.values()):
             raise ValueError("A trailing window reaches further back than the overlap")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.deliveries import (
     LOADED_SCHEMA,
+    file_headers,
     newest_versions,
     quality_verdicts,
     schema_violations,
@@ -69,8 +70,8 @@ class DeliveryStore:
         """
         load_no = self.ledger.next_batch_id()
         with scratch_scope(lines.sparkSession):
-            new = materialize(lines.select("delivery_id").distinct().join(self.ledger.read(), "delivery_id", "anti"))
-            checked = materialize(typed_lines(lines.join(new, "delivery_id", "left_semi"), rules))
+            new = materialize(file_headers(lines).join(self.ledger.read(), "delivery_id", "left_anti"))
+            checked = materialize(typed_lines(lines, new, rules))
             accepted = checked.where("reason is null and line_no != 0").select(*self.transactions.columns)
             stored = self.transactions.lookup(accepted, before=load_no)
             self.transactions.write(newest_versions(accepted.unionByName(stored)), load_no)

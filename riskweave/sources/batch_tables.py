@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.sources.storage import claim_output, matching_paths
+from riskweave.sources.storage import claim_output, matching_paths, write_text
 from riskweave.sources.tables import table_of
 
 BATCH = "batch_id"
@@ -71,6 +71,34 @@ class AppendTable:
         return rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self._fields])
 
 
+class Journal(AppendTable):
+    """A growing table that is read by ranges of one integer column, such as a time.
+
+    The range of each batch is kept in a file name, so a read opens just the batches that reach into its own range,
+    however long the journal has become.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, ranged_by: str):
+        super().__init__(spark, path, schema)
+        self._ranged_by = ranged_by
+
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[int, int] | None:
+        """Store one batch, and return its least and greatest value unless it is empty."""
+        self.write(rows, batch_id)
+        low, high = self.read_batch(batch_id).agg(F.min(self._ranged_by), F.max(self._ranged_by)).first()
+        if low is None:
+            return None
+        write_text(self.spark, f"{self.path}/_ranges/{batch_id}_{low}_{high}", "")
+        return low, high
+
+    def between(self, low: int, high: int, before: int) -> DataFrame:
+        """The recorded rows within these bounds, each with its ``batch_id``, from the batches before a given one."""
+        names = [path.rsplit("/", 1)[1] for path in matching_paths(self.spark, f"{self.path}/_ranges/*")]
+        ranges = [map(int, name.split("_")) for name in names]
+        relevant = {batch_id for batch_id, first, last in ranges if batch_id < before and first <= high and last >= low}
+        return self.read_batches(relevant).where(F.col(self._ranged_by).between(low, high))
+
+
 class UpsertTable(AppendTable):
     """A table with one current row per key: that of the latest batch which wrote the key.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.clock import to_micros
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.operators.requests import (
     PREDICTION_SCHEMA,
@@ -18,7 +19,7 @@ from riskweave.operators.webhooks import parse_webhooks, trigger_details
 from riskweave.sources.schemas import KEY
 from riskweave.sources.storage import materialize
 from riskweave.sources.tables import table_path
-from riskweave.streaming.runtime import StreamRun, unseen
+from riskweave.streaming.runtime import StreamRun
 
 _CALL_SCHEMA = "webhook_id bigint, received_at timestamp_ntz, environment string, outcome string"
 _TRIGGER_SCHEMA = (
@@ -27,6 +28,17 @@ _TRIGGER_SCHEMA = (
 )
 
 
+def _not_seen_before(run: StreamRun, calls: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """The stored calls of a batch that no earlier batch has brought.
+
+    Copies of a call share its time, so only that stretch of the past is searched. Unlike a watermark, this recognises
+    a copy however late it comes.
+    """
+    seen = run.journal("seen_calls", f"{key} bigint, t bigint", ranged_by="t")
+    stretch = seen.record(calls.withColumn("t", to_micros("received_at")), batch_id)
+    return calls.join(seen.between(*stretch, before=batch_id), key, "left_anti") if stretch else calls
+
+
 def score_stream(
     run: StreamRun, requests_path: str, model_path: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -36,8 +48,7 @@ def score_stream(
     quarantine = run.append_table("quarantine", QUARANTINE_SCHEMA)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        handled = predictions.read(batch_id).unionByName(quarantine.read(batch_id), allowMissingColumns=True)
-        checked = materialize(check_requests(unseen(batch, handled, "request_id", "received_at")))
+        checked = _not_seen_before(run, materialize(check_requests(batch.distinct())), "request_id", batch_id)
         predictions.write(model.score(checked), batch_id)
         quarantine.write(rejected_requests(checked), batch_id)
 
@@ -54,20 +65,17 @@ def relay_webhooks(run: StreamRun, webhooks_path: str) -> DataFrame:
         "invalid": run.append_table("quarantine", f"{_CALL_SCHEMA}, payload string"),
     }
 
-    def handled(before: int | None = None) -> DataFrame:
-        dispatched, skipped, invalid = (table.read(before).drop("payload") for table in tables.values())
-        return dispatched.unionByName(skipped.unionByName(invalid), allowMissingColumns=True)
-
     def relay(batch: DataFrame, batch_id: int) -> None:
-        calls = parse_webhooks(unseen(batch, handled(batch_id), "webhook_id", "received_at"))
         outcome = F.col("outcome")
         kept = {**trigger_details(), "payload": F.when(outcome == "invalid", F.col("payload"))}
-        calls = materialize(calls.withColumns(kept).drop("firing"))
+        parsed = materialize(parse_webhooks(batch.distinct()).withColumns(kept).drop("firing"))
+        calls = _not_seen_before(run, parsed, "webhook_id", batch_id)
         for name, table in tables.items():
             table.write(calls.where(outcome == name), batch_id)
 
     run.process(webhooks=(run.source(webhooks_path, "alert_webhooks"), relay))
-    return handled()
+    dispatched, skipped, invalid = (table.read().drop("payload") for table in tables.values())
+    return dispatched.unionByName(skipped.unionByName(invalid), allowMissingColumns=True)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,17 +42,22 @@ class GaugeExporter:
     def __init__(self, run: StreamRun, baseline: Baseline | None, window: int):
         self._baseline = baseline
         self._window = window
-        self.journal = run.append_table("journal", _JOURNAL_SCHEMA)
+        self.journal = run.journal("journal", _JOURNAL_SCHEMA, ranged_by="prediction_id")
         self._in_reach = run.append_table("batches_in_reach", "journal_batch bigint")
         self.current = run.upsert_table("gauges", _GAUGE_SCHEMA, ["model_id"])
         self.history = run.append_table("gauge_history", f"{_GAUGE_SCHEMA}, update_no bigint")
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, and publish the gauges that it changes."""
-        self.journal.write(batch, batch_id)
+        self.journal.record(batch, batch_id)
         recent = materialize(self._recent_predictions(batch_id))
         self._in_reach.write(recent.select(F.col(BATCH).alias("journal_batch")).distinct(), batch_id)
-        gauges = self._with_drift(self._inputs(recent), recent).join(self._errors(recent), "model_id", "left")
+        first, last = recent.agg(F.min("prediction_id"), F.max("prediction_id")).first()
+        if first is None:
+            return
+        # A verdict may have come at any time before its prediction, so verdicts are sought by id and not by time.
+        errors = self._errors(recent, self.journal.between(first, last, before=batch_id + 1).where(is_verdict()))
+        gauges = self._with_drift(self._inputs(recent), recent).join(errors, "model_id", "left")
         gauges = gauges.fillna(0, list(COUNTS)).withColumns(live_gauges()).select(*self.current.columns)
         self.current.write(gauges.subtract(self.current.read(batch_id)), batch_id)
         self.history.write(self.current.read_batch(batch_id).withColumn("update_no", F.lit(batch_id)), batch_id)
@@ -73,12 +78,11 @@ class GaugeExporter:
             (F.avg("n_missing") / len(REQUEST_FIELDS)).alias("missing_rate"),
         )
 
-    def _errors(self, recent: DataFrame) -> DataFrame:
-        # A verdict may have come at any time before its prediction; the id range lets the scan skip old files.
-        in_range = F.col("prediction_id").between(*recent.agg(F.min("prediction_id"), F.max("prediction_id")).first())
-        known = self.journal.read().where(is_verdict() & in_range).select("prediction_id", "t", "feedback_id", LABEL)
+    @staticmethod
+    def _errors(recent: DataFrame, feedback: DataFrame) -> DataFrame:
         return (
-            known.join(recent.drop("t"), "prediction_id")
+            feedback.select("prediction_id", "t", "feedback_id", LABEL)
+            .join(recent.drop("t"), "prediction_id")
             .where(F.col("t") <= F.col("window_end"))
             .groupBy("prediction_id", "model_id", "prob")
             .agg(F.max_by(LABEL, F.struct("t", "feedback_id")).alias(LABEL))

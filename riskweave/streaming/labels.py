@@ -76,7 +76,7 @@ class LabelMatcher:
 
     def __init__(self, run: StreamRun):
         self._run = run
-        self._journal = run.append_table("journal", _JOURNAL_SCHEMA)
+        self._journal = run.journal("journal", _JOURNAL_SCHEMA, ranged_by="t")
         self._clock = run.append_table("verdict_clock", "latest bigint")
         self.labelled = run.upsert_table("labelled", _LABELLED_SCHEMA, ["prediction_id", "predicted_at"])
         self.unmatched = run.append_table("unmatched", _UNMATCHED_SCHEMA)
@@ -90,12 +90,11 @@ class LabelMatcher:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Journal a batch of arrivals, and write the matches and the expiries that it brings about."""
-        self._journal.write(batch, batch_id)
-        t = F.col("t")
-        arrived = self._journal.read_batch(batch_id)
-        first, last, latest_verdict = arrived.agg(F.min(t), F.max(t), F.max(F.when(is_verdict(), t))).first()
-        if first is None:
+        stretch = self._journal.record(batch, batch_id)
+        if stretch is None:
             return
+        (first, last), t = stretch, F.col("t")
+        (latest_verdict,) = self._journal.read_batch(batch_id).where(is_verdict()).agg(F.max(t)).first()
         (clock_before,) = self._clock.read_last(batch_id).first() or (_NEVER,)
         clock = clock_before if latest_verdict is None else max(clock_before, latest_verdict)
         since = min(first, clock_before) if clock > clock_before else first
@@ -124,9 +123,8 @@ class LabelMatcher:
 
     def _pairs(self, since: int, until: int, batch_id: int) -> DataFrame:
         """The predictions of a stretch of time with their best ``match``, each with the batch that first brought it."""
-        journal = self._journal.read_batches(self._journal.batch_ids(before=batch_id + 1))
         entries = (
-            journal.where(F.col("t").between(since, until + HORIZON))
+            self._journal.between(since, until + HORIZON, before=batch_id + 1)
             .groupBy(*self._journal.columns)
             .agg(F.min(BATCH).alias(BATCH))
         )

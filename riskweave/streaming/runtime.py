@@ -8,11 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.session import temporary_settings
-from riskweave.sources.batch_tables import AppendTable, UpsertTable
+from riskweave.sources.batch_tables import AppendTable, Journal, UpsertTable
 from riskweave.sources.schemas import FEED_SCHEMAS
 from riskweave.sources.storage import fresh_folder, is_file, scratch_scope
 
@@ -61,6 +60,10 @@ class StreamRun:
         """A growing table in the job's folder."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def journal(self, name: str, schema: str, ranged_by: str) -> Journal:
+        """A growing table in the job's folder that is read by ranges of one column."""
+        return Journal(self.spark, f"{self.folder}/{name}", schema, ranged_by)
+
     def upsert_table(self, name: str, schema: str, key: Sequence[str]) -> UpsertTable:
         """A keyed table in the job's folder."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
@@ -97,14 +100,3 @@ class StreamRun:
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .start()
         )
-
-
-def unseen(batch: DataFrame, handled: DataFrame, key: str, time: str) -> DataFrame:
-    """Each row of a batch once, unless its key was handled before.
-
-    Copies of a row share its time, so only that stretch of the handled rows is read. Unlike a watermark this
-    recognises a copy however late it comes, and keeps no state.
-    """
-    earliest, latest = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    same_stretch = F.col(time).between(F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz"))
-    return batch.distinct().join(handled.where(same_stretch).select(key), key, "left_anti")

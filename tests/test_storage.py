@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskweave.sources.batch_tables import AppendTable, UpsertTable
+from riskweave.sources.batch_tables import AppendTable, Journal, UpsertTable
 from riskweave.sources.storage import materialize, scratch_scope, shared_folder, write_table
 from riskweave.sources.tables import collect_bounded, count_stored_values, table_of
 
@@ -37,6 +37,16 @@ def test_a_half_written_batch_is_invisible_and_its_number_reused(spark, tmp_path
     assert table.batch_ids() == [0, 1]
 
 
+def test_a_journal_opens_only_the_batches_that_reach_into_the_range(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/journal", SCHEMA, ranged_by="value")
+    batches = [{"a": -9, "b": -5}, {}, {"c": -4, "d": 20}, {"e": 3}]
+    ranges = [journal.record(entries(spark, values), batch_id) for batch_id, values in enumerate(batches)]
+    assert ranges == [(-9, -5), None, (-4, 20), (3, 3)]
+    found = journal.between(-4, 5, before=3)
+    assert found.collect() == [("c", -4, 2)]
+    assert all("batch_id=2" in file for file in found.inputFiles())
+
+
 def test_what_the_library_did_not_write_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     spark.range(2).write.parquet(f"{tmp_path}/input")
