@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,7 @@ from riskweave.session import shuffle_width
 from riskweave.sources.storage import materialize
 
 _BUCKET_BITS = 12
+_HEATS_MERGED = 128
 # ``monotonically_increasing_id`` keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -113,10 +115,13 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, row_id: str) -> DataFrame:
-    """The first ``limit`` rows of each key. A key's rows first compete in many salted heats, then in one final."""
-    heat = F.pmod(F.xxhash64(row_id), F.lit(shuffle_width(rows.sparkSession)))
-    for contest in (Window.partitionBy(*keys, heat), Window.partitionBy(*keys)):
-        rows = rows.withColumn("_place", F.row_number().over(contest.orderBy(*order))).where(F.col("_place") <= limit)
+    """The first ``limit`` rows of each key. A key's rows compete in salted heats, fewer each time, down to a final."""
+    heats = [shuffle_width(rows.sparkSession)]
+    while heats[-1] > 1:
+        heats.append(math.ceil(heats[-1] / _HEATS_MERGED))
+    for count in heats:
+        heat = Window.partitionBy(*keys, F.pmod(F.xxhash64(row_id), F.lit(count))).orderBy(*order)
+        rows = rows.withColumn("_place", F.row_number().over(heat)).where(F.col("_place") <= limit)
     return rows.drop("_place")
 
 

@@ -13,8 +13,8 @@ from riskweave.session import shuffle_width
 
 
 def value_cuts(rows: DataFrame, column: str, ranges: int | None = None) -> list[float]:
-    """Values that cut a column into ranges of about equal row count: by default, one per shuffle task."""
-    ranges = max(ranges or shuffle_width(rows.sparkSession), 2)
+    """Values that cut a column into ranges of about equal row count: by default, a few per shuffle task."""
+    ranges = max(ranges or 4 * shuffle_width(rows.sparkSession), 2)
     shares = [number / ranges for number in range(1, ranges)]
     return sorted(set(rows.approxQuantile(column, shares, 0.25 / ranges)))
 

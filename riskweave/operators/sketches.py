@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.wide import FRACTIONAL, array_literal
+from riskweave.functions.wide import FRACTIONAL, array_literal, array_of
 from riskweave.operators.cells import WideTable, category_cells, numeric_cells
 from riskweave.session import shuffle_width
 
@@ -27,8 +27,7 @@ def _in_few_tasks(rows: DataFrame) -> DataFrame:
 
 def likely_quantiles(value: Column, shares: Column) -> Column:
     """An aggregate: quantiles whose rank error is below 0.001 all but certainly. The faster sketch, for wide tables."""
-    sketch = F.kll_sketch_agg_double(value, _KLL_SIZE)
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, shares))
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(value, _KLL_SIZE), shares)
 
 
 def certain_quantiles(value: Column, shares: Column) -> Column:
@@ -82,18 +81,18 @@ class QuantileGrid:
         ``n_first`` and ``n_second`` are exact. ``first`` and ``second`` are each grid's share at the value, and
         ``running_first`` and ``running_second`` its share up to and including it.
         """
-        shares = F.expr(f"array({', '.join(f'{(point + 0.5) / self.points}d' for point in range(self.points))})")
-        sides = {"first": in_first, "second": ~in_first}
-        grids = [self.quantiles(F.when(side, F.col(value)), shares) for side in sides.values()]
-        in_order = Window.partitionBy(*keys).orderBy(value)
+        shares = array_of([f"{(point + 0.5) / self.points}d" for point in range(self.points)], "double")
+        sides = {"first": F.col("in_first"), "second": ~F.col("in_first")}
+        per_key = Window.partitionBy(*keys)
+        sizes = {f"n_{name}": F.max(side.cast("int") * F.col("n")).over(per_key) for name, side in sides.items()}
         return (
             _in_few_tasks(rows)
-            .groupBy(*keys)
-            .agg(*[F.count_if(side).alias(f"n_{name}") for name, side in sides.items()], F.array(*grids).alias("grids"))
-            .select("*", F.posexplode("grids").alias("side", "grid"))
+            .groupBy(*keys, in_first.alias("in_first"))
+            .agg(F.count("*").alias("n"), self.quantiles(F.col(value), shares).alias("grid"))
+            .withColumns(sizes)
             .withColumn(value, F.explode("grid"))
-            .groupBy(*keys, "n_first", "n_second", value)
-            .agg(*[F.count_if(F.col("side") == number).alias(name) for number, name in enumerate(sides)])
-            .withColumns({f"running_{name}": F.sum(name).over(in_order) / self.points for name in sides})
+            .groupBy(*keys, *sizes, value)
+            .agg(*[F.count_if(side).alias(name) for name, side in sides.items()])
+            .withColumns({f"running_{name}": F.sum(name).over(per_key.orderBy(value)) / self.points for name in sides})
             .withColumns({name: F.col(name) / self.points for name in sides})
         )

@@ -35,7 +35,8 @@ def build_session(app_name: str = "riskweave", settings: Mapping[str, str] | Non
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should be able to keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
