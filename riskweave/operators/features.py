@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.features import (
@@ -82,10 +82,23 @@ def with_email_features(rows: DataFrame, risky: Sequence[str] = RISKY_DOMAINS) -
     return rows
 
 
-def with_training_codes(rows: DataFrame, names: Sequence[str], in_train: Column, codes_path: str) -> DataFrame:
-    """Add ``<name>_code`` for each text column, from maps learned on the training rows and saved at the path."""
-    categories = category_counts(rows.where(in_train), names, F.lit(True)).select("column_name", "category")
-    return apply_codes(rows, write_table(with_codes(categories), codes_path), names, suffix="_code")
+def training_codes(train: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    """The code maps of these text columns in the training rows, saved at the path."""
+    categories = category_counts(train, names, in_train=F.lit(True)).select("column_name", "category")
+    return write_table(with_codes(categories), path)
+
+
+def _card_profiles(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    amount = finite(AMOUNT)
+    return history.groupBy(*keys).agg(
+        F.avg(amount).alias("card_amt_mean"),
+        F.stddev_samp(amount).alias("card_amt_std"),
+        F.count(amount).alias("card_tx_count"),
+    )
+
+
+def _with_relative_amount(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("amt_vs_card_mean", F.try_divide(finite(AMOUNT), F.col("card_amt_mean") + EPSILON))
 
 
 def with_card_profile(rows: DataFrame, within: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
@@ -94,14 +107,24 @@ def with_card_profile(rows: DataFrame, within: Sequence[str] = (), history: Data
     ``within`` names further keys, such as the split. Cards are aggregated and joined back; a window would sort all
     rows of a hot card in one task. Rows without a card, or with one that the history lacks, get nulls.
     """
-    keys, amount = [CARD, *within], finite(AMOUNT)
-    profiles = (rows if history is None else history).groupBy(*keys).agg(
-        F.avg(amount).alias("card_amt_mean"),
-        F.stddev_samp(amount).alias("card_amt_std"),
-        F.count(amount).alias("card_tx_count"),
-    )
-    relative = F.try_divide(amount, F.col("card_amt_mean") + EPSILON)
-    return rows.join(materialize(profiles), keys, "left").withColumn("amt_vs_card_mean", relative)
+    keys = [CARD, *within]
+    profiles = materialize(_card_profiles(rows if history is None else history, keys))
+    return _with_relative_amount(rows.join(profiles, keys, "left"))
+
+
+def with_card_codes_and_profile(rows: DataFrame, codes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """``with_card_profile``, and ``<key>_code`` for each composite key, by a single join of the rows.
+
+    These lookups all grow with the number of cards. They are first combined for each distinct card and keys, because
+    joining them one by one would shuffle wide rows once for each.
+    """
+    composites = [name for name in CARD_KEYS if name in rows.columns]
+    keys = [CARD, *within]
+    combination = F.struct(*keys, *composites)
+    cards = apply_codes(rows.select(*keys, *composites).distinct(), codes, composites, suffix="_code")
+    cards = cards.join(_card_profiles(rows, keys), keys, "left").withColumn("_card", combination)
+    joined = rows.join(materialize(cards.drop(*keys, *composites)), combination == F.col("_card"), "left")
+    return _with_relative_amount(joined.drop("_card"))
 
 
 def with_card_velocity(rows: DataFrame) -> DataFrame:

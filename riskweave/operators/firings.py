@@ -1,22 +1,22 @@
 """Rules in which every firing decides when the next may happen: cooldowns, schedules and repeat intervals.
 
 No window expresses these, because a row's outcome depends on earlier outcomes. A key with a bounded number of events
-is folded in one expression. A larger key is never gathered: its next firing is found by a parallel minimum over the
-coming stretch of time, again and again, which takes about as many steps as the key has firings.
+is folded in one expression. A larger key is taken one stretch of time after another, and where even a stretch holds
+too many of its events, each next firing is found by a parallel minimum. So no task ever gathers more than the bound.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.running import value_cuts
-from riskweave.sources.storage import materialize, scratch_folder, write_table
+from riskweave.sources.storage import materialize
 
 # Session setting: the most events of one key that a single task may fold.
 FOLD_LIMIT_SETTING = "spark.riskweave.foldLimit"
@@ -57,79 +57,67 @@ def firings(events: DataFrame, keys: Sequence[str], order: Sequence[str], rule:
     packed = materialize(
         events.select(
             F.struct(*keys).alias("key"),
-            rule.start.alias("state"),
+            F.struct(F.lit(0).cast("bigint").alias("firing_no"), rule.start.alias("state")).alias("progress"),
             F.struct(*order, *details).alias("event"),
             F.col(order[0]).cast("double").alias("time"),
         )
     )
-    large_keys = packed.groupBy("key").count().where(F.col("count") > limit)
-    large_rows = large_keys.agg(F.sum("count")).first()[0]
+    large_rows = _keys_beyond(packed, limit).agg(F.sum("count")).first()[0]
     if large_rows is None:
         fired = _fold(packed, rule)
     else:
-        large_keys = materialize(large_keys)
-        stretches = min(math.ceil(large_rows / limit), _MAX_STRETCHES)
+        large_keys = materialize(_keys_beyond(packed, limit))
+        stretches = min(math.ceil(2 * large_rows / limit), _MAX_STRETCHES)
         fired = _fold(packed.join(large_keys, "key", "left_anti"), rule).unionByName(
-            _walk(packed.join(large_keys, "key", "left_semi"), rule, stretches)
+            _walk(packed.join(large_keys, "key", "left_semi"), rule, limit, stretches)
         )
-    return fired.select("key.*", "event.*", "firing_no", "state")
+    return fired.select("key.*", "event.*", "progress.*")
+
+
+def _keys_beyond(packed: DataFrame, limit: int) -> DataFrame:
+    return packed.groupBy("key").count().where(F.col("count") > limit)
 
 
 def _fold(packed: DataFrame, rule: FiringRule) -> DataFrame:
+    """Each firing's ``key``, ``event`` and the ``progress`` after it, given the key's progress before these events."""
     kinds = dict(packed.dtypes)
-    nothing = F.array().cast(f"array<struct<event: {kinds['event']}, state: {kinds['state']}>>")
+    nothing = F.array().cast(f"array<struct<event: {kinds['event']}, progress: {kinds['progress']}>>")
 
     def step(so_far: Column, event: Column) -> Column:
-        state = rule.advance(so_far["state"], event).alias("state")
-        fired = F.concat(so_far["fired"], F.array(F.struct(event.alias("event"), state)))
-        return F.when(rule.fires(so_far["state"], event), F.struct(state, fired.alias("fired"))).otherwise(so_far)
-
-    folded = F.aggregate("events", F.struct("state", nothing.alias("fired")), step, lambda end: end["fired"])
-    return (
-        packed.groupBy("key", "state")
-        .agg(F.sort_array(F.collect_list("event")).alias("events"))
-        .select("key", F.posexplode(folded).alias("position", "firing"))
-        .select("key", "firing.*", (F.col("position") + 1).cast("bigint").alias("firing_no"))
-    )
+        count, state = so_far["progress"]["firing_no"], so_far["progress"]["state"]
+        progress = F.struct((count + 1).alias("firing_no"), rule.advance(state, event).alias("state")).alias("progress")
+        fired = F.concat(so_far["fired"], F.array(F.struct(event.alias("event"), progress)))
+        return F.when(rule.fires(state, event), F.struct(progress, fired.alias("fired"))).otherwise(so_far)
 
+    folded = F.aggregate("events", F.struct("progress", nothing.alias("fired")), step, lambda end: end["fired"])
+    histories = packed.groupBy("key", "progress").agg(F.sort_array(F.collect_list("event")).alias("events"))
+    return histories.select("key", F.inline(folded))
 
-def _walk(packed: DataFrame, rule: FiringRule, stretches: int) -> DataFrame:
-    spark = packed.sparkSession
-    # Stored in time order, so that each step reads only the files of its own stretches.
+
+def _walk(packed: DataFrame, rule: FiringRule, limit: int, stretches: int) -> DataFrame:
+    """``_fold`` for large keys, one stretch of time after another."""
+    # Stored in time order, so that each step reads only the files of its own stretch.
     events = materialize(packed.repartitionByRange("time").sortWithinPartitions("time"))
-    starts = [-math.inf, *value_cuts(events, "time", stretches)]
-    ends = [*starts[2:], math.inf, math.inf]
-    cursors = events.select(
-        "key",
-        F.lit(None).cast(events.schema["event"].dataType).alias("event"),
-        "state",
-        F.lit(0).cast("bigint").alias("firing_no"),
-    ).distinct()
-
-    folder, steps, stretch = scratch_folder(spark), [], 0
-    while stretch < len(starts):
-        coming = events.where((F.col("time") >= starts[stretch]) & (F.col("time") < ends[stretch]))
-        steps.append(f"{folder}/{len(steps)}")
-        cursors = write_table(_advance(cursors, coming, rule), steps[-1])
-        earliest = cursors.agg(F.min("fired_at")).first()[0]
-        stretch = stretch + 2 if earliest is None else bisect_right(starts, earliest) - 1
-    return spark.read.schema(cursors.schema).parquet(*steps).where(F.col("fired_at").isNotNull()).drop("fired_at")
-
-
-def _advance(cursors: DataFrame, coming: DataFrame, rule: FiringRule) -> DataFrame:
-    """Move each key's cursor to its next firing among the coming events. ``fired_at`` is null if there is none."""
-    candidate, state = F.col("candidate"), F.col("state")
-    hits = (
-        coming.select("key", F.col("event").alias("candidate"), "time")
-        .join(cursors, "key")
-        .where((F.col("event").isNull() | (candidate > F.col("event"))) & rule.fires(state, candidate))
-        .groupBy("key")
-        .agg(F.min(candidate).alias("candidate"), F.min("time").alias("time"))
-    )
-    return cursors.join(hits, "key", "left").select(
-        "key",
-        F.coalesce(candidate, "event").alias("event"),
-        F.when(candidate.isNull(), state).otherwise(rule.advance(state, candidate)).alias("state"),
-        (F.col("firing_no") + candidate.isNotNull().cast("bigint")).alias("firing_no"),
-        F.col("time").alias("fired_at"),
+    fired = _fold(events.where(F.lit(False)), rule)
+    for start, end in pairwise([-math.inf, *value_cuts(events, "time", stretches), math.inf]):
+        stretch = events.where((F.col("time") >= start) & (F.col("time") < end))
+        crowded = materialize(_keys_beyond(stretch, limit))
+        unfinished = True
+        while unfinished:
+            new = materialize(_fold(_next_candidates(stretch, fired, crowded, rule), rule))
+            fired = materialize(fired.unionByName(new))
+            unfinished = not new.join(crowded, "key", "left_semi").isEmpty()
+    return fired
+
+
+def _next_candidates(stretch: DataFrame, fired: DataFrame, crowded: DataFrame, rule: FiringRule) -> DataFrame:
+    """The events after each key's last firing, with the progress made. Of a crowded key, just the next to fire."""
+    event, last = F.col("event"), F.col("last")
+    coming = (
+        stretch.join(fired.groupBy("key").agg(F.max(F.struct("event", "progress")).alias("last")), "key", "left")
+        .where(last.isNull() | (event > last["event"]))
+        .select("key", F.coalesce(last["progress"], "progress").alias("progress"), event)
     )
+    due = coming.join(crowded, "key", "left_semi").where(rule.fires(F.col("progress.state"), event))
+    first_due = due.groupBy("key", "progress").agg(F.min(event).alias("event"))
+    return coming.join(crowded, "key", "left_anti").unionByName(first_due)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.operators.encoding import apply_codes
 from riskweave.operators.features import (
     CARD_KEYS,
+    training_codes,
     with_card_keys,
     with_card_profile,
     with_card_velocity,
     with_email_features,
     with_family_statistics,
-    with_training_codes,
 )
 from riskweave.operators.preparation import with_basic_features
 from riskweave.operators.splits import split_by_time
@@ -47,9 +48,9 @@ def composite_card_keys(spark: SparkSession, data_dir: str, output_dir: str | No
     """Composite card keys with codes that mean the same in every split. The code maps are saved."""
     out = output_dir or fresh_folder(spark, "card-keys")
     transactions = read_transactions(spark, data_dir)
-    in_train = split_by_time(transactions).train
-    coded = with_training_codes(with_card_keys(transactions), list(CARD_KEYS), in_train, f"{out}/codes")
-    return coded.select(KEY, *CARD_KEYS, *[f"{name}_code" for name in CARD_KEYS])
+    keyed, names = with_card_keys(transactions), list(CARD_KEYS)
+    codes = training_codes(keyed.where(split_by_time(transactions).train), names, f"{out}/codes")
+    return apply_codes(keyed.select(KEY, *names), codes, names, suffix="_code")
 
 
 def card_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
