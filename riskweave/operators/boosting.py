@@ -17,6 +17,7 @@ from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.labels import confidence
 from riskweave.functions.numbers import SEED
 from riskweave.functions.wide import array_of, finite_sql
+from riskweave.operators.engineering import Engineering
 from riskweave.operators.preparation import Preparation
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import claim_output, read_json, shared_folder, write_json
@@ -40,6 +41,7 @@ FOREST = {"maxDepth": 8, "seed": SEED}
 # Every tree level is a Spark job, so small training sets are best served by few tasks.
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 1_000_000
+_STEPS = {"preparation": Preparation, "engineering": Engineering}
 
 
 def feature_array(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -79,12 +81,13 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Boosted trees with all that scoring needs: feature list, threshold and, for raw input, the preparation."""
+    """Boosted trees with all that scoring needs: features, threshold and the steps that make features of raw rows."""
 
     trees: GBTClassificationModel
     features: list[str]
     threshold: float = DEFAULT_THRESHOLD
     preparation: Preparation | None = None
+    engineering: Engineering | None = None
 
     @classmethod
     def fit(cls, train: TrainingSet, features: Sequence[str], fraud_weight: float, trees: int) -> FraudModel:
@@ -96,22 +99,27 @@ class FraudModel:
         """Store everything in one folder."""
         claim_output(spark, f"{folder}/trees")
         self.trees.write().overwrite().save(f"{folder}/trees")
-        if self.preparation is not None:
-            self.preparation.save(f"{folder}/preparation")
-        card = {"features": self.features, "threshold": self.threshold, "prepares": self.preparation is not None}
+        steps = {name: step for name in _STEPS if (step := getattr(self, name)) is not None}
+        for name, step in steps.items():
+            step.save(f"{folder}/{name}")
+        card = {"features": self.features, "threshold": self.threshold, "steps": list(steps)}
         write_json(spark, f"{folder}/model.json", card)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> FraudModel:
-        """The model that ``save`` stored."""
+    def load(cls, spark: SparkSession, folder: str, for_matrix: bool = False) -> FraudModel:
+        """The model that ``save`` stored. ``for_matrix`` leaves out its steps, for rows that have been through them."""
         card = read_json(spark, f"{folder}/model.json")
-        preparation = Preparation.load(spark, f"{folder}/preparation") if card["prepares"] else None
-        return cls(GBTClassificationModel.load(f"{folder}/trees"), card["features"], card["threshold"], preparation)
+        steps = {} if for_matrix else {name: _STEPS[name].load(spark, f"{folder}/{name}") for name in card["steps"]}
+        return cls(GBTClassificationModel.load(f"{folder}/trees"), card["features"], card["threshold"], **steps)
 
     def with_values(self, rows: DataFrame) -> DataFrame:
         """Add ``values``, the array that the trees see. A preparation keeps only key, label, split and features."""
-        rows = rows if self.preparation is None else self.preparation.transform(rows)
-        return rows.withColumn("values", feature_array(rows, self.features))
+        if self.preparation and self.engineering:
+            matrix = self.engineering.extend(self.preparation.transform(rows), rows)
+        else:
+            step = self.preparation or self.engineering
+            matrix = step.transform(rows) if step else rows
+        return matrix.withColumn("values", feature_array(matrix, self.features))
 
     def score_values(self, rows: DataFrame) -> DataFrame:
         """Replace ``values`` by ``score``, the probability of fraud."""

@@ -56,6 +56,12 @@ def with_codes(categories: DataFrame) -> DataFrame:
     return with_position(categories, ["column_name"], ["category"], "code")
 
 
+def training_codes(train: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The code maps of these text columns in the training rows, stored."""
+    categories = category_counts(train, names, in_train=F.lit(True)).select(*_CATEGORY)
+    return materialize(with_codes(categories))
+
+
 def fraud_rate(rows: WideTable) -> float | None:
     """The mean label."""
     return groups_of(rows)[0].agg(F.avg(LABEL)).first()[0]

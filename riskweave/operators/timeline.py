@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskweave.functions.clock import HOUR
+from riskweave.functions.numbers import total
 
 _SLICE = "_slice"
 # Sorting by a hash of slice and keys first spares most comparisons of long text keys.
 _HASH = "_slice_hash"
+# Multiples of this add up exactly in doubles until they reach about 1e22.
+_COARSE_UNIT = float(2**20)
 
 
 class Trailing(NamedTuple):
@@ -67,21 +70,25 @@ class Timeline:
         """Add sums over trailing windows; an empty window gives 0.
 
         Each is the difference of two running sums, which takes one pass. A sliding frame would add up the whole
-        window again for every row, and so take quadratic time on a busy key. Sums of doubles therefore carry the
-        rounding error of the slice's total rather than of the window's; whole numbers are exact.
+        window again for every row, and so take quadratic time on a busy key.
+
+        Doubles are summed as a coarse and a fine part, so that a huge value cannot round away the small ones that
+        follow it after it has left the window.
         """
         if any(trailing.length + trailing.offset > self.overlap for trailing in sums.values()):
             raise ValueError("A trailing window reaches further back than the overlap")
 
-        def sum_until(column: Column | str, ago: int) -> Column:
+        def sum_until(column: Column, ago: int) -> Column:
             return F.coalesce(F.sum(column).over(self.window.rangeBetween(Window.unboundedPreceding, -ago)), F.lit(0))
 
-        return sliced.withColumns(
-            {
-                name: sum_until(column, offset) - sum_until(column, offset + length)
-                for name, (column, length, offset) in sums.items()
-            }
-        )
+        def window_sum(column: Column | str, length: int, offset: int) -> Column:
+            parts = [F.col(column) if isinstance(column, str) else column]
+            if sliced.select(column).dtypes[0][1] == "double":
+                coarse = F.rint(parts[0] / _COARSE_UNIT) * _COARSE_UNIT
+                parts = [coarse, parts[0] - coarse]
+            return total([sum_until(part, offset) - sum_until(part, offset + length) for part in parts])
+
+        return sliced.withColumns({name: window_sum(*trailing) for name, trailing in sums.items()})
 
     def with_previous(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the last non-null value among the key's earlier rows, however long ago that was."""

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators.encoding import apply_codes
+from riskweave.operators.encoding import apply_codes, training_codes
 from riskweave.operators.features import (
     CARD_KEYS,
-    training_codes,
     with_card_keys,
     with_card_profile,
     with_card_velocity,
@@ -17,7 +16,7 @@ from riskweave.operators.features import (
 from riskweave.operators.preparation import with_basic_features
 from riskweave.operators.splits import split_by_time
 from riskweave.sources.schemas import CARD, KEY
-from riskweave.sources.storage import fresh_folder
+from riskweave.sources.storage import fresh_folder, write_table
 from riskweave.sources.tables import read_transactions
 
 
@@ -49,7 +48,8 @@ def composite_card_keys(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or fresh_folder(spark, "card-keys")
     transactions = read_transactions(spark, data_dir)
     keyed, names = with_card_keys(transactions), list(CARD_KEYS)
-    codes = training_codes(keyed.where(split_by_time(transactions).train), names, f"{out}/codes")
+    codes = training_codes(keyed.where(split_by_time(transactions).train), names)
+    write_table(codes, f"{out}/codes")
     return apply_codes(keyed.select(KEY, *names), codes, names, suffix="_code")
 
 

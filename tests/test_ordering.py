@@ -92,6 +92,14 @@ def test_timeline_windows_reach_across_slices_and_gaps(spark, history, slice_len
     assert sorted(traced.select("t", "before", "recent", "since").collect()) == expected
 
 
+def test_trailing_sums_survive_values_up_to_1e22_and_small_ones_survive_any(spark):
+    amounts = [1e21, 19.99, 1e18, 1e7 + 0.25, 1e300, 0.01, 0.02]
+    rows = table_of(spark, [{"key": 1, "t": t, "x": x} for t, x in enumerate(amounts)], "key int, t bigint, x double")
+    timeline = Timeline(["key"], overlap=1)
+    summed = timeline.merge(timeline.with_trailing_sums(timeline.slice(rows), {"sum": Trailing("x", 1)}))
+    assert [row.sum for row in summed.orderBy("t").collect()] == pytest.approx(amounts, abs=1e-9, rel=1e-12)
+
+
 def test_timeline_refuses_a_window_longer_than_its_overlap(spark):
     with pytest.raises(ValueError, match="further back"):
         Timeline(["id"], "id", overlap=5).with_trailing_sums(spark.range(1), {"sum": Trailing("id", 6)})

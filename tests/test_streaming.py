@@ -2,6 +2,8 @@
 
 import logging
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -107,6 +109,25 @@ def test_stream_agrees_with_a_replay_event_by_event(spark, sample_dir, job):
     assert sorted(map(tuple, job(spark, sample_dir).collect())) == expected
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files_until_stopped(spark, tmp_path):
+    landing, run = tmp_path / "landing", StreamRun(spark, f"{tmp_path}/out", every="200 milliseconds")
+    landing.mkdir()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(labels.maintain_ground_truth, run, str(landing))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, verdict in enumerate([(1, 7, at(60), 1, "bank"), (2, 7, at(30), 0, None)]):
+                write_rows(tmp_path, "label_feedback", [verdict])
+                (tmp_path / "label_feedback.parquet").rename(landing / f"{number}.parquet")
+                while not (tmp_path / "out" / "ground_truth" / f"batch_id={number}" / "_SUCCESS").exists():
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().collect() == [(7, 1, at(60), 1, "bank", at(30), True)]
+
+
 def test_rows_logged_too_late_are_set_aside(spark, odd_dir, tmp_path):
     input_metrics.stream_card_velocity(spark, odd_dir, str(tmp_path))
     late = "SELECT prediction_id FROM prediction_log WHERE logged_at > predicted_at + INTERVAL 1 HOUR"
