@@ -90,7 +90,7 @@ FAILS_WHEN = {
     "run_training": "status = 'FAILED'",
 }
 
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+_OPTION_TYPES = {"str": str, "int": int, "float": float}
 
 
 def folder_jobs() -> dict[str, Job]:
@@ -119,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{name.replace('_', '-')}", type=_OPTION_TYPES[parameter.annotation], **presence)
+            kind = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, **presence)
         if job in STREAMS:
             command.add_argument("--output-dir", required=True, help="holds the job's tables and its checkpoint")
             command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")

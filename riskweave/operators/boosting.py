@@ -20,7 +20,7 @@ from riskweave.functions.wide import array_of, finite_sql
 from riskweave.operators.engineering import Engineering
 from riskweave.operators.preparation import Preparation
 from riskweave.sources.schemas import KEY, LABEL
-from riskweave.sources.storage import claim_output, read_json, shared_folder, write_json
+from riskweave.sources.storage import claim_output, exists, read_json, shared_folder, write_json
 
 # A release is trained with the full number of trees; the short run is enough to compare methods.
 FULL_TREES = 500
@@ -112,13 +112,20 @@ class FraudModel:
         steps = {} if for_matrix else {name: _STEPS[name].load(spark, f"{folder}/{name}") for name in card["steps"]}
         return cls(GBTClassificationModel.load(f"{folder}/trees"), card["features"], card["threshold"], **steps)
 
+    @staticmethod
+    def is_saved_in(spark: SparkSession, folder: str) -> bool:
+        """Whether ``save`` has stored a whole model in the folder."""
+        return exists(spark, f"{folder}/model.json")
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that scoring looks at."""
+        return self.features if self.preparation is None else self.preparation.inputs
+
     def with_values(self, rows: DataFrame) -> DataFrame:
         """Add ``values``, the array that the trees see. A preparation keeps only key, label, split and features."""
-        if self.preparation and self.engineering:
-            matrix = self.engineering.extend(self.preparation.transform(rows), rows)
-        else:
-            step = self.preparation or self.engineering
-            matrix = step.transform(rows) if step else rows
+        matrix = rows if self.preparation is None else self.preparation.transform(rows)
+        matrix = matrix if self.engineering is None else self.engineering.extend(matrix, rows)
         return matrix.withColumn("values", feature_array(matrix, self.features))
 
     def score_values(self, rows: DataFrame) -> DataFrame:

@@ -82,9 +82,10 @@ def with_email_features(rows: DataFrame, risky: Sequence[str] = RISKY_DOMAINS) -
     return rows
 
 
-def _card_profiles(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def card_profiles(history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The mean, deviation and count of each card's amounts, optionally within further keys such as the split."""
     amount = finite(AMOUNT)
-    return history.groupBy(*keys).agg(
+    return history.groupBy(CARD, *within).agg(
         F.avg(amount).alias("card_amt_mean"),
         F.stddev_samp(amount).alias("card_amt_std"),
         F.count(amount).alias("card_tx_count"),
@@ -95,28 +96,25 @@ def _with_relative_amount(rows: DataFrame) -> DataFrame:
     return rows.withColumn("amt_vs_card_mean", F.try_divide(finite(AMOUNT), F.col("card_amt_mean") + EPSILON))
 
 
-def with_card_profile(rows: DataFrame, within: Sequence[str] = (), history: DataFrame | None = None) -> DataFrame:
-    """Compare each amount with its card's amounts in the history, which by default is the rows themselves.
+def with_card_profile(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Compare each amount with all of its card's amounts among the rows. Rows without a card get nulls.
 
-    ``within`` names further keys, such as the split. Cards are aggregated and joined back; a window would sort all
-    rows of a hot card in one task. Rows without a card, or with one that the history lacks, get nulls.
+    Cards are aggregated and joined back; a window would sort all rows of a hot card in one task.
     """
-    keys = [CARD, *within]
-    profiles = materialize(_card_profiles(rows if history is None else history, keys))
-    return _with_relative_amount(rows.join(profiles, keys, "left"))
+    return _with_relative_amount(rows.join(materialize(card_profiles(rows, within)), [CARD, *within], "left"))
 
 
-def with_card_codes_and_profile(rows: DataFrame, codes: DataFrame, within: Sequence[str]) -> DataFrame:
-    """``with_card_profile``, and ``<key>_code`` for each composite key, by a single join of the rows.
+def with_card_codes_and_profile(rows: DataFrame, codes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the row's entry of ``card_profiles``, and ``<key>_code`` for each composite key, by a single join.
 
     These lookups all grow with the number of cards. They are first combined for each distinct card and keys, because
     joining them one by one would shuffle wide rows once for each.
     """
     composites = [name for name in CARD_KEYS if name in rows.columns]
-    keys = [CARD, *within]
+    keys = [name for name in profiles.columns if name in rows.columns]
     combination = F.struct(*keys, *composites)
     cards = apply_codes(rows.select(*keys, *composites).distinct(), codes, composites, suffix="_code")
-    cards = cards.join(_card_profiles(rows, keys), keys, "left").withColumn("_card", combination)
+    cards = cards.join(profiles, keys, "left").withColumn("_card", combination)
     joined = rows.join(materialize(cards.drop(*keys, *composites)), combination == F.col("_card"), "left")
     return _with_relative_amount(joined.drop("_card"))
 

@@ -73,6 +73,11 @@ class Preparation:
         imputer = Imputer([ColumnFill(**fill) for fill in saved["fills"]])
         return cls(imputer, saved["categories"], TargetEncoder.load(spark, folder))
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that training had, dropped and basic features included."""
+        return [fill.column_name for fill in self.imputer.fills]
+
     @property
     def features(self) -> list[str]:
         """The feature columns that ``transform`` gives, flags included."""

@@ -1,36 +1,22 @@
-"""Validating scoring requests and scoring their items. Batch and stream use these same expressions."""
+"""Validating scoring requests and taking them apart into items. Batch and stream use these same expressions."""
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.documents import json_value
-from riskweave.functions.features import amount_features, time_features
-from riskweave.functions.labels import confidence, first_match
-from riskweave.functions.numbers import parse_decimal, total
-from riskweave.functions.wide import array_literal
+from riskweave.functions.labels import first_match
+from riskweave.functions.numbers import parse_decimal
 from riskweave.sources.schemas import AMOUNT, KEY, NUMERIC_REQUEST_FIELDS, REQUEST_FIELDS, TIME
-from riskweave.sources.tables import collect_bounded, read_feed
 
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict/batch"
 MAX_AMOUNT = 1_000_000
-# Features that the service computes itself, whatever fields of these names a caller sends.
-DERIVED_FEATURES = ("intercept", "amt_log", "transaction_hour", "transaction_day")
 
-PREDICTION_SCHEMA = (
-    "request_id bigint, received_at timestamp_ntz, item_no int, transaction_id string, batch_size int, "
-    "fraud_probability double, is_fraud boolean, confidence string, threshold double, model_version string"
-)
 QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp_ntz, endpoint string, reject_reason string, body string"
 
 _ITEM_FIELDS = {KEY: "string", TIME: "bigint", **REQUEST_FIELDS}
-_MAX_WEIGHTS = 10_000
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -64,69 +50,21 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return rejected.select("request_id", "received_at", "endpoint", "reject_reason", "body")
 
 
-def _accepted_items(checked: DataFrame) -> DataFrame:
+def accepted_items(checked: DataFrame) -> DataFrame:
+    """One row per ``item`` of the accepted requests, with its ``item_no`` and ``batch_size``."""
     # The size is taken first; otherwise every exploded item would carry a copy of its whole batch.
     accepted = checked.where(F.col("reject_reason").isNull()).withColumn("batch_size", F.size("items"))
     return accepted.select("request_id", "received_at", "batch_size", F.posexplode("items").alias("item_no", "item"))
 
 
+def item_field(name: str, kind: str) -> Column:
+    """One field of the row's item as the given SQL type; null if it is absent or cannot be one."""
+    text = F.col("item")[name]
+    return F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind)).alias(name)
+
+
 def typed_items(checked: DataFrame) -> DataFrame:
     """One row per accepted item, with the known fields typed and all others in the map ``extras``."""
-    item = F.col("item")
-    fields = [
-        F.coalesce(item[name].try_cast(kind), item[name].try_cast("double").try_cast(kind)).alias(name)
-        for name, kind in _ITEM_FIELDS.items()
-    ]
-    extras = F.map_filter(item, lambda name, _: ~name.isin(*_ITEM_FIELDS))
-    return _accepted_items(checked).select("request_id", "received_at", "item_no", *fields, extras.alias("extras"))
-
-
-@dataclass(frozen=True)
-class ServedModel:
-    """A logistic model: the log-odds of fraud are the sum of weight times feature."""
-
-    weights: dict[str, float]
-    threshold: float = DEFAULT_THRESHOLD
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, threshold: float = DEFAULT_THRESHOLD) -> ServedModel:
-        """Read the table of weights once; from then on they are constants in the plan."""
-        weights = collect_bounded(read_feed(spark, path, "serving_weights"), _MAX_WEIGHTS)
-        return cls(dict(sorted(weights)), threshold)
-
-    @property
-    def version(self) -> str:
-        """A name that changes whenever a weight does."""
-        return hashlib.sha256(repr(self.weights).encode()).hexdigest()[:12]
-
-    def score(self, checked: DataFrame) -> DataFrame:
-        """One prediction per accepted item. A feature that an item lacks, or holds no number for, counts as 0."""
-        item, probability = F.col("item"), F.col("probability")
-        return (
-            _accepted_items(checked)
-            .withColumns({name: parse_decimal(item[name]) for name in (AMOUNT, TIME)})
-            .withColumn("probability", 1 / (1 + F.exp(-self._log_odds(item))))
-            .select(
-                "request_id",
-                "received_at",
-                "item_no",
-                item[KEY].alias(KEY),
-                "batch_size",
-                F.round(probability, 6).alias("fraud_probability"),
-                (probability >= self.threshold).alias("is_fraud"),
-                confidence(probability, self.threshold).alias("confidence"),
-                F.lit(self.threshold).alias("threshold"),
-                F.lit(self.version).alias("model_version"),
-            )
-        )
-
-    def _log_odds(self, item: Column) -> Column:
-        features = {**time_features(), **amount_features(), "intercept": F.lit(1.0)}
-        derived = [self.weights.get(name, 0.0) * F.coalesce(features[name], F.lit(0.0)) for name in DERIVED_FEATURES]
-        fields = [name for name in self.weights if name not in DERIVED_FEATURES]
-        terms = F.zip_with(
-            array_literal(fields, "string"),
-            array_literal([self.weights[name] for name in fields], "double"),
-            lambda name, weight: weight * F.coalesce(parse_decimal(item[name]), F.lit(0.0)),
-        )
-        return F.aggregate(terms, total(derived), lambda so_far, term: so_far + term)
+    fields = [item_field(name, kind) for name, kind in _ITEM_FIELDS.items()]
+    extras = F.map_filter("item", lambda name, _: ~name.isin(*_ITEM_FIELDS))
+    return accepted_items(checked).select("request_id", "received_at", "item_no", *fields, extras.alias("extras"))

@@ -13,7 +13,7 @@ from riskweave.operators.attribution import (
     most_influential,
     strongest_per_row,
 )
-from riskweave.operators.requests import ServedModel
+from riskweave.operators.scoring import read_weights
 from riskweave.operators.splits import split_by_time
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import fresh_folder, write_table
@@ -23,8 +23,8 @@ from riskweave.sources.tables import read_transactions, table_path
 def _explainer_and_test(spark: SparkSession, data_dir: str) -> tuple[LinearExplainer, DataFrame]:
     transactions = read_transactions(spark, data_dir)
     split = split_by_time(transactions)
-    model = ServedModel.load(spark, table_path(data_dir, "serving_weights"))
-    return LinearExplainer(model.weights, transactions.where(split.train)), transactions.where(split.test)
+    weights = read_weights(spark, table_path(data_dir, "serving_weights"))
+    return LinearExplainer(weights, transactions.where(split.train)), transactions.where(split.test)
 
 
 def linear_attribution_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

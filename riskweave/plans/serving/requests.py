@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.confusion import DEFAULT_THRESHOLD
-from riskweave.operators.requests import BATCH_ENDPOINT, ServedModel, check_requests, rejected_requests, typed_items
+from riskweave.operators.requests import BATCH_ENDPOINT, check_requests, rejected_requests, typed_items
+from riskweave.operators.scoring import load_scorer
 from riskweave.sources.schemas import KEY
 from riskweave.sources.storage import fresh_folder, materialize, write_table
 from riskweave.sources.tables import read_feed, read_table, table_path
@@ -24,10 +24,13 @@ def request_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def score_batches(
-    spark: SparkSession, requests_path: str, model_path: str, output_dir: str, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession, requests_path: str, model_path: str, output_dir: str, threshold: float | None = None
 ) -> DataFrame:
-    """Score every item of the valid batch requests, store the predictions, and quarantine the other requests."""
-    model = ServedModel.load(spark, model_path, threshold)
+    """Score every item of the valid batch requests, store the predictions, and quarantine the other requests.
+
+    The model is a table of logistic weights or the folder of a saved tree model.
+    """
+    model = load_scorer(spark, model_path, threshold)
     batches = read_feed(spark, requests_path, "score_requests").where(F.col("endpoint") == BATCH_ENDPOINT)
     checked = materialize(check_requests(batches.distinct()))
     write_table(rejected_requests(checked), f"{output_dir}/quarantine")

@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.clock import to_micros
-from riskweave.functions.confusion import DEFAULT_THRESHOLD
-from riskweave.operators.requests import (
-    PREDICTION_SCHEMA,
-    QUARANTINE_SCHEMA,
-    SINGLE_ENDPOINT,
-    ServedModel,
-    check_requests,
-    rejected_requests,
-)
+from riskweave.operators.requests import QUARANTINE_SCHEMA, SINGLE_ENDPOINT, check_requests, rejected_requests
+from riskweave.operators.scoring import PREDICTION_SCHEMA, load_scorer
 from riskweave.operators.webhooks import parse_webhooks, trigger_details
 from riskweave.sources.schemas import KEY
 from riskweave.sources.storage import materialize
@@ -39,11 +32,9 @@ def _not_seen_before(run: StreamRun, calls: DataFrame, key: str, batch_id: int)
     return calls.join(seen.between(*stretch, before=batch_id), key, "left_anti") if stretch else calls
 
 
-def score_stream(
-    run: StreamRun, requests_path: str, model_path: str, threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
+def score_stream(run: StreamRun, requests_path: str, model_path: str, threshold: float | None = None) -> DataFrame:
     """Score single transactions as they arrive, exactly as batch scoring would, and quarantine invalid requests."""
-    model = ServedModel.load(run.spark, model_path, threshold)
+    model = load_scorer(run.spark, model_path, threshold)
     predictions = run.append_table("predictions", PREDICTION_SCHEMA)
     quarantine = run.append_table("quarantine", QUARANTINE_SCHEMA)
 
