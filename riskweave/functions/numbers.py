@@ -74,7 +74,7 @@ def plain_decimal(value: Column) -> Column:
 def bin_number(value: Column, low: Column, width: Column, bins: int) -> Column:
     """The last of the bins starting at ``low + i * width`` whose start does not exceed the value, else the first.
 
-    It compares with the starts themselves, by bisection: dividing by the width rounds differently and would put
+    It compares with the starts themselves, by bisection: dividing by the width is inexact and would put some
     values that lie right on a start into the bin before.
     """
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.clock import HOUR, floor_to, to_micros
+from riskweave.functions.clock import floor_to, to_micros
 from riskweave.functions.numbers import finite
 from riskweave.operators.timeline import Timeline, Trailing
 
@@ -50,7 +50,7 @@ def samples_of(samples: DataFrame, *metrics: str) -> DataFrame:
 
 def _timeline(keys: Sequence[str], sums: Mapping[str, Trailing]) -> Timeline:
     reach = max((trailing.length + trailing.offset for trailing in sums.values()), default=0)
-    return Timeline(keys, slice_length=max(HOUR, reach), overlap=reach)
+    return Timeline(keys, overlap=reach)
 
 
 def with_trailing(rows: DataFrame, keys: Sequence[str], **sums: Trailing) -> DataFrame:

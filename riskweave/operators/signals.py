@@ -19,7 +19,7 @@ from riskweave.operators.series import (
     with_steps,
     with_trailing,
 )
-from riskweave.operators.timeline import Trailing
+from riskweave.operators.timeline import Timeline, Trailing
 
 PRODUCTION_NAMESPACE = "risk-prod"
 RATE_WINDOW = 5 * MINUTE
@@ -46,7 +46,8 @@ def amount_levels(samples: DataFrame) -> DataFrame:
     sums = {f"sum_{name}": Trailing("reading", *window) for name, window in windows.items()}
     sizes = {f"n_{name}": Trailing(F.lit(1), *window) for name, window in windows.items()}
     return (
-        with_trailing(samples_of(samples, "fraud_transaction_amount_mean"), SERIES, **sums, **sizes)
+        Timeline(SERIES)
+        .with_long_sums(samples_of(samples, "fraud_transaction_amount_mean"), sums | sizes)
         .select(*SERIES, "t", *[F.try_divide(f"sum_{name}", f"n_{name}").alias(f"mean_{name}") for name in windows])
         .withColumn("level_ratio", F.when(F.col("mean_before") > 0, F.try_divide("mean_1h", "mean_before")))
         .withColumns({"metric": F.lit("amount_level_shift"), "reading": F.round(F.abs(F.col("level_ratio") - 1), 6)})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.clock import HOUR
 from riskweave.functions.numbers import total
+from riskweave.functions.wide import array_literal
 
 _SLICE = "_slice"
 # Sorting by a hash of slice and keys first spares most comparisons of long text keys.
@@ -71,25 +72,47 @@ class Timeline:
 
         Each is the difference of two running sums, which takes one pass. A sliding frame would add up the whole
         window again for every row, and so take quadratic time on a busy key.
-
-        Doubles are summed as a coarse and a fine part, so that a huge value cannot round away the small ones that
-        follow it after it has left the window.
         """
         if any(trailing.length + trailing.offset > self.overlap for trailing in sums.values()):
             raise ValueError("A trailing window reaches further back than the overlap")
 
-        def sum_until(column: Column, ago: int) -> Column:
-            return F.coalesce(F.sum(column).over(self.window.rangeBetween(Window.unboundedPreceding, -ago)), F.lit(0))
+        def until(ago: int) -> WindowSpec:
+            return self.window.rangeBetween(Window.unboundedPreceding, -ago)
 
         def window_sum(column: Column | str, length: int, offset: int) -> Column:
-            parts = [F.col(column) if isinstance(column, str) else column]
-            if sliced.select(column).dtypes[0][1] == "double":
-                coarse = F.rint(parts[0] / _COARSE_UNIT) * _COARSE_UNIT
-                parts = [coarse, parts[0] - coarse]
-            return total([sum_until(part, offset) - sum_until(part, offset + length) for part in parts])
+            addends = _addends(sliced, column)
+            return total([_sum(part, until(offset)) - _sum(part, until(offset + length)) for part in addends])
 
         return sliced.withColumns({name: window_sum(*trailing) for name, trailing in sums.items()})
 
+    def with_long_sums(self, rows: DataFrame, sums: Mapping[str, Trailing]) -> DataFrame:
+        """Trailing sums for unsliced rows, over windows whose length and offset are whole numbers of slices.
+
+        An overlap of days would bring days of a hot key into one task. Instead, a window's content at the start of a
+        slice comes from the slice totals, and each row is copied to the times at which it enters and leaves.
+        """
+        shifts = {0, *(offset + extra for _, length, offset in sums.values() for extra in (0, length))}
+        if self.overlap or any(shift % self.slice_length for shift in shifts):
+            raise ValueError("Long windows are made of whole slices without overlap")
+        shift, slice_totals, at_start, moved, results = F.col("_shift"), [], {}, {}, {}
+        for name, (column, length, offset) in sums.items():
+            value = _as_column(column)
+            parts = [(value != 0).cast("int"), *_addends(rows, value)]
+            labels = [f"_{name}_{number}" for number in range(len(parts))]
+            held = self._slices.rangeBetween(-(offset + length) // self.slice_length, -offset // self.slice_length - 1)
+            for label, part in zip(labels, parts):
+                slice_totals.append(F.sum(part).alias(label))
+                at_start[f"{label}_held"] = _sum(F.col(label), held)
+                moved[label] = _sum(F.when(shift == offset, part).when(shift == offset + length, -part), self.window)
+            # What has left cancels only up to rounding, so a window of zeros is recognised by its count.
+            n_nonzero, *addends = [F.col(label) + F.col(f"{label}_held") for label in labels]
+            results[name] = F.when(n_nonzero > 0, total(addends)).otherwise(0)
+
+        copies = rows.withColumn("_shift", F.explode(array_literal(shifts, "bigint")))
+        local = self.slice(copies.withColumn(self.time, F.col(self.time) + shift)).withColumns(moved).where(shift == 0)
+        carried = self.slice(rows).groupBy(*self._part).agg(*slice_totals).withColumns(at_start).drop(*moved)
+        return self.merge(local.join(carried, self._part).withColumns(results)).drop("_shift", *moved, *at_start)
+
     def with_previous(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the last non-null value among the key's earlier rows, however long ago that was."""
         # A slice hands on only what the next slice does not see for itself as a copy.
@@ -150,3 +173,20 @@ class Timeline:
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _sum(column: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+
+def _addends(rows: DataFrame, column: Column | str) -> list[Column]:
+    """A double as a coarse and a fine part. Summed apart, a huge value cannot swallow the small ones after it."""
+    value = _as_column(column)
+    if rows.select(value).dtypes[0][1] != "double":
+        return [value]
+    coarse = F.rint(value / _COARSE_UNIT) * _COARSE_UNIT
+    return [coarse, value - coarse]

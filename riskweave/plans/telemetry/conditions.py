@@ -19,7 +19,7 @@ from riskweave.operators.rules import (
 )
 from riskweave.operators.signals import amount_levels, container_signals, quantile_signals, traffic_signals
 from riskweave.plans.telemetry.dashboards import read_samples
-from riskweave.sources.storage import fresh_folder, write_table
+from riskweave.sources.storage import fresh_folder, materialize, write_table
 
 
 def active_gauge_alerts(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
@@ -47,7 +47,8 @@ def gauge_alert_states(
 def amount_anomaly_alerts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """At every sample, whether the last hour's mean amount has stayed far from the previous day's."""
     rules = load_rules(spark, "derived", rules_path)
-    return with_state(judge(amount_levels(read_samples(spark, data_dir)), rules), rules).select(
+    levels = materialize(judge(amount_levels(read_samples(spark, data_dir)), rules))
+    return with_state(levels, rules).select(
         "instance", "label_set", from_micros("t").alias("sampled_at"), "mean_1h", "mean_before", "level_ratio", "state"
     )
 

@@ -92,6 +92,15 @@ def test_timeline_windows_reach_across_slices_and_gaps(spark, history, slice_len
     assert sorted(traced.select("t", "before", "recent", "since").collect()) == expected
 
 
+def test_long_sums_reach_over_many_slices_and_are_exactly_zero_when_empty(spark, history):
+    rows = table_of(spark, history, "key int, t bigint, x bigint").withColumn("x", F.col("x") / 7)
+    summed = Timeline(["key"], slice_length=10).with_long_sums(rows, {"sum": Trailing("x", 30, offset=350)})
+    assert summed.columns == ["key", "t", "x", "sum"] and summed.count() == len(history)
+    for row in summed.collect():
+        inside = [earlier["x"] / 7 for earlier in history if earlier["x"] and -380 < earlier["t"] - row.t <= -350]
+        assert row.sum == (pytest.approx(sum(inside)) if inside else 0)
+
+
 def test_trailing_sums_survive_values_up_to_1e22_and_small_ones_survive_any(spark):
     amounts = [1e21, 19.99, 1e18, 1e7 + 0.25, 1e300, 0.01, 0.02]
     rows = table_of(spark, [{"key": 1, "t": t, "x": x} for t, x in enumerate(amounts)], "key int, t bigint, x double")
