@@ -111,9 +111,19 @@ class TargetEncoder:
     rates: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, names: Sequence[str], prior: float | None) -> TargetEncoder:
-        """Derive the named columns' rates from ``category_counts``."""
-        smoothed = (F.col("n_train_fraud") + F.lit(prior).cast("double") * SMOOTHING) / (F.col("n_train") + SMOOTHING)
+    def fit(
+        cls, counts: DataFrame, names: Sequence[str], prior: float | None, midpoint: int | None = None
+    ) -> TargetEncoder:
+        """Derive the named columns' rates from ``category_counts``.
+
+        With a ``midpoint``, trust in a category's own rate instead follows an S-curve that reaches one half at that
+        many rows (Micci-Barreca, 2001).
+        """
+        n_rows, n_fraud, overall = F.col("n_train"), F.col("n_train_fraud"), F.lit(prior).cast("double")
+        if midpoint is None:
+            smoothed = (n_fraud + overall * SMOOTHING) / (n_rows + SMOOTHING)
+        else:
+            smoothed = overall + (n_fraud / n_rows - overall) / (1 + F.exp((midpoint - n_rows) / SMOOTHING))
         seen = counts.where(F.col("column_name").isin(list(names)) & (F.col("n_train") > 0))
         return cls(list(names), prior, seen.select(*_CATEGORY, "n_train", smoothed.alias("encoded")))
 

@@ -37,12 +37,14 @@ def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return codes
 
 
-def target_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def target_encode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, midpoint: int | None = None
+) -> DataFrame:
     """The smoothed training fraud rate of every high-cardinality cell. Saves the rates and the prior."""
     merged = MergedTable(spark, data_dir)
     counts = category_counts(merged.train, [*NUMERIC_CATEGORIES, *text_columns(merged.train)], F.lit(True))
     encoded = sorted({*NUMERIC_CATEGORIES, *high_cardinality_columns(counts)})
-    encoder = TargetEncoder.fit(counts, encoded, fraud_rate(merged.train))
+    encoder = TargetEncoder.fit(counts, encoded, fraud_rate(merged.train), midpoint)
     encoder.save(output_dir or fresh_folder(spark, "target-rates"))
     return encoder.explain(merged.by_column)
 

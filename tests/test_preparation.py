@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators.encoding import TargetEncoder, category_counts
 from riskweave.operators.imputation import Imputer
 from riskweave.operators.preparation import Preparation
 from riskweave.plans.preparation.matrices import engineer_splits, preprocess_table
@@ -70,6 +71,12 @@ def test_saved_preparation_aligns_unseen_absent_and_extra_input(spark, transacti
     assert (unknown.shop, unknown.kind) == (pytest.approx(0.1), -1)
 
 
+def test_an_s_curve_trusts_a_category_by_half_at_its_midpoint(transactions):
+    counts = category_counts(transactions, ["kind"], in_train=F.lit(True))
+    rates = TargetEncoder.fit(counts, ["kind"], prior=0.5, midpoint=50).rates
+    assert rates.where("category = 'new'").first().encoded == pytest.approx((0.1 + 0.5) / 2)
+
+
 def test_a_table_without_time_is_split_by_label_shares(spark, transactions, tmp_path):
     splits = preprocess(spark, transactions.drop("transaction_dt"), tmp_path).collect()
     # In doubles, 70% of the 180 honest rows is just under 126.
