@@ -38,6 +38,11 @@ def test_headers_in_camel_case_get_their_declared_names_and_types(spark, tmp_pat
     assert rows.collect() == [(1, 7, None, "3", 2.0, None)]
 
 
+def test_non_finite_values_are_read_as_python_and_java_write_them(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("v1,v2,v3\nnan,inf,-inf\nNaN,Infinity,-Infinity\n")
+    assert read_csv(spark, f"{tmp_path}/file.csv").collect() == [(None, float("inf"), float("-inf"))] * 2
+
+
 @pytest.mark.parametrize(
     ("n_rows", "label", "errors"),
     [
