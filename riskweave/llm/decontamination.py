@@ -158,12 +158,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     first = f"greatest(start - shift - {margin}, 0)"
     passage = f"slice(words, {first} + 1, start - shift + n_words + {margin} - {first}) passage"
     columns = "document", "target", "greatest(start - shift, 0) start_word", "n_words", passage
+    support = f"{search.radius + 1} - bit_count(fingerprint ^ other) support"
     passes = [
-        near_windows(windows, part, search.radius).selectExpr(*columns, "bit_count(fingerprint ^ other) distance")
+        near_windows(windows, part, search.radius).selectExpr(*columns, support)
         for part in _bounded_parts(indexed, search.max_windows)
     ]
     hits = reduce(DataFrame.union, passes)
-    candidates = store(hits.groupBy(*hits.columns[:-1]).agg(F.min("distance").alias("distance")))
+    candidates = store(hits.groupBy(*hits.columns[:-1]).agg(F.sum("support").alias("support")))
 
     weighted = candidates.join(store(_shingle_weights(targets, items, search.shingle_words)), "target")
     shared = F.array_intersect(F.map_keys("weights"), _shingles("passage", search.shingle_words))
@@ -177,12 +178,12 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     """For each row: ``doc_id``, ``contaminated``, the best ``similarity`` (else 0) and the ``leaks``.
 
     ``benchmark`` has ``item_id`` and ``text``. ``leaks`` lists the best passage of each item found, by item, as
-    ``item_id``, ``start_word``, ``n_words`` and ``similarity``; of equally good passages the longest, closest and
-    earliest wins. Words are runs of letters and digits, in any case. Null and empty texts, on either side, match
+    ``item_id``, ``start_word``, ``n_words`` and ``similarity``; of equally good passages the longest and best
+    aligned wins. Words are runs of letters and digits, in any case. Null and empty texts, on either side, match
     nothing. Repeated documents are each returned, and repeated items count once.
     """
     passage = F.struct("item_id", "start_word", "n_words", "similarity")
-    rank = F.struct(-F.col("similarity"), -F.col("n_words"), "distance", "start_word")
+    rank = F.struct(-F.col("similarity"), -F.col("n_words"), -F.col("support"), "start_word")
     best = _leaks(docs, benchmark, search).groupBy("document", "item_id").agg(F.min_by(passage, rank).alias("leak"))
     leaks = store(best.groupBy("document").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
     rows = docs.select(document_key()).join(leaks, "document", "left")
