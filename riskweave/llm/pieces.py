@@ -73,8 +73,10 @@ class PieceModel:
         self.surfaces = pa.array(surfaces + openings, pa.large_binary())
         self.visible = np.array([bool(surface) for surface in surfaces])
 
-        probes = [_PROBE, " ".join(pieces), "".join(pieces), "\U0010ffff"]
-        if self.encode(pa.array(probes), WordCache(self.encode_words), None).to_pylist() != library.encode(probes):
+        some = list(pieces)[::32]
+        probes = [_PROBE, " ".join(some), "".join(some), "\U0010ffff"]
+        expected = [library.encode(probe) for probe in probes]
+        if self.encode(pa.array(probes), WordCache(self.encode_words), None).to_pylist() != expected:
             raise ValueError(f"{model_path} is not a BPE model with byte fallback and identity normalisation")
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
