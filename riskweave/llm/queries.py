@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +14,7 @@ from riskweave.llm.line_quality import fit_line_quality, score_quality
 from riskweave.llm.near_duplicates import near_duplicate_groups
 from riskweave.llm.pieces import encode_pieces
 from riskweave.llm.repetition import repetition_report
-from riskweave.llm.token_store import read_token_store, write_token_store
+from riskweave.llm.token_store import audit_token_store, write_token_store
 from riskweave.sources.storage import scratch_folder
 from riskweave.sources.tables import read_table
 
@@ -37,17 +33,11 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(np.asarray(one.values).astype("<u4")) for one in ids], pa.int64())
-
-
 def compressed_token_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store and read it back: each one's position, length, checksum and stored size."""
     folder = output_dir or f"{scratch_folder(spark)}/tokens"
     write_token_store(_documents(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), STORE_END_ID)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_token_store(spark, folder).select("doc_id", "start", n_tokens, checksum, "n_bytes")
+    return audit_token_store(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32", "n_bytes")
 
 
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ import hashlib
 import os
 import struct
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
@@ -207,12 +209,10 @@ def _read_frames(folder: str, entries: list[dict], digest: bytes) -> Iterator[by
                 yield from (data[start:end] for start, end in pairwise(bounds))
 
 
-def read_token_store(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
-    """``doc_id``, ``start`` (the ids stored before it), ``n_bytes`` (compressed) and ``ids`` of stored documents.
-
-    ``wanted`` is a condition on ``doc_id`` or ``n_tokens``. It is applied to the index, so no other document is read.
-    A dictionary or frame that was altered is an error.
-    """
+def _map_documents(
+    spark: SparkSession, folder: str, wanted: Column, column: str, derive: Callable[[list[np.ndarray]], pa.Array]
+) -> DataFrame:
+    """The index entries of the wanted documents, and one more column derived from the ids in their frames."""
     folder = qualified(spark, folder)
     manifest = read_json(spark, f"{folder}/manifest.json")
     with _open(f"{folder}/dictionary.zdict") as file:
@@ -224,14 +224,36 @@ def read_token_store(spark: SparkSession, folder: str, wanted: Column | None = N
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor(_as_dictionary(dictionary))
         for batch in batches:
-            for part in bounded_slices(batch, batch["n_tokens"]):
+            for part in bounded_slices(batch, pc.multiply(batch["n_tokens"], 4)):
                 frames = _read_frames(folder, part.to_pylist(), digest)
                 ids = [np.frombuffer(decompressor.decompress(frame), id_type) for frame in frames]
-                lists = list_array(np.concatenate(ids).astype(np.int32), bounds_of([len(one) for one in ids]))
-                yield part.select(["doc_id", "start", "n_bytes"]).append_column("ids", lists)
+                yield part.select(described).append_column(column.split()[0], derive(ids))
 
-    index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index").where(F.lit(True) if wanted is None else wanted)
+    index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index").where(wanted)
     # One row per shard, however many documents the shards hold.
     firsts = F.broadcast(table_of(spark, manifest["shards"], "shard string, first_token long"))
     entries = index.join(firsts, "shard").withColumn("start", F.col("first_token") + F.col("token_offset"))
-    return entries.mapInArrow(read, "doc_id long, start long, n_bytes long, ids array<int>")
+    described = ["doc_id", "start", "n_tokens", "n_bytes"]
+    return entries.mapInArrow(read, ", ".join([*(f"{name} long" for name in described), column]))
+
+
+def read_token_store(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    """``doc_id``, ``start`` (the ids stored before it), ``n_tokens``, ``n_bytes`` (compressed) and ``ids``.
+
+    ``wanted`` is a condition on ``doc_id`` or ``n_tokens``. It is applied to the index, so no other document is read.
+    A dictionary or frame that was altered is an error.
+    """
+
+    def as_lists(ids: list[np.ndarray]) -> pa.Array:
+        return list_array(np.concatenate(ids).astype(np.int32), bounds_of([len(one) for one in ids]))
+
+    return _map_documents(spark, folder, F.lit(True) if wanted is None else wanted, "ids array<int>", as_lists)
+
+
+def audit_token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every document back, and give ``ids_crc32``, the CRC-32 of its ids as 32-bit integers, in their place."""
+
+    def as_checksums(ids: list[np.ndarray]) -> pa.Array:
+        return pa.array([zlib.crc32(one.astype("<u4")) for one in ids], pa.int64())
+
+    return _map_documents(spark, folder, F.lit(True), "ids_crc32 long", as_checksums)
