@@ -48,7 +48,7 @@ _PROBE = " It's  a\ttest,\n\nof 12 e\u0301 \u0301WORDS ΟΔΟΣ .\r\n"
 
 
 class TextEncoder:
-    """A tokenizer of the tokenizers library, for one task.
+    """A tokenizer of the tokenizers library, inside a task.
 
     If white space only separates the tokenizer's words, each distinct word is encoded once. Otherwise texts are
     encoded whole.
@@ -171,10 +171,14 @@ def write_token_store(
     with _create(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
 
+    # A Python worker keeps a broadcast's value from task to task, and with it the encoder and the words it has met.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encoder = TextEncoder(definition, end_id)
-            yield from _write_shard(chain([first], batches), folder, encoder, id_type, dictionary, level)
+            kept = per_worker.value
+            kept["encoder"] = kept.get("encoder") or TextEncoder(kept["definition"], end_id)
+            yield from _write_shard(chain([first], batches), folder, kept["encoder"], id_type, dictionary, level)
 
     order = F.col("doc_id"), F.xxhash64("text")
     in_order = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
