@@ -5,12 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.numbers import parse_decimal
 
-def json_value(text: Column, kind: str, path: str = "") -> Column:
-    """A JSON text, or its part at a path such as ``.alerts``, as the given SQL type.
+# Spark's parser is more lenient than JSON unless it is told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_SEAL = "_seal"
 
-    Text that is not JSON gives null, and so does each part that has another shape than the type asks for.
+
+def json_object(text: Column, fields: str | None = None) -> Column:
+    """A JSON object as a struct of these typed fields, or without them as a map of all its members as text.
+
+    It is null unless the whole text is exactly one object whose fields have the given shapes. The parser stops after
+    the first value, so the text is parsed inside an envelope, between two copies of its own digest. It cannot contain
+    that digest, and so cannot close the envelope itself.
     """
-    # The parser stops after the first value. Inside an envelope, whatever trails that value is a syntax error.
-    envelope = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(envelope, f"$[0].document{path}", kind)
+    digest = F.md5(text)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    kind = "map<string, string>" if fields is None else f"struct<{_SEAL}: string, {fields}>"
+
+    def unseal(parsed: Column) -> Column:
+        first, document, last = (F.get(parsed["parts"], place) for place in range(3))
+        return F.when(parsed["broken"].isNull() & (first[_SEAL] == digest) & (last[_SEAL] == first[_SEAL]), document)
+
+    return F.transform(F.array(F.from_json(envelope, f"parts array<{kind}>, broken string", _STRICT)), unseal)[0]
+
+
+def last_members(members: Column) -> Column:
+    """A map of JSON members in which a name that was given twice has its last value."""
+    names = F.map_keys(members)
+    last = F.filter(
+        F.map_entries(members), lambda entry, n: ~F.array_contains(F.slice(names, n + 2, F.size(members)), entry["key"])
+    )
+    return F.when(F.size(F.array_distinct(names)) == F.size(members), members).otherwise(F.map_from_entries(last))
+
+
+def json_number(text: Column) -> Column:
+    """A member's text as a number, if it is one. Spark spells a number beyond the doubles as a quoted infinity."""
+    overflow = F.when(text == '"Infinity"', float("inf")).when(text == '"-Infinity"', float("-inf"))
+    return F.coalesce(parse_decimal(text), overflow)

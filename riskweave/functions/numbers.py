@@ -47,6 +47,11 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def stripped(text: Column) -> Column:
+    """Text without the white space around it. Spark's ``trim`` takes spaces only."""
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
+
+
 def parse_integer(text: Column) -> Column:
     """Text that is exactly a 64-bit integer, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

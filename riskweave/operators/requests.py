@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import json_value
+from riskweave.functions.documents import json_number, json_object, last_members
 from riskweave.functions.labels import first_match
-from riskweave.functions.numbers import parse_decimal
 from riskweave.sources.schemas import AMOUNT, KEY, NUMERIC_REQUEST_FIELDS, REQUEST_FIELDS, TIME
 
 SINGLE_ENDPOINT = "/predict"
@@ -22,20 +21,20 @@ _ITEM_FIELDS = {KEY: "string", TIME: "bigint", **REQUEST_FIELDS}
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``items``, each a map from field to text, and ``reject_reason``. Only rejected requests keep their body."""
     body, items = F.col("body"), F.col("items")
-    parsed = F.when(
-        F.col("endpoint") == BATCH_ENDPOINT, json_value(body, "array<map<string, string>>", ".transactions")
-    ).otherwise(F.array(json_value(body, "map<string, string>")))
+    batch = json_object(body, "transactions: array<map<string, string>>")["transactions"]
+    listed = F.when(F.col("endpoint") == BATCH_ENDPOINT, batch).otherwise(F.array(json_object(body)))
+    parsed = F.transform(listed, last_members)
 
     def has_bad_type(item: Column) -> Column:
         texts = F.array(*[item[name] for name in (*NUMERIC_REQUEST_FIELDS, TIME)])
-        return F.exists(texts, lambda text: text.isNotNull() & parse_decimal(text).isNull())
+        return F.exists(texts, lambda text: text.isNotNull() & json_number(text).isNull())
 
     faults = {
         "bad_json": items.isNull() | F.exists(items, lambda item: item.isNull()),
         "missing_amount": F.exists(items, lambda item: item[AMOUNT].isNull()),
         "bad_type": F.exists(items, has_bad_type),
-        "amount_not_positive": F.exists(items, lambda item: item[AMOUNT].try_cast("double") <= 0),
-        "amount_too_large": F.exists(items, lambda item: item[AMOUNT].try_cast("double") > MAX_AMOUNT),
+        "amount_not_positive": F.exists(items, lambda item: json_number(item[AMOUNT]) <= 0),
+        "amount_too_large": F.exists(items, lambda item: json_number(item[AMOUNT]) > MAX_AMOUNT),
     }
     return (
         requests.withColumn("items", parsed)

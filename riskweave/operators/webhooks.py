@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.documents import json_value
+from riskweave.functions.documents import json_object
 from riskweave.functions.labels import first_match
-from riskweave.functions.numbers import is_finite, parse_decimal
+from riskweave.functions.numbers import is_finite, parse_decimal, stripped
 
 RECALL_DROP, DRIFT_ALERT, DEGRADATION = "recall_drop", "drift_alert", "performance_degradation"
 # The reason for retraining that each alert stands for.
@@ -22,7 +22,7 @@ TRIGGER_REASONS = {
     "FraudAPIDown": DEGRADATION,
 }
 
-_ALERTS = "array<struct<status: string, labels: struct<alertname: string>, annotations: struct<value: string>>>"
+_ALERT = "status string, labels struct<alertname: string>, annotations struct<value: string>"
 
 
 def trigger_reason(alertname: Column) -> Column:
@@ -34,14 +34,16 @@ def parse_webhooks(webhooks: DataFrame) -> DataFrame:
     """Add ``firing``, the name and finite value of each firing alert in order, and the call's ``outcome``."""
 
     def essentials(alert: Column) -> Column:
-        value = parse_decimal(F.trim(alert["annotations"]["value"]))
+        value = parse_decimal(stripped(alert["annotations"]["value"]))
         name = F.coalesce(alert["labels"]["alertname"], F.lit(""))
         return F.struct(name.alias("alertname"), F.when(is_finite(value), value).alias("value"))
 
-    alerts = F.try_variant_get(F.col("_fields")["alerts"], "$", _ALERTS)
+    # Alerts are parsed one by one, so that a misshapen one does not hide the others.
+    listed = F.when(F.col("_fields").isNotNull(), F.from_json("payload", "alerts array<string>")["alerts"])
+    alerts = F.transform(listed, lambda alert: F.from_json(alert, _ALERT))
     outcomes = [(F.size("firing") > 0, "dispatch"), (F.size("_fields") > 0, "skipped")]
     return (
-        webhooks.withColumn("_fields", json_value(F.col("payload"), "map<string, variant>"))
+        webhooks.withColumn("_fields", json_object(F.col("payload")))
         .withColumn("firing", F.transform(F.filter(alerts, lambda alert: alert["status"] == "firing"), essentials))
         .withColumn("outcome", first_match(outcomes, "invalid"))
         .drop("_fields")
