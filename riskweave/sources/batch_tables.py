@@ -12,27 +12,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.sources.storage import claim_output, matching_paths, write_text
+from riskweave.sources.storage import claim_output, matching_paths, materialize, write_text
 from riskweave.sources.tables import table_of
 
 BATCH = "batch_id"
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows. It has one writer, which lists the folder once and then keeps count itself."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._fields = StructType.fromDDL(schema).fields
+        self._complete: set[int] | None = None
         self.columns = [field.name for field in self._fields]
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""
-        markers = matching_paths(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        found = sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        found = self._complete
+        if found is None:
+            markers = matching_paths(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+            found = [int(marker.split("/")[-2].split("=")[1]) for marker in markers]
+        return sorted(batch_id for batch_id in found if before is None or batch_id < before)
 
     def next_batch_id(self) -> int:
         """The number for the next batch of a job that is not a stream."""
@@ -40,8 +43,12 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        claim_output(self.spark, self.path)
+        if self._complete is None:
+            claim_output(self.spark, self.path)
+            self._complete = set(self.batch_ids())
+        self._complete.discard(batch_id)
         self._conform(rows).write.parquet(f"{self.path}/{BATCH}={batch_id}", mode="overwrite")
+        self._complete.add(batch_id)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of these batches, each with its ``batch_id``."""
@@ -81,6 +88,7 @@ class Journal(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, ranged_by: str):
         super().__init__(spark, path, schema)
         self._ranged_by = ranged_by
+        self._recorded: set[tuple[int, ...]] | None = None
 
     def record(self, rows: DataFrame, batch_id: int) -> tuple[int, int] | None:
         """Store one batch, and return its least and greatest value unless it is empty."""
@@ -89,35 +97,42 @@ class Journal(AppendTable):
         if low is None:
             return None
         write_text(self.spark, f"{self.path}/_ranges/{batch_id}_{low}_{high}", "")
+        self._recorded = self._ranges() | {(batch_id, low, high)}
         return low, high
 
     def between(self, low: int, high: int, before: int) -> DataFrame:
         """The recorded rows within these bounds, each with its ``batch_id``, from the batches before a given one."""
-        names = [path.rsplit("/", 1)[1] for path in matching_paths(self.spark, f"{self.path}/_ranges/*")]
-        ranges = [map(int, name.split("_")) for name in names]
-        relevant = {batch_id for batch_id, first, last in ranges if batch_id < before and first <= high and last >= low}
+        relevant = {n for n, first, last in self._ranges() if n < before and first <= high and last >= low}
         return self.read_batches(relevant).where(F.col(self._ranged_by).between(low, high))
 
+    def _ranges(self) -> set[tuple[int, ...]]:
+        if self._recorded is not None:
+            return self._recorded
+        names = [path.rsplit("/", 1)[1] for path in matching_paths(self.spark, f"{self.path}/_ranges/*")]
+        return {tuple(map(int, name.split("_"))) for name in names}
+
 
 class UpsertTable(AppendTable):
     """A table with one current row per key: that of the latest batch which wrote the key.
 
     A batch stores only the rows it changes, so an upsert costs as much as the batch and not as much as the table.
-    Every so many batches the current rows are also stored whole, and readers start from there.
+    Every ``merge_every`` batches are merged into one run sorted by key, as many runs into a longer one, and so on.
+    Readers therefore open few folders, and skip by Parquet's statistics what lies outside the keys that they want.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._snapshots = AppendTable(spark, f"{path}_snapshots", schema)
-        self._snapshot_every = snapshot_every
+        self._runs = AppendTable(spark, f"{path}_merged", schema)
+        self._merge_every = merge_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert one batch, which must hold each key at most once."""
         super().write(rows, batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            versions = self._versions(before=batch_id).unionByName(self.read_batches([batch_id]))
-            self._snapshots.write(self._latest(versions, before=batch_id + 1), batch_id)
+        if (start := self._run_start(batch_id)) < batch_id:
+            versions = self._versions(batch_id, since=start).unionByName(self.read_batches([batch_id]))
+            merged = self._latest(versions.repartitionByRange(*self.key), before=batch_id + 1)
+            self._runs.write(merged.sortWithinPartitions(*self.key), batch_id)
 
     def read(self, before: int | None = None, where_key: Column | None = None) -> DataFrame:
         """The current rows. ``where_key``, a condition on key columns, is applied in the scan."""
@@ -125,22 +140,66 @@ class UpsertTable(AppendTable):
         return self._latest(versions if where_key is None else versions.where(where_key), before)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of just these keys. A null in a key is a value like any other."""
-        wanted = keys.select(*self.key).distinct().select(F.struct(*self.key).alias("wanted_key"))
-        versions = self._versions(before).join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
+        """The current rows of just these keys, whose range is applied in the scan. Null is a value like any other."""
+        versions = self._versions(before)
+        if self.batch_ids(before):
+            wanted = keys.select(*self.key).distinct().select(F.struct(*self.key).alias("wanted_key"))
+            versions = versions.where(self._within_range_of(keys))
+            versions = versions.join(wanted, F.struct(*self.key) == F.col("wanted_key"), "left_semi")
         return self._latest(versions, before)
 
+    def accumulate(self, rows: DataFrame, batch_id: int, greatest: Sequence[str] = ()) -> DataFrame:
+        """Add the rows' figures to the stored ones, or keep the ``greatest``, and return the rows that this changes."""
+        names = [name for name in self.columns if name not in self.key]
+        figures = [(F.max if name in greatest else F.sum)(name).alias(name) for name in names]
+        changed = self._conform(rows).groupBy(*self.key).agg(*figures)
+        if self.batch_ids(batch_id):
+            changed = materialize(changed)
+            changed = changed.unionByName(self.lookup(changed, batch_id)).groupBy(*self.key).agg(*figures)
+        self.write(changed, batch_id)
+        return self.read_batch(batch_id)
+
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the stored ones, so that running a job again stores nothing."""
         self.write(self._conform(rows).subtract(self.read()), self.next_batch_id())
 
-    def _versions(self, before: int | None) -> DataFrame:
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        changes = self.read_batches(n for n in self.batch_ids(before) if n > max(snapshot, default=-1))
-        return changes.unionByName(self._snapshots.read_batches(snapshot)) if snapshot else changes
+    def _within_range_of(self, keys: DataFrame) -> Column:
+        # The bounds travel as text, which keeps timestamps clear of any time zone.
+        ends = keys.agg(*[F.array(F.min(name), F.max(name)).cast("array<string>") for name in self.key]).first()
+        inside = F.lit(True)
+        for name, bounds in zip(self.key, ends):
+            low, high = (F.lit(bound).cast(keys.schema[name].dataType) for bound in bounds)
+            inside &= F.col(name).between(low, high) | F.col(name).isNull()
+        return inside
+
+    def _run_start(self, batch_id: int) -> int:
+        """The first batch of the longest run that ends with this one."""
+        length = 1
+        while (batch_id + 1) % (length * self._merge_every) == 0:
+            length *= self._merge_every
+        return batch_id + 1 - length
+
+    def _versions(self, before: int | None, since: int = 0) -> DataFrame:
+        merged, runs, singles = set(self._runs.batch_ids(before)), [], []
+        for batch_id in reversed(self.batch_ids(before)):
+            if batch_id >= since and not (runs and batch_id >= self._run_start(runs[-1])):
+                (runs if batch_id in merged else singles).append(batch_id)
+        changes = self.read_batches(singles)
+        return changes.unionByName(self._runs.read_batches(runs)) if runs else changes
 
     def _latest(self, versions: DataFrame, before: int | None) -> DataFrame:
         if len(self.batch_ids(before)) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.key])
             versions = versions.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("row")).select(*self.key, "row.*")
         return versions.select(*self.columns)
+
+
+class RetractableTable(UpsertTable):
+    """A keyed table from which a row with a true ``retracted`` takes its key away."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, retracted boolean", key)
+
+    def read(self, before: int | None = None, where_key: Column | None = None) -> DataFrame:
+        """The current rows that stand."""
+        return super().read(before, where_key).where("not retracted").drop("retracted")

@@ -16,9 +16,9 @@ def entries(spark, values):
     return table_of(spark, [{"name": name, "value": value} for name, value in values.items()], SCHEMA)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_upserts_keep_the_latest_row_per_key_and_can_be_retried(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], snapshot_every)
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_upserts_keep_the_latest_row_per_key_and_can_be_retried(spark, tmp_path, merge_every):
+    table = UpsertTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], merge_every)
     for batch_id, values in [(0, {"a": 1, None: 2}), (1, {"z": 9}), (1, {"a": 3, "b": 4}), (2, {None: None})]:
         table.write(entries(spark, values), batch_id)
     assert dict(table.read().collect()) == {"a": 3, "b": 4, None: None}
@@ -26,6 +26,25 @@ def test_upserts_keep_the_latest_row_per_key_and_can_be_retried(spark, tmp_path,
     assert dict(table.lookup(entries(spark, {None: 0, "c": 0}), before=2).collect()) == {None: 2}
 
 
+def test_merged_runs_keep_the_folders_to_read_few(spark, tmp_path):
+    table = UpsertTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], merge_every=2)
+    for batch_id in range(7):
+        table.accumulate(entries(spark, {"all": 1, f"own {batch_id}": batch_id}), batch_id)
+    current = UpsertTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], merge_every=2).read()
+    assert dict(current.collect()) == {"all": 7} | {f"own {batch_id}": batch_id for batch_id in range(7)}
+    folders = {"/".join(file.split("/")[-3:-1]) for file in current.inputFiles()}
+    assert folders == {"table_merged/batch_id=3", "table_merged/batch_id=5", "table/batch_id=6"}
+
+
+def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, tmp_path, capsys):
+    table = UpsertTable(spark, f"{tmp_path}/table", SCHEMA, ["value"])
+    table.write(entries(spark, {"a": 1, "b": 5, "c": 9}), 0)
+    found = table.lookup(entries(spark, {"x": 4, "y": 5}))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(value,4),LessThanOrEqual(value,5)" in capsys.readouterr().out
+    assert found.collect() == [("b", 5)]
+
+
 def test_a_half_written_batch_is_invisible_and_its_number_reused(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/table", SCHEMA)
     table.write(entries(spark, {"a": 1}), 0)
