@@ -82,20 +82,26 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: WideTable, names: Sequence[str]) -> Imputer:
-        """Learn each named column's treatment and fill, reading every cell once."""
+        """Learn each named column's treatment and fill. Only columns that will be filled with it get a median."""
         text = set(text_columns(train))
-        n_rows, medians, modes = run_together(
-            train.sparkSession,
-            [
-                train.count,
-                lambda: exact_medians(train, [name for name in names if name not in text]),
-                lambda: most_frequent(train, [name for name in names if name in text]),
-            ],
+        numeric, n_rows = [name for name in names if name not in text], train.count()
+
+        def null_share(n_values: int) -> float:
+            return (n_rows - n_values) / max(n_rows, 1)
+
+        def counts_and_medians() -> dict[str, tuple[int, float | None]]:
+            sizes = numeric_cells(train, numeric).groupBy("column_no").count().collect()
+            counts = {numeric[column_no]: size for column_no, size in sizes}
+            gappy = [name for name in numeric if 0 < null_share(counts.get(name, 0)) <= DROP_ABOVE]
+            return {name: (size, None) for name, size in counts.items()} | exact_medians(train, gappy)
+
+        medians, modes = run_together(
+            train.sparkSession, [counts_and_medians, lambda: most_frequent(train, [n for n in names if n in text])]
         )
 
         def fill(name: str) -> ColumnFill:
             n_values, typical = (modes if name in text else medians).get(name, (0, None))
-            share = (n_rows - n_values) / max(n_rows, 1)
+            share = null_share(n_values)
             if share > DROP_ABOVE:
                 return ColumnFill(name, share, "drop")
             treatment = "flag" if share > FLAG_ABOVE else "keep"

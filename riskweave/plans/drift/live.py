@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.clock import MINUTE, floor_to, to_micros
 from riskweave.functions.labels import name_at
 from riskweave.functions.numbers import EPSILON
 from riskweave.operators.cells import numeric_cells
-from riskweave.operators.drift import ALERT_LIMIT, MIN_LIVE_ROWS, MIN_LIVE_VALUES, Baseline, stability_bins
+from riskweave.operators.drift import MIN_LIVE_ROWS, RECENT_INPUTS, Baseline, drift_gauges, stability_bins
 from riskweave.operators.profiles import missing_cells
 from riskweave.operators.ranks import first_per_key
 from riskweave.session import run_together
@@ -16,8 +17,6 @@ from riskweave.sources.schemas import AMOUNT, NUMERIC_REQUEST_FIELDS, REQUEST_FI
 from riskweave.sources.storage import materialize
 from riskweave.sources.tables import read_table, read_transactions
 
-RECENT_INPUTS = 2000
-
 
 def serving_skew_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin by bin, where live inputs differ from the transactions and what each bin adds to the stability index."""
@@ -27,17 +26,31 @@ def serving_skew_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         for rows, is_reference in ((read_transactions(spark, data_dir), True), (live, False))
     )
     return (
-        stability_bins(reference.unionByName(current), ["column_no"])
+        stability_bins(reference.unionByName(current), len(NUMERIC_REQUEST_FIELDS))
         .where(F.col("psi_term").isNotNull())
         .withColumns({"feature": name_at(NUMERIC_REQUEST_FIELDS, "column_no"), "n_live": F.col("n_current")})
         .select("feature", "bin_no", "bin_start", "n_reference", "n_live", "psi_term")
     )
 
 
+def _last_minutes(log: DataFrame, n_recent: int) -> DataFrame:
+    """Each model's rows from the minute on by which, counting back, it surely has this many predictions.
+
+    Predictions in different ticks of the clock are different ones. So it is enough to count the occupied ticks, of
+    which a minute has a fixed number, however many rows and repeats it holds.
+    """
+    log = log.withColumn("minute", floor_to(to_micros("predicted_at"), MINUTE))
+    ticks = F.count_distinct(floor_to(to_micros("predicted_at"), MINUTE // (2 * n_recent) or 1))
+    so_far = F.sum("n").over(Window.partitionBy("model_id").orderBy(F.desc("minute")))
+    minutes = log.groupBy("model_id", "minute").agg(ticks.alias("n")).withColumn("later", so_far - F.col("n"))
+    starts = minutes.where(F.col("later") < n_recent).groupBy("model_id").agg(F.min("minute").alias("start"))
+    return log.join(materialize(starts), "model_id").where("minute >= start")
+
+
 def recent_drift_gauges(spark: SparkSession, data_dir: str, n_recent: int = RECENT_INPUTS) -> DataFrame:
     """Each model's drift gauges over its latest inputs. Models and features with too little data are skipped."""
     inputs = (
-        read_table(spark, data_dir, "prediction_log")
+        _last_minutes(read_table(spark, data_dir, "prediction_log"), n_recent)
         .withColumn("n_missing", missing_cells(REQUEST_FIELDS))
         .select("model_id", "prediction_id", "predicted_at", "n_missing", *NUMERIC_REQUEST_FIELDS)
         .distinct()
@@ -52,16 +65,10 @@ def recent_drift_gauges(spark: SparkSession, data_dir: str, n_recent: int = RECE
         ],
     )
     feature = name_at(NUMERIC_REQUEST_FIELDS, "column_no")
-    trusted = F.when(F.col("n_values") > MIN_LIVE_VALUES, F.col("psi"))
     gauges = (
         baseline.psi(numeric_cells(recent, NUMERIC_REQUEST_FIELDS, "model_id"), ["model_id"], headroom=EPSILON)
         .groupBy("model_id")
-        .agg(
-            F.max(trusted).alias("max_psi"),
-            F.count_if(trusted > ALERT_LIMIT).cast("int").alias("n_drifted"),
-            F.avg(F.when(feature.startswith("card"), trusted)).alias("card_psi"),
-            F.max(F.when(feature == AMOUNT, F.col("psi"))).alias("amount_psi"),
-        )
+        .agg(*drift_gauges(feature), F.max(F.when(feature == AMOUNT, F.col("psi"))).alias("amount_psi"))
     )
     return (
         recent.groupBy("model_id")
