@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.clock import MINUTE, from_micros, to_micros
-from riskweave.operators.alerts import GROUP, Routing, is_firing
+from riskweave.functions.clock import MINUTE, SECOND, from_micros, to_micros
+from riskweave.operators.alerts import GROUP, Routing, firing_spans, is_firing
 from riskweave.operators.dispatch import OPEN_GROUP_SCHEMA, dispatch, memory_span
 from riskweave.operators.firings import at_most_every, firings
-from riskweave.operators.rules import ALERT, judge_gauges, load_rules, with_state
+from riskweave.operators.rules import ALERT, judge_gauges, load_rules, rule_setting, with_state
+from riskweave.operators.series import SERIES
 from riskweave.operators.timeline import Timeline
 from riskweave.sources.storage import materialize
-from riskweave.sources.tables import table_path
+from riskweave.sources.tables import table_of, table_path
 from riskweave.streaming.runtime import StreamRun
 
 # The gauges whose rules are watched continuously.
 WATCHED_GAUGES = ("fraud_model_recall", "fraud_feature_psi_score")
 
+_SAMPLE_SCHEMA = "metric string, instance string, label_set string, sampled_at timestamp_ntz, reading double"
 _ALERT_SCHEMA = "alertname string, instance string, label_set string"
 _TRANSITION_SCHEMA = (
     f"{_ALERT_SCHEMA}, changed_at timestamp_ntz, status string, active_at timestamp_ntz, reading double"
@@ -35,17 +37,27 @@ _MESSAGE_SCHEMA = (
     f"receiver string, {_GROUP_SCHEMA}, sent_at timestamp_ntz, cause string, n_firing bigint, n_resolved bigint, "
     "instances string, n_truncated bigint"
 )
+_STEPS_PER_BATCH = 1_000_000
 
 
 def watch_gauges(run: StreamRun, samples_path: str, rules_path: str | None = None) -> DataFrame:
-    """Append an event whenever a recall or drift alert starts firing or resolves."""
+    """Append an event whenever a recall or drift alert starts firing or resolves.
+
+    A sample that arrives after later ones of its series cannot undo what was sent, and goes to ``out_of_order``.
+    """
     rules = [rule for rule in load_rules(run.spark, "gauge", rules_path) if rule.metric in WATCHED_GAUGES]
     transitions = run.append_table("transitions", _TRANSITION_SCHEMA)
     positions = run.upsert_table("alert_positions", f"{_ALERT_SCHEMA}, last_seen bigint, active_since bigint", ALERT)
-
-    def advance(judged: DataFrame, batch_id: int) -> None:
-        known, t = positions.lookup(judged, before=batch_id), F.col("t")
-        fresh = judged.join(known, list(ALERT), "left").where(F.expr("last_seen is null or t > last_seen"))
+    out_of_order = run.append_table("out_of_order", _SAMPLE_SCHEMA)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        judged, t = judge_gauges(batch, rules), F.col("t")
+        known = positions.lookup(judged, before=batch_id)
+        placed = judged.join(known, list(ALERT), "left")
+        stale = {"metric": rule_setting(rules, "metric"), "sampled_at": from_micros(t)}
+        overtaken = placed.where("t <= last_seen").withColumns(stale).select(*out_of_order.columns)
+        out_of_order.write(overtaken.distinct(), batch_id)
+        fresh = placed.where("last_seen is null or t > last_seen")
         # Its first and its latest sample stand in for a run that is under way. They have no reading.
         under_way = known.where(F.col("active_since").isNotNull()).select(
             *ALERT,
@@ -72,7 +84,8 @@ def watch_gauges(run: StreamRun, samples_path: str, rules_path: str | None = Non
         positions.write(states.groupBy(*ALERT).agg(*latest), batch_id)
 
     watched = run.source(samples_path, "metric_samples").where(F.col("metric").isin(*WATCHED_GAUGES))
-    run.process(transitions=(watched, lambda batch, batch_id: advance(judge_gauges(batch, rules), batch_id)))
+    timed = watched.withColumn("t", to_micros("sampled_at"))
+    run.process(transitions=run.once("seen", timed, [*SERIES, "t"], "t", advance))
     return transitions.read()
 
 
@@ -104,32 +117,93 @@ def notify_sparingly(run: StreamRun, events_path: str, routes_path: str | None =
     return notifications.read()
 
 
-def dispatch_alerts(run: StreamRun, events_path: str, routes_path: str | None = None) -> DataFrame:
-    """Append each receiver's messages, with inhibition, routing, grouping and all three timers at work together.
+class Dispatcher:
+    """The alert timers, run on a clock that events move forward, and so does time that passes without any.
 
-    The clock is the latest ``sent_at`` seen, so a message goes out once an event from after its time has arrived.
+    Its tables are numbered by step. A batch is one step, and idle spells and a flush take the numbers after it.
     """
-    routing = Routing.load(run.spark, routes_path)
-    messages = run.append_table("messages", _MESSAGE_SCHEMA)
-    recent = run.append_table("recent_events", _EVENT_SCHEMA)
-    open_groups = run.append_table("open_groups", OPEN_GROUP_SCHEMA)
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        t, remembered = F.col("t"), recent.read_last(batch_id)
-        events = materialize(batch.unionByName(remembered).distinct())
-        first, until = events.agg(F.min(t), F.max(t)).first()
-        if until is None:
+
+    def __init__(self, run: StreamRun, routing: Routing):
+        self._spark, self._routing = run.spark, routing
+        self.messages = run.append_table("messages", _MESSAGE_SCHEMA)
+        self.too_late = run.append_table("too_late", _EVENT_SCHEMA)
+        self._flushed = run.journal("flushed", f"{_MESSAGE_SCHEMA}, t bigint", ranged_by="t")
+        self._recent = run.append_table("recent_events", _EVENT_SCHEMA)
+        self._open_groups = run.append_table("open_groups", OPEN_GROUP_SCHEMA)
+        self._clock = run.append_table("clock", "t bigint")
+
+    def absorb(self, new: DataFrame, batch_id: int) -> None:
+        """Take in events not seen before, and send what is due up to the latest.
+
+        An event that the clock has passed takes effect now. If it is too old to matter still, or its alert has a newer
+        one, it goes to ``too_late``.
+        """
+        step, t = batch_id * _STEPS_PER_BATCH, F.col("t")
+        first, last = new.agg(F.min(t), F.max(t)).first()
+        if last is None:
             return
-        since = remembered.agg(F.coalesce(F.max(t), F.lit(first))).first()[0]
-        relevant = events.where(t > since - memory_span(routing))
-        due, still_open = dispatch(relevant, open_groups.read_last(batch_id), routing, since, until)
-        messages.write(due.withColumn("sent_at", from_micros(t)), batch_id)
-        open_groups.write(still_open, batch_id)
-        recent.write(events.where(t > until - memory_span(routing)), batch_id)
+        (since,), remembered = self._clock.read_last(step).first() or (first,), self._recent.read_last(step)
+        latest = remembered.groupBy(*GROUP, "instance").agg(F.max(t).alias("latest"))
+        new = new.join(latest, [*GROUP, "instance"], "left")
+        stale = t < F.greatest("latest", F.lit(since - memory_span(self._routing)))
+        self.too_late.write(new.where(stale), step)
+        current = new.where(~stale).withColumn("t", F.greatest(t, F.lit(since))).drop("latest")
+        self._advance(materialize(remembered.unionByName(current)), since, max(since, last), step)
+
+    def wait(self, seconds: float) -> None:
+        """Let time pass without events, for as long as any timer is running."""
+        step = self._next_step()
+        remembered = self._recent.read_last(step)
+        if self._clock.batch_ids() and not remembered.isEmpty():
+            (since,) = self._clock.read_last().first()
+            self._advance(remembered, since, since + round(seconds * SECOND), step)
+
+    def flush(self) -> None:
+        """Fire every group's pending timer on the alerts as they stand, without moving the clock.
+
+        When the clock gets there, a message goes out again only if later events have changed it.
+        """
+        if not self._clock.batch_ids():
+            return
+        step, (now,) = self._next_step(), self._clock.read_last().first()
+        remembered = self._recent.read_last(step)
+        # Silence after the end of the input is no sign that an alert is over, so those that fire are sent once more.
+        firing = firing_spans(remembered, [*GROUP, "instance"], self._routing.timeout).where(F.col("until") > now)
+        events = materialize(remembered.unionByName(firing.drop("until").withColumn("t", F.lit(now))).distinct())
+        due, _ = dispatch(events, self._open_groups.read_last(step), self._routing, now, now + self._routing.interval)
+        self._flushed.record(self._unsent(due, now, step), step)
+        self.messages.write(self._flushed.read_batch(step), step)
+
+    def _next_step(self) -> int:
+        """The number after the last whole step, so that a step which broke off is written over."""
+        flushes = set(self._flushed.batch_ids()) & set(self.messages.batch_ids())
+        return max([*self._clock.batch_ids(), *flushes], default=0) + 1
+
+    def _advance(self, events: DataFrame, since: int, until: int, step: int) -> None:
+        due, still_open = dispatch(events, self._open_groups.read_last(step), self._routing, since, until)
+        self.messages.write(self._unsent(due, since, step), step)
+        self._open_groups.write(still_open, step)
+        self._recent.write(events.where(F.col("t") > until - memory_span(self._routing)), step)
+        self._clock.write(table_of(self._spark, [{"t": until}], "t bigint"), step)
+
+    def _unsent(self, due: DataFrame, since: int, step: int) -> DataFrame:
+        flushed = self._flushed.between(since, since + self._routing.interval, before=step)
+        return due.withColumn("sent_at", from_micros("t")).join(flushed, self.messages.columns, "left_anti")
+
+
+def dispatch_alerts(run: StreamRun, events_path: str, routes_path: str | None = None) -> DataFrame:
+    """Append each receiver's messages, with inhibition, routing, grouping and all three timers at work together.
 
+    No message waits for a later event: a job that keeps running advances its clock while idle, and one that catches
+    up fires the pending timers when it ends.
+    """
+    dispatcher = Dispatcher(run, Routing.load(run.spark, routes_path))
     arriving = run.source(events_path, "alert_events").fillna("", list(GROUP)).withColumn("t", to_micros("sent_at"))
-    run.process(messages=(arriving.select(*recent.columns), send))
-    return messages.read()
+    events = run.once("seen", arriving.select(*dispatcher.too_late.columns), ["event_id"], "t", dispatcher.absorb)
+    run.process(when_idle=dispatcher.wait, messages=events)
+    if not run.every:
+        dispatcher.flush()
+    return dispatcher.messages.read()
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

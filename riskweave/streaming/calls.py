@@ -21,7 +21,7 @@ _TRIGGER_SCHEMA = (
 )
 
 
-def _not_seen_before(run: StreamRun, calls: DataFrame, key: str, batch_id: int) -> DataFrame:
+def not_seen_before(run: StreamRun, calls: DataFrame, key: str, batch_id: int) -> DataFrame:
     """The stored calls of a batch that no earlier batch has brought.
 
     Copies of a call share its time, so only that stretch of the past is searched. Unlike a watermark, this recognises
@@ -39,7 +39,7 @@ def score_stream(run: StreamRun, requests_path: str, model_path: str, threshold:
     quarantine = run.append_table("quarantine", QUARANTINE_SCHEMA)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        checked = _not_seen_before(run, materialize(check_requests(batch.distinct())), "request_id", batch_id)
+        checked = not_seen_before(run, materialize(check_requests(batch.distinct())), "request_id", batch_id)
         predictions.write(model.score(checked), batch_id)
         quarantine.write(rejected_requests(checked), batch_id)
 
@@ -60,7 +60,7 @@ def relay_webhooks(run: StreamRun, webhooks_path: str) -> DataFrame:
         outcome = F.col("outcome")
         kept = {**trigger_details(), "payload": F.when(outcome == "invalid", F.col("payload"))}
         parsed = materialize(parse_webhooks(batch.distinct()).withColumns(kept).drop("firing"))
-        calls = _not_seen_before(run, parsed, "webhook_id", batch_id)
+        calls = not_seen_before(run, parsed, "webhook_id", batch_id)
         for name, table in tables.items():
             table.write(calls.where(outcome == name), batch_id)
 

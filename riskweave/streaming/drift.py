@@ -14,9 +14,10 @@ from riskweave.operators.histograms import histograms
 from riskweave.sources.schemas import NUMERIC_REQUEST_FIELDS
 from riskweave.sources.storage import exists, materialize, write_table
 from riskweave.sources.tables import collect_bounded, table_path
-from riskweave.streaming.predictions import per_window, timely_predictions
+from riskweave.streaming.predictions import follow_timely, period_start
 from riskweave.streaming.runtime import StreamRun
 
+_HOUR_SCHEMA = "model_id bigint, hour_start timestamp_ntz, feature_no int, n_predictions bigint"
 _DRIFT_SCHEMA = (
     "model_id bigint, hour_start timestamp_ntz, feature string, n_values bigint, psi_frozen double, drifted boolean"
 )
@@ -42,26 +43,30 @@ def track_frozen_drift(run: StreamRun, predictions_path: str, reference_path: st
     features, number = bins[::BINS], F.col("feature_no")
     low, width, size = (F.get(F.lit([f[name] for f in features]), number) for name in ("low", "width", "total"))
 
+    counts, key = [f"bin_{bin_no}" for bin_no in range(BINS)], ["model_id", "hour_start", "feature_no"]
+    sums = run.upsert_table("hourly_bins", _HOUR_SCHEMA + "".join(f", {name} bigint" for name in counts), key)
+    expected, n_values = F.lit([b.n for b in bins]), F.col("n_values")
+    terms = [psi_term(F.get(expected, number * BINS + n), size, F.col(name), n_values) for n, name in enumerate(counts)]
+
+    def refresh(predictions: DataFrame, batch_id: int) -> None:
+        in_bins = [F.count_if(F.col("bin_no") == bin_no).alias(name) for bin_no, name in enumerate(counts)]
+        added = (
+            predictions.withColumn("hour_start", period_start(HOUR))
+            .select("model_id", "hour_start", F.posexplode("values").alias("feature_no", "value"))
+            .withColumn("bin_no", F.when(F.col("value").isNotNull(), bin_number(F.col("value"), low, width, BINS)))
+            .groupBy(*key)
+            .agg(F.count("*").alias("n_predictions"), *in_bins)
+        )
+        drift = (
+            sums.accumulate(added, batch_id)
+            .withColumn("n_values", total([F.col(name) for name in counts]))
+            .where((F.col("n_predictions") >= MIN_LIVE_ROWS) & (n_values > MIN_LIVE_VALUES))
+            .withColumns({"feature": name_at([f.feature for f in features], number), "psi_frozen": total(terms)})
+        )
+        table.write(drift.withColumn("drifted", F.col("psi_frozen") > ALERT_LIMIT), batch_id)
+
     values = F.array(*[finite(f.feature) for f in features]).alias("values")
-    cells = (
-        timely_predictions(run, predictions_path, "model_id", values)
-        .select("model_id", "event_time", F.posexplode("values").alias("feature_no", "value"))
-        .withColumn("bin_no", F.when(F.col("value").isNotNull(), bin_number(F.col("value"), low, width, BINS)))
-    )
-    expected, n_values = F.lit([b.n for b in bins]), F.count("bin_no")
-    terms = [
-        psi_term(F.get(expected, number * BINS + bin_no), size, F.count_if(F.col("bin_no") == bin_no), n_values)
-        for bin_no in range(BINS)
-    ]
-    figures = (F.count("*").alias("n_predictions"), n_values.alias("n_values"), total(terms).alias("psi_frozen"))
-    drift = (
-        per_window(cells, ["model_id", "feature_no"], HOUR, *figures)
-        .where((F.col("n_predictions") >= MIN_LIVE_ROWS) & (F.col("n_values") > MIN_LIVE_VALUES))
-        .withColumnRenamed("start", "hour_start")
-        .withColumn("feature", name_at([f.feature for f in features], number))
-        .withColumn("drifted", F.col("psi_frozen") > ALERT_LIMIT)
-    )
-    run.process(hourly_drift=(drift, table.write))
+    follow_timely(run, predictions_path, refresh, "model_id", values)
     return table.read()
 
 

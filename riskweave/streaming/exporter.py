@@ -26,6 +26,7 @@ _JOURNAL_SCHEMA = (
     "prediction_id bigint, t bigint, model_id bigint, prob double, transaction_amt double, n_missing int, "
     "feedback_id bigint, is_fraud int"
 )
+_WINDOW_SCHEMA = "model_id bigint, window_end bigint, journal_batches array<bigint>"
 _GAUGE_SCHEMA = (
     "model_id bigint, as_of timestamp_ntz, n_predictions bigint, amount_mean double, missing_rate double, "
     "n_labelled bigint, recall double, fpr double, amount_psi double"
@@ -33,17 +34,18 @@ _GAUGE_SCHEMA = (
 
 
 class GaugeExporter:
-    """Journals both streams, and after each batch recomputes the gauges over every model's latest window.
+    """Journals both streams, and after each batch recomputes the gauges of the models that it touches.
 
-    A window ends at the model's own latest prediction and never moves back. The journal batches that still reach into
-    some window are noted, and predictions are read from those alone.
+    A window ends at the model's own latest prediction and never moves back. Each model notes the journal batches that
+    reach into its window, and is recomputed from those alone. A model that has gone quiet costs nothing, since
+    verdicts from after its window's end cannot change its gauges.
     """
 
     def __init__(self, run: StreamRun, baseline: Baseline | None, window: int):
         self._baseline = baseline
         self._window = window
         self.journal = run.journal("journal", _JOURNAL_SCHEMA, ranged_by="prediction_id")
-        self._in_reach = run.append_table("batches_in_reach", "journal_batch bigint")
+        self._windows = run.upsert_table("model_windows", _WINDOW_SCHEMA, ["model_id"])
         self.current = run.upsert_table("gauges", _GAUGE_SCHEMA, ["model_id"])
         self.history = run.append_table("gauge_history", f"{_GAUGE_SCHEMA}, update_no bigint")
 
@@ -51,7 +53,8 @@ class GaugeExporter:
         """Take in one batch, and publish the gauges that it changes."""
         self.journal.record(batch, batch_id)
         recent = materialize(self._recent_predictions(batch_id))
-        self._in_reach.write(recent.select(F.col(BATCH).alias("journal_batch")).distinct(), batch_id)
+        in_reach = F.collect_set(BATCH).alias("journal_batches")
+        self._windows.write(recent.groupBy("model_id", "window_end").agg(in_reach), batch_id)
         first, last = recent.agg(F.min("prediction_id"), F.max("prediction_id")).first()
         if first is None:
             return
@@ -63,8 +66,13 @@ class GaugeExporter:
         self.history.write(self.current.read_batch(batch_id).withColumn("update_no", F.lit(batch_id)), batch_id)
 
     def _recent_predictions(self, batch_id: int) -> DataFrame:
-        earlier = [row.journal_batch for row in self._in_reach.read_last(batch_id).collect()]
-        predictions = self.journal.read_batches([*earlier, batch_id]).where(~is_verdict()).drop("feedback_id", LABEL)
+        arrivals, known = self.journal.read_batch(batch_id), self._windows.read(batch_id)
+        (earliest_verdict,) = arrivals.where(is_verdict()).agg(F.min("t")).first()
+        relabelled = known.where(F.col("window_end") >= earliest_verdict).select("model_id")
+        touched = materialize(arrivals.select("model_id").union(relabelled).distinct())
+        earlier = known.join(touched, "model_id").select(F.explode("journal_batches")).distinct().collect()
+        entries = self.journal.read_batches([*(number for (number,) in earlier), batch_id])
+        predictions = entries.where(~is_verdict()).drop("feedback_id", LABEL).join(touched, "model_id", "left_semi")
         ends = materialize(predictions.groupBy("model_id").agg(F.max("t").alias("window_end")))
         inside = predictions.join(ends, "model_id").where(F.col("t") > F.col("window_end") - self._window)
         return inside.groupBy(*inside.drop(BATCH).columns).agg(F.min(BATCH).alias(BATCH))

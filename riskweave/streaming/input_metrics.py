@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.clock import HOUR, MINUTE, from_micros, to_micros
+from riskweave.functions.clock import HOUR, MINUTE, ceil_to, floor_to, from_micros
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
+from riskweave.functions.labels import first_match
 from riskweave.functions.numbers import finite, finite_or_zero
 from riskweave.operators.profiles import missing_cells
+from riskweave.sources.batch_tables import UpsertTable
 from riskweave.sources.schemas import AMOUNT, CARD, REQUEST_FIELDS
-from riskweave.sources.storage import materialize
 from riskweave.sources.tables import table_path
-from riskweave.streaming.predictions import hours_covering, late_rows, per_window, timely_predictions
+from riskweave.streaming.counters import RunningCounters
+from riskweave.streaming.predictions import each_once, follow_timely, hours_covering, period_start
 from riskweave.streaming.runtime import StreamRun
 
 # Each histogram's source column and upper bounds, written as they are published.
@@ -21,6 +23,9 @@ HISTOGRAMS = {
     "probability": ("prob", ["0.0", "0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9", "1.0", "+Inf"]),
     "latency": ("latency_seconds", ["0.01", "0.05", "0.1", "0.25", "0.5", "1.0", "2.0", "5.0", "+Inf"]),
 }
+AMOUNT_PERCENTILES = (25, 50, 75, 95)
+PERCENTILE_WINDOW = 10 * MINUTE
+VELOCITY_SLIDE = 15 * MINUTE
 
 _MINUTE_SCHEMA = (
     "model_id bigint, minute bigint, n_predictions bigint, n_flagged bigint, amount_sum double, n_amounts bigint, "
@@ -30,28 +35,37 @@ _INPUT_SCHEMA = (
     "model_id bigint, window_start timestamp_ntz, n_predictions bigint, n_flagged bigint, amount_mean double, "
     "missing_rate double"
 )
-_COUNTER_SCHEMA = (
-    "model_id bigint, prediction string, minute_start timestamp_ntz, n_predictions bigint, running_total bigint"
-)
 _BUCKET_SCHEMA = "model_id bigint, hour_start timestamp_ntz, histogram string, le string, n_at_most bigint"
 _VELOCITY_SCHEMA = "card1 bigint, window_start timestamp_ntz, tx_count bigint, amount_sum double, amount_max double"
 
 
+def _add_minutes(minutes: UpsertTable, added: DataFrame, batch_id: int, reach: int) -> DataFrame:
+    """Add figures to their minutes, and return all minutes within reach of these, which are ``changed_in`` now."""
+    changed = minutes.accumulate(added.withColumn("changed_in", F.lit(batch_id)), batch_id, greatest=["changed_in"])
+    first, last = changed.agg(F.min("minute") - reach, F.max("minute") + reach).first()
+    return minutes.read(where_key=F.col("minute").between(first, last))
+
+
 def track_input_metrics(run: StreamRun, predictions_path: str) -> DataFrame:
     """Keep each model's volume, mean amount and missing rate for one-hour windows that start every minute.
 
-    The stream aggregates single minutes, and windows are added up from those. A sliding window on the stream itself
+    The stream adds up single minutes, and windows are added up from those. A sliding window on the stream itself
     would copy every prediction sixty times.
     """
     minutes = run.upsert_table("input_minutes", _MINUTE_SCHEMA, ["model_id", "minute"])
     windows = run.upsert_table("input_metrics", _INPUT_SCHEMA, ["model_id", "window_start"])
 
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        minutes.write(changed.withColumns({"minute": to_micros("start"), "changed_in": F.lit(batch_id)}), batch_id)
-        first, last = minutes.read_batch(batch_id).agg(F.min("minute") - HOUR, F.max("minute") + HOUR).first()
+    def refresh(predictions: DataFrame, batch_id: int) -> None:
+        added = predictions.groupBy("model_id", floor_to(F.col("t"), MINUTE).alias("minute")).agg(
+            F.count("*").alias("n_predictions"),
+            F.count_if(F.col("prob") >= DEFAULT_THRESHOLD).alias("n_flagged"),
+            F.sum("amount").alias("amount_sum"),
+            F.count("amount").alias("n_amounts"),
+            F.sum("n_missing").alias("n_missing"),
+        )
         figures = (
-            minutes.read(where_key=F.col("minute").between(first, last))
-            .select("*", hours_covering("minute"))
+            _add_minutes(minutes, added, batch_id, HOUR)
+            .select("*", hours_covering(F.col("minute")))
             .groupBy("model_id", "window_start")
             .agg(
                 F.sum("n_predictions").alias("n_predictions"),
@@ -65,58 +79,26 @@ def track_input_metrics(run: StreamRun, predictions_path: str) -> DataFrame:
         windows.write(figures.withColumn("window_start", from_micros("window_start")), batch_id)
 
     n_missing = missing_cells(REQUEST_FIELDS).alias("n_missing")
-    per_minute = per_window(
-        timely_predictions(run, predictions_path, "model_id", "prob", finite(AMOUNT).alias("amount"), n_missing),
-        ["model_id"],
-        MINUTE,
-        F.count("*").alias("n_predictions"),
-        F.count_if(F.col("prob") >= DEFAULT_THRESHOLD).alias("n_flagged"),
-        F.sum("amount").alias("amount_sum"),
-        F.count("amount").alias("n_amounts"),
-        F.sum("n_missing").alias("n_missing"),
-    )
-    run.process(input_metrics=(per_minute, refresh), too_late=late_rows(run, predictions_path))
+    follow_timely(run, predictions_path, refresh, "model_id", "prob", finite(AMOUNT).alias("amount"), n_missing)
     return windows.read()
 
 
 def count_predictions(run: StreamRun, predictions_path: str) -> DataFrame:
     """Keep per-minute and running counts of each model's fraud and non-fraud predictions."""
-    counter = ["model_id", "prediction"]
-    counters = run.upsert_table("prediction_counters", _COUNTER_SCHEMA, [*counter, "minute_start"])
-    totals = run.upsert_table("prediction_totals", "model_id bigint, prediction string, total bigint", counter)
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        # A late prediction raises every later running total, so the minutes from the earliest change on are redone.
-        # What came before them is the stored total less their stored counts, so older minutes are never read.
-        changed = materialize(changed.withColumnRenamed("start", "minute_start"))
-        since = F.lit(changed.agg(F.min("minute_start").cast("string")).first()[0]).cast("timestamp_ntz")
-        stored = counters.read(batch_id, F.col("minute_start") >= since).selectExpr(
-            *counters.key, "n_predictions as stored_count", "running_total as stored_total"
-        )
-        whole = Window.partitionBy(*counter)
-        earlier = F.col("total") - F.sum("stored_count").over(whole)
-        redone = (
-            changed.join(stored, counters.key, "full")
-            .join(totals.read(batch_id), counter, "left")
-            .fillna(0, ["stored_count", "stored_total", "total"])
-            .withColumn("n_predictions", F.coalesce("n_predictions", "stored_count"))
-            .withColumn("running_total", earlier + F.sum("n_predictions").over(whole.orderBy("minute_start")))
-        )
-        counters.write(redone.where(F.col("running_total") != F.col("stored_total")), batch_id)
-        new_totals = counters.read_batch(batch_id).groupBy(*counter).agg(F.max("running_total").alias("total"))
-        totals.write(new_totals, batch_id)
+    counters = RunningCounters(run, "prediction_counters", model_id="bigint", prediction="string")
+
+    def refresh(predictions: DataFrame, batch_id: int) -> None:
+        per_minute = predictions.groupBy("model_id", "prediction", period_start(MINUTE).alias("minute"))
+        counters.add(per_minute.agg(F.count("*").alias("n")), batch_id)
 
     verdict = F.when(F.col("prob") >= DEFAULT_THRESHOLD, "fraud").otherwise("non_fraud").alias("prediction")
-    predictions = timely_predictions(run, predictions_path, "model_id", verdict)
-    run.process(counters=(per_window(predictions, counter, MINUTE, F.count("*").alias("n_predictions")), refresh))
-    return counters.read()
+    follow_timely(run, predictions_path, refresh, "model_id", verdict)
+    return counters.minutes.read().withColumnsRenamed({"minute": "minute_start", "n": "n_predictions"})
 
 
 def publish_histograms(run: StreamRun, predictions_path: str) -> DataFrame:
     """Keep each model's hourly cumulative histograms of amount, probability and latency."""
     table = run.upsert_table("histogram_buckets", _BUCKET_SCHEMA, ["model_id", "hour_start", "histogram", "le"])
-    observed = [finite(source).alias(name) for name, (source, _) in HISTOGRAMS.items()]
-    # All buckets of a model's hour share one row of state.
     histograms = [
         F.struct(
             F.lit(name).alias("histogram"),
@@ -125,31 +107,81 @@ def publish_histograms(run: StreamRun, predictions_path: str) -> DataFrame:
         )
         for name, (_, bounds) in HISTOGRAMS.items()
     ]
-    predictions = timely_predictions(run, predictions_path, "model_id", *observed)
-    buckets = (
-        per_window(predictions, ["model_id"], HOUR, F.array(*histograms).alias("histograms"))
-        .select("model_id", F.col("start").alias("hour_start"), F.inline("histograms"))
-        .where(F.array_max("n_at_most") > 0)
-        .select("model_id", "hour_start", "histogram", F.inline(F.arrays_zip("le", "n_at_most")))
-    )
-    run.process(histograms=(buckets, table.write))
+
+    def refresh(predictions: DataFrame, batch_id: int) -> None:
+        buckets = (
+            predictions.groupBy("model_id", period_start(HOUR).alias("hour_start"))
+            .agg(F.array(*histograms).alias("histograms"))
+            .select("model_id", "hour_start", F.inline("histograms"))
+            .where(F.array_max("n_at_most") > 0)
+            .select("model_id", "hour_start", "histogram", F.inline(F.arrays_zip("le", "n_at_most")))
+        )
+        table.accumulate(buckets, batch_id)
+
+    observed = [finite(source).alias(name) for name, (source, _) in HISTOGRAMS.items()]
+    follow_timely(run, predictions_path, refresh, "model_id", *observed)
+    return table.read()
+
+
+def _bucket_percentile(percent: int, bounds: list[float], counts: list[Column]) -> Column:
+    """Interpolated in the first cumulative bucket that reaches the rank; the last finite bound if none does."""
+    rank = counts[-1] * percent / 100
+    steps = zip([0.0, *bounds], bounds[:-1], [F.lit(0), *counts], counts)
+    inside = [
+        (100 * count >= percent * counts[-1], low + (high - low) * F.try_divide(rank - below, count - below))
+        for low, high, below, count in steps
+    ]
+    return first_match(inside, bounds[-2])
+
+
+def track_amount_percentiles(run: StreamRun, predictions_path: str) -> DataFrame:
+    """Keep each model's amount percentiles for every minute, read from the histogram of the ten minutes up to it.
+
+    A prediction counts however late it is logged, and corrects the minutes that it belongs to.
+    """
+    bounds = [float(bound) for bound in HISTOGRAMS["amount"][1]]
+    buckets = {f"bucket_{number}": bound for number, bound in enumerate(bounds)}
+    counts = [F.sum(name) for name in buckets]
+    percentiles = {f"p{percent}": _bucket_percentile(percent, bounds, counts) for percent in AMOUNT_PERCENTILES}
+    minute_schema = ", ".join(f"{name} bigint" for name in ("model_id", "minute", *buckets, "changed_in"))
+    schema = "model_id bigint, as_of timestamp_ntz, n_amounts bigint" + "".join(f", {p} double" for p in percentiles)
+    minutes = run.upsert_table("amount_minutes", minute_schema, ["model_id", "minute"])
+    table = run.upsert_table("amount_percentiles", schema, ["model_id", "as_of"])
+
+    def refresh(amounts: DataFrame, batch_id: int) -> None:
+        added = amounts.groupBy("model_id", ceil_to(F.col("t"), MINUTE).alias("minute")).agg(
+            *[F.count_if(F.col(AMOUNT) <= bound).alias(name) for name, bound in buckets.items()]
+        )
+        ends = F.sequence("minute", F.col("minute") + (PERCENTILE_WINDOW - MINUTE), F.lit(MINUTE))
+        figures = {"n_amounts": counts[-1], **percentiles, "changed_in": F.max("changed_in")}
+        windows = (
+            _add_minutes(minutes, added, batch_id, PERCENTILE_WINDOW)
+            .withColumn("as_of", F.explode(ends))
+            .groupBy("model_id", from_micros("as_of").alias("as_of"))
+            .agg(*[figure.alias(name) for name, figure in figures.items()])
+        )
+        table.write(windows.where(F.col("changed_in") == batch_id), batch_id)
+
+    log = run.source(predictions_path, "prediction_log").where(finite(AMOUNT).isNotNull())
+    run.process(percentiles=each_once(run, "seen", log, refresh, "model_id", AMOUNT))
     return table.read()
 
 
 def track_card_velocity(run: StreamRun, predictions_path: str) -> DataFrame:
     """Keep each card's purchase count and spend for one-hour windows that start every quarter of an hour."""
     table = run.upsert_table("card_velocity", _VELOCITY_SCHEMA, [CARD, "window_start"])
-    windows = per_window(
-        timely_predictions(run, predictions_path, CARD, AMOUNT).where(F.col(CARD).isNotNull()),
-        [CARD],
-        HOUR,
-        F.count("*").alias("tx_count"),
-        F.sum(finite_or_zero(AMOUNT)).alias("amount_sum"),
-        F.max(finite(AMOUNT)).alias("amount_max"),
-        slide=15 * MINUTE,
-    )
-    velocity = windows.withColumnRenamed("start", "window_start")
-    run.process(card_velocity=(velocity, table.write), too_late=late_rows(run, predictions_path))
+
+    def refresh(predictions: DataFrame, batch_id: int) -> None:
+        purchases = predictions.where(F.col(CARD).isNotNull()).select(
+            CARD,
+            hours_covering(floor_to(F.col("t"), VELOCITY_SLIDE), VELOCITY_SLIDE),
+            F.lit(1).alias("tx_count"),
+            finite_or_zero(AMOUNT).alias("amount_sum"),
+            finite(AMOUNT).alias("amount_max"),
+        )
+        table.accumulate(purchases.withColumn("window_start", from_micros("window_start")), batch_id, ["amount_max"])
+
+    follow_timely(run, predictions_path, refresh, CARD, AMOUNT)
     return table.read()
 
 
@@ -171,3 +203,8 @@ def stream_histogram_buckets(spark: SparkSession, data_dir: str, output_dir: str
 def stream_card_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each card's sliding-hour activity after streaming a data folder's prediction log."""
     return track_card_velocity(StreamRun.catch_up(spark, output_dir), table_path(data_dir, "prediction_log"))
+
+
+def stream_amount_percentiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each model's amount percentiles, minute by minute, after streaming a data folder's prediction log."""
+    return track_amount_percentiles(StreamRun.catch_up(spark, output_dir), table_path(data_dir, "prediction_log"))

@@ -11,7 +11,7 @@ from riskweave.session import run_together
 from riskweave.sources.batch_tables import BATCH
 from riskweave.sources.schemas import LABEL
 from riskweave.sources.storage import materialize
-from riskweave.sources.tables import table_of, table_path
+from riskweave.sources.tables import table_path
 from riskweave.streaming.predictions import hours_covering, logged_in_time
 from riskweave.streaming.runtime import StreamRun
 
@@ -29,7 +29,6 @@ _RECALL_SCHEMA = (
     "model_id bigint, window_start timestamp_ntz, n_labelled bigint, tp bigint, fp bigint, tn bigint, fn bigint, "
     "recall double, fpr double"
 )
-_NEVER = -(2**62)
 
 
 def verdicts(run: StreamRun, feedback_path: str) -> DataFrame:
@@ -70,16 +69,15 @@ class LabelMatcher:
     watermarked streams would drop a verdict that is delivered late, and hold back the last unmatched predictions for
     good; here either stream may lag by any amount.
 
-    ``labelled`` gains a prediction when it is matched. ``unmatched`` gains it once, when verdicts from beyond its
-    horizon have been seen and none was for it; should one still be delivered, ``labelled`` has the last word.
+    After every batch, each prediction is in exactly one of ``labelled`` and ``unmatched``. It moves from the second
+    to the first when its verdict is delivered.
     """
 
     def __init__(self, run: StreamRun):
         self._run = run
         self._journal = run.journal("journal", _JOURNAL_SCHEMA, ranged_by="t")
-        self._clock = run.append_table("verdict_clock", "latest bigint")
         self.labelled = run.upsert_table("labelled", _LABELLED_SCHEMA, ["prediction_id", "predicted_at"])
-        self.unmatched = run.append_table("unmatched", _UNMATCHED_SCHEMA)
+        self.unmatched = run.retractable_table("unmatched", _UNMATCHED_SCHEMA, ["prediction_id"])
 
     def arrivals(self, predictions_path: str, feedback_path: str) -> DataFrame:
         """Both streams as one."""
@@ -89,28 +87,23 @@ class LabelMatcher:
         return both.select(*self._journal.columns)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Journal a batch of arrivals, and write the matches and the expiries that it brings about."""
+        """Journal a batch of arrivals, and write the matches that it brings about and the predictions left without."""
         stretch = self._journal.record(batch, batch_id)
         if stretch is None:
             return
-        (first, last), t = stretch, F.col("t")
-        (latest_verdict,) = self._journal.read_batch(batch_id).where(is_verdict()).agg(F.max(t)).first()
-        (clock_before,) = self._clock.read_last(batch_id).first() or (_NEVER,)
-        clock = clock_before if latest_verdict is None else max(clock_before, latest_verdict)
-        since = min(first, clock_before) if clock > clock_before else first
-
-        pairs = materialize(self._pairs(since - HORIZON, last, batch_id))
-        is_new, match, deadline = F.col(BATCH) == batch_id, F.col("match"), t + HORIZON
+        first, last = stretch
+        pairs = materialize(self._pairs(first - HORIZON, last, batch_id))
+        is_new, match = F.col(BATCH) == batch_id, F.col("match")
+        delay = (match["t"] - F.col("t")) / SECOND
         matched = pairs.where(match.isNotNull() & (is_new | (match[BATCH] == batch_id))).withColumns(
-            {"feedback_id": match["feedback_id"], LABEL: match[LABEL], "delay_seconds": (match["t"] - t) / SECOND}
+            {"feedback_id": match["feedback_id"], LABEL: match[LABEL], "delay_seconds": delay}
         )
-        expired = pairs.where(match.isNull() & (deadline < clock) & (is_new | (deadline >= clock_before)))
+        moving = pairs.where(F.when(is_new, match.isNull()).otherwise(match[BATCH] == batch_id))
         run_together(
             self._run.spark,
             [
                 lambda: self.labelled.write(matched, batch_id),
-                lambda: self.unmatched.write(expired, batch_id),
-                lambda: self._clock.write(table_of(self._run.spark, [{"latest": clock}], "latest bigint"), batch_id),
+                lambda: self.unmatched.write(moving.withColumn("retracted", match.isNotNull()), batch_id),
             ],
         )
 
@@ -166,7 +159,7 @@ def track_recall(run: StreamRun, predictions_path: str, feedback_path: str) -> D
             matcher.labelled.read(where_key=nearby)
             .groupBy("model_id", floor_to(t, MINUTE).alias("minute"))
             .agg(*confusion_counts(F.col("prob") >= DEFAULT_THRESHOLD))
-            .select("*", hours_covering("minute"))
+            .select("*", hours_covering(F.col("minute")))
             .where(F.col("window_start").between(first - HOUR, last))
             .groupBy("model_id", "window_start")
             .agg(*[F.sum(name).alias(name) for name in COUNTS])

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.clock import HOUR, MINUTE, duration, from_micros, to_micros
+from riskweave.functions.clock import HOUR, MINUTE, duration, floor_to, from_micros, to_micros
 from riskweave.sources.schemas import FEED_SCHEMAS
-from riskweave.streaming.runtime import BatchHandler, StreamRun
+from riskweave.streaming.runtime import BatchHandler, Flow, StreamRun
 
 # A prediction that is logged later than this counts in no window.
 MAX_LOG_DELAY = HOUR
-# How far a scoring host's clock may run ahead of the log's without pushing the watermark past rows still to come.
-CLOCK_SLACK = 10 * MINUTE
 
 
 def logged_in_time() -> Column:
@@ -20,31 +18,26 @@ def logged_in_time() -> Column:
     return F.col("logged_at") <= F.col("predicted_at") + duration(MAX_LOG_DELAY)
 
 
-def timely_predictions(run: StreamRun, path: str, *columns: Column | str) -> DataFrame:
-    """These columns of each prediction that was logged in time, once, with a watermarked ``event_time``."""
-    return (
-        run.source(path, "prediction_log")
-        .where(logged_in_time())
-        .select("prediction_id", F.timestamp_micros(to_micros("predicted_at")).alias("event_time"), *columns)
-        .withWatermark("event_time", f"{MAX_LOG_DELAY + CLOCK_SLACK} microseconds")
-        .dropDuplicates(["prediction_id", "event_time"])
-    )
+def each_once(run: StreamRun, name: str, log: DataFrame, handler: BatchHandler, *columns: Column | str) -> Flow:
+    """A flow of these columns of each prediction, once, with the times ``t`` and ``logged`` in microseconds."""
+    times = to_micros("predicted_at").alias("t"), to_micros("logged_at").alias("logged")
+    return run.once(name, log.select("prediction_id", *times, *columns), ["prediction_id"], "logged", handler)
 
 
-def late_rows(run: StreamRun, path: str) -> tuple[DataFrame, BatchHandler]:
-    """A flow that sets the predictions logged too late aside in the table ``too_late``."""
-    table = run.append_table("too_late", FEED_SCHEMAS["prediction_log"])
-    return run.source(path, "prediction_log").where(~logged_in_time()), table.write
+def follow_timely(run: StreamRun, path: str, handler: BatchHandler, *columns: Column | str) -> None:
+    """Hand on ``each_once`` of the predictions logged in time, and set each other one aside in ``too_late``."""
+    log, too_late = run.source(path, "prediction_log"), run.append_table("too_late", FEED_SCHEMAS["prediction_log"])
+    run.process(
+        timely=each_once(run, "seen_timely", log.where(logged_in_time()), handler, *columns),
+        too_late=each_once(run, "seen_late", log.where(~logged_in_time()), too_late.write, *too_late.columns[1:]),
+    )
 
 
-def per_window(rows: DataFrame, keys: list[str], length: int, *figures: Column, slide: int | None = None) -> DataFrame:
-    """A streaming aggregation by keys and windows of ``event_time``, with the window's beginning as ``start``."""
-    window = F.window("event_time", f"{length} microseconds", f"{slide or length} microseconds")
-    grouped = rows.groupBy(*keys, window).agg(*figures)
-    return grouped.withColumn("start", from_micros(F.unix_micros("window.start"))).drop("window")
+def period_start(length: int) -> Column:
+    """When the clock-aligned period that holds the prediction began."""
+    return from_micros(floor_to(F.col("t"), length))
 
 
-def hours_covering(minute_start: str) -> Column:
-    """One row for each of the sixty one-hour windows that hold a whole minute: its ``window_start``."""
-    last = F.col(minute_start)
-    return F.explode(F.sequence(last - (HOUR - MINUTE), last, F.lit(MINUTE))).alias("window_start")
+def hours_covering(period: Column, slide: int = MINUTE) -> Column:
+    """One row for each of the sliding one-hour windows that hold a whole period of one slide: its ``window_start``."""
+    return F.explode(F.sequence(period - (HOUR - slide), period, F.lit(slide))).alias("window_start")

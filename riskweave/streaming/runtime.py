@@ -4,30 +4,25 @@ from __future__ import annotations
 
 import re
 import threading
+import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.session import temporary_settings
-from riskweave.sources.batch_tables import AppendTable, Journal, UpsertTable
+from riskweave.sources.batch_tables import AppendTable, Journal, RetractableTable, UpsertTable
 from riskweave.sources.schemas import FEED_SCHEMAS
-from riskweave.sources.storage import fresh_folder, is_file, scratch_scope
+from riskweave.sources.storage import fresh_folder, is_file, materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
+Flow = tuple[DataFrame, BatchHandler]
 
-_QUERY_SETTINGS = {
-    # State lives on disk rather than on the heap, and a commit uploads only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job waits for a watermark to emit, so a batch without data has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
-_starting = threading.Lock()
+# How often a running job that gets no data is told so.
+IDLE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -49,8 +44,8 @@ class StreamRun:
         return cls(spark, output_dir or fresh_folder(spark, "stream"))
 
     def source(self, path: str, feed: str) -> DataFrame:
-        """A folder of Parquet files, or a single one, as a stream with the feed's declared schema."""
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])
+        """A folder of Parquet files at any depth, or a single file, as a stream with the feed's declared schema."""
+        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
@@ -68,34 +63,71 @@ class StreamRun:
         """A keyed table in the job's folder."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def process(self, **flows: tuple[DataFrame, BatchHandler]) -> None:
+    def retractable_table(self, name: str, schema: str, key: Sequence[str]) -> RetractableTable:
+        """A keyed table in the job's folder that may also lose rows."""
+        return RetractableTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def once(self, name: str, rows: DataFrame, key: Sequence[str], ranged_by: str, handler: BatchHandler) -> Flow:
+        """A flow whose handler gets each row, stored, only in the batch that first brings its key.
+
+        Copies of a row share its ``ranged_by``, so only that stretch of the named journal is searched. Unlike a
+        watermark, this recognises a copy however late it comes, and no row's time can make another row count as late.
+        """
+        seen = self.journal(name, ", ".join(map(" ".join, rows.dtypes)), ranged_by)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            stretch, new = seen.record(batch.distinct(), batch_id), seen.read_batch(batch_id)
+            if stretch and batch_id:
+                new = materialize(new.join(seen.between(*stretch, before=batch_id), list(key), "left_anti"))
+            handler(new, batch_id)
+
+        return rows, handle
+
+    def process(self, when_idle: Callable[[float], None] | None = None, **flows: Flow) -> None:
         """Feed each named stream to its handler, side by side, until all have caught up or one has failed.
 
         Spark hands a handler the same batch again after a failure. Handlers therefore read their tables as they were
         before the batch and write under its number, which makes every row take effect exactly once.
+
+        While a running job waits for data, ``when_idle`` gets the seconds that passed since the last batch or call.
+        It never runs beside a handler.
         """
-        queries = []
+        queries, turns = [], {name: threading.Lock() for name in flows}
+        quiet_since = time.monotonic()
+
+        def handle(name: str, batch: DataFrame, batch_id: int) -> None:
+            nonlocal quiet_since
+            # A stream's session has adaptive execution off, but the handler's batch joins need it against skew.
+            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with turns[name], scratch_scope(self.spark):
+                    flows[name][1](batch, batch_id)
+                    quiet_since = time.monotonic()
+
+        def report_idleness() -> None:
+            nonlocal quiet_since
+            with ExitStack() as held:
+                for turn in turns.values():
+                    held.enter_context(turn)
+                waited = time.monotonic() - quiet_since
+                if waited >= IDLE_SECONDS and all(query.status["message"].startswith("Waiting") for query in queries):
+                    quiet_since += waited
+                    with scratch_scope(self.spark):
+                        when_idle(waited)
+
         try:
-            with _starting, temporary_settings(self.spark, _QUERY_SETTINGS):
-                for name, (rows, handler) in flows.items():
-                    queries.append(self._start(name, rows, handler))
+            for name, (rows, _) in flows.items():
+                queries.append(self._start(name, rows, partial(handle, name)))
             running = list(queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            while running := [query for query in running if not query.awaitTermination(1)]:
+                if when_idle and self.every:
+                    report_idleness()
         finally:
             for query in queries:
                 query.stop()
 
     def _start(self, name: str, rows: DataFrame, handler: BatchHandler) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # A stream's session has adaptive execution off, but the handler's batch joins need it against skew.
-            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                with scratch_scope(self.spark):
-                    handler(batch, batch_id)
-
         return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(handle)
+            rows.writeStream.foreachBatch(handler)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .start()

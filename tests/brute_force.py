@@ -72,6 +72,11 @@ def _looks(events: list[dict], wait_seconds: int) -> Iterator:
 
 def dispatched_messages(data_dir: str) -> Iterator[tuple]:
     events, groups, critical = read_events(data_dir, "alert_events", "sent_at"), defaultdict(list), defaultdict(list)
+    # At the end of the input, the alerts that still fire stay as they are for one more look.
+    end = events[-1]["sent_at"]
+    alert = ("environment", "alertname", "severity", "team", "instance")
+    last = {tuple(e[name] or "" for name in alert): e for e in events}
+    events += [{**e, "sent_at": end} for e in last.values() if _active_instances([e], end)]
     for event in events:
         groups[event["environment"], event["alertname"], event["severity"] or "", event["team"] or ""].append(event)
         if event["severity"] == "critical":
@@ -89,5 +94,5 @@ def dispatched_messages(data_dir: str) -> Iterator[tuple]:
             if changed or (firing and now - last_sent >= timedelta(minutes=repeat_minutes)):
                 last_sent, names = now, sorted(firing | resolved)
                 counts = (len(firing), len(resolved), ",".join(names[:room]), len(names[room:]))
-                if now < events[-1]["sent_at"]:
+                if now < end + FIVE_MINUTES:
                     yield receiver, *group, now, "change" if changed else "repeat", *counts
