@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.clock import DAY, MINUTE, to_micros
@@ -13,7 +13,7 @@ from riskweave.operators.rules import ALERT, load_rules
 from riskweave.operators.webhooks import DEGRADATION, trigger_reason
 from riskweave.plans.telemetry.conditions import active_gauge_alerts
 from riskweave.sources.batch_tables import AppendTable
-from riskweave.sources.storage import fresh_folder, materialize, write_table
+from riskweave.sources.storage import fresh_folder, write_table
 from riskweave.sources.tables import read_feed, table_path
 
 RETRAINING_RECEIVER = "retrain"
@@ -25,13 +25,32 @@ _NOTIFICATION_SCHEMA = (
 )
 
 
-def _notifications(states: DataFrame, routing: Routing) -> DataFrame:
+def _spaced(candidates: DataFrame, sent: DataFrame, keys: list[str], order: list[str], gap: Column) -> DataFrame:
+    """The candidates to send, so that nothing of a key lies within the gap of another or of what was ``sent``.
+
+    What was sent may lie on either side in time, since a late sample can bring a candidate forward. It is itself a gap
+    apart, so a candidate meets at most three sent rows: those of its own and the adjacent periods.
+    """
+    gap = F.greatest(gap, F.lit(1))
+    period = F.floor(F.col("t") / gap).alias("period")
+    near = sent.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+    near = near.select(F.struct(*keys, "period").alias("sent_in"), F.col("t").alias("sent_t"))
+    too_close = (F.struct(*keys, period) == F.col("sent_in")) & (F.abs(F.col("t") - F.col("sent_t")) < gap)
+    return firings(candidates.join(near, too_close, "left_anti"), keys, order, at_most_every(gap))
+
+
+def _timed(table: AppendTable) -> DataFrame:
+    return table.read().withColumn("t", to_micros("notified_at"))
+
+
+def _new_notifications(states: DataFrame, sent: DataFrame, routing: Routing) -> DataFrame:
     """Each firing run's first sample, and then its first sample after each repeat interval."""
-    firing = states.where((F.col("state") == "firing") & (routing.setting("receiver") == RETRAINING_RECEIVER))
-    repeats = at_most_every(routing.setting("repeat_minutes").cast("bigint") * MINUTE)
-    sent = firings(firing.drop("state").withColumn("t", to_micros("sampled_at")), [*ALERT, "active_at"], ["t"], repeats)
+    routed = states.where(routing.setting("receiver") == RETRAINING_RECEIVER).withColumn("t", to_micros("sampled_at"))
+    firing, notified = routed.where("state = 'firing'").drop("state"), routed.join(sent, [*ALERT, "t"], "left_semi")
+    repeat = routing.setting("repeat_minutes").cast("bigint") * MINUTE
     reason = F.coalesce(trigger_reason(F.col("alertname")), F.lit(DEGRADATION))
-    return sent.select(*ALERT, F.col("sampled_at").alias("notified_at"), "reading", reason.alias("trigger_reason"), "t")
+    due = _spaced(firing, notified, [*ALERT, "active_at"], ["t"], repeat)
+    return due.withColumns({"notified_at": F.col("sampled_at"), "trigger_reason": reason})
 
 
 def run_monitoring(
@@ -43,23 +62,24 @@ def run_monitoring(
 ) -> DataFrame:
     """Evaluate the gauge rules, notify the retraining receiver, and request a retrain outside each cooldown.
 
-    States and decisions are rebuilt from the samples. Notifications and requests leave the system, so they are only
-    ever appended: another run, on the same or on more samples, sends none of them twice.
+    States are rebuilt from the samples. Notifications and requests leave the system, so they are only ever appended,
+    and those of earlier runs count towards the repeat interval and the cooldown, even if late samples have come since.
     """
     rules, routing = load_rules(spark, "gauge", rules_path), Routing.load(spark, routes_path)
     samples = read_feed(spark, samples_path, "metric_samples")
     states = write_table(active_gauge_alerts(samples, rules), f"{output_dir}/alert_states")
-    notifications = materialize(_notifications(states, routing))
-
-    cooldown = at_most_every(F.lit(int(HYBRID.cooldown_days * DAY)))
-    granted = firings(notifications, ["instance"], ["t", "alertname", "label_set"], cooldown)
-    decided = notifications.join(granted.select(*_NOTIFICATION, "firing_no"), _NOTIFICATION, "left")
-    decided = decided.withColumn("retrain", F.col("firing_no").isNotNull()).drop("t", "firing_no")
-    decisions = write_table(decided, f"{output_dir}/decisions")
+    notifications, requests = (
+        AppendTable(spark, f"{output_dir}/{name}", _NOTIFICATION_SCHEMA)
+        for name in ("notifications", "retraining_requests")
+    )
+    notifications.write(_new_notifications(states, _timed(notifications), routing), notifications.next_batch_id())
 
-    for table, rows in {"notifications": decisions, "retraining_requests": decisions.where("retrain")}.items():
-        AppendTable(spark, f"{output_dir}/{table}", _NOTIFICATION_SCHEMA).append_new(rows, _NOTIFICATION)
-    return decisions
+    order, cooldown = ["t", "alertname", "label_set"], F.lit(int(HYBRID.cooldown_days * DAY))
+    granted = _spaced(_timed(notifications), _timed(requests), ["instance"], order, cooldown)
+    requests.write(granted, requests.next_batch_id())
+    retraining = requests.read().select(*_NOTIFICATION, F.lit(True).alias("retrain"))
+    decisions = notifications.read().join(retraining, _NOTIFICATION, "left").fillna(False, ["retrain"])
+    return write_table(decisions, f"{output_dir}/decisions")
 
 
 def monitoring_loop_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

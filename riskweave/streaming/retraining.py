@@ -21,7 +21,7 @@ def apply_retrain_policy(run: StreamRun, checks_path: str) -> DataFrame:
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         checks = batch.withColumn("t", to_micros("reported_at"))
-        fired = materialize(retrains(checks, [HYBRID], time="t", resume_from=clocks.read(batch_id)))
+        fired = materialize(retrains(checks, [HYBRID], time="t", resume_from=clocks.read(batch_id), by_deadline=True))
         log.write(fired, batch_id)
         clocks.write(fired.groupBy("model_id").agg(*[F.max(c).alias(c) for c in clocks.columns[1:]]), batch_id)
 
