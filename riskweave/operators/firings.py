@@ -10,18 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.running import value_cuts
-from riskweave.sources.storage import materialize
+from riskweave.sources.storage import materialize, scratch_folder
 
 # Session setting: the most events of one key that a single task may fold.
 FOLD_LIMIT_SETTING = "spark.riskweave.foldLimit"
 _DEFAULT_FOLD_LIMIT = 500_000
-_MAX_STRETCHES = 256
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ def firings(events: DataFrame, keys: Sequence[str], order: Sequence[str], rule:
         fired = _fold(packed, rule)
     else:
         large_keys = materialize(_keys_beyond(packed, limit))
-        stretches = min(math.ceil(2 * large_rows / limit), _MAX_STRETCHES)
+        stretches = math.ceil(2 * large_rows / limit)
         fired = _fold(packed.join(large_keys, "key", "left_anti"), rule).unionByName(
             _walk(packed.join(large_keys, "key", "left_semi"), rule, limit, stretches)
         )
@@ -95,26 +94,29 @@ def _fold(packed: DataFrame, rule: FiringRule) -> DataFrame:
 
 
 def _walk(packed: DataFrame, rule: FiringRule, limit: int, stretches: int) -> DataFrame:
-    """``_fold`` for large keys, one stretch of time after another."""
+    """``_fold`` for large keys, one stretch of time after another. Only each key's last firing is carried on."""
     # Stored in time order, so that each step reads only the files of its own stretch.
     events = materialize(packed.repartitionByRange("time").sortWithinPartitions("time"))
-    fired = _fold(events.where(F.lit(False)), rule)
+    positions, folder, step = _fold(events.where(F.lit(False)), rule), scratch_folder(packed.sparkSession), count()
+    reader = packed.sparkSession.read.schema(positions.schema)
     for start, end in pairwise([-math.inf, *value_cuts(events, "time", stretches), math.inf]):
         stretch = events.where((F.col("time") >= start) & (F.col("time") < end))
         crowded = materialize(_keys_beyond(stretch, limit))
         unfinished = True
         while unfinished:
-            new = materialize(_fold(_next_candidates(stretch, fired, crowded, rule), rule))
-            fired = materialize(fired.unionByName(new))
+            path = f"{folder}/{next(step)}"
+            _fold(_next_candidates(stretch, positions, crowded, rule), rule).write.parquet(path)
+            new, last = reader.parquet(path), F.max(F.struct("event", "progress")).alias("last")
+            positions = materialize(positions.unionByName(new).groupBy("key").agg(last).select("key", "last.*"))
             unfinished = not new.join(crowded, "key", "left_semi").isEmpty()
-    return fired
+    return reader.parquet(f"{folder}/*")
 
 
-def _next_candidates(stretch: DataFrame, fired: DataFrame, crowded: DataFrame, rule: FiringRule) -> DataFrame:
+def _next_candidates(stretch: DataFrame, positions: DataFrame, crowded: DataFrame, rule: FiringRule) -> DataFrame:
     """The events after each key's last firing, with the progress made. Of a crowded key, just the next to fire."""
     event, last = F.col("event"), F.col("last")
     coming = (
-        stretch.join(fired.groupBy("key").agg(F.max(F.struct("event", "progress")).alias("last")), "key", "left")
+        stretch.join(positions.select("key", F.struct("event", "progress").alias("last")), "key", "left")
         .where(last.isNull() | (event > last["event"]))
         .select("key", F.coalesce(last["progress"], "progress").alias("progress"), event)
     )
