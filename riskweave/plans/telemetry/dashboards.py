@@ -76,22 +76,39 @@ def prediction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def namespace_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cores and the memory that each namespace's containers used together, for every five minutes."""
-    samples, length = read_samples(spark, data_dir), 5 * MINUTE
+def _namespace_totals(samples: DataFrame, **gauges: str) -> DataFrame:
+    """Per namespace and five minutes: the cores used, and the sum of the containers' mean levels of each gauge."""
+    length = 5 * MINUTE
     container = ["instance", "label_set", floor_to(F.col("t"), length).alias("start")]
     processor = (
         with_steps(samples_of(samples, "container_cpu_usage_seconds_total"))
         .groupBy(*container)
         .agg((F.sum("step") / (length / SECOND)).alias("cpu_cores"))
     )
-    levels = samples_of(samples, "container_memory_usage_bytes")
-    memory = levels.groupBy(*container).agg(F.avg("reading").alias("bytes"))
+    means = [F.avg(F.when(F.col("metric") == gauge, F.col("reading"))).alias(name) for name, gauge in gauges.items()]
+    levels = samples_of(samples, *gauges.values()).groupBy(*container).agg(*means)
     return (
-        processor.unionByName(memory, allowMissingColumns=True)
+        processor.unionByName(levels, allowMissingColumns=True)
         .groupBy(label("namespace").alias("namespace"), from_micros("start").alias("window_start"))
-        .agg(F.sum("cpu_cores").alias("cpu_cores"), F.sum("bytes").alias("memory_bytes"))
+        .agg(*[F.sum(name).alias(name) for name in ("cpu_cores", *gauges)])
+    )
+
+
+def namespace_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cores and the memory that each namespace's containers used together, for every five minutes."""
+    return _namespace_totals(read_samples(spark, data_dir), memory_bytes="container_memory_usage_bytes")
+
+
+def namespace_limit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each namespace's cores and memory as shares of its containers' limits, for every five minutes; null without."""
+    totals = _namespace_totals(
+        read_samples(spark, data_dir),
+        memory_bytes="container_memory_usage_bytes",
+        cpu_limit="container_spec_cpu_quota",
+        memory_limit="container_spec_memory_limit_bytes",
     )
+    shares = "try_divide(cpu_cores, cpu_limit) as cpu_share", "try_divide(memory_bytes, memory_limit) as memory_share"
+    return totals.selectExpr("namespace", "window_start", "cpu_limit", "memory_limit", *shares)
 
 
 def bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
