@@ -25,8 +25,9 @@ from riskweave.llm.hamming import Tally
 
 _STEP = 4
 # Window sizes in words, all multiples of the step. Longer items are covered by several of the widest windows.
-_WIDTHS = (4, 8, 12, 16, 24, 32, 40, 48, 64)
+_WIDTHS = (4, 8, 16, 24, 32, 48, 64)
 _BLOCKS, _BLOCK_BITS = 4, 16
+_SHORT_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,18 @@ class LeakSearch:
     max_windows: int = 50_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < _WIDTHS[0]:
-            raise ValueError(f"Shingles must have {_WIDTHS[0]} words at least")
+        if self.shingle_words <= _WIDTHS[0]:
+            raise ValueError(f"Shingles must have more than {_WIDTHS[0]} words")
 
 
-def _word_hashes(text: Column) -> Column:
-    return once(F.transform(plain_words(text), lambda word: F.xxhash64(word))).alias("words")
+def _words(text: Column) -> Column:
+    return once(plain_words(text)).alias("words")
+
+
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    """Add one hash per word. Short words are in every window and would make all alike, so they take in the next one."""
+    hashed = f"if(octet_length(word) > {_SHORT_WORD_BYTES}, xxhash64(word), xxhash64(word, get(words, n + 1)))"
+    return rows.withColumn("hashes", once(F.expr(f"transform(words, (word, n) -> {hashed})")))
 
 
 def _shingles(words: str, size: int) -> Column:
@@ -60,17 +67,17 @@ def _shingles(words: str, size: int) -> Column:
 
 
 def window_fingerprints(rows: DataFrame, widths: Sequence[int], stride: int) -> DataFrame:
-    """Add ``start``, ``width`` and ``fingerprint`` for each window of hashed ``words`` that starts on the stride.
+    """Add ``start``, ``width`` and ``fingerprint`` for each window of ``hashes`` that starts on the stride.
 
     Votes are tallied four words at a time, so a window reuses the narrower ones. Each step fetches its words through a
     generator, which gives it a generated method of its own, short enough for the JIT compiler.
     """
     tally, lanes, own = Tally(8), range(8), rows.columns
     carried = [*own, "start"]
-    starts = f"explode(sequence(0, greatest(size(words) - {min(widths)}, 0), {stride})) start"
+    starts = f"explode(sequence(0, greatest(size(hashes) - {min(widths)}, 0), {stride})) start"
     rows = rows.selectExpr("*", starts, *(f"{tally.empty} lane_{lane}" for lane in lanes))
     for width in range(_STEP, max(widths) + 1, _STEP):
-        fetched = (f"coalesce(get(words, start + {width - _STEP + n}), 0L) word_{n}" for n in range(_STEP))
+        fetched = (f"coalesce(get(hashes, start + {width - _STEP + n}), 0L) word_{n}" for n in range(_STEP))
         rows = rows.selectExpr("*", f"inline(array(struct({', '.join(fetched)})))")
         votes = [" + ".join(tally.vote(f"word_{n}", lane) for n in range(_STEP)) for lane in lanes]
         rows = rows.selectExpr(*carried, *(f"lane_{lane} + {votes[lane]} lane_{lane}" for lane in lanes))
@@ -79,7 +86,7 @@ def window_fingerprints(rows: DataFrame, widths: Sequence[int], stride: int) ->
             rows = rows.selectExpr("*", f"{bits} bits_{width}")
             carried.append(f"bits_{width}")
     found = ", ".join(f"struct({width} width, bits_{width} fingerprint)" for width in widths)
-    return rows.selectExpr(*own, "start", f"inline(array({found}))").where("start + width <= size(words)")
+    return rows.selectExpr(*own, "start", f"inline(array({found}))").where("start + width <= size(hashes)")
 
 
 def _block_keys() -> Column:
@@ -109,16 +116,16 @@ def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
 def _targets(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item and each of its long lines: ``target`` hashes the ``words``, and ``width`` is their window size."""
     items = benchmark.select("item_id", whole_text())
-    whole = items.select("item_id", _word_hashes(F.col("text")))
+    whole = items.select("item_id", _words(F.col("text")))
     lines = items.select("item_id", F.xxhash64("text").alias("item"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("item_id", "item", _word_hashes(F.col("line"))).where(F.size("words") >= search.min_line_words)
+    lines = lines.select("item_id", "item", _words(F.col("line"))).where(F.size("words") >= search.min_line_words)
     own = lines.groupBy("words").agg((F.min("item") == F.max("item")).alias("own")).where("own")
     targets = whole.unionByName(lines.join(own, "words", "left_semi").drop("item")).distinct()
-    # The shortest verbatim run that holds the required share of the shingles must contain a whole window.
+    # The shortest verbatim run that holds the required share of the shingles must contain a window and a word.
     overlap = search.shingle_words - 1
     run = f"int(ceil({search.min_similarity!r}d * (size(words) - {overlap}) - 1e-9d)) + {overlap}"
     targets = targets.where(F.size("words") > overlap).selectExpr("*", "xxhash64(words) target", f"{run} run")
-    fitting = f"filter(array{_WIDTHS}, width -> width + {_STEP - 1} <= run)"
+    fitting = f"filter(array{_WIDTHS}, width -> width + {_STEP} <= run)"
     return targets.withColumn("width", F.expr(f"coalesce(array_max({fitting}), {_WIDTHS[0]})"))
 
 
@@ -144,20 +151,20 @@ def _bounded_parts(windows: DataFrame, limit: int) -> list[DataFrame]:
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """``document``, ``item_id``, ``start_word``, ``n_words`` and ``similarity`` of every verified candidate."""
     targets = store(_targets(benchmark, search))
-    facts = F.collect_set("width"), F.expr("min(run - width + 1)"), F.count_distinct(F.struct("item_id"))
+    facts = F.collect_set("width"), F.expr("min(run - width)"), F.count_distinct(F.struct("item_id"))
     widths, widest_stride, items = targets.agg(*facts).first()
     widths, stride = sorted(widths) or _WIDTHS[:1], min(widest_stride or _STEP, _STEP)
 
     distinct = targets.selectExpr("target", "words", "width own_width").distinct()
-    indexed = window_fingerprints(distinct, widths, 1).where("width = own_width")
+    indexed = window_fingerprints(_with_hashes(distinct), widths, 1).where("width = own_width")
     indexed = store(indexed.selectExpr("target", "width", "fingerprint", "start shift", "size(words) n_words"))
-    windows = window_fingerprints(docs.select(document_key(), _word_hashes(whole_text())), widths, stride)
+    windows = window_fingerprints(_with_hashes(docs.select(document_key(), _words(whole_text()))), widths, stride)
 
     # The passage is as long as the item, with margins for words that were put in.
     margin = f"int(ceil({1 - search.min_similarity!r}d * n_words))"
     first = f"greatest(start - shift - {margin}, 0)"
     passage = f"slice(words, {first} + 1, start - shift + n_words + {margin} - {first}) passage"
-    columns = "document", "target", "greatest(start - shift, 0) start_word", "n_words", passage
+    columns = "document", "target", "start - shift start_word", "n_words", passage
     support = f"{search.radius + 1} - bit_count(fingerprint ^ other) support"
     passes = [
         near_windows(windows, part, search.radius).selectExpr(*columns, support)
@@ -182,7 +189,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     aligned wins. Words are runs of letters and digits, in any case. Null and empty texts, on either side, match
     nothing. Repeated documents are each returned, and repeated items count once.
     """
-    passage = F.struct("item_id", "start_word", "n_words", "similarity")
+    passage = F.struct("item_id", F.greatest("start_word", F.lit(0)).alias("start_word"), "n_words", "similarity")
     rank = F.struct(-F.col("similarity"), -F.col("n_words"), -F.col("support"), "start_word")
     best = _leaks(docs, benchmark, search).groupBy("document", "item_id").agg(F.min_by(passage, rank).alias("leak"))
     leaks = store(best.groupBy("document").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))

@@ -13,7 +13,7 @@ from riskweave.llm.decontamination import (
     window_fingerprints,
 )
 from riskweave.llm.hamming import signed
-from tests.llm.corpus import ODD_ROWS, bag, distance, documents, majority, prose
+from tests.llm.corpus import ODD_ROWS, bag, distance, documents, edited, majority, prose
 
 ITEMS = {size: prose(size, size, "south") for size in (5, 14, 27, 60, 150)}
 
@@ -25,8 +25,8 @@ def benchmark(spark, rows):
 def test_window_fingerprints_are_majorities(spark):
     draw = random.Random(1)
     words = [signed(draw.getrandbits(64)) for _ in range(70)]
-    found = window_fingerprints(spark.createDataFrame([(words,)], "words array<long>"), [4, 12, 64], stride=3)
-    assert bag(found.drop("words")) == bag(
+    found = window_fingerprints(spark.createDataFrame([(words,)], "hashes array<long>"), [4, 12, 64], stride=3)
+    assert bag(found.drop("hashes")) == bag(
         (start, width, signed(majority(words[start : start + width])))
         for width in (4, 12, 64)
         for start in range(0, 71 - width, 3)
@@ -79,6 +79,14 @@ def test_similarity_weighs_shingles_by_their_rarity(spark):
     }
 
 
+def test_most_items_with_a_changed_word_are_still_found(spark):
+    items = [prose(seed, 40 + seed, "south") for seed in range(40)]
+    docs = documents(spark, enumerate(f"{prose(n, n)} {edited(item, n)} {prose(n, 9)}" for n, item in enumerate(items)))
+    found = contamination_report(docs, benchmark(spark, enumerate(items))).where("contaminated").collect()
+    assert len(found) >= 38
+    assert all(0.8 <= row.similarity < 1 and [leak.item_id for leak in row.leaks] == [row.doc_id] for row in found)
+
+
 def test_only_leaking_documents_are_dropped(spark):
     docs = documents(spark, [(1, ITEMS[27]), (1, prose(1, 27)), (None, f"x {ITEMS[60]}"), (None, None), (2, "")])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS.items()))
