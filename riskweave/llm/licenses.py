@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +20,8 @@ from riskweave.functions.wide import array_literal, text_sql
 from riskweave.llm.frames import document_key, once, store, whole_text
 from riskweave.sources.tables import collect_bounded, table_of
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Anything but the ASCII characters that are no letter or digit. Java tests a list of them faster than ranges.
+_WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ TEMPLATES = (
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a phrase or template: runs of digits, letters and non-ASCII characters, with A to Z lower-cased."""
-    return re.findall(_WORD, text.encode().lower().decode())
+    """The words of a phrase or template: runs of digits, letters and non-ASCII characters, in lower case."""
+    return re.findall(_WORD, text.lower())
 
 
 def block_stride(templates: Sequence[Template]) -> int:
@@ -72,10 +72,9 @@ def block_stride(templates: Sequence[Template]) -> int:
 
 def _tokens(vocabulary: list[str]) -> Column:
     """Each word of the text as its place in the vocabulary from 1, or 0 if no phrase or template has it."""
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     listed = array_literal(vocabulary, "string")
     return F.transform(
-        F.regexp_extract_all(lowered, F.lit(_WORD), 0),
+        F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0),
         lambda word: F.when(word.isin(vocabulary), F.array_position(listed, word).cast("int")).otherwise(0),
     )
 
@@ -103,11 +102,14 @@ def _matching_blocks(
     ]
     schema = "token int, template int, wanted array<int>, need int, template_rest int"
     index = F.broadcast(table_of(tokens.sparkSession, prefixes, schema))
+    openers = sorted({ranks.index(prefix["token"]) for prefix in prefixes})
 
     stride, least = block_stride(templates), min(needs, default=1)
     starts = F.expr(f"explode(sequence(0, greatest(size(tokens) - {stride + 1}, 0), {stride}))").alias("block_start")
     present = F.array_distinct(F.array_remove(F.slice("tokens", F.col("block_start") + 1, 2 * stride), 0))
-    blocks = tokens.select("*", starts).select("document", "block_start", once(present).alias("present"))
+    # A text without any prefix word has no block that could pass the prefix filter.
+    hopeful = tokens.where(F.arrays_overlap("tokens", array_literal(openers, "int")))
+    blocks = hopeful.select("*", starts).select("document", "block_start", once(present).alias("present"))
     ranked = F.sort_array(F.transform("present", lambda token: F.get(array_literal(ranks, "int"), token)))
     blocks = blocks.where(F.size("present") >= least).select("document", "block_start", ranked.alias("held"))
     probes = blocks.selectExpr("*", f"posexplode(slice(held, 1, size(held) - {least - 1})) as (place, token)")
