@@ -5,13 +5,13 @@ Line 0 is a file's header. Each header is joined onto its file's lines, so a hug
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.labels import first_match
-from riskweave.functions.numbers import parse_decimal, parse_integer
+from riskweave.functions.labels import first_match, name_at
+from riskweave.functions.numbers import parse_decimal, parse_integer, stripped
 from riskweave.functions.wide import array_literal
 from riskweave.operators.quality import DataRules, column_summary
 from riskweave.sources.schemas import AMOUNT, CARD, KEY, LABEL, TIME
@@ -22,6 +22,9 @@ LOADED_SCHEMA = (
     "transaction_amt double, product_cd string, card1 bigint, p_emaildomain string"
 )
 _NULL_FIELDS = ("", "NaN")
+# The types that a column is inferred to have, from the narrowest.
+_WIDENING = ("bigint", "double", "string")
+_CELL_COUNTS = ("n_values", "n_missing", "n_text")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -112,3 +115,47 @@ def newest_versions(accepted: DataFrame) -> DataFrame:
     others = [name for name in accepted.columns if name != KEY]
     newest = F.max_by(F.struct(*others), F.struct("delivery_id", "line_no"))
     return accepted.groupBy(KEY).agg(newest.alias("row")).select(KEY, "row.*")
+
+
+def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines below the headers, with their ``fields`` and whether their number ``fits_header``."""
+    return _records(lines.where("line_no != 0"), headers, []).select(*lines.columns, "fields", "fits_header")
+
+
+def infer_types(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per file and column: its counts, the narrowest ``file_type`` that fits, and the feed's ``feed_type``."""
+    text = F.when(~F.col("field").isin(*_NULL_FIELDS), stripped(F.col("field")))
+    readings = parse_integer(text), parse_decimal(text), text
+    width = first_match((reading.isNotNull(), number) for number, reading in enumerate(readings))
+    counts = (
+        records.select("delivery_id", F.posexplode("fields").alias("place", "field"))
+        .select("delivery_id", (F.col("place") + 1).alias("column_no"), width.alias("width"))
+        .groupBy("delivery_id", "column_no")
+        .agg(
+            F.count("width").alias("n_values"),
+            F.count_if(F.col("width").isNull()).alias("n_missing"),
+            F.count_if(F.col("width") == 2).alias("n_text"),
+            F.max("width").alias("width"),
+        )
+    )
+    named = headers.withColumn("column_name", F.explode(F.array_distinct("names")))
+    columns = materialize(
+        named.selectExpr("delivery_id", "column_name", "int(array_position(names, column_name)) as column_no")
+        .join(counts, ["delivery_id", "column_no"], "left")
+        .fillna(0, list(_CELL_COUNTS))
+    )
+    widest = name_at(_WIDENING, F.coalesce(F.max("width"), F.lit(1))).alias("feed_type")
+    typed = columns.join(columns.groupBy("column_name").agg(widest), "column_name")
+    file_type = name_at(_WIDENING, "width").alias("file_type")
+    return typed.select("delivery_id", "column_name", "column_no", *_CELL_COUNTS, file_type, "feed_type")
+
+
+def in_feed_types(records: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One typed column per entry of ``types``, null where a file lacks it, and then the line's file and number."""
+    places = F.transform(array_literal(types, "string"), lambda name: F.array_position("names", name).cast("int") - 1)
+    aligned = records.join(headers.select("delivery_id", places.alias("places")), "delivery_id")
+    cells = F.transform("places", lambda place: F.nullif(F.nullif(F.get("fields", place), F.lit("")), F.lit("NaN")))
+    rows = aligned.select("delivery_id", "line_no", F.explode(F.array(cells)).alias("cells"))
+    rows = rows.withColumn("bare", F.transform("cells", stripped))
+    typed = [f"cells[{n}]" if kind == "string" else f"{kind}(bare[{n}])" for n, kind in enumerate(types.values())]
+    return rows.selectExpr(*typed, "delivery_id", "line_no")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.deliveries import (
@@ -25,16 +25,22 @@ from riskweave.sources.tables import read_feed, table_of, table_path
 logger = logging.getLogger(__name__)
 
 
-def receive_files(spark: SparkSession, files_dir: str, lines_path: str) -> DataFrame:
-    """Store delivered CSV files line by line, unchecked. The last number in a file's name is its delivery."""
-    lines = spark.read.text(files_dir).select(
-        F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).cast("bigint").alias("delivery_id"),
+def numbered_lines(spark: SparkSession, paths: list[str], delivery_id: Column) -> DataFrame:
+    """Text files as ``delivery_id``, ``line_no`` and ``line_text``. A large file is read by many tasks."""
+    lines = spark.read.text(paths).select(
+        delivery_id.alias("delivery_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     numbered = with_position(lines, ["delivery_id"], ["block", "read_order"], "line_no")
-    return write_table(numbered.select("delivery_id", "line_no", "line_text"), lines_path)
+    return numbered.select("delivery_id", "line_no", "line_text")
+
+
+def receive_files(spark: SparkSession, files_dir: str, lines_path: str) -> DataFrame:
+    """Store delivered CSV files line by line, unchecked. The last number in a file's name is its delivery."""
+    delivery_id = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).cast("bigint")
+    return write_table(numbered_lines(spark, [files_dir], delivery_id), lines_path)
 
 
 def _read_lines(spark: SparkSession, lines_path: str) -> DataFrame:

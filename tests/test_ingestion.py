@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskweave.cli import main
 from riskweave.operators.quality import DataRules
 from riskweave.plans.ingestion.deliveries import DeliveryStore, load_csv_deliveries, receive_files
+from riskweave.plans.ingestion.inference import infer_feed
 from riskweave.plans.ingestion.merge import merge_raw_files
 from riskweave.plans.merged import MergedTable
 from riskweave.session import temporary_settings
@@ -43,6 +44,35 @@ def test_non_finite_values_are_read_as_python_and_java_write_them(spark, tmp_pat
     assert read_csv(spark, f"{tmp_path}/file.csv").collect() == [(None, float("inf"), float("-inf"))] * 2
 
 
+def test_one_large_file_is_merged_by_several_tasks_under_any_name(spark, tmp_path):
+    lines = ["transaction_id,riskScore,note", *(f'{key},{key}.5,"a, ""b"""' for key in range(5000))]
+    (tmp_path / "march.csv").write_text("\n".join(lines))
+    (tmp_path / "devices.csv").write_text('transaction_id,device_info\n7,"two\nlines"\n')
+    outputs = f"{tmp_path}/merged", f"{tmp_path}/statistics.json"
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        merge_raw_files(spark, str(tmp_path), *outputs, "march.csv", "devices.csv", "risk_score double")
+    merged = spark.read.parquet(outputs[0])
+    assert len(merged.inputFiles()) >= 3 and merged.count() == 5000
+    assert merged.where("transaction_id = 7").collect() == [(7, 7.5, 'a, "b"', "two\nlines")]
+
+
+def test_undeclared_files_merge_into_the_widest_types(spark, tmp_path):
+    (tmp_path / "north.csv").write_text("id,size,ID,id,a.b\n1, 2 ,x,9,\n2,NaN, y ,9,\ntoo,short\n")
+    (tmp_path / "south.txt").write_text("size,id,ID\n1e3,9223372036854775807,007\n")
+    (tmp_path / "empty.csv").write_text("only\n")
+    for _ in range(2):
+        columns = infer_feed(spark, str(tmp_path), f"{tmp_path}/out", "*.csv,south.txt")
+    assert sorted(columns.where("column_name = 'size'").drop("delivery_id", "column_name").collect()) == [
+        (1, 1, 0, 0, "double", "double"),
+        (2, 1, 1, 0, "bigint", "double"),
+    ]
+    table = spark.read.parquet(f"{tmp_path}/out/table").drop("_delivery_id", "_line_no")
+    assert dict(table.dtypes) == {"id": "bigint", "only": "double", "size": "double", "ID_": "string", "a.b": "double"}
+    assert sorted(table.drop("only", "a.b").collect()) == [(1, 2.0, "x"), (2, None, " y "), (2**63 - 1, 1000.0, "007")]
+    assert json.loads((tmp_path / "out" / "schema.json").read_text())["text_columns"] == ["ID"]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_text").collect() == [("too,short",)]
+
+
 @pytest.mark.parametrize(
     ("n_rows", "label", "errors"),
     [
