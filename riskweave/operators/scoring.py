@@ -15,7 +15,7 @@ from riskweave.functions.numbers import parse_decimal, total
 from riskweave.functions.wide import array_literal
 from riskweave.operators.boosting import FraudModel
 from riskweave.operators.requests import accepted_items, item_field
-from riskweave.sources.schemas import AMOUNT, KEY, TIME, declared_type
+from riskweave.sources.schemas import AMOUNT, KEY, REQUEST_FIELDS, TIME, declared_type
 from riskweave.sources.storage import materialize
 from riskweave.sources.tables import collect_bounded, read_feed
 
@@ -62,6 +62,24 @@ class Scorer(ABC):
             F.lit(self.version).alias("model_version"),
         )
 
+    def log_entries(self, checked: DataFrame) -> DataFrame:
+        """One row per accepted item in the shape of the prediction log, which every monitoring stream reads.
+
+        Its id is a hash of request and place, its model is the version as a number, and its latency is unknown.
+        """
+        items, place = accepted_items(checked).withColumn(KEY, F.col("item")[KEY]), ["request_id", "item_no"]
+        inputs = items.select(*place, *[item_field(name, kind) for name, kind in REQUEST_FIELDS.items()])
+        scored = self._probabilities(items).select(*place, "received_at", "score").join(inputs, place)
+        return scored.select(
+            F.xxhash64(*place).alias("prediction_id"),
+            F.lit(int(self.version, 16)).cast("bigint").alias("model_id"),
+            F.col("received_at").alias("predicted_at"),
+            F.col("received_at").alias("logged_at"),
+            F.col("score").alias("prob"),
+            F.lit(None).cast("double").alias("latency_seconds"),
+            *REQUEST_FIELDS,
+        )
+
 
 class LogisticScorer(Scorer):
     """Log-odds are the sum of weight times feature. A feature that an item lacks, or has no number for, counts as 0."""

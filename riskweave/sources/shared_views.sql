@@ -122,7 +122,7 @@ request_verdicts AS (
 item_scores AS (
     SELECT request_id, received_at, endpoint, item_no::INT AS item_no, n_items AS batch_size,
            json_extract_string(item, '$.transaction_id') AS transaction_id, round(p, 6) AS fraud_probability,
-           p >= 0.5 AS is_fraud,
+           p, p >= 0.5 AS is_fraud,
            CASE WHEN abs(p - 0.5) > 0.3 THEN 'HIGH' WHEN abs(p - 0.5) > 0.1 THEN 'MEDIUM' ELSE 'LOW' END AS confidence
     FROM (SELECT request_id, item_no, item,
                  1 / (1 + exp(-sum(weight * coalesce(CASE name

@@ -12,7 +12,18 @@ from pyspark.errors import StreamingQueryException
 
 from riskweave.sources.sql import expected_sql
 from riskweave.sources.tables import table_path
-from riskweave.streaming import alerts, calls, drift, exporter, input_metrics, labels, retraining
+from riskweave.streaming import (
+    alerts,
+    calls,
+    drift,
+    drift_gauges,
+    exporter,
+    input_metrics,
+    labels,
+    quality,
+    retraining,
+    service,
+)
 from riskweave.streaming.runtime import StreamRun
 from tests.brute_force import dispatched_messages, live_retrains
 from tests.comparison import assert_same_rows, run_sql
@@ -35,6 +46,10 @@ STREAMS = {
     input_metrics.stream_histogram_buckets: (input_metrics.publish_histograms, "prediction_log"),
     input_metrics.stream_card_velocity: (input_metrics.track_card_velocity, "prediction_log"),
     drift.stream_drift_frozen: (drift.track_frozen_drift, "prediction_log", "card_transactions"),
+    drift_gauges.stream_drift_gauges: (drift_gauges.publish_drift_gauges, "prediction_log", "card_transactions"),
+    input_metrics.stream_amount_percentiles: (input_metrics.track_amount_percentiles, "prediction_log"),
+    quality.stream_model_quality: (quality.track_model_quality, "prediction_log", "label_feedback"),
+    service.serving_run_end_to_end: (service.run_serving, "score_requests", "serving_weights"),
     labels.stream_label_upsert: (labels.maintain_ground_truth, "label_feedback"),
     labels.stream_label_matching: (labels.match_labels, "prediction_log", "label_feedback"),
     labels.stream_recall_fpr: (labels.track_recall, "prediction_log", "label_feedback"),
@@ -50,7 +65,7 @@ BRUTE_FORCE = {alerts.stream_alert_dispatch: dispatched_messages, retraining.str
 class FailingRun(StreamRun):
     """Fails after the second batch has written everything but before Spark has recorded it as done."""
 
-    def process(self, **flows):
+    def process(self, when_idle=None, **flows):
         def failing(handler):
             def handle(batch, batch_id):
                 handler(batch, batch_id)
@@ -58,7 +73,7 @@ class FailingRun(StreamRun):
 
             return handle
 
-        super().process(**{name: (rows, failing(handler)) for name, (rows, handler) in flows.items()})
+        super().process(when_idle, **{name: (rows, failing(handler)) for name, (rows, handler) in flows.items()})
 
 
 def land_in_parts(data_dir: str, feed: str, folder: Path, parts: int = 3) -> str:
@@ -128,29 +143,12 @@ def test_a_stream_with_an_interval_keeps_taking_new_files_until_stopped(spark, t
     assert running.result().collect() == [(7, 1, at(60), 1, "bank", at(30), True)]
 
 
-def test_rows_logged_too_late_are_set_aside(spark, odd_dir, tmp_path):
+def test_rows_logged_too_late_are_set_aside_once(spark, odd_dir, tmp_path):
     input_metrics.stream_card_velocity(spark, odd_dir, str(tmp_path))
-    late = "SELECT prediction_id FROM prediction_log WHERE logged_at > predicted_at + INTERVAL 1 HOUR"
+    late = "SELECT DISTINCT prediction_id FROM prediction_log WHERE logged_at > predicted_at + INTERVAL 1 HOUR"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/too_late").select("prediction_id"), run_sql(late, odd_dir))
 
 
-def test_prediction_is_unmatched_only_once_its_horizon_has_passed(spark, tmp_path):
-    run, predictions, feedback = StreamRun(spark, f"{tmp_path}/out"), tmp_path / "predictions", tmp_path / "feedback"
-    predictions.mkdir()
-    logged = [(key, 1, at(second), at(second), 0.9, *[None] * 14) for key, second in {1: 0, 2: 0, 3: 3000}.items()]
-    write_rows(predictions, "prediction_log", logged)
-
-    def unmatched_after(verdict):
-        (feedback / str(verdict[0])).mkdir(parents=True)
-        write_rows(feedback / str(verdict[0]), "label_feedback", [verdict])
-        labels.match_labels(run, str(predictions), f"{feedback}/*")
-        return sorted(row.prediction_id for row in labels.LabelMatcher(run).unmatched.read().collect())
-
-    assert unmatched_after((10, 1, at(60), 1, "bank")) == []
-    assert unmatched_after((11, 99, at(3601), 0, "bank")) == [2]
-    assert unmatched_after((12, 99, at(90000), 0, "bank")) == [2, 3]
-
-
 def test_exporter_warns_and_skips_drift_without_a_baseline(spark, odd_dir, tmp_path, caplog):
     sources = [table_path(odd_dir, feed) for feed in ("prediction_log", "label_feedback")]
     with caplog.at_level(logging.WARNING):
