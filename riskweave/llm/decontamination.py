@@ -37,13 +37,14 @@ class LeakSearch:
     ``min_similarity`` is the weighted share of an item's distinct shingles that a passage must hold. A shingle weighs
     ``ln(1 + items / items with it)``, so wording that many items share proves little. Items shorter than a shingle are
     not searched. A line that only one item has is also searched by itself if it has ``min_line_words``, since
-    questions and answers leak apart. ``max_windows`` bounds the broadcast index; more item windows take more passes.
+    questions and answers leak apart. So are an item's first and last line together, which is what line deduplication
+    leaves of a quotation. ``max_windows`` bounds the broadcast index; more item windows take more passes.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    min_line_words: int = 13
+    min_line_words: int = 8
     max_windows: int = 50_000
 
     def __post_init__(self) -> None:
@@ -117,7 +118,10 @@ def _targets(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item and each of its long lines: ``target`` hashes the ``words``, and ``width`` is their window size."""
     items = benchmark.select("item_id", whole_text())
     whole = items.select("item_id", _words(F.col("text")))
-    lines = items.select("item_id", F.xxhash64("text").alias("item"), F.explode(F.split("text", "\n")).alias("line"))
+    split = F.split("text", "\n")
+    ends = F.when(F.size(split) > 2, F.concat_ws(" ", F.element_at(split, 1), F.element_at(split, -1)))
+    parts = F.explode(F.array_append(split, ends)).alias("line")
+    lines = items.select("item_id", F.xxhash64("text").alias("item"), parts)
     lines = lines.select("item_id", "item", _words(F.col("line"))).where(F.size("words") >= search.min_line_words)
     own = lines.groupBy("words").agg((F.min("item") == F.max("item")).alias("own")).where("own")
     targets = whole.unionByName(lines.join(own, "words", "left_semi").drop("item")).distinct()

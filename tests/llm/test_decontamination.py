@@ -59,13 +59,15 @@ def test_items_are_found_at_every_offset_and_in_several_passes(spark):
 def test_similarity_weighs_shingles_by_their_rarity(spark):
     opening, answer = prose(1, 20, "south"), prose(2, 13, "south")
     items = [(key, f"{opening}\n{prose(10 + key, 24, 'south')}") for key in range(3)]
-    items.append((3, f"{prose(3, 40, 'south')}\n{answer}"))
+    first, last = prose(6, 5, "south"), prose(7, 4, "south")
+    items.append((3, "\n".join([first, prose(3, 40, "south"), answer, last])))
     words = items[0][1].split()
     texts = {
         "one word short": " ".join(words[:-1]),
         "shared opening alone": opening,
         "reordered": " ".join(reversed(words)),
         "answer alone": answer,
+        "inner lines removed": f"{first}\n{last}",
     }
     docs = documents(spark, enumerate(f"{prose(4, 7)} {text} {prose(5, 7)}" for text in texts.values()))
     report = sorted(contamination_report(docs, benchmark(spark, items)).collect())
@@ -76,6 +78,7 @@ def test_similarity_weighs_shingles_by_their_rarity(spark):
         "shared opening alone": 0.0,
         "reordered": 0.0,
         "answer alone": 1.0,
+        "inner lines removed": 1.0,
     }
 
 
