@@ -11,11 +11,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd multiplier with well-mixed bits, for polynomial hashes modulo 2**64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,6 +128,15 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield part.drop_columns("text"), part["text"].cast(pa.string())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a slice at a time, unless the session states a size of its own.
+
+    By default a batch may be 64 MB, and each task holds several copies of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
 def map_texts(rows: DataFrame, make_kernel: Callable[[], Kernel], columns: str) -> DataFrame:
     """Replace the non-null ``text`` of each row by the columns that a kernel, made once per task, derives from it."""
     schema = StructType([field for field in rows.schema if field.name != "text"] + StructType.fromDDL(columns).fields)
@@ -138,6 +148,7 @@ def map_texts(rows: DataFrame, make_kernel: Callable[[], Kernel], columns: str)
             kernel = kernel or make_kernel()
             yield pa.record_batch([*others.columns, *kernel(texts)], schema=arrow_schema)
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -27,6 +27,7 @@ from riskweave.llm.arrays import (
     map_texts,
     sigmoid,
     text_slices,
+    use_small_batches,
     utf8_bytes,
 )
 from riskweave.llm.frames import document_id, store, whole_text
@@ -170,6 +171,7 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
             counts = pa.array(np.bincount(grams.codes))
             yield others.take(grams.texts).append_column("gram", spelled).append_column("count", counts)
 
+    use_small_batches(labelled.sparkSession)
     partial = labelled.mapInArrow(count, "lang string, held_back boolean, gram string, count long")
     return partial.groupBy("lang", "held_back", "gram").agg(F.sum("count").alias("count"))
 
@@ -259,4 +261,5 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
         parts = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([identifier.identify(some)[-1] for _, some in parts]))
 
+    use_small_batches(docs.sparkSession)
     return docs.where(~F.arrow_udf(is_rejected, "boolean")(whole_text()))
