@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.confusion import DEFAULT_THRESHOLD
 from riskweave.functions.labels import confidence
-from riskweave.functions.numbers import SEED
+from riskweave.functions.numbers import SEED, random_draw
 from riskweave.functions.wide import array_of, finite_sql
 from riskweave.operators.engineering import Engineering
 from riskweave.operators.preparation import Preparation
 from riskweave.sources.schemas import KEY, LABEL
 from riskweave.sources.storage import claim_output, exists, read_json, shared_folder, write_json
 
-# A release is trained with the full number of trees; the short run is enough to compare methods.
-FULL_TREES = 500
-QUICK_TREES = 20
-MAX_FOREST_TREES = 200
+MAX_TREES = 500
+FOREST_TREES = 200
+# One training row in this many is not learned from, but watched. Boosting has converged when a tree lowers the loss on
+# those rows by less than the share below.
+WATCHED_ONE_IN = 10
+CONVERGED_BELOW = 0.002
 
 # Spark's leaves are not regularised, so a minimum leaf size keeps single heavily weighted frauds from owning one.
 BOOSTING = {
@@ -34,9 +36,10 @@ BOOSTING = {
     "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8",
     "minInstancesPerNode": 50,
+    "validationTol": CONVERGED_BELOW,
     "seed": SEED,
 }
-FOREST = {"maxDepth": 8, "seed": SEED}
+FOREST = {"numTrees": FOREST_TREES, "maxDepth": 8, "seed": SEED}
 
 # Every tree level is a Spark job, so small training sets are best served by few tasks.
 _MIN_TASK_ROWS = 10_000
@@ -62,19 +65,25 @@ class TrainingSet:
         shared_folder(spark)
         tasks = min(math.ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
         identity = [name for name in (KEY, "synthetic_no") if name in train.columns]
+        watched = F.col(KEY).isNotNull() & (F.pmod(random_draw(SEED, KEY), F.lit(WATCHED_ONE_IN)) == 0)
         self.features = list(features)
         self._rows = (
             train.where(F.col(LABEL).isin(0, 1))
             .select(*identity, LABEL, feature_array(train, features).alias("values"))
             .repartition(max(tasks, math.ceil(n_rows / _MAX_TASK_ROWS), 1), *identity)
             .sortWithinPartitions(*identity)
-            .select(F.col(LABEL).alias("label"), array_to_vector("values").alias("vector"))
+            .select(F.col(LABEL).alias("label"), array_to_vector("values").alias("vector"), watched.alias("watched"))
             .checkpoint()
         )
+        self.can_watch = self._rows.select("label", "watched").distinct().count() == 4
 
     def examples(self, features: Sequence[str], fraud_weight: float) -> DataFrame:
-        """``label``, ``weight`` and the vector of just these ``features``, as Spark ML takes them."""
-        weighted = self._rows.withColumn("weight", F.when(F.col("label") == 1, fraud_weight).otherwise(1.0))
+        """``label``, ``weight`` and the vector of just these ``features``, as Spark ML takes them.
+
+        Watched rows are not weighted: a handful of heavy frauds would end the boosting by chance, within a few trees.
+        """
+        learned_fraud = (F.col("label") == 1) & ~(F.col("watched") & self.can_watch)
+        weighted = self._rows.withColumn("weight", F.when(learned_fraud, fraud_weight).otherwise(1.0))
         places = [self.features.index(name) for name in features]
         return VectorSlicer(inputCol="vector", outputCol="features", indices=places).transform(weighted)
 
@@ -91,8 +100,13 @@ class FraudModel:
 
     @classmethod
     def fit(cls, train: TrainingSet, features: Sequence[str], fraud_weight: float, trees: int) -> FraudModel:
-        """Learn from some or all of the features, a fraud weighing ``fraud_weight`` honest rows."""
-        learner = GBTClassifier(maxIter=trees, weightCol="weight", **BOOSTING)
+        """Learn from some or all of the features, a fraud weighing ``fraud_weight`` honest rows.
+
+        Boosting ends before ``trees`` only when the loss on the watched rows stops falling. Where a class is too rare
+        to be both learned from and watched, all rows are learned from, for all trees.
+        """
+        watching = {"validationIndicatorCol": "watched"} if train.can_watch else {}
+        learner = GBTClassifier(maxIter=trees, weightCol="weight", **watching, **BOOSTING)
         return cls(learner.fit(train.examples(features, fraud_weight)), list(features))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -142,9 +156,9 @@ class FraudModel:
         )
 
 
-def forest_importances(train: TrainingSet, fraud_weight: float, trees: int) -> dict[str, float]:
-    """Each feature's share of the impurity decrease in a random forest of up to 200 trees."""
-    learner = RandomForestClassifier(numTrees=min(trees, MAX_FOREST_TREES), weightCol="weight", **FOREST)
+def forest_importances(train: TrainingSet, fraud_weight: float) -> dict[str, float]:
+    """Each feature's share of the impurity decrease in a random forest."""
+    learner = RandomForestClassifier(weightCol="weight", **FOREST)
     forest = learner.fit(train.examples(train.features, fraud_weight))
     return dict(zip(train.features, forest.featureImportances.toArray().tolist()))
 

@@ -1,5 +1,6 @@
 """Tree models: held-out quality of every training job, and exactness of saving and explaining."""
 
+import inspect
 import json
 import math
 from itertools import combinations
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.cli import BATCH_STEPS, folder_jobs
 from riskweave.operators.attribution import with_donor
-from riskweave.operators.boosting import FraudModel, TrainingSet
+from riskweave.operators.boosting import FOREST, FraudModel, TrainingSet
 from riskweave.operators.shapley import TreeExplainer
 from riskweave.plans.modelling import explanation, studies, training
 from riskweave.sources.tables import read_transactions
@@ -127,6 +129,19 @@ def saved(spark, rows, tmp_path_factory):
     return model, folder
 
 
+def test_every_job_trains_full_models_by_default():
+    signatures = map(inspect.signature, [*folder_jobs().values(), *BATCH_STEPS])
+    defaults = [signature.parameters["trees"].default for signature in signatures if "trees" in signature.parameters]
+    assert defaults == [500] * 11 and FOREST["numTrees"] == 200
+
+
+def test_boosting_stops_early_only_when_the_watched_loss_stops_falling(rows, saved):
+    noise = rows.withColumn("is_fraud", F.expr("int(noise < 0.3)"))
+    assert FraudModel.fit(TrainingSet(noise, FEATURES, 3000), FEATURES, 1.0, trees=500).trees.getNumTrees < 100
+    assert saved[0].trees.getNumTrees == 3
+    assert small_model(rows.withColumn("is_fraud", F.expr("int(transaction_id = 1)"))).trees.getNumTrees == 3
+
+
 def test_loaded_and_retrained_models_score_alike(spark, rows, saved):
     model, folder = saved
     assert_same_rows(FraudModel.load(spark, folder).score(rows), model.score(rows))
