@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from riskweave import plans, streaming
 from riskweave.plans.evaluation.release import gate_candidates
 from riskweave.plans.ingestion.deliveries import check_quality, check_schema, load_deliveries, receive_files
+from riskweave.plans.ingestion.inference import infer_feed
 from riskweave.plans.ingestion.merge import merge_raw_files
 from riskweave.plans.ingestion.validation import validate_table
 from riskweave.plans.modelling.explanation import explain_model
@@ -27,22 +28,27 @@ from riskweave.session import build_session
 from riskweave.streaming.alerts import dispatch_alerts, notify_sparingly, watch_gauges
 from riskweave.streaming.calls import relay_webhooks, score_stream
 from riskweave.streaming.drift import track_frozen_drift
+from riskweave.streaming.drift_gauges import publish_drift_gauges
 from riskweave.streaming.exporter import export_gauges
 from riskweave.streaming.input_metrics import (
     count_predictions,
     publish_histograms,
+    track_amount_percentiles,
     track_card_velocity,
     track_input_metrics,
 )
 from riskweave.streaming.labels import maintain_ground_truth, match_labels, track_recall
+from riskweave.streaming.quality import track_model_quality
 from riskweave.streaming.retraining import apply_retrain_policy
 from riskweave.streaming.runtime import StreamRun
+from riskweave.streaming.service import run_serving
 
 Job = Callable[..., DataFrame]
 
 # Jobs that take each input and output by its own path, for use in a schedule.
 BATCH_STEPS = (
     merge_raw_files,
+    infer_feed,
     validate_table,
     receive_files,
     check_schema,
@@ -62,7 +68,11 @@ BATCH_STEPS = (
 )
 STREAMS = (
     score_stream,
+    run_serving,
     export_gauges,
+    publish_drift_gauges,
+    track_model_quality,
+    track_amount_percentiles,
     track_input_metrics,
     count_predictions,
     publish_histograms,
@@ -90,7 +100,12 @@ FAILS_WHEN = {
     "run_training": "status = 'FAILED'",
 }
 
-_OPTION_TYPES = {"str": str, "int": int, "float": float}
+_OPTION_KINDS = {
+    "str": {"type": str},
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+}
 
 
 def folder_jobs() -> dict[str, Job]:
@@ -108,19 +123,19 @@ def folder_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, described by its docstring."""
+def build_parser(jobs: Sequence[Job] | None = None) -> argparse.ArgumentParser:
+    """One sub-command per job, by default for all fraud jobs, described by its docstring."""
     parser = argparse.ArgumentParser(prog="riskweave", description="Transaction-risk analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (*BATCH_STEPS, *STREAMS, *folder_jobs().values()):
+    for job in jobs or (*BATCH_STEPS, *STREAMS, *folder_jobs().values()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=about)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            kind = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, **presence)
+            kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
+            command.add_argument(f"--{name.replace('_', '-')}", **kind, **presence)
         if job in STREAMS:
             command.add_argument("--output-dir", required=True, help="holds the job's tables and its checkpoint")
             command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
@@ -128,10 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] | None = None) -> int:
     """Run one command, show the start of its result, and return the exit code."""
     logging.basicConfig(level=logging.WARNING)
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job = options.pop("job")
     context = build_session(f"riskweave {job.__name__}")
     if job in STREAMS:
