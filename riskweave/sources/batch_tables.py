@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.sources.storage import claim_output, matching_paths, materialize, write_text
+from riskweave.sources.storage import claim_output, exists, matching_paths, materialize, write_text
 from riskweave.sources.tables import table_of
 
 BATCH = "batch_id"
 
 
 class AppendTable:
-    """A table that only gains rows. It has one writer, which lists the folder once and then keeps count itself."""
+    """A table that only gains rows. Its writer lists the folder again only when a later job has taken over."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -31,9 +31,11 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""
+        if self._complete and exists(self.spark, self._marker(max(self._complete) + 1)):
+            self._complete = None
         found = self._complete
         if found is None:
-            markers = matching_paths(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+            markers = matching_paths(self.spark, self._marker("*"))
             found = [int(marker.split("/")[-2].split("=")[1]) for marker in markers]
         return sorted(batch_id for batch_id in found if before is None or batch_id < before)
 
@@ -74,6 +76,9 @@ class AppendTable:
         """Add the rows whose key the table lacks, so that running a job again repeats nothing."""
         self.write(rows.join(self.read().select(*key), list(key), "left_anti"), self.next_batch_id())
 
+    def _marker(self, batch_id: int | str) -> str:
+        return f"{self.path}/{BATCH}={batch_id}/_SUCCESS"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self._fields])
 
