@@ -9,7 +9,9 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from riskweave.cli import main
 from riskweave.llm import queries
+from riskweave.llm.__main__ import COMMANDS
 from riskweave.llm.frames import store, tokenizer_file
 from riskweave.sources.tables import table_path
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -88,6 +90,14 @@ def test_quoted_items_and_licenses_are_found(result, docs, sample_dir):
     assert licenses.labels[docs.text.str.contains("Licensed under CC BY-NC")].str.contains("cc-by-nc").all()
 
 
+def test_commands_encode_and_decode_a_stored_table(spark, tmp_path):
+    documents(spark, [(1, "Hello,  wörld")]).write.parquet(f"{tmp_path}/source")
+    model = f"--model={tokenizer_file(queries.PIECE_MODEL)}"
+    for command, source in (("encode", "source"), ("decode", "encode")):
+        assert main([command, f"--source={tmp_path}/{source}", model, f"--output={tmp_path}/{command}"], COMMANDS) == 0
+    assert spark.read.parquet(f"{tmp_path}/decode").collect() == [(1, "Hello,  wörld")]
+
+
 def test_every_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     footer, item, long = prose(301, 12), prose(302, 30), prose(303, 300).split()
     planted = {
