@@ -20,6 +20,9 @@ from riskweave.llm.hamming import bounded_buckets, pigeonhole_masks, simhash_sql
 
 # Edit distances are first sought within these bands, since the cost grows with the band.
 _EDIT_BANDS = (16, 256)
+# Unrelated lines of more words than this may share most of a vocabulary, and would take minutes to tell apart by edit
+# distance. They are fingerprinted by their shingles instead.
+_LONG_LINE_WORDS, _SHINGLE_WORDS = 5000, 5
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
@@ -28,7 +31,9 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     hashed = F.transform(plain_words(F.col("text")), lambda word: F.xxhash64(word))
     lines = lines.select(F.struct("document", "line_no").alias("place"), once(hashed).alias("words"))
-    lines = lines.where("size(words) > 0").selectExpr("place", "xxhash64(words) line", "array_distinct(words) votes")
+    shingles = f"transform(words, (word, n) -> xxhash64(slice(words, n + 1, {_SHINGLE_WORDS})))"
+    votes = f"array_distinct(if(size(words) > {_LONG_LINE_WORDS}, {shingles}, words)) votes"
+    lines = lines.where("size(words) > 0").selectExpr("place", "xxhash64(words) line", votes)
     return lines.select("place", "line", F.expr(simhash_sql("votes")).alias("fingerprint"))
 
 

@@ -56,6 +56,13 @@ def test_first_occurrences_stay_and_odd_rows_are_untouched(spark):
     assert bag((row.doc_id, row.text, tuple(removed)) for row, removed in found) == bag(wanted)
 
 
+def test_very_long_lines_of_one_vocabulary_are_candidates_only_if_alike(spark):
+    line = shuffled(" ".join([prose(1, 100)] * 800), 0)
+    docs = documents(spark, enumerate([line, edited(line, 1), shuffled(line, 1)]))
+    original, copy, other = (row.fingerprint for row in sorted(line_fingerprints(docs).collect()))
+    assert distance(original, copy) <= 3 < distance(original, other)
+
+
 def test_emptied_documents_go_and_columns_pass(spark):
     docs = documents(spark, [(1, "same line"), (2, "Same line.\n "), (3, ""), (4, None)])
     kept = drop_duplicate_lines(docs)
