@@ -152,6 +152,11 @@ def _bounded_parts(windows: DataFrame, limit: int) -> list[DataFrame]:
     return [windows]
 
 
+def _total_support(hits: DataFrame) -> DataFrame:
+    """Merge the hits that differ only in their ``support``."""
+    return hits.groupBy(*hits.drop("support").columns).agg(F.sum("support").alias("support"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """``document``, ``item_id``, ``start_word``, ``n_words`` and ``similarity`` of every verified candidate."""
     targets = store(_targets(benchmark, search))
@@ -170,19 +175,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     passage = f"slice(words, {first} + 1, start - shift + n_words + {margin} - {first}) passage"
     columns = "document", "target", "start - shift start_word", "n_words", passage
     support = f"{search.radius + 1} - bit_count(fingerprint ^ other) support"
+    weights = store(_shingle_weights(targets, items, search.shingle_words))
+    # Each pass is stored before the next starts, so only one part of the index is in memory at a time.
     passes = [
-        near_windows(windows, part, search.radius).selectExpr(*columns, support)
+        store(_total_support(near_windows(windows, part, search.radius).selectExpr(*columns, support)))
         for part in _bounded_parts(indexed, search.max_windows)
     ]
-    hits = reduce(DataFrame.union, passes)
-    candidates = store(hits.groupBy(*hits.columns[:-1]).agg(F.sum("support").alias("support")))
+    candidates = reduce(DataFrame.union, passes)
 
-    weighted = candidates.join(store(_shingle_weights(targets, items, search.shingle_words)), "target")
+    weighted = candidates.join(weights, "target")
     shared = F.array_intersect(F.map_keys("weights"), _shingles("passage", search.shingle_words))
     held = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
     similarity = F.round(held / F.aggregate(F.map_values("weights"), F.lit(0.0), lambda total, one: total + one), 9)
     verified = weighted.withColumn("similarity", once(similarity)).where(F.col("similarity") >= search.min_similarity)
-    return verified.join(targets.select("target", "item_id"), "target").drop("target", "passage", "weights")
+    leaks = _total_support(verified.drop("passage", "weights"))
+    return leaks.join(targets.select("target", "item_id"), "target").drop("target")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
