@@ -5,7 +5,8 @@ objects with ``id``, ``name``, ``arguments`` and optionally ``depends_on`` (ids
 be nested under ``function``, and the arguments may be JSON inside a string. A turn with a ``tool_call_id`` is the
 result of that call.
 
-All work is keyed by message or by call, so a conversation of any length is spread over the cluster.
+All work is keyed by message or by call, so a conversation of any length is spread over the cluster. Texts and arguments
+are shuffled once, to their message. A result is shuffled twice: to its call's id, and on to that call's message.
 """
 
 from __future__ import annotations
@@ -16,24 +17,33 @@ from pyspark.sql import functions as F
 from riskweave.llm.frames import once, store
 from riskweave.llm.json_schema import field_sql, parse_strictly, type_sql, violations_sql
 
+_NO_CALLS = r"\A\s*+(null|\[\s*\])?\s*\z"
+# What can be wrong with the call ``it`` of a message, besides its arguments breaking the tool's schema.
+_FAULTS = {
+    "missing id": "it.id is null",
+    "duplicate id": "it.id is not null and not map_contains_key(results, it.place)",
+    "unknown tool": "not it.known",
+    "arguments not an object": "not startswith(it.arguments, '{')",
+    "dependency cycle": "it.stuck",
+    "unknown dependency": "array_contains(unmet, it.place)",
+    "missing result": "map_contains_key(results, it.place) and results[it.place] is null",
+    "result before call": "results[it.place].turn < message.turn",
+}
+
 
 def _messages(turns: DataFrame) -> DataFrame:
-    """The distinct turns, under a ``message`` key that orders a conversation and breaks ties by content."""
+    """The turns, under a ``message`` key that orders a conversation and breaks ties by content."""
     present = {name.lower() for name in turns.columns}
     names = "role", "text", "tool_calls", "tool_call_id"
     content = [(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in names]
     key = F.struct("conv_id", "turn", F.xxhash64(*names, *map(F.isnull, names)).alias("digest")).alias("message")
-    return turns.select("conv_id", "turn", *content).distinct().select(key, *names)
+    return turns.select("conv_id", "turn", *content).select(key, *names)
 
 
 def _link_key(identifier: str) -> Column:
     return F.struct("message.conv_id", F.col(identifier).alias("id")).alias("link")
 
 
-def _call_list() -> Column:
-    return parse_strictly(F.col("tool_calls")).try_cast("array<variant>")
-
-
 def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, with its ``place`` in the message and its ``level``: the longest chain of calls before it.
 
@@ -45,7 +55,8 @@ def _calls(messages: DataFrame) -> DataFrame:
 
     needs = f"array_sort(array_distinct(array_compact(nvl({field_sql('it', 'depends_on', 'array<string>')}, array()))))"
     fields = member("id", "string"), member("name", "string"), member("arguments", "variant"), f"{needs} needs"
-    rows = messages.where("tool_calls is not null").select("message", once(_call_list()).alias("listed"))
+    listed = parse_strictly(F.col("tool_calls")).try_cast("array<variant>")
+    rows = messages.where("tool_calls is not null").select("message", once(listed).alias("listed"))
     rows = rows.selectExpr("message", f"transform(listed, it -> struct({', '.join(fields)})) calls")
     rows = rows.selectExpr("*", "calls.id ids")
     parents = "transform(calls, it -> transform(array_intersect(it.needs, ids), id -> array_position(ids, id) - 1))"
@@ -59,42 +70,57 @@ def _calls(messages: DataFrame) -> DataFrame:
     return calls.withColumn("arguments", F.coalesce(F.to_json(F.coalesce(quoted, "arguments")), F.lit("{}")))
 
 
-def _unmet_dependencies(calls: DataFrame, first_calls: DataFrame) -> DataFrame:
-    """The calls that depend on an id which neither their own message nor an earlier turn has."""
-    wanted = calls.select("message", "place", F.explode("outside").alias("need")).select("*", _link_key("need"))
-    unmet = wanted.join(first_calls, "link", "left").where("(first_call.message.turn < message.turn) is not true")
-    return unmet.select("message", "place").distinct().withColumn("unmet", F.lit(True))
+def _answers(messages: DataFrame) -> DataFrame:
+    return messages.where("tool_call_id is not null").select("*", _link_key("tool_call_id"))
+
+
+def _links(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each id of a conversation: its ``first_call``, its first ``result``, and whether it has ``more_results``."""
+    first_call = F.min(F.struct("message", "place")).alias("first_call")
+    first_calls = calls.where("id is not null").groupBy(_link_key("id")).agg(first_call)
+    more_results = (F.min("message") != F.max("message")).alias("more_results")
+    results = _answers(messages).groupBy("link").agg(F.min(F.struct("message", "text")).alias("result"), more_results)
+    # Both sides have one row per id. The hash table holds the calls' keys, and the results' texts stream past it.
+    return first_calls.hint("shuffle_hash").join(results, "link", "full")
+
+
+def _standing_messages(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct message, but for the results that move into a call. Other results have their id as ``stray``."""
+    spare = links.where("first_call is null or more_results")
+    spare = store(spare.selectExpr("link", "if(first_call is null, null, result.message) taken"))
+    messages = messages.withColumn("lists_calls", ~F.col("tool_calls").rlike(_NO_CALLS))
+    strays = _answers(messages).join(spare, "link").where("not message <=> taken").selectExpr("*", "tool_call_id stray")
+    rows = messages.where("tool_call_id is null or lists_calls").unionByName(strays, allowMissingColumns=True)
+    return rows.groupBy("message").agg(*(F.max(name).alias(name) for name in ("role", "text", "lists_calls", "stray")))
 
 
-def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """For each message with calls: the ``calls`` in topological order, each with its result and its errors."""
+def _validated_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """For each message: its ``calls`` in topological order, each with the ``violations`` of its tool's schema."""
     schemas = store(tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("parameters")))
-    unmet = _unmet_dependencies(calls, links.drop("result"))
-    rows = calls.join(schemas, "name", "left").join(unmet, ["message", "place"], "left")
-    rows = rows.select("*", _link_key("id")).join(links, "link", "left")
-    rows = rows.withColumn("is_first", F.expr("first_call <=> struct(message, place)"))
-    rows = rows.withColumn("result", F.when(F.col("is_first"), F.col("result")))
-    faults = {
-        "missing id": "id is null",
-        "duplicate id": "id is not null and not is_first",
-        "unknown tool": "parameters is null",
-        "arguments not an object": "not startswith(arguments, '{')",
-        "dependency cycle": "level is null",
-        "unknown dependency": "unmet",
-        "missing result": "is_first and result is null",
-        "result before call": "result.message.turn < message.turn",
-    }
-    flagged = ", ".join(f"if({condition}, '{fault}', null)" for fault, condition in faults.items())
     violations = violations_sql("parse_json(arguments)", "try_parse_json(parameters)")
-    errors = f"concat(array_compact(array({flagged})), if(startswith(arguments, '{{'), {violations}, array()))"
     entry = F.struct(
         F.isnull("level").alias("stuck"),
-        *("level", "place", "id", "name", "arguments", "needs", "errors"),
-        F.isnotnull("result").alias("linked"),
-        F.col("result.text").alias("result"),
+        *("level", "place", "id", "name", "arguments", "needs"),
+        F.isnotnull("parameters").alias("known"),
+        F.expr(f"if(startswith(arguments, '{{'), {violations}, array())").alias("violations"),
     )
-    checked = rows.withColumn("errors", F.expr(errors))
-    return checked.groupBy("message").agg(F.sort_array(F.collect_list(entry)).alias("calls"))
+    entries = calls.join(schemas, "name", "left").select("message", entry.alias("entry"))
+    return entries.groupBy("message").agg(F.sort_array(F.collect_set("entry")).alias("calls"))
+
+
+def _results_by_place(links: DataFrame) -> DataFrame:
+    """For each message: ``results`` maps the place of each call that is the first of its id to its result, or null."""
+    result = F.when(F.col("result").isNotNull(), F.struct("result.message.turn", "result.text"))
+    results = F.map_from_entries(F.collect_list(F.struct("place", "result"))).alias("results")
+    placed = links.where("first_call is not null").select("first_call.*", result.alias("result"))
+    return placed.groupBy("message").agg(results)
+
+
+def _unmet_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """For each message: ``unmet``, the places of calls that need an id which neither it nor an earlier turn has."""
+    wanted = calls.select("message", "place", F.explode("outside").alias("need")).select("*", _link_key("need"))
+    unmet = wanted.join(links, "link", "left").where("(first_call.message.turn < message.turn) is not true")
+    return unmet.groupBy("message").agg(F.collect_set("place").alias("unmet"))
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
@@ -105,34 +131,34 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     The result has ``conv_id``, ``turn``, ``role``, ``message_json``, ``n_calls``, ``n_linked`` and ``errors``. The JSON
     has sorted keys and no spacing. A call follows those it depends on; ties keep their order, and calls stuck on a
     cycle come last. The first call and the first result with an id in a conversation belong together, and that result
-    moves into its call. Other results stay messages of their own, with an error. Nothing faulty is dropped.
+    moves into its call. Other results stay messages of their own, with an error. A result that makes calls itself
+    also stays a message. Nothing faulty is dropped.
 
     Repeated rows count once, and different rows with the same turn are all returned. Null stays null, and the rows
     without a ``conv_id`` are one conversation. ``tool_calls`` and ``tool_call_id`` may be absent.
     """
-    messages = store(_messages(turns))
+    messages = _messages(turns)
     calls = store(_calls(messages))
-    first_call = F.min(F.struct("message", "place")).alias("first_call")
-    first_calls = calls.where("id is not null").groupBy(_link_key("id")).agg(first_call)
-    answers = messages.where("tool_call_id is not null")
-    results = answers.groupBy(_link_key("tool_call_id")).agg(F.min(F.struct("message", "text")).alias("result"))
-    # Both sides have one row per id. The hash table holds the calls' keys, and the results' texts stream past it.
-    links = store(first_calls.hint("shuffle_hash").join(results, "link", "left"))
-
-    rows = messages.join(links.select("result.message"), "message", "left_anti")
-    rows = rows.join(_checked_calls(calls, links, tools), "message", "left")
+    links = store(_links(messages, calls))
+    rows = _standing_messages(messages, links)
+    for part in _validated_calls(calls, tools), _results_by_place(links), _unmet_dependencies(calls, links):
+        rows = rows.join(part, "message", "left")
     rows = rows.withColumn("calls", F.coalesce("calls", F.array()))
-    call = "struct(parse_json(it.arguments) arguments, it.needs depends_on, it.id id, it.name name, it.result result)"
+
+    result = "results[it.place].text result"
+    call = f"struct(parse_json(it.arguments) arguments, it.needs depends_on, it.id id, it.name name, {result})"
     document = F.expr(f"struct(text content, role, transform(calls, it -> {call}) tool_calls)")
-    unreadable = (F.size("calls") == 0) & ~F.trim("tool_calls").isin("", "null") & _call_list().isNull()
-    own_errors = F.array(F.concat("tool_call_id", F.lit(": unlinked result")), F.when(unreadable, "unreadable calls"))
-    call_errors = "flatten(transform(calls, it -> transform(it.errors, error -> concat_ws(': ', it.id, error))))"
+    unreadable = F.col("lists_calls") & (F.size("calls") == 0)
+    own_errors = F.array(F.concat("stray", F.lit(": unlinked result")), F.when(unreadable, "unreadable calls"))
+    faults = ", ".join(f"if({condition}, '{fault}', null)" for fault, condition in _FAULTS.items())
+    errors = f"concat(array_compact(array({faults})), it.violations)"
+    call_errors = f"flatten(transform(calls, it -> transform({errors}, error -> concat_ws(': ', it.id, error))))"
     return rows.select(
         "message.conv_id",
         "message.turn",
         "role",
         F.to_json(document, {"ignoreNullFields": "false"}).alias("message_json"),
         F.size("calls").alias("n_calls"),
-        F.size(F.array_remove("calls.linked", False)).alias("n_linked"),
+        F.expr("size(filter(calls, it -> results[it.place] is not null))").alias("n_linked"),
         F.concat(F.array_compact(own_errors), F.expr(call_errors)).alias("errors"),
     )

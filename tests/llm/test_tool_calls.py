@@ -118,6 +118,15 @@ def test_every_fault_is_reported_and_nothing_is_dropped(spark):
     assert [call["id"] for call in json.loads(found[1].message_json)["tool_calls"]] == ["c", "a", "b"]
 
 
+def test_a_result_that_makes_calls_keeps_them_and_empty_lists_are_no_fault(spark):
+    relaying = (1, 1, "tool", "passed on", json.dumps([{"id": "b", "name": "any"}]), "a")
+    quiet = [(2, turn, "assistant", "hi", listed, None) for turn, listed in enumerate(["", "null", " [\n] "])]
+    found = linked(spark, [asking(1, 0, {"id": "a"}), relaying, answer(1, 2, "b"), *quiet])
+    results = [[call["result"] for call in json.loads(row.message_json)["tool_calls"]] for row in found]
+    assert results == [["passed on"], ["done"], [], [], []]
+    assert not any(row.errors for row in found)
+
+
 def test_plain_conversations_with_nulls_ties_and_long_texts(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (1, 1, None, "x"), (1, 1, "x", None), (1, 2, "user", "é" * 10**6)]
     schema = "conv_id long, turn long, role string, text string"
