@@ -149,8 +149,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Rows that tie in id are told apart by a hash of their text, and then by their other columns.
     """
-    distinct = store(_fingerprints(docs, shingle_words).groupBy("fingerprint").agg(F.min("document").alias("first")))
+    counted = store(_fingerprints(docs, shingle_words).groupBy("document", "fingerprint").count())
+    distinct = store(counted.groupBy("fingerprint").agg(F.min("document").alias("first")))
     keepers = fingerprint_components(distinct, max_distance).groupBy("component").agg(F.min("first").alias("document"))
+    # Most documents simply stay. The texts meet only the list of the others, and are not shuffled while it is short.
+    verdicts = counted.join(keepers, "document", "left").withColumn("kept", F.isnotnull("component"))
+    affected = store(verdicts.where("not kept or count > 1").select("document", "kept"))
+    rows = keyed_rows(docs)
+    repeated = rows.join(store(affected.where("kept")), "document", "left_semi")
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
-    kept = keyed_rows(docs).join(store(keepers), "document", "left_semi")
-    return kept.groupBy("document").agg(one_row).select("row.*")
+    one_each = repeated.groupBy("document").agg(one_row)
+    return rows.join(affected, "document", "left_anti").unionByName(one_each).select("row.*")
