@@ -1,8 +1,10 @@
 """Corpus-wide removal of repeated and nearly repeated lines, in DataFrame operations only.
 
-A line is normalised to its lower-case words, and fingerprinted by SimHash over the distinct ones. Two lines are linked
-if their fingerprints are within a Hamming radius, which pigeonhole blocks find without fail, and their normalised
-texts pass an edit-similarity check. Of each connected group of lines, the first occurrence stays.
+A line is normalised to its lower-case words, and fingerprinted by SimHash over the distinct ones. Two lines are
+candidates if their fingerprints are within a Hamming radius, which pigeonhole blocks find without fail. One changed
+word often moves a fingerprint further than that, so lines are also candidates if they agree in a MinHash band of their
+character shingles. Candidates are linked if their normalised texts pass an edit-similarity check. Of each connected
+group of lines, the first occurrence stays.
 
 A group of thousands of variants has millions of links, nearly all redundant. So a few likely links per line are
 verified first, and after that only the candidates that would join two different groups. The groups are exactly those
@@ -11,35 +13,75 @@ of verifying every candidate.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.components import connected_components, relabel
 from riskweave.llm.frames import document_key, keyed_rows, once, plain_words, store, whole_text
-from riskweave.llm.hamming import bounded_buckets, pigeonhole_masks, simhash_sql
+from riskweave.llm.hamming import bounded_buckets, pigeonhole_masks, signed, simhash_sql
 
 # Edit distances are first sought within these bands, since the cost grows with the band.
 _EDIT_BANDS = (16, 256)
+# Lines whose shingles have a Jaccard similarity of j share a band with a chance of about 1 - (1 - j ** rows) ** bands.
+_SHINGLE_CHARS, _MINHASH_BANDS, _MINHASH_ROWS = 6, 18, 5
 # Unrelated lines of more words than this may share most of a vocabulary, and would take minutes to tell apart by edit
 # distance. They are fingerprinted by their shingles instead.
 _LONG_LINE_WORDS, _SHINGLE_WORDS = 5000, 5
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each line with words: its ``place`` (document and number), ``line`` (a hash of the words) and ``fingerprint``."""
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """The ``place`` of each line that has ``words``, and their hash as ``line``."""
     lines = docs.select(document_key(), whole_text())
     lines = lines.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    hashed = F.transform(plain_words(F.col("text")), lambda word: F.xxhash64(word))
-    lines = lines.select(F.struct("document", "line_no").alias("place"), once(hashed).alias("words"))
+    words = once(plain_words(F.col("text"))).alias("words")
+    lines = lines.select(F.struct("document", "line_no").alias("place"), words)
+    return lines.where("size(words) > 0").withColumn("line", F.xxhash64("words"))
+
+
+def line_fingerprints(docs: DataFrame) -> DataFrame:
+    """Each line with words: its ``place`` (document and number), ``line`` (a hash of the words) and ``fingerprint``."""
+    lines = _worded_lines(docs).select("place", "line", once(F.expr("transform(words, w -> xxhash64(w))")).alias("words"))
     shingles = f"transform(words, (word, n) -> xxhash64(slice(words, n + 1, {_SHINGLE_WORDS})))"
     votes = f"array_distinct(if(size(words) > {_LONG_LINE_WORDS}, {shingles}, words)) votes"
-    lines = lines.where("size(words) > 0").selectExpr("place", "xxhash64(words) line", votes)
+    lines = lines.selectExpr("place", "line", votes)
     return lines.select("place", "line", F.expr(simhash_sql("votes")).alias("fingerprint"))
 
 
+def _band_keys(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with its ``length`` and its ``buckets``, one for each MinHash band."""
+    texts = _worded_lines(docs).select("line", F.array_join("words", " ").alias("text"))
+    # Lines are dealt out before they are cut up, so that their shingles are never shuffled.
+    texts = texts.repartition("line").distinct()
+    # Units of fixed width are sliced in constant time, where UTF-8 would be walked from its start.
+    margin = F.lit(" " * (_SHINGLE_CHARS - 1))
+    units, width = F.encode(F.concat(margin, "text", margin), "UTF-16BE").alias("units"), 2 * _SHINGLE_CHARS
+    shingles = texts.select("line", F.length("text").alias("length"), units)
+    shingles = shingles.withColumn("start", F.expr(f"explode(sequence(1, length(units) - {width} + 1, 2))"))
+    shingles = shingles.selectExpr("line", "length", f"xxhash64(substring(units, start, {width})) shingle")
+    draw = random.Random(0)
+    least = [f"min(shingle ^ {signed(draw.getrandbits(64))}L)" for _ in range(_MINHASH_BANDS * _MINHASH_ROWS)]
+    keys = [F.expr(f"xxhash64({', '.join(least[band::_MINHASH_BANDS])})") for band in range(_MINHASH_BANDS)]
+    return shingles.groupBy("line", "length").agg(F.array(*keys).alias("buckets"))
+
+
+def _band_members(docs: DataFrame) -> DataFrame:
+    """``bucket``, ``line`` and ``length`` wherever lines share a band, and the line ``previous`` in length there."""
+    entries = store(_band_keys(docs)).select(F.explode("buckets").alias("bucket"), "line", "length")
+    by_length = Window.partitionBy("bucket").orderBy("length", "line")
+    entries = entries.withColumns({"previous": F.lag("line").over(by_length), "next": F.lead("line").over(by_length)})
+    return entries.where("previous is not null or next is not null").drop("next")
+
+
+def _budget_sql(length_a: str, length_b: str, min_similarity: float) -> str:
+    """How many edits may lie between similar texts of these lengths."""
+    return f"int({1 - min_similarity!r}d * greatest({length_a}, {length_b}) + 1e-9d)"
+
+
 def _similar(min_similarity: float) -> Column:
     """Whether ``text_a`` and ``text_b`` are within the edit budget. Cheap upper bounds settle most true pairs."""
-    budget = f"int({1 - min_similarity!r}d * greatest(length(text_a), length(text_b)) + 1e-9d)"
+    budget = _budget_sql("length(text_a)", "length(text_b)", min_similarity)
     word_edits = "(x, y) -> if(x = y, 0, greatest(length(x), length(y)) + int(x is null or y is null))"
     by_word = f"aggregate(zip_with(split(text_a, ' '), split(text_b, ' '), {word_edits}), 0, (sum, n) -> sum + n)"
     banded = [f"({budget} > {band} and levenshtein(text_a, text_b, {band}) >= 0)" for band in _EDIT_BANDS]
@@ -87,7 +129,7 @@ def _likely_pairs(lines: DataFrame, entries: DataFrame, radius: int) -> DataFram
 
 
 def _remaining_pairs(grouped: DataFrame, entries: DataFrame, radius: int) -> DataFrame:
-    """Every candidate pair of lines that lie in different components ``a`` and ``b``."""
+    """Every pair of lines with near fingerprints that lie in different components ``a`` and ``b``."""
     classes = grouped.select("fingerprint", "component").distinct()
     # Lines of equal fingerprint meet in a bucket of their own.
     placed = classes.join(entries, "fingerprint").unionByName(classes.withColumn("bucket", F.col("fingerprint")))
@@ -98,12 +140,26 @@ def _remaining_pairs(grouped: DataFrame, entries: DataFrame, radius: int) -> Dat
     return pairs.join(grouped.toDF("line_b", "other", "b"), ["other", "b"])
 
 
-def _fuzzy_groups(lines: DataFrame, entries: DataFrame, radius: int, min_similarity: float) -> DataFrame:
+def _remaining_band_pairs(grouped: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair of lines in different components ``a`` and ``b`` that share a band and could be similar by length."""
+    placed = store(members.join(grouped, "line").select("bucket", "component", "line", "length"))
+    classes = placed.select("bucket", F.col("component").alias("b")).distinct()
+    apart = placed.toDF("bucket", "a", "line_a", "length_a").join(classes, "bucket").where("a < b")
+    pairs = apart.join(placed.toDF("bucket", "b", "line_b", "length_b"), ["bucket", "b"])
+    return pairs.where(f"abs(length_a - length_b) <= {_budget_sql('length_a', 'length_b', min_similarity)}")
+
+
+def _fuzzy_groups(
+    lines: DataFrame, entries: DataFrame, members: DataFrame, radius: int, min_similarity: float
+) -> DataFrame:
     """The component of each line."""
-    likely = _verified(_likely_pairs(lines, entries, radius), lines, min_similarity)
+    adjacent = members.where("previous is not null").selectExpr("previous line_a", "line line_b")
+    likely = _verified(_likely_pairs(lines, entries, radius).unionByName(adjacent).distinct(), lines, min_similarity)
     alone = lines.select("line", "fingerprint", F.col("line").alias("component"))
     grouped = store(relabel(alone, connected_components(likely.select("line_a", "line_b").toDF("a", "b"))))
-    bridges = _verified(_remaining_pairs(grouped, entries, radius), lines, min_similarity)
+    near = _remaining_pairs(grouped, entries, radius).select("a", "b", "line_a", "line_b")
+    banded = _remaining_band_pairs(grouped, members, min_similarity).select(*near.columns)
+    bridges = _verified(near.unionByName(banded).distinct(), lines, min_similarity)
     return relabel(grouped.select("line", "component"), connected_components(bridges))
 
 
@@ -114,18 +170,21 @@ def duplicate_lines(
 
     A place is a document key and a line number from 0; earlier means by id, null first, and then by line number. Edit
     similarity is one minus the Levenshtein distance over the longer length. ``bucket_limit`` bounds the work per
-    fingerprint and has no effect on the result.
+    fingerprint and has no effect on the result. Similar lines within the ``radius`` are always found, and others with
+    a chance that is lowest for lines of a word or two and for edits spread over most words.
     """
     occurrences = store(line_fingerprints(docs))
     facts = (F.count("*") > 1).alias("repeated"), (F.min("line") != F.max("line")).alias("fuzzy")
     fingerprints = store(occurrences.groupBy("fingerprint").agg(*facts))
     entries = store(_neighbourhoods(fingerprints, radius, bucket_limit))
-    reasons = fingerprints.where("repeated").drop("repeated").union(entries.select("fingerprint", F.lit(True)))
+    members = store(_band_members(docs))
+    paired = entries.select("fingerprint").union(occurrences.join(members, "line", "left_semi").select("fingerprint"))
+    reasons = fingerprints.where("repeated").drop("repeated").union(paired.select("fingerprint", F.lit(True)))
     involved = store(reasons.groupBy("fingerprint").agg(F.max("fuzzy").alias("fuzzy")))
     suspects = store(occurrences.join(involved, "fingerprint"))
 
     lines = store(_normalised_lines(docs, suspects.where("fuzzy")))
-    groups = _fuzzy_groups(lines, entries, radius, min_similarity)
+    groups = _fuzzy_groups(lines, entries, members, radius, min_similarity)
     grouped = store(relabel(suspects.select("place", F.col("line").alias("component")), groups))
     firsts = store(grouped.groupBy("component").agg(F.min("place").alias("kept")))
     return grouped.join(firsts, "component").where("place != kept").select("place", "kept")

@@ -12,6 +12,9 @@ from tests.llm.corpus import ODD_ROWS, bag, distance, documents, edited, groups_
 
 def similar(a, b):
     a, b = (" ".join(re.findall(r"\w+", text.lower())) for text in (a, b))
+    # DuckDB counts bytes, so each character is given a single one.
+    narrow = {ord(char): code for code, char in enumerate(set(a + b), 1)}
+    a, b = a.translate(narrow), b.translate(narrow)
     return 5 * duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0] <= max(len(a), len(b))
 
 
@@ -21,7 +24,7 @@ def shuffled(text, seed):
     return " ".join(words)
 
 
-def test_groups_equal_those_of_verifying_every_candidate(spark):
+def test_groups_equal_those_of_verifying_every_pair(spark):
     base = prose(1, 60)
     # The same words in another order have the same fingerprint, so only the edit check tells them apart.
     reordered = [shuffled(base, seed) for seed in range(3)]
@@ -35,12 +38,21 @@ def test_groups_equal_those_of_verifying_every_candidate(spark):
 
     prints = {number(row.place): row.fingerprint for row in line_fingerprints(docs).collect()}
     candidates = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
-    links = [(a, b) for a, b in candidates if similar(lines[a], lines[b])]
-    assert 20 < len(links) < len(candidates)
+    links = [(a, b) for a, b in combinations(prints, 2) if similar(lines[a], lines[b])]
+    assert 20 < len(set(links) & set(candidates)) < min(len(candidates), len(links))
     wanted = {line: min(group) for line, group in groups_of(prints, links).items() if line != min(group)}
     assert {number(row.place): number(row.kept) for row in duplicate_lines(docs, bucket_limit=8).collect()} == wanted
 
 
+def test_variants_go_however_far_their_fingerprints_moved(spark):
+    originals = [prose(seed, (8, 20, 60)[seed % 3], ("north", "east")[seed % 2]) for seed in range(120)]
+    variants = [edited(line, seed, 1 + line.count(" ") // 25) for seed, line in enumerate(originals)]
+    wanted = {key for key, pair in enumerate(zip(originals, variants), len(originals)) if similar(*pair)}
+    found = duplicate_lines(documents(spark, enumerate(originals + variants))).collect()
+    removed = {row.place.document.doc_id for row in found}
+    assert removed <= wanted and len(removed) >= 0.9 * len(wanted) > 80
+
+
 def test_first_occurrences_stay_and_odd_rows_are_untouched(spark):
     footer = "Subscribe to our newsletter today"
     rows = [
