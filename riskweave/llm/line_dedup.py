@@ -26,9 +26,8 @@ from riskweave.llm.hamming import bounded_buckets, pigeonhole_masks, signed, sim
 _EDIT_BANDS = (16, 256)
 # Lines whose shingles have a Jaccard similarity of j share a band with a chance of about 1 - (1 - j ** rows) ** bands.
 _SHINGLE_CHARS, _MINHASH_BANDS, _MINHASH_ROWS = 6, 18, 5
-# Unrelated lines of more words than this may share most of a vocabulary, and would take minutes to tell apart by edit
-# distance. They are fingerprinted by their shingles instead.
-_LONG_LINE_WORDS, _SHINGLE_WORDS = 5000, 5
+# The width of the q-grams whose counts bound an edit distance from below.
+_GRAM_CHARS = 3
 
 
 def _worded_lines(docs: DataFrame) -> DataFrame:
@@ -42,10 +41,8 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Each line with words: its ``place`` (document and number), ``line`` (a hash of the words) and ``fingerprint``."""
-    lines = _worded_lines(docs).select("place", "line", once(F.expr("transform(words, w -> xxhash64(w))")).alias("words"))
-    shingles = f"transform(words, (word, n) -> xxhash64(slice(words, n + 1, {_SHINGLE_WORDS})))"
-    votes = f"array_distinct(if(size(words) > {_LONG_LINE_WORDS}, {shingles}, words)) votes"
-    lines = lines.selectExpr("place", "line", votes)
+    votes = "array_distinct(transform(words, word -> xxhash64(word))) votes"
+    lines = _worded_lines(docs).selectExpr("place", "line", votes)
     return lines.select("place", "line", F.expr(simhash_sql("votes")).alias("fingerprint"))
 
 
@@ -79,13 +76,32 @@ def _budget_sql(length_a: str, length_b: str, min_similarity: float) -> str:
     return f"int({1 - min_similarity!r}d * greatest({length_a}, {length_b}) + 1e-9d)"
 
 
+def fewest_edits_sql(text_a: str, text_b: str) -> str:
+    """A lower bound on the Levenshtein distance: an edit leaves at most q more q-grams of each text unmatched."""
+
+    def grams(text: str, side: int) -> str:
+        gram = f"shiftleft(xxhash64(slice(chars, n + 1, {_GRAM_CHARS})), 1) | {side}"
+        chars = f"regexp_extract_all({text}, '(?s).', 0)"
+        return f"transform(array({chars}), chars -> transform(chars, (_, n) -> {gram}))[0]"
+
+    # Equal q-grams are sorted together, and the lowest bit tells whose they are.
+    merged = f"sort_array(concat({grams(text_a, 0)}, {grams(text_b, 1)}))"
+    same, vote = "shiftright(it, 1) = seen.gram", "2 * (it & 1) - 1"
+    balance, unmatched = f"if({same}, seen.balance, 0) + {vote}", f"seen.unmatched + if({same}, 0, abs(seen.balance))"
+    step = f"(seen, it) -> struct(shiftright(it, 1) gram, {balance} balance, {unmatched} unmatched)"
+    edits = f"seen -> (seen.unmatched + abs(seen.balance)) div {2 * _GRAM_CHARS}"
+    return f"aggregate({merged}, struct(0L gram, 0L balance, 0L unmatched), {step}, {edits})"
+
+
 def _similar(min_similarity: float) -> Column:
-    """Whether ``text_a`` and ``text_b`` are within the edit budget. Cheap upper bounds settle most true pairs."""
+    """Whether ``text_a`` and ``text_b`` are within the edit budget. Exact bounds go before the widest search."""
     budget = _budget_sql("length(text_a)", "length(text_b)", min_similarity)
     word_edits = "(x, y) -> if(x = y, 0, greatest(length(x), length(y)) + int(x is null or y is null))"
     by_word = f"aggregate(zip_with(split(text_a, ' '), split(text_b, ' '), {word_edits}), 0, (sum, n) -> sum + n)"
     banded = [f"({budget} > {band} and levenshtein(text_a, text_b, {band}) >= 0)" for band in _EDIT_BANDS]
-    return F.expr(" or ".join([f"{by_word} <= {budget}", *banded, f"levenshtein(text_a, text_b, {budget}) >= 0"]))
+    possible = f"({budget} <= {_EDIT_BANDS[-1]} or {fewest_edits_sql('text_a', 'text_b')} <= {budget})"
+    within = [f"{by_word} <= {budget}", *banded, f"({possible} and levenshtein(text_a, text_b, {budget}) >= 0)"]
+    return F.expr(f"abs(length(text_a) - length(text_b)) <= {budget} and ({' or '.join(within)})")
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:

@@ -6,7 +6,13 @@ from itertools import combinations
 
 import duckdb
 
-from riskweave.llm.line_dedup import dedup_lines, drop_duplicate_lines, duplicate_lines, line_fingerprints
+from riskweave.llm.line_dedup import (
+    dedup_lines,
+    drop_duplicate_lines,
+    duplicate_lines,
+    fewest_edits_sql,
+    line_fingerprints,
+)
 from tests.llm.corpus import ODD_ROWS, bag, distance, documents, edited, groups_of, prose
 
 
@@ -68,11 +74,29 @@ def test_first_occurrences_stay_and_odd_rows_are_untouched(spark):
     assert bag((row.doc_id, row.text, tuple(removed)) for row, removed in found) == bag(wanted)
 
 
-def test_very_long_lines_of_one_vocabulary_are_candidates_only_if_alike(spark):
+def test_fingerprints_have_one_definition_at_every_length(spark):
     line = shuffled(" ".join([prose(1, 100)] * 800), 0)
-    docs = documents(spark, enumerate([line, edited(line, 1), shuffled(line, 1)]))
-    original, copy, other = (row.fingerprint for row in sorted(line_fingerprints(docs).collect()))
-    assert distance(original, copy) <= 3 < distance(original, other)
+    docs = documents(spark, enumerate([line, edited(line, 1), prose(1, 100), prose(2, 5000), prose(2, 5001)]))
+    original, copy, short, long, longer = (row.fingerprint for row in sorted(line_fingerprints(docs).collect()))
+    assert distance(original, copy) <= 3 and distance(long, longer) <= 3 and original == short
+
+
+def test_very_long_lines_of_one_vocabulary_go_only_if_alike(spark):
+    line = shuffled(" ".join([prose(1, 100)] * 50), 0)
+    docs = documents(spark, enumerate([line, f"{line} more", edited(f"{line} and more", 1, 50), shuffled(line, 1)]))
+    found = duplicate_lines(docs).select("place.document.doc_id", "kept.document.doc_id")
+    assert bag(found) == bag([(1, 0), (2, 0)])
+
+
+def test_the_lower_bound_never_exceeds_the_distance_and_rules_out_unrelated_lines(spark):
+    draw = random.Random(0)
+    pairs = [tuple("".join(draw.choices("ab 梦𠀀", k=draw.randint(1, 12))) for _ in "ab") for _ in range(300)]
+    pairs += [(prose(seed, 40), edited(prose(seed, 40), seed, seed)) for seed in range(20)]
+    pairs.append((prose(1, 400), prose(2, 400, "south")))
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    found = rows.selectExpr(fewest_edits_sql("a", "b"), "levenshtein(a, b)").collect()
+    assert all(bound <= edits for bound, edits in found)
+    assert 5 * found[-1][0] > max(map(len, pairs[-1]))
 
 
 def test_emptied_documents_go_and_columns_pass(spark):
