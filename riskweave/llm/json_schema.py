@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How far into nested values a schema is followed.
-MAX_DEPTH = 4
+# The values still to be checked, and what was found so far. A trail holds the positions that lead to a value.
+_WALK = """struct<
+    pending: array<struct<trail: array<int>, path: string, value: variant, kind: string, rules: variant>>,
+    found: array<struct<trail: array<int>, errors: array<string>>>>"""
 
 
 def parse_strictly(text: Column) -> Column:
@@ -38,18 +40,34 @@ def violations_sql(value: str, schema: str) -> str:
     """What a value breaks, as texts of the form ``keyword at path``.
 
     Checked are ``type``, ``enum``, ``properties``, ``required``, ``additionalProperties: false``, ``items`` and the
-    inclusive bounds on numbers, lengths and items. Other keywords, and a null schema, allow everything.
+    inclusive bounds on numbers, lengths and items. Other keywords, and a null schema, allow everything. A schema is
+    followed to any depth, one level per step, and a value's own violations come before those of its parts.
     """
-    root = _node("'$'", value, schema)
-    return f"transform(array({root}), root -> {_violations('root', MAX_DEPTH)})[0]"
+    root = _node("array()", "'$'", value, schema)
+    # Each level of a schema opens a brace, so their number bounds its depth.
+    steps = f"sequence(0, coalesce(regexp_count(to_json({schema}), '[{{]'), 0))"
+    pending = f"flatten(transform(walk.pending, node -> {_described_children('node')}))"
+    found = f"concat(walk.found, transform(walk.pending, node -> struct(node.trail, {_violations('node')} errors)))"
+    step = f"(walk, _) -> if(size(walk.pending) = 0, walk, struct({pending} pending, {found} found))"
+    start = f"cast(struct(array({root}), array()) as {_WALK})"
+    return f"aggregate({steps}, {start}, {step}, walk -> flatten(sort_array(walk.found).errors))"
 
 
-def _node(path: str, value: str, schema: str) -> str:
-    return f"struct({path} path, {value} value, {type_sql(value)} kind, {schema} rules)"
+def _node(trail: str, path: str, value: str, schema: str) -> str:
+    return f"struct({trail} trail, {path} path, {value} value, {type_sql(value)} kind, {schema} rules)"
 
 
-def _violations(node: str, depth: int) -> str:
-    value, kind, path, child = f"{node}.value", f"{node}.kind", f"{node}.path", f"child_{depth}"
+def _described_children(node: str) -> str:
+    trail, declared = f"array_append({node}.trail, n)", field_sql(f"{node}.rules", "properties", "map<string, variant>")
+    member = _node(trail, f"{node}.path || '.' || it.key", "it.value", f"try_element_at({declared}, it.key)")
+    item = _node(trail, f"{node}.path || '[' || n || ']'", "it", field_sql(f"{node}.rules", "items"))
+    members = f"transform(map_entries(try_cast({node}.value as map<string, variant>)), (it, n) -> {member})"
+    items = f"transform(try_cast({node}.value as array<variant>), (it, n) -> {item})"
+    return f"filter(coalesce({members}, {items}, array()), it -> it.rules is not null)"
+
+
+def _violations(node: str) -> str:
+    value, kind, path = f"{node}.value", f"{node}.kind", f"{node}.path"
 
     def rule(keyword: str, sql_type: str = "variant") -> str:
         return field_sql(f"{node}.rules", keyword, sql_type)
@@ -78,10 +96,4 @@ def _violations(node: str, depth: int) -> str:
         f"transform({absent}, key -> 'required at ' || {path} || '.' || key)",
         f"transform({extra}, key -> 'additionalProperties at ' || {path} || '.' || key)",
     ]
-    if depth:
-        member = _node(f"{path} || '.' || it.key", "it.value", f"try_element_at({declared}, it.key)")
-        item = _node(f"{path} || '[' || n || ']'", "it", rule("items"))
-        children = f"coalesce(transform(map_entries({members}), it -> {member}), transform({items}, (it, n) -> {item}))"
-        described = f"filter({children}, it -> it.rules is not null)"
-        found.append(f"flatten(transform({described}, {child} -> {_violations(child, depth - 1)}))")
     return f"concat({', '.join(f'coalesce({part}, array())' for part in found)})"

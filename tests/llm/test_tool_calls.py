@@ -46,6 +46,18 @@ def test_only_whole_json_values_parse(spark):
     assert dict(rows.select("text", F.to_json(parse_strictly(F.col("text")))).collect()) == cases
 
 
+def test_schemas_are_followed_to_any_depth(spark):
+    cases, wanted = [], []
+    rules, value, path = {"items": STOP}, [{"at": "noon"}, {}, {"at": 1}], "$"
+    for _ in range(30):
+        cases.append((json.dumps(value), json.dumps(rules)))
+        wanted.append([f"type at {path}[0].at", f"required at {path}[1].at"])
+        rules, value, path = {"properties": {"legs": {"items": rules}}}, {"legs": [value]}, f"{path}.legs[0]"
+    rows = spark.createDataFrame(cases, "text string, rules string")
+    found = rows.selectExpr(violations_sql("parse_json(text)", "parse_json(rules)")).collect()
+    assert [errors for (errors,) in found] == wanted
+
+
 def test_every_keyword_is_checked_at_its_path(spark):
     cases = {
         '{"city": "Oslo", "days": 7.0, "unit": 1, "stops": [{"at": 1}, {"at": 2.5}]}': [],
