@@ -226,12 +226,12 @@ def _calibrate(
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 4, min_share: float = 5e-6, false_rejections: float = 0.001
+    docs: DataFrame, order: int = 4, min_share: float = 0.0, false_rejections: float = 0.001
 ) -> LanguageIdentifier:
     """Learn a model for each non-null ``lang``, of up to 500, from all its documents. Repeated rows count each time.
 
-    A model keeps the n-grams that make up ``min_share`` of its text, so it has at most ``order / min_share`` of them
-    however large the corpus is. A language's limit lies midway between the cross-entropies of its own texts and of
+    A model keeps every n-gram, or on request only those that make up ``min_share`` of its text, which are at most
+    ``order / min_share``. A language's limit lies midway between the cross-entropies of its own texts and of
     foreign ones, but rejects at most ``false_rejections`` of its own. Both are measured on a tenth of the documents,
     under trial models that have not seen them. A language too small for that rejects only what no model explains.
     """

@@ -84,3 +84,11 @@ def test_without_training_rows_nothing_is_named(spark):
     blank = fit_language_identifier(documents(spark, []))
     assert identify_languages(documents(spark, [(1, "words")]), blank).collect() == [(1, "und", 0, None, False)]
     assert identify_languages(documents(spark, []), blank).collect() == []
+
+
+def test_rare_ngrams_stay_in_the_model_as_the_corpus_grows(spark):
+    def known(copies):
+        rows = [(0, "quizzy jackdaw", "north"), *[(1, prose(1, 2000), "north")] * copies]
+        return set(fit_language_identifier(documents(spark, rows)).models["north"].masses.hashes)
+
+    assert known(40) == known(1)
