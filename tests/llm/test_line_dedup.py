@@ -5,13 +5,17 @@ import re
 from itertools import combinations
 
 import duckdb
+import xxhash
 
+from riskweave.llm.hamming import signed
 from riskweave.llm.line_dedup import (
+    band_keys,
     dedup_lines,
     drop_duplicate_lines,
     duplicate_lines,
     fewest_edits_sql,
     line_fingerprints,
+    most_edits_sql,
 )
 from tests.llm.corpus import ODD_ROWS, bag, distance, documents, edited, groups_of, prose
 
@@ -99,6 +103,36 @@ def test_the_lower_bound_never_exceeds_the_distance_and_rules_out_unrelated_line
     assert 5 * found[-1][0] > max(map(len, pairs[-1]))
 
 
+def test_the_upper_bound_is_never_below_the_distance_and_follows_shifted_words(spark):
+    draw = random.Random(0)
+    words = ["a", "b", "ab", "梦", "𠀀a"]
+    pairs = [tuple(" ".join(draw.choices(words, k=draw.randint(1, 40))) for _ in "ab") for _ in range(300)]
+    line = prose(1, 300).split()
+    pairs.append((" ".join(line), " ".join(["one", "more", *line[:100], *line[103:200], "other", *line[201:]])))
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    found = rows.selectExpr(most_edits_sql("a", "b"), "levenshtein(a, b)").collect()
+    assert all(bound >= edits for bound, edits in found)
+    assert found[-1][0] <= 2 * found[-1][1]
+
+
+def test_band_keys_cover_every_shingle_at_every_length(spark):
+    draw = random.Random(0)
+    masks = [draw.getrandbits(64) for _ in range(90)]
+
+    def keys(text):
+        units = f"     {text}     ".encode("utf-16-be")
+        shingles = [xxhash.xxh64_intdigest(units[start : start + 12], 42) for start in range(0, len(units) - 11, 2)]
+        bands = [42] * 18
+        for number, mask in enumerate(masks):
+            least = min(signed(shingle ^ mask) for shingle in shingles)
+            bands[number % 18] = xxhash.xxh64_intdigest(least.to_bytes(8, "little", signed=True), bands[number % 18])
+        return [signed(band) for band in bands]
+
+    texts = {length: "".join(draw.choices("abc 梦𠀀", k=length)) for length in range(1, 70)}
+    lines = spark.createDataFrame([*texts.items()] * 2, "line long, text string")
+    assert sorted(band_keys(lines).collect()) == [(line, keys(text)) for line, text in texts.items()]
+
+
 def test_emptied_documents_go_and_columns_pass(spark):
     docs = documents(spark, [(1, "same line"), (2, "Same line.\n "), (3, ""), (4, None)])
     kept = drop_duplicate_lines(docs)
