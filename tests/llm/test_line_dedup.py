@@ -9,6 +9,7 @@ import xxhash
 
 from riskweave.llm.hamming import signed
 from riskweave.llm.line_dedup import (
+    band_bridges,
     band_keys,
     dedup_lines,
     drop_duplicate_lines,
@@ -133,6 +134,19 @@ def test_band_keys_cover_every_shingle_at_every_length(spark):
     assert sorted(band_keys(lines).collect()) == [(line, keys(text)) for line, text in texts.items()]
 
 
+def test_a_crowded_bucket_gives_each_link_between_components_once(spark):
+    draw = random.Random(0)
+    passage = "a passage that all of these lines have in common"
+    texts = [f"{passage} {''.join(draw.choices('abcdefghijkl', k=draw.randint(14, 26)))}" for _ in range(300)]
+    rows = [(line, 150 if 100 < line < 200 else line, len(text), text) for line, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line long, component long, length int, text string")
+    members = lines.selectExpr("explode(array(line % 2, 2L)) bucket", "line")
+    found = band_bridges(lines.select("line", "component"), members, lines.drop("component"), 0.8).collect()
+    pairs = lines.selectExpr("component a", "text x").crossJoin(lines.selectExpr("component b", "text y"))
+    wanted = pairs.where("a < b and 5 * levenshtein(x, y) <= greatest(length(x), length(y))").select("a", "b").collect()
+    assert sorted(map(sorted, found)) == sorted(map(list, wanted)) and 100 < len(wanted) < 20_000
+
+
 def test_emptied_documents_go_and_columns_pass(spark):
     docs = documents(spark, [(1, "same line"), (2, "Same line.\n "), (3, ""), (4, None)])
     kept = drop_duplicate_lines(docs)
