@@ -98,3 +98,20 @@ def test_values_are_counted_from_footers(spark, tmp_path):
     rows = entries(spark, {"a": None, None: None, "b": 1}).selectExpr("*", "int(name is null) as part")
     write_table(rows, f"{tmp_path}/table", ["part"])
     assert count_stored_values(spark, f"{tmp_path}/table", "part", ["name", "value"]) == {0: 3, 1: 0}
+
+
+def test_rows_are_written_to_their_partitions_without_being_held_and_spilled(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    rows = session.range(0, 3000, 1, 2).selectExpr("id", "string(id % 3) split")
+    context.addJobTag(tag := "partitioned-write")
+    try:
+        stored = write_table(rows, f"{tmp_path}/table", ["split"])
+    finally:
+        context.removeJobTag(tag)
+    assert sorted(stored.collect()) == rows.collect()
+
+    application = context._jsc.sc()
+    application.listenerBus().waitUntilEmpty()
+    (job,) = application.statusTracker().getJobIdsForTag(tag)
+    (stage,) = context.statusTracker().getJobInfo(job).stageIds
+    assert application.statusStore().lastStageAttempt(stage).peakExecutionMemory() == 0
