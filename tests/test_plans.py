@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.features import with_card_profile
 from riskweave.operators.splits import split_by_time
 from riskweave.plans.evaluation.scores import threshold_sweep
+from riskweave.plans.merged import MergedTable
 from riskweave.plans.preparation.features import email_domain_features, family_row_stats, time_amount_features
 from riskweave.plans.telemetry.dashboards import counter_rates
 from riskweave.session import temporary_settings
@@ -41,6 +42,12 @@ def test_counter_rates_read_the_samples_once(spark, odd_dir, executed_plan):
     assert executed_plan(counter_rates(spark, odd_dir)).count("FileScan") == 1
 
 
+def test_wide_rows_are_not_sorted_when_identities_are_too_large_to_broadcast(spark, odd_dir, executed_plan):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(MergedTable(spark, odd_dir).rows)
+    assert "Sort" not in plan and plan.count("Exchange") == 2
+
+
 def test_a_hot_card_is_split_when_profiles_are_too_large_to_broadcast(spark, executed_plan):
     rows = spark.range(0, 60_000, 1, 8).select(
         F.expr("if(id % 3 = 0, 7, id)").alias("card1"), F.sqrt("id").alias("transaction_amt")
