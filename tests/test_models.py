@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.cli import BATCH_STEPS, folder_jobs
 from riskweave.operators.attribution import with_donor
 from riskweave.operators.boosting import FOREST, FraudModel, TrainingSet
-from riskweave.operators.shapley import TreeExplainer
+from riskweave.operators.shapley import TreeExplainer, _contributions
 from riskweave.plans.modelling import explanation, studies, training
 from riskweave.sources.tables import read_transactions
 from tests.comparison import assert_same_rows
@@ -187,6 +188,18 @@ def test_contributions_are_the_shapley_values_and_add_up_to_the_log_odds(spark,
         assert row.contributions == pytest.approx([shapley(row["values"], feature) for feature in range(4)], abs=1e-9)
 
 
+def test_explaining_a_batch_takes_memory_in_proportion_to_its_values(spark, saved):
+    trees, values = TreeExplainer(spark, saved[1])._trees, np.random.default_rng(0).random((100_000, 4))
+    tracemalloc.start()
+    try:
+        found = _contributions(trees, values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * values.nbytes
+    assert np.array_equal(found[7:8], _contributions(trees, values[7:8]))
+
+
 def test_donors_are_a_permutation_unrelated_to_the_rows(rows):
     keys, donors = np.array(with_donor(rows.select("transaction_id"), "transaction_id").collect()).T
     assert sorted(donors) == sorted(keys) and abs(np.corrcoef(keys, donors)[0, 1]) < 0.06
