@@ -1,9 +1,13 @@
 """The token store's files, read back by the library and by a plain Zstandard reader."""
 
 import io
+import random
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -12,7 +16,7 @@ from tokenizers import Tokenizer
 
 from riskweave.llm.frames import tokenizer_file
 from riskweave.llm.queries import WORD_TOKENIZER
-from riskweave.llm.token_store import read_token_store, write_token_store
+from riskweave.llm.token_store import TextEncoder, read_token_store, write_token_store
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 ROWS = [*((key, prose(key, 25)) for key in range(400)), *ODD_ROWS]
@@ -55,6 +59,21 @@ def test_single_documents_are_read_alone_and_gain_from_the_dictionary(spark, fol
     assert sum(row.n_bytes for row in rows) < 0.9 * sum(map(len, alone))
 
 
+def test_new_words_reach_the_tokenizer_as_few_texts_and_keep_their_own_ids():
+    # Odd words, made up for the test: some change length when normalised, and some have no ids at all.
+    parts = ["ka", "İ", "e\u0301", "\u0301", "ΟΣ", "梦", "😀", "'s", "12", "\u00a0", "\u2000", "\x00", "<|endoftext|>"]
+    draw = random.Random(0)
+    words = ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(3000)]
+    encoder = TextEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"), 2)
+    encoder.tokenizer, encoder.cache.capacity = Mock(wraps=encoder.tokenizer), 1200
+    for _ in range(4):
+        texts = [" ".join(draw.choices(words, k=5)) for _ in range(400)]
+        [found] = encoder(pa.array(texts))
+        assert list(enumerate(map(tuple, found.to_pylist()))) == encoded(enumerate(texts))
+    handed = [call.args[0] for call in encoder.tokenizer.encode.call_args_list]
+    assert 0 < sum(1 if isinstance(texts, str) else len(texts) for texts in handed) < 10
+
+
 def test_an_existing_folder_is_refused(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), str(folder), tokenizer_file(WORD_TOKENIZER), 2)
