@@ -1,11 +1,14 @@
 """Kneser-Ney models against the textbook recursion, and identification of held-out texts in made-up languages."""
 
+import tracemalloc
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskweave.llm.language import drop_rejected, fit_language_identifier, identify_languages
+from riskweave.llm.language import _assemble, drop_rejected, fit_language_identifier, identify_languages
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 KNOWN = ("north", "south")
@@ -92,3 +95,19 @@ def test_rare_ngrams_stay_in_the_model_as_the_corpus_grows(spark):
         return set(fit_language_identifier(documents(spark, rows)).models["north"].masses.hashes)
 
     assert known(40) == known(1)
+
+
+def test_building_models_takes_little_more_memory_than_they_hold():
+    grams = ["".join(chars) for length in (1, 4) for chars in product("abcdefghijklmnож梦𠀀", repeat=length)]
+    rows = {"lang": np.repeat(KNOWN, len(grams)), "trial": [False] * 2 * len(grams), "gram": grams * 2}
+    masses = pa.table({**rows, "mass": np.repeat([0.01, 0.02], len(grams))})
+    tracemalloc.start()
+    try:
+        models = _assemble(masses)[False]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * len(masses)
+    assert [len(set(model.masses.hashes)) for model in models.values()] == [len(grams)] * 2
+    chances = [models[lang].probabilities(np.array([[ord("𠀀")]], np.uint32))[0] for lang in KNOWN]
+    assert chances == pytest.approx([mass + (1 - 18 * mass) / 2**16 for mass in (0.01, 0.02)])
