@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.cli import BATCH_STEPS, folder_jobs
-from riskweave.operators.attribution import with_donor
+from riskweave.operators.attribution import shuffled_aucs, with_donor
 from riskweave.operators.boosting import FOREST, FraudModel, TrainingSet
 from riskweave.operators.shapley import TreeExplainer, _contributions
+from riskweave.operators.swaps import UNSWAPPED, swapped_scores
 from riskweave.plans.modelling import explanation, studies, training
 from riskweave.sources.tables import read_transactions
 from tests.comparison import assert_same_rows
@@ -203,3 +204,35 @@ def test_explaining_a_batch_takes_memory_in_proportion_to_its_values(spark, save
 def test_donors_are_a_permutation_unrelated_to_the_rows(rows):
     keys, donors = np.array(with_donor(rows.select("transaction_id"), "transaction_id").collect()).T
     assert sorted(donors) == sorted(keys) and abs(np.corrcoef(keys, donors)[0, 1]) < 0.06
+
+
+@pytest.fixture(scope="module")
+def rescored(rows, saved):
+    """The rows with their donors, and the model's own score for every row with every feature swapped."""
+    paired = with_donor(saved[0].with_values(rows).select("transaction_id", "is_fraud", "values"), "values")
+    variants = paired.withColumn("swapped", F.explode(F.lit([UNSWAPPED, 0, 1, 2, 3])))
+    variants = variants.withColumn("values", F.expr("transform(values, (own, n) -> if(n = swapped, donor[n], own))"))
+    return paired, saved[0].score_values(variants).toArrow().to_pandas()
+
+
+def test_swapped_scores_are_those_of_scoring_every_variant(saved, rescored):
+    paired, wanted = rescored
+    found = swapped_scores(saved[0], paired.coalesce(1), range(4)).toArrow().to_pandas()
+    found, wanted = (table.sort_values(["swapped", "is_fraud", "score"]) for table in (found, wanted))
+    assert np.array_equal(found[["swapped", "is_fraud"]], wanted[["swapped", "is_fraud"]])
+    assert np.allclose(1 / (1 + np.exp(-found.score)), wanted.score, rtol=0, atol=1e-12)
+
+
+def test_shuffled_aucs_are_exact_without_scoring_each_row_once_per_feature(rows, saved, rescored):
+    class Unscored(FraudModel):
+        def score_values(self, rows):
+            raise AssertionError("Every variant of a row went through all the trees")
+
+    def auc(place):
+        variant = rescored[1][rescored[1].swapped == place]
+        honest, frauds = (variant.score[variant.is_fraud == label].round(12).to_numpy() for label in (0, 1))
+        return (np.sign(frauds[:, None] - honest).mean() + 1) / 2
+
+    base, shuffled = shuffled_aucs(Unscored(saved[0].trees, FEATURES), rows)
+    assert [base, *shuffled.values()] == pytest.approx([auc(place) for place in (UNSWAPPED, 0, 1, 2, 3)], abs=1e-12)
+    assert shuffled["constant"] == base > shuffled["a"]
