@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import threading
 import tracemalloc
 from itertools import combinations
 
@@ -15,7 +16,9 @@ from riskweave.operators.attribution import shuffled_aucs, with_donor
 from riskweave.operators.boosting import FOREST, FraudModel, TrainingSet
 from riskweave.operators.shapley import TreeExplainer, _contributions
 from riskweave.operators.swaps import UNSWAPPED, swapped_scores
+from riskweave.operators.training import Trainer
 from riskweave.plans.modelling import explanation, studies, training
+from riskweave.session import cache_capacity
 from riskweave.sources.tables import read_transactions
 from tests.comparison import assert_same_rows
 
@@ -236,3 +239,19 @@ def test_shuffled_aucs_are_exact_without_scoring_each_row_once_per_feature(rows,
     base, shuffled = shuffled_aucs(Unscored(saved[0].trees, FEATURES), rows)
     assert [base, *shuffled.values()] == pytest.approx([auc(place) for place in (UNSWAPPED, 0, 1, 2, 3)], abs=1e-12)
     assert shuffled["constant"] == base > shuffled["a"]
+
+
+@pytest.mark.parametrize(
+    ("capacity", "other", "together"),
+    [(1_000_000, "cost_sensitive", False), (2_000_000, "cost_sensitive", True), (2_000_000, "forest_selected", False)],
+)
+def test_models_train_together_only_if_the_cache_holds_them_all(rows, monkeypatch, capacity, other, together):
+    trainer, begun = Trainer(rows, FEATURES, trees=1), threading.Event()
+    monkeypatch.setattr("riskweave.operators.training.cache_capacity", lambda _: capacity)
+    monkeypatch.setattr(trainer, "class_weight", lambda: begun.wait(60 if together else 1))
+    monkeypatch.setattr(trainer, other, begun.set)
+    assert trainer.train("class_weight", other) == [together, None] and begun.is_set()
+
+
+def test_the_cache_capacity_of_a_local_session_is_a_share_of_its_own_heap(spark):
+    assert 0.4 < cache_capacity(spark) / spark._jvm.java.lang.Runtime.getRuntime().maxMemory() <= 0.6
