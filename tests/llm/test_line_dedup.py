@@ -17,6 +17,7 @@ from riskweave.llm.line_dedup import (
     fewest_edits_sql,
     line_fingerprints,
     most_edits_sql,
+    spliced_edits_sql,
 )
 from tests.llm.corpus import ODD_ROWS, bag, distance, documents, edited, groups_of, prose
 
@@ -116,6 +117,19 @@ def test_the_upper_bound_is_never_below_the_distance_and_follows_shifted_words(s
     assert found[-1][0] <= 2 * found[-1][1]
 
 
+def test_the_spliced_bound_is_never_below_the_distance_and_follows_a_long_insertion(spark):
+    draw = random.Random(0)
+    lengths = [1, 2, 255, 256, 257, 511, 512, 700]
+    pairs = [tuple("".join(draw.choices("ab 梦𠀀", k=length)) for length in (a, b)) for a in lengths for b in lengths]
+    pairs += [(text, text[:cut] + extra + text[cut:]) for text, extra in pairs for cut in (0, 256, 300, 700)]
+    # Made up for the test: two lines that repeat their first word a different number of times.
+    stuttering = ["again " * count + prose(1, 600) for count in (300, 400)]
+    rows = spark.createDataFrame([*pairs, stuttering, stuttering[::-1]], "a string, b string")
+    found = rows.selectExpr(spliced_edits_sql("a", "b"), "levenshtein(a, b)").collect()
+    assert all(bound >= edits for bound, edits in found)
+    assert all(edits == 600 and bound <= edits + 256 for bound, edits in found[-2:])
+
+
 def test_band_keys_cover_every_shingle_at_every_length(spark):
     draw = random.Random(0)
     masks = [draw.getrandbits(64) for _ in range(90)]
