@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from riskweave.operators import balance
 from riskweave.operators.boosting import feature_array
 from riskweave.session import temporary_settings
 from riskweave.sources.storage import materialize
@@ -41,3 +42,11 @@ def test_feature_arrays_keep_finite_values_and_have_zero_for_the_rest(spark):
     found = [row[0] for row in rows.select(feature_array(rows, ["b", "absent", "a"])).collect()]
     assert found == [[1, 0, 0], [0, 0, 0], [3, 0, 0], [4, 0, 0], [5, 0, -1e308]]
     assert rows.select(feature_array(rows, [])).first()[0] == []
+
+
+def test_oversampling_wide_rows_stays_within_what_the_jvm_compiles(wide_rows, longest_method, monkeypatch):
+    stored = []
+    monkeypatch.setattr(balance, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    made = balance.synthetic_frauds(wide_rows, FEATURES, balance.ClassCounts.of(wide_rows)).collect()
+    assert len(made) == 6 and all(0 <= value <= 2 for row in made for value in row.features)
+    assert longest_method(stored[0]) < LONGEST_COMPILED
