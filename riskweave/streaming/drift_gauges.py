@@ -13,7 +13,6 @@ from riskweave.functions.numbers import EPSILON, bin_number, is_finite
 from riskweave.functions.wide import as_doubles
 from riskweave.operators.cells import numeric_cells
 from riskweave.operators.drift import ALERT_LIMIT, BINS, MIN_LIVE_ROWS, RECENT_INPUTS, Baseline, drift_gauges
-from riskweave.operators.histograms import all_bins
 from riskweave.operators.ranks import first_per_key
 from riskweave.session import shuffle_width
 from riskweave.sources.schemas import FEED_SCHEMAS, NUMERIC_REQUEST_FIELDS
@@ -32,7 +31,12 @@ PUBLISHED = {
     "card_psi": "fraud_card_features_psi",
 }
 
+# A minute with more than this many windows' worth of a model's inputs is thinned out before one task sorts it.
+_CROWDED = 10
+
 _WINDOW = ["model_id", "minute"]
+# The number of its last input tells a model's windows apart as well as the minute does.
+_WINDOW_END = ["model_id", "end"]
 _INPUT = ("logged", "prediction_id", "features")
 _GAUGE_SCHEMA = (
     "model_id bigint, as_of timestamp_ntz, n_recent bigint, max_psi double, n_drifted int, card_psi double, "
@@ -65,13 +69,16 @@ class DriftGauges:
         known = self._recent.lookup(new, before=batch_id)
         minute = F.greatest(ceil_to(F.col("logged"), MINUTE), "minute").alias("minute")
         fresh = new.join(known.drop("inputs"), "model_id", "left").select("model_id", minute, *_INPUT)
-        inputs, ends = self._numbered(fresh.unionByName(known.select(*_WINDOW, F.inline("inputs"))))
+        earlier = known.select(*_WINDOW, F.inline("inputs"), F.lit(False).alias("is_new"))
+        rows = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        ends = self._ends(rows)
+        inputs = self._numbered(rows, ends)
 
         lasts = ends.groupBy("model_id").agg(F.max("minute").alias("minute"), F.max("end").alias("end"))
         latest = inputs.drop("minute").join(lasts, "model_id").where(self._in_window())
         self._recent.write(latest.groupBy(*_WINDOW).agg(F.collect_list(F.struct(*_INPUT)).alias("inputs")), batch_id)
 
-        due = ends.where(F.col("end") >= MIN_LIVE_ROWS).join(fresh.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
+        due = ends.where(F.col("is_new") & (F.col("end") >= MIN_LIVE_ROWS)).select(*_WINDOW, "end").dropna()
         windows = materialize(due.withColumn("n_recent", F.least("end", F.lit(self._size))))
         judged = materialize(self._with_alert(self._with_drift(windows, inputs), batch_id))
         state = F.max(F.struct("minute", "since", "since_before")).alias("state")
@@ -80,46 +87,64 @@ class DriftGauges:
         self.gauges.write(judged.withColumn("as_of", from_micros("minute")), batch_id)
         self.samples.write(_as_samples(self.gauges.read_batch(batch_id)), batch_id)
 
-    def _numbered(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The inputs that some window holds, each with its ``number``, and the number at each minute's ``end``."""
+    def _ends(self, rows: DataFrame) -> DataFrame:
+        """Each minute's ``count`` of inputs, whether one ``is_new``, and the number at its ``end``, stored."""
+        minutes = rows.groupBy(*_WINDOW).agg(F.count("*").alias("count"), F.bool_or("is_new").alias("is_new"))
+        end = F.sum(F.least("count", F.lit(self._size))).over(Window.partitionBy("model_id").orderBy("minute"))
+        return materialize(minutes.withColumn("end", end))
+
+    def _numbered(self, rows: DataFrame, ends: DataFrame) -> DataFrame:
+        """The inputs that some window holds, each with its ``number``, stored."""
         latest_first = [F.desc("logged"), F.desc("prediction_id")]
+        crowded = materialize(ends.where(F.col("count") > _CROWDED * self._size).select(*_WINDOW))
+        few, many = (rows.join(crowded, _WINDOW, how) for how in ("left_anti", "left_semi"))
+        thinned = few.unionByName(first_per_key(many, _WINDOW, latest_first, self._size, "prediction_id"))
         back = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(*latest_first)) - 1
-        kept = first_per_key(rows, _WINDOW, latest_first, self._size, "prediction_id")
-        kept = materialize(kept.withColumn("back", back))
-        end = F.sum("count").over(Window.partitionBy("model_id").orderBy("minute")).alias("end")
-        ends = materialize(kept.groupBy(*_WINDOW).count().select(*_WINDOW, end))
-        return materialize(kept.join(ends, _WINDOW).selectExpr(*_WINDOW, *_INPUT, "`end` - back as number")), ends
+        kept = thinned.withColumn("back", back).where(F.col("back") < self._size)
+        return materialize(kept.join(ends, _WINDOW).selectExpr(*_WINDOW, *_INPUT, "`end` - back as number"))
 
     def _in_window(self) -> Column:
         return F.col("number").between(F.col("end") - self._size + 1, F.col("end"))
 
-    def _with_cells(self, windows: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    def _with_inputs(self, windows: DataFrame, inputs: DataFrame) -> DataFrame:
         own = F.floor(F.col("end") / self._size)
-        blocks = windows.withColumn("block", F.explode(F.array(own - 1, own)))
+        blocks = windows.withColumn("block", F.explode(F.array(own - 1, own))).where(F.col("block") >= 0)
+        placed = inputs.withColumn("block", F.floor(F.col("number") / self._size))
         # The join multiplies rows, so its tasks are not sized by the few bytes that they read.
-        spread = cells.repartition(shuffle_width(cells.sparkSession), *keys, "block")
-        return spread.join(blocks, [*keys, "block"]).where(self._in_window())
+        spread = placed.repartition(shuffle_width(inputs.sparkSession), "model_id", "block")
+        # Stored windows compress so well that Spark would broadcast millions of them.
+        return blocks.hint("merge").join(spread, ["model_id", "block"]).where(self._in_window())
+
+    def _ranges(self, windows: DataFrame, inputs: DataFrame) -> DataFrame:
+        """``low`` and ``width`` of the bins of each window and feature.
+
+        Only values beyond the reference's bounds widen a range, so its floor stands in for all the others.
+        """
+        # The bounds are one row per feature.
+        bounds, value = F.broadcast(self._baseline.bounds), F.col("value")
+        beyond = (
+            inputs.select("model_id", "number", F.posexplode("features").alias("column_no", "value"))
+            .join(bounds, "column_no")
+            .where(is_finite(value) & ~value.between(F.col("floor"), F.col("ceiling")))
+        )
+        spread = windows.repartition(shuffle_width(windows.sparkSession), *_WINDOW_END)
+        within = spread.crossJoin(bounds).withColumn("value", F.col("floor"))
+        cells = self._with_inputs(windows, beyond).unionByName(within, allowMissingColumns=True)
+        return self._baseline.joint_ranges(cells, _WINDOW_END, EPSILON).drop("n_values")
 
     def _with_drift(self, windows: DataFrame, inputs: DataFrame) -> DataFrame:
         if self._baseline is None:
             unknown = F.lit(None).cast("double")
             return windows.withColumns({"max_psi": unknown, "n_drifted": F.lit(0), "card_psi": unknown})
-        block = F.floor(F.col("number") / self._size).alias("block")
-        cells = inputs.select("model_id", "number", block, F.posexplode("features").alias("column_no", "value"))
-        cells = cells.where(is_finite(F.col("value")))
-        ranges = self._baseline.joint_ranges(self._with_cells(windows, cells, ["model_id"]), _WINDOW, EPSILON)
-
-        keys = [*_WINDOW, "column_no", "bin_no"]
-        counts = (
-            self._with_cells(ranges.join(windows, _WINDOW), cells, ["model_id", "column_no"])
-            .withColumn("bin_no", bin_number(F.col("value"), F.col("low"), F.col("width"), BINS))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("n_current"))
+        ranges, value = self._ranges(windows, inputs), F.get("features", "column_no")
+        binned = (
+            self._with_inputs(ranges, inputs)
+            .where(is_finite(value))
+            .withColumns({"bin_no": bin_number(value, F.col("low"), F.col("width"), BINS), "n_current": F.lit(1)})
         )
-        bins = all_bins(ranges, BINS).join(counts, keys, "left").fillna(0, ["n_current"])
-        drift = self._baseline.psi_of_bins(bins, ranges, _WINDOW)
-        figures = drift.groupBy(*_WINDOW).agg(*drift_gauges(name_at(NUMERIC_REQUEST_FIELDS, "column_no")))
-        return windows.join(figures, _WINDOW, "left").fillna(0, ["n_drifted"])
+        drift = self._baseline.psi_of_bins(binned, ranges, _WINDOW_END)
+        figures = drift.groupBy(*_WINDOW_END).agg(*drift_gauges(name_at(NUMERIC_REQUEST_FIELDS, "column_no")))
+        return windows.join(figures, _WINDOW_END, "left").fillna(0, ["n_drifted"])
 
     def _with_alert(self, gauges: DataFrame, batch_id: int) -> DataFrame:
         """Add ``since``, the start of the run of breaches, and ``drift_firing``.
