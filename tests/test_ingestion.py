@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskweave.cli import main
 from riskweave.operators.quality import DataRules
+from riskweave.plans.ingestion import merge
 from riskweave.plans.ingestion.deliveries import DeliveryStore, load_csv_deliveries, receive_files
 from riskweave.plans.ingestion.inference import infer_feed
 from riskweave.plans.ingestion.merge import merge_raw_files
@@ -15,6 +16,7 @@ from riskweave.plans.merged import MergedTable
 from riskweave.session import temporary_settings
 from riskweave.sources.raw_files import read_csv
 from riskweave.sources.sql import expected_sql
+from riskweave.sources.storage import write_table
 from riskweave.sources.tables import read_table, table_of, table_path
 from tests.comparison import assert_same_rows, run_sql
 
@@ -31,6 +33,35 @@ def test_merging_raw_files_keeps_every_value_and_replaces_earlier_output(spark,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/merged"), expected)
 
 
+def test_statistics_are_counted_without_reading_the_merged_table_back(spark, odd_dir, raw_files, tmp_path, monkeypatch):
+    def write_only(rows, path):
+        return write_table(rows, path).where(F.raise_error("the merged table was read").isNull())
+
+    monkeypatch.setattr(merge, "write_table", write_only)
+    statistics = merge_raw_files(spark, raw_files(odd_dir), f"{tmp_path}/merged", f"{tmp_path}/statistics.json")
+    assert_same_rows(statistics, run_sql(expected_sql(merge_raw_files), odd_dir))
+
+
+# These lines are made up for the test: repeated and absent keys, absent labels, NaN and empty text.
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(
+    ("transactions", "identities", "expected"),
+    [
+        (["1,1,nan", "1,1,inf", ",0,2", "3,,"], ["1,a", '1,""', ",b", "9,c"], (6, 4, 4, 1, 0.8, 4, 9 / 24, 3, 1)),
+        (["1,,"], [], (1, 4, 0, 0, None, 0, 0.75, 3, 1)),
+        ([], ["1,a"], (0, 4, 0, 0, None, 0, None, 3, 1)),
+        ([], [], (0, 4, 0, 0, None, 0, None, 3, 1)),
+    ],
+)
+def test_statistics_of_odd_and_empty_files(spark, tmp_path, broadcast_limit, transactions, identities, expected):
+    (tmp_path / "transactions.csv").write_text("\n".join(["transaction_id,is_fraud,risk", *transactions]))
+    (tmp_path / "identity.csv").write_text("\n".join(["transaction_id,device_info", *identities]))
+    outputs = f"{tmp_path}/merged", f"{tmp_path}/statistics.json"
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert merge_raw_files(spark, str(tmp_path), *outputs, column_types="risk float").collect() == [expected]
+    assert spark.read.parquet(outputs[0]).count() == expected[0]
+
+
 def test_headers_in_camel_case_get_their_declared_names_and_types(spark, tmp_path):
     (tmp_path / "file.csv").write_text("isFraud,TransactionID,TransactionAmt,ProductCD,V339,DeviceType\n1,7,NaN,3,2,\n")
     rows = read_csv(spark, f"{tmp_path}/file.csv")
