stream_drift_gauges: pick each model's latest inputs without a join

Symptom: With many models, saving the recent inputs shuffled all inputs by model, and the busiest model made the job's largest task.
Evidence: On 5 million predictions of 20,002 models, that join read 84 MB, and one of its tasks took 1.4 million rows and 302 MB.
Fix: Each input gets its model's last minute and number while it is numbered, so a filter picks the latest ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 592 s, shuffle 2.99 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.68 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 386 -> 176 MB; at 6 GB of input CPU 3194 -> 1753 s, shuffle 16.27 -> 5.04 GB, spill 0.77 -> 0.00 GB, read 3.21 -> 3.71 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 826 -> 520 s, shuffle 2.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.56 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -74,8 +74,7 @@ class DriftGauges:
         ends = self._ends(rows)
         inputs = self._numbered(rows, ends)
 
-        lasts = ends.groupBy("model_id").agg(F.max("minute").alias("minute"), F.max("end").alias("end"))
-        latest = inputs.drop("minute").join(lasts, "model_id").where(self._in_window())
+        latest = inputs.withColumnsRenamed({"last_minute": "minute", "last_end": "end"}).where(self._in_window())
         self._recent.write(latest.groupBy(*_WINDOW).agg(F.collect_list(F.struct(*_INPUT)).alias("inputs")), batch_id)
 
         due = ends.where(F.col("is_new") & (F.col("end") >= MIN_LIVE_ROWS)).select(*_WINDOW, "end").dropna()
@@ -88,20 +87,25 @@ class DriftGauges:
         self.samples.write(_as_samples(self.gauges.read_batch(batch_id)), batch_id)
 
     def _ends(self, rows: DataFrame) -> DataFrame:
-        """Each minute's ``count`` of inputs, whether one ``is_new``, and the number at its ``end``, stored."""
+        """Each minute's ``count`` of inputs, whether one ``is_new``, and the number at its ``end``, stored.
+
+        ``last_minute`` and ``last_end`` are those of the model's latest minute.
+        """
         minutes = rows.groupBy(*_WINDOW).agg(F.count("*").alias("count"), F.bool_or("is_new").alias("is_new"))
-        end = F.sum(F.least("count", F.lit(self._size))).over(Window.partitionBy("model_id").orderBy("minute"))
-        return materialize(minutes.withColumn("end", end))
+        model, n_kept = Window.partitionBy("model_id"), F.sum(F.least("count", F.lit(self._size)))
+        last = {"last_minute": F.max("minute").over(model), "last_end": n_kept.over(model)}
+        return materialize(minutes.withColumn("end", n_kept.over(model.orderBy("minute"))).withColumns(last))
 
     def _numbered(self, rows: DataFrame, ends: DataFrame) -> DataFrame:
-        """The inputs that some window holds, each with its ``number``, stored."""
+        """The inputs that some window holds, with their ``number``, ``last_minute`` and ``last_end``, stored."""
         latest_first = [F.desc("logged"), F.desc("prediction_id")]
         crowded = materialize(ends.where(F.col("count") > _CROWDED * self._size).select(*_WINDOW))
         few, many = (rows.join(crowded, _WINDOW, how) for how in ("left_anti", "left_semi"))
         thinned = few.unionByName(first_per_key(many, _WINDOW, latest_first, self._size, "prediction_id"))
         back = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(*latest_first)) - 1
         kept = thinned.withColumn("back", back).where(F.col("back") < self._size)
-        return materialize(kept.join(ends, _WINDOW).selectExpr(*_WINDOW, *_INPUT, "`end` - back as number"))
+        numbered = kept.join(ends, _WINDOW).withColumn("number", F.col("end") - F.col("back"))
+        return materialize(numbered.select("model_id", *_INPUT, "number", "last_minute", "last_end"))
 
     def _in_window(self) -> Column:
         return F.col("number").between(F.col("end") - self._size + 1, F.col("end"))

@@ -6,6 +6,7 @@ from shutil import copytree
 import pytest
 
 from riskweave.operators import drift
+from riskweave.sources.batch_tables import UpsertTable
 from riskweave.sources.sql import expected_sql
 from riskweave.streaming import drift_gauges
 from tests.comparison import assert_same_rows, run_sql
@@ -53,6 +54,22 @@ def test_only_a_crowded_minute_is_thinned_and_ranges_follow_the_outliers(publish
     assert thinned == [20_500]
 
 
+def test_the_latest_inputs_of_each_model_are_kept_without_a_join(publish, monkeypatch, capsys):
+    write, kept = UpsertTable.write, {}
+
+    def explain_and_write(table, rows, batch_id):
+        if table.path.endswith("/recent_inputs"):
+            rows.explain()
+            kept.update(rows.selectExpr("model_id", "sort_array(inputs.prediction_id)").collect())
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(UpsertTable, "write", explain_and_write)
+    publish([prediction(key, key, model=1 if key < 2100 else 2) for key in range(2103)])
+    assert kept == {1: list(range(100, 2100)), 2: [2100, 2101, 2102]}
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Join" not in plan
+
+
 def test_groups_with_the_same_range_share_the_bins_of_the_baseline(spark, rows_given):
     merged = rows_given(drift, "with_running_totals")
     baseline = drift.Baseline.of(spark.range(20).selectExpr("0 as column_no", "double(id) as value"), ["column_no"])
